@@ -46,6 +46,12 @@ def date_sql(epoch_hour: str = "epoch_hour") -> str:
     return f"date_from_unix_date(int(floor(({epoch_hour}) / 24)))"
 
 
+def days_of_year_sql(year: str | int) -> str:
+    """SQL for the array of a year's dates."""
+    first, last = f"unix_date(make_date({year}, 1, 1))", f"unix_date(make_date({year}, 12, 31))"
+    return f"transform(sequence({first}, {last}), day -> date_from_unix_date(day))"
+
+
 def period_sql(period: str, date: str) -> str:
     """SQL for the number of the year, month or day that holds a date."""
     if period not in _PERIODS:

@@ -1,5 +1,5 @@
--- The key of every counted day, every calendar day and 1970-01-01.
--- needs: judged_counts
+-- The key of every delivered day, every calendar day and 1970-01-01.
+-- needs: judged_counts, covered_days
 SELECT date, (word - if(word >= 2147483648, 4294967296, 0))::INT AS date_id
 FROM (
     SELECT
@@ -19,7 +19,7 @@ FROM (
     FROM (
         SELECT count_day AS date FROM judged_counts WHERE count_day IS NOT NULL
         UNION
-        SELECT range::DATE FROM range(DATE '2000-01-01', DATE '2019-01-01', INTERVAL 1 DAY)
+        SELECT date FROM covered_days
         UNION
         SELECT DATE '1970-01-01'
     )

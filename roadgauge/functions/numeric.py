@@ -1,10 +1,15 @@
-"""Arithmetic whose result does not depend on how rows are partitioned."""
+"""Arithmetic that the models share."""
 
 from __future__ import annotations
 
 _SCALE = 1 << 26
 
 
+def count_from_log(level: str) -> str:
+    """SQL that undoes ``log(1 + count)``, within the range that an hourly count can have."""
+    return f"least(greatest(expm1({level}), 0D), {2**31 - 1}D)"
+
+
 def repeatable_mean(value: str) -> str:
     """SQL for the mean of numbers between -1 and 1, the same to the last bit in any row order.
 

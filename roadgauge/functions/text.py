@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 _YEAR = "(?!0000)[0-9]{4}"
+# Ruling out impossible days here spares the cast an exception for each, which is slow.
+_MONTH_AND_DAY = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9])|(?:0[13-9]|1[0-2])-30|(?:0[13578]|1[02])-31"
+)
 # Possessive quantifiers keep matching linear and free of recursion on very long lines.
 _CSV_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 
@@ -21,7 +25,7 @@ def with_parsed(rows: DataFrame, **expressions: str) -> DataFrame:
 
 def leading_iso_date(text: str) -> str:
     """The real date ``yyyy-MM-dd`` with which a text starts."""
-    shape = f"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
+    shape = f"^{_YEAR}-(?:{_MONTH_AND_DAY})"
     return f"if({text} RLIKE r'{shape}', try_cast(left({text}, 10) AS DATE), NULL)"
 
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import period_sql
 from roadgauge.incremental.facts import count_quarantine
-from roadgauge.plans.counts import PRECEDENCE, screen_counts
+from roadgauge.plans.counts import PRECEDENCE, WINNER, invalid_counts, valid_counts
 from roadgauge.schemas import CLASS_COLUMNS
 from roadgauge.session import run_together
-from roadgauge.sources import scratch
 from roadgauge.sources.batch_table import BatchTable
 
 _KEY = ("count_point_id", "count_time")
@@ -38,15 +37,12 @@ class CurrentCountStore:
 
     def add_delivery(self, batch: int, delivered: DataFrame) -> None:
         """Merge a delivery, quarantining its invalid rows and those without a site."""
-        if self.table.has(batch) and self.rejected.has(batch):
-            return
-        with scratch.short_lived_steps(self.spark):
-            counts, unusable = screen_counts(delivered, need_site=True)
-            run_together(
-                self.spark,
-                partial(self.rejected.append, batch, unusable),
-                partial(self.merge, batch, counts),
-            )
+        sited = valid_counts(delivered).where("count_point_id IS NOT NULL")
+        run_together(
+            self.spark,
+            partial(self.merge, batch, sited),
+            partial(self.rejected.append, batch, invalid_counts(delivered, need_site=True)),
+        )
 
     def merge(self, batch: int, counts: DataFrame) -> list[int]:
         """Merge valid counts that have a site, and return the periods concerned."""
@@ -57,7 +53,7 @@ class CurrentCountStore:
             .unionByName(arrivals)
             .groupBy(*_KEY)
             .agg(
-                F.expr(f"max(struct({', '.join(PRECEDENCE)})) AS winner"),
+                F.expr(f"{WINNER} AS winner"),
                 F.expr("min(first_received_at) AS first_received_at"),
             )
         )

@@ -7,28 +7,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgauge.functions.clock import MINUTES_PER_HOUR, date_sql, hour_to_timestamp, period_sql
+from roadgauge.functions.clock import (
+    MINUTES_PER_HOUR,
+    date_sql,
+    days_of_year_sql,
+    hour_to_timestamp,
+    period_sql,
+)
+from roadgauge.functions.keys import with_weather_key
 from roadgauge.loads.quarantine import REJECTED_COUNTS
-from roadgauge.operators.joins import dimension_join, shuffle_join
+from roadgauge.operators.joins import dimension_join
 from roadgauge.plans import matching
-from roadgauge.plans.counts import counted_hours, screen_counts, valid_counts
-from roadgauge.plans.facts import (
-    COUNTED_HOUR,
-    as_fact_table,
-    described_spans,
-    keyed_spans,
-    merged_facts,
-)
+from roadgauge.plans.counts import COUNTED_HOUR, invalid_counts, valid_counts
+from roadgauge.plans.facts import as_fact_table, described_spans, facts_of_sets, keyed_spans
 from roadgauge.plans.observations import timeline
-from roadgauge.schemas import AUTHORITY_CODE, INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
+from roadgauge.plans.value_sets import value_sets, without_values
+from roadgauge.schemas import AUTHORITY_CODE, INPUT_SCHEMAS, VEHICLE_CLASSES, WAREHOUSE_SCHEMAS
 from roadgauge.session import run_together
 from roadgauge.sources import scratch
 from roadgauge.sources.batch_table import BatchTable
 
 # Two days can share a hashed date key, so a fact's identity rests on its real hour.
 _SCHEMA = f"{WAREHOUSE_SCHEMAS['facts']}, batch INT, epoch_hour INT"
-_STORED_HOUR = ("epoch_hour", AUTHORITY_CODE)
-_STORED_KEY = (*_STORED_HOUR, "vehicle_type_id", "count")
+_AUTHORITY_DAY = ("authority", "epoch_hour - pmod(epoch_hour, 24) AS midnight")
 
 
 def prepare_weather(observed: DataFrame) -> DataFrame:
@@ -60,51 +61,43 @@ class FactStore:
 
     def add_delivery(self, batch: int, delivered: DataFrame, weather: DataFrame) -> None:
         """Append the delivery's facts that are not stored yet, and quarantine its invalid rows."""
-        if self.table.has(batch) and self.rejected.has(batch):
-            return
-        with scratch.short_lived_steps(self.spark):
-            counts, invalid = screen_counts(delivered)
-            known = self.table.read(self.table.partitions_of(counts)).select(*_STORED_KEY)
-            fresh = shuffle_join(_rows(batch, counts, weather), known, _STORED_KEY, "left_anti")
-            run_together(
-                self.spark,
-                partial(self.rejected.append, batch, invalid),
-                partial(self.table.append, batch, fresh),
-            )
+        run_together(
+            self.spark,
+            partial(self._add_new_values, batch, valid_counts(delivered), weather),
+            partial(self.rejected.append, batch, invalid_counts(delivered)),
+        )
 
     def reload_year(self, batch: int, year: int, delivered: DataFrame, weather: DataFrame) -> None:
         """Replace one year's facts by those of ``delivered``. No other year's file is touched."""
         counts = valid_counts(delivered.where(F.col("count_date").startswith(f"{year:04d}-")))
-        days = f"sequence(make_date({year}, 1, 1), make_date({year}, 12, 31))"
+        days = days_of_year_sql(year)
         midnights = self.spark.sql(f"SELECT unix_date(col) * 24 AS epoch_hour FROM explode({days})")
-        self.table.replace(batch, _rows(batch, counts, weather), self.table.partitions_of(midnights))
+        facts = _rows(batch, matching.join_spans(value_sets(counts), weather))
+        self.table.replace(batch, facts, self.table.partitions_of(midnights))
 
     def restate(self, batch: int, counts: DataFrame, known: DataFrame, late: DataFrame) -> DataFrame:
         """Apply ``late`` observations to facts that were built from ``counts`` and ``known`` ones.
 
         Returns one row per counted hour whose condition changed, as an insert or an update.
         """
-        changed = scratch.materialize(_changed_hours(counts, known, late))
-        hours = changed.select(*COUNTED_HOUR)
-        spans = keyed_spans(matching.spans_of_hours(changed))
-        restated = scratch.materialize(
-            _rows(batch, dimension_join(counts, hours, COUNTED_HOUR), spans)
+        changed = scratch.materialize(_with_better_weather(value_sets(counts), known, late))
+        periods = self.table.partitions_of(changed)
+        stale = changed.selectExpr("epoch_hour", f"authority AS {AUTHORITY_CODE}", "true AS stale")
+        marked = dimension_join(
+            self.table.read(periods), stale, ["epoch_hour", AUTHORITY_CODE], "left"
         )
-        periods = self.table.partitions_of(hours)
-        outdated = hours.selectExpr("epoch_hour", f"authority AS {AUTHORITY_CODE}", "true AS stale")
-        marked = dimension_join(self.table.read(periods), outdated, _STORED_HOUR, "left")
         untouched = marked.where("stale IS NULL").drop("stale")
-        self.table.replace(batch, untouched.unionByName(restated), periods)
+        restated = _rows(batch, self.table.arrange(with_weather_key(changed)))
+        self.table.replace(batch, untouched.unionByName(restated), periods, arranged=True)
 
-        sizes = restated.groupBy("epoch_hour", F.col(AUTHORITY_CODE).alias("authority")).count()
-        return changed.join(sizes, list(COUNTED_HOUR)).select(
+        size = " + ".join(f"size({name})" for name in VEHICLE_CLASSES)
+        return changed.groupBy(
             "authority",
             hour_to_timestamp().alias("count_time"),
             F.expr("if(old_weather IS NULL, 'insert', 'update') AS change"),
             "old_weather",
             F.expr("weather AS new_weather"),
-            F.expr("count AS fact_rows"),
-        )
+        ).agg(F.expr(f"sum({size}) AS fact_rows"))
 
     def yearly_totals(self) -> DataFrame:
         """Control totals of the stored facts per year and class."""
@@ -115,14 +108,30 @@ class FactStore:
             F.expr("sum(weather_id) AS weather_id_sum"),
         )
 
+    def _add_new_values(self, batch: int, counts: DataFrame, weather: DataFrame) -> None:
+        """Of the stored facts, only those of the delivery's own authorities and days move."""
+        if self.table.has(batch):
+            return
+        with scratch.short_lived_steps(self.spark):
+            sets = value_sets(counts)
+            if not self.table.is_empty():
+                sets = scratch.materialize(sets)
+                days = sets.selectExpr(*_AUTHORITY_DAY).distinct()
+                periods = self.table.partitions_of(sets)
+                stored = self.table.read(periods).withColumnRenamed(AUTHORITY_CODE, "authority")
+                dated = stored.selectExpr(*_AUTHORITY_DAY, "epoch_hour", "vehicle_type_id", "count")
+                sets = without_values(sets, dimension_join(dated, days, days.columns))
+            matched = self.table.arrange(matching.join_spans(sets, weather))
+            self.table.append(batch, _rows(batch, matched), arranged=True)
+
 
-def _rows(batch: int, counts: DataFrame, spans: DataFrame) -> DataFrame:
-    return as_fact_table(merged_facts(counts, spans), f"{batch} AS batch", "epoch_hour")
+def _rows(batch: int, matched_sets: DataFrame) -> DataFrame:
+    return as_fact_table(facts_of_sets(matched_sets), f"{batch} AS batch", "epoch_hour")
 
 
-def _changed_hours(counts: DataFrame, known: DataFrame, late: DataFrame) -> DataFrame:
-    """The counted hours whose best late observation beats their match and differs from it."""
-    late_match = matching.with_match(counted_hours(counts), timeline(late))
+def _with_better_weather(hours: DataFrame, known: DataFrame, late: DataFrame) -> DataFrame:
+    """The hours whose best late observation beats their match and has another ``weather``."""
+    late_match = matching.with_match(hours, timeline(late))
     old_spans = matching.nearest_spans(timeline(known)).withColumnsRenamed(
         {"epoch_minute": "old_minute", "weather": "old_weather"}
     )
@@ -135,5 +144,5 @@ def _changed_hours(counts: DataFrame, known: DataFrame, late: DataFrame) -> Data
     return (
         matching.join_spans(late_match, old_spans, "left")
         .where(f"old_weather IS NULL OR weather <> old_weather AND {wins}")
-        .select(*COUNTED_HOUR, "old_weather", "weather")
+        .select(*hours.columns, "old_weather", "weather")
     )

@@ -36,10 +36,15 @@ def load_weathers(warehouse: Database, log: DataFrame, strict: bool = False) ->
     return warehouse.overwrite("weathers", dimensions.weather_dimension(log), [set_aside])
 
 
-def load_dates(warehouse: Database, years: tuple[int, int] = CALENDAR_YEARS) -> DataFrame:
-    """Load the calendar from 1 January of the first year to 31 December of the last."""
+def load_dates(
+    warehouse: Database, years: tuple[int, int] = CALENDAR_YEARS, covering: DataFrame | None = None
+) -> DataFrame:
+    """Load the calendar from the first to the last year, and any ``year`` found in ``covering``."""
+    wanted = dimensions.year_range(warehouse.spark, *years)
+    if covering is not None:
+        wanted = wanted.union(covering.select("year")).distinct()
     declare(warehouse, "dates")
-    return warehouse.overwrite("dates", dimensions.date_dimension(warehouse.spark, *years))
+    return warehouse.overwrite("dates", dimensions.date_dimension(wanted))
 
 
 def load_vehicle_types(warehouse: Database) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from roadgauge.plans.counts import valid_counts
 from roadgauge.plans.facts import LOSSLESS, FactOptions
 from roadgauge.plans.observations import observations
 from roadgauge.plans.star import Star
-from roadgauge.schemas import CALENDAR_YEARS
 from roadgauge.session import run_together
 from roadgauge.sources import extracts, scratch, tables
 from roadgauge.sources.catalog import Database
@@ -62,10 +62,8 @@ def load_covering_calendar(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the calendar, widened to every counted year so that no report loses a fact."""
-    first, last = CALENDAR_YEARS
     counts = valid_counts(tables.read_counts(spark, data_dir))
-    years = counts.selectExpr(f"least(min(year), {first})", f"greatest(max(year), {last})").first()
-    return dimensions.load_dates(Database(spark, output_dir), tuple(years))
+    return dimensions.load_dates(Database(spark, output_dir), covering=counts)
 
 
 def load_facts(
@@ -80,7 +78,7 @@ def load_facts(
             dimensions.load_weathers(database, raw.read_log(), strict)
             return raw.read_log()
 
-        counts = tables.read_counts(spark, data_dir)
+        counts = tables.spread(tables.read_counts(spark, data_dir))
         delivered, log = run_together(
             spark, partial(_through_csv, raw, extracts.COUNTS, counts), prepare_weather
         )
@@ -92,11 +90,12 @@ def load_facts_file_order(
 ) -> DataFrame:
     """Load the facts as the source system does, bounding observations by their adjacent lines."""
     database = Database(spark, output_dir)
+    counts = tables.spread(tables.read_counts(spark, data_dir))
     log = tables.read_weather_log(spark, data_dir)
     with _raw_folder(spark) as raw:
         delivered, _ = run_together(
             spark,
-            partial(_through_csv, raw, extracts.COUNTS, tables.read_counts(spark, data_dir)),
+            partial(_through_csv, raw, extracts.COUNTS, counts),
             partial(dimensions.load_weathers, database, log, strict),
         )
         return facts.load_facts(database, delivered, log, FactOptions(line_order=True), strict)
@@ -134,8 +133,10 @@ def load_warehouse(
     settings: warehouse.LoadSettings = warehouse.LoadSettings(),
 ) -> DataFrame:
     """Build the whole star schema from a raw folder and return each table's control totals."""
+    inputs = tables.read_inputs(spark, data_dir)
+    inputs = replace(inputs, counts=tables.spread(inputs.counts))
     with _raw_folder(spark) as raw:
-        raw.write_inputs(tables.read_inputs(spark, data_dir), settings.facts.line_order)
+        raw.write_inputs(inputs, settings.facts.line_order)
         return warehouse.load_warehouse(raw, Database(spark, output_dir, database), settings)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.functions.numeric import count_from_log
 from roadgauge.operators.joins import dimension_join, shuffle_join
 from roadgauge.plans.counts import IS_DAYTIME
 from roadgauge.plans.facts import described_spans, keyed_spans
@@ -30,8 +31,6 @@ _PRIOR_COUNTS = 50
 _TREND_ORIGIN = 2010
 # Parameters keep this many decimals, which hides the order in which tasks added them up.
 _DECIMALS = 6
-# No hourly count can exceed an INT.
-_MAX_LOG_FLOW = 21.4
 
 
 def with_weather_id(flows: DataFrame, observed: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def predict(models: Database, rows: DataFrame) -> DataFrame:
     joined = shuffle_join(adjusted, sites, ["count_point_id"], "left")
     level = "coalesce(levels[hour], daytime_level + nvl(typical_offset, 0), typical_level, 0)"
     return joined.join(twenty_four_hours, "hour", "left").selectExpr(
-        *rows.columns, f"expm1(least(greatest({level} + shared, 0), {_MAX_LOG_FLOW})) AS predicted"
+        *rows.columns, f"{count_from_log(f'{level} + shared')} AS predicted"
     )
 
 

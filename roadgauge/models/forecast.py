@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.classes import type_name, unpivot_classes
+from roadgauge.functions.numeric import count_from_log
 from roadgauge.schemas import VEHICLE_CLASSES
 from roadgauge.sources import scratch
 
@@ -17,6 +18,12 @@ _GROWTH_SPREAD = 0.01
 _PRIOR_YEARS = 4
 # The scatter assumed when the counts are too few to show any, as a variance on a log scale.
 _DEFAULT_SCATTER = 0.25
+# The share of its growth that a series keeps from one unobserved year to the next.
+_DAMPING = 0.9
+# With fewer past forecasts to check, intervals rest on the normal distribution instead.
+_MIN_CALIBRATION_CHECKS = 100
+
+_SERIES = ("authority", "vehicle_type_id")
 
 
 def yearly_means(current: DataFrame) -> DataFrame:
@@ -30,14 +37,42 @@ def yearly_means(current: DataFrame) -> DataFrame:
 def forecast(means: DataFrame, horizon: int = 5, coverage: float = 0.9) -> DataFrame:
     """Extend yearly means ``horizon`` years past the end of the data, with a prediction interval.
 
-    Each series is a straight line in ``log(1 + mean)``. An authority counts different sites each
-    year, so its own slope and scatter are noisy. Both are pulled towards those of all authorities
-    in that class, the more so the shorter and rougher the series is. ``lower`` and ``upper`` are
-    meant to hold the year's observed mean with probability ``coverage``.
+    ``lower`` and ``upper`` are meant to hold a year's observed mean with probability ``coverage``.
+    Their width is calibrated by forecasting the last ``horizon`` known years from those before.
     """
-    series = scratch.materialize(
-        means.selectExpr("*", "log1p(mean) AS level")
-        .groupBy("authority", "vehicle_type_id")
+    levels = scratch.materialize(means.selectExpr(*_SERIES, "year", "log1p(mean) AS level"))
+    data_end = levels.agg(F.max("year")).first()[0] or 0
+    hindcast = _project(levels, data_end - horizon, horizon).join(levels, [*_SERIES, "year"])
+    checks, width = hindcast.selectExpr(
+        "count(*)", f"percentile(round(abs(level - expected) / spread, 2), {coverage})"
+    ).first()
+    if checks < _MIN_CALIBRATION_CHECKS:
+        width = NormalDist().inv_cdf(0.5 + coverage / 2)
+
+    def volume(level: str, name: str) -> Column:
+        return F.expr(f"{count_from_log(level)} AS {name}")
+
+    return _project(levels, data_end, horizon).select(
+        "authority",
+        type_name(),
+        "year",
+        volume("expected", "forecast"),
+        volume(f"expected - {width}D * spread", "lower"),
+        volume(f"expected + {width}D * spread", "upper"),
+        F.expr("int(years) AS years_observed"),
+    )
+
+
+def _project(levels: DataFrame, known_until: int, horizon: int) -> DataFrame:
+    """The ``expected`` level, and its standard error ``spread``, in the years after those known.
+
+    Each series is a straight line in ``log(1 + mean)`` whose slope fades after its last year. An
+    authority counts different sites each year, so its own slope and scatter are noisy. Both are
+    pulled towards those of all authorities, the more so the shorter and rougher the series is.
+    """
+    series = (
+        levels.where(f"year <= {known_until}")
+        .groupBy(*_SERIES)
         .agg(
             F.expr("count(*) AS years"),
             F.expr("max(year) AS last_year"),
@@ -46,40 +81,29 @@ def forecast(means: DataFrame, horizon: int = 5, coverage: float = 0.9) -> DataF
             *(F.expr(f"regr_{s}(level, year) AS {s}") for s in ("sxx", "sxy", "syy")),
         )
     )
-    growth = "sum(sxy) / (sum(sxx) + 1)"
+    slope = "sum(sxy) / (sum(sxx) + 1)"
     seven_classes = series.groupBy("vehicle_type_id").agg(
-        F.expr(f"{growth} AS common_growth"),
+        F.expr(f"{slope} AS common_growth"),
         F.expr(
-            f"(sum(syy) - {growth} * sum(sxy) + {_DEFAULT_SCATTER}) / (sum(years - 1) + 1)"
+            f"(sum(syy) - {slope} * sum(sxy) + {_DEFAULT_SCATTER}) / (sum(years - 1) + 1)"
             " AS common_scatter"
         ),
     )
     residual = "greatest(syy - 2 * common_growth * sxy + pow(common_growth, 2) * sxx, 0)"
     scatter = f"({residual} + {_PRIOR_YEARS} * common_scatter) / (years - 1 + {_PRIOR_YEARS})"
-    prior_precision = _GROWTH_SPREAD**-2
-    spread = "sqrt(scatter * (1 + 1 / years) + pow(year - mid_year, 2) / precision)"
+    prior = f"{_GROWTH_SPREAD**-2}D"
+    faded = f"{_DAMPING}D * (1 - pow({_DAMPING}D, year - last_year)) / (1 - {_DAMPING}D)"
+    growth = f"(sxy / scatter + common_growth * {prior}) / precision"
     return (
-        series.withColumn("data_end", series.select(F.max("last_year")).scalar())
-        .join(F.broadcast(seven_classes), "vehicle_type_id")
-        .selectExpr("*", f"{scatter} AS scatter")
-        .selectExpr("*", f"sxx / scatter + {prior_precision}D AS precision")
+        series.join(F.broadcast(seven_classes), "vehicle_type_id")
+        .selectExpr("*", f"explode(sequence({known_until + 1}, {known_until + horizon})) AS year")
+        .selectExpr("*", f"{scatter} AS scatter", f"last_year - mid_year + {faded} AS years_ahead")
+        .selectExpr("*", f"sxx / scatter + {prior} AS precision")
         .selectExpr(
-            "*",
-            f"(sxy / scatter + common_growth * {prior_precision}D) / precision AS growth",
-            f"explode(sequence(data_end + 1, data_end + {horizon})) AS year",
-        )
-        .selectExpr(
-            "*",
-            "mid_level + growth * (year - mid_year) AS level",
-            f"{NormalDist().inv_cdf(0.5 + coverage / 2)}D * {spread} AS margin",
-        )
-        .select(
-            "authority",
-            type_name(),
+            *_SERIES,
             "year",
-            F.expr("greatest(expm1(level), 0) AS forecast"),
-            F.expr("greatest(expm1(level - margin), 0) AS lower"),
-            F.expr("greatest(expm1(level + margin), 0) AS upper"),
-            F.expr("int(years) AS years_observed"),
+            "years",
+            f"mid_level + {growth} * years_ahead AS expected",
+            "sqrt(scatter * (1 + 1 / years) + pow(years_ahead, 2) / precision) AS spread",
         )
     )

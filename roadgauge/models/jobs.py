@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadgauge.functions.clock import with_calendar
 from roadgauge.models import flow, forecast, profiles, rain, traffic_index, weather_response
 from roadgauge.operators.joins import salted_join
-from roadgauge.plans.counts import SITE_HOUR, current_counts, current_flows
-from roadgauge.plans.facts import COUNTED_HOUR
+from roadgauge.plans.counts import COUNTED_HOUR, SITE_HOUR, current_counts, current_flows
 from roadgauge.plans.observations import observations, timeline
 from roadgauge.sources import scratch
 from roadgauge.sources.catalog import Database

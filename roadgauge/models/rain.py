@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import date_sql
 from roadgauge.functions.text import mentions_rain
-from roadgauge.plans.facts import COUNTED_HOUR
+from roadgauge.plans.counts import COUNTED_HOUR
 from roadgauge.plans.matching import SPAN_BOUNDS, MatchRule, join_spans, nearest_spans
 from roadgauge.sources.catalog import Database
 from roadgauge.sources.tables import literal_table

@@ -49,9 +49,8 @@ def balanced_index(current: DataFrame, iterations: int = 20) -> DataFrame:
 
 def _level_sums(schedules: DataFrame, index: dict[int, float]) -> dict[int, float]:
     """Per year, the sum over its counts of their site's level under the given indexes."""
-    first = min(index)
-    values = ", ".join(f"{index.get(year, 0.0)!r}D" for year in range(first, max(index) + 1))
-    weight = f"cell.counts * array({values})[cell.year - {first}]"
+    pairs = ", ".join(f"{year}, {value!r}D" for year, value in index.items())
+    weight = f"cell.counts * map({pairs})[cell.year]"
     level = f"total / aggregate(schedule, 0D, (sum, cell) -> sum + {weight}) AS level"
     cells = schedules.selectExpr("schedule", level).selectExpr("level", "inline(schedule)")
     return dict(cells.groupBy("year").agg(F.expr("sum(counts * level)")).collect())

@@ -29,19 +29,6 @@ def _hot_keys(hashed: DataFrame) -> DataFrame:
     return F.broadcast(largest.selectExpr("_key_hash", slices))
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those of ordinary keys and those of hot keys. Keys may be SQL.
-
-    If no key is hot, adaptive execution removes the second branch without running it.
-    """
-    hashed = _with_key_hash(rows, keys)
-    hot = _hot_keys(hashed)
-    return (
-        hashed.join(hot, "_key_hash", "left_anti").drop("_key_hash"),
-        hashed.join(hot, "_key_hash", "left_semi").drop("_key_hash"),
-    )
-
-
 def shuffle_join(
     rows: DataFrame,
     lookup: DataFrame,

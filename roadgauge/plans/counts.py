@@ -23,9 +23,11 @@ NO_NEGATIVE_CLASS = f"least({', '.join(VEHICLE_CLASSES)}) >= 0"
 # The remainder keeps the absurd hours of rejected rows from overflowing.
 EPOCH_HOUR = "unix_date(count_day) * 24 + try_cast(hour AS INT) % 24"
 
+COUNTED_HOUR = ("epoch_hour", "authority")
 SITE_HOUR = ("count_point_id", "epoch_hour")
 # Of a site and hour's counts, the one that is greatest in these columns is current.
 PRECEDENCE = ("received_at", "authority", *VEHICLE_CLASSES)
+WINNER = f"max(struct({', '.join(PRECEDENCE)}))"
 
 # What a valid count satisfies, under the verdict for rows that don't. Numbers may still be text.
 _RULES = {
@@ -55,9 +57,14 @@ def valid_counts(delivered: DataFrame) -> DataFrame:
     return _with_derived_columns(valid.selectExpr(*_typed_columns(delivered)))
 
 
-def screen_counts(delivered: DataFrame, need_site: bool = False) -> Screened:
-    """Read counts once, giving the valid ones and the others as delivered, with a ``verdict``."""
-    judged = with_verdict(delivered, need_site)
+def invalid_counts(delivered: DataFrame, need_site: bool = False) -> DataFrame:
+    """The rows that are no valid counts, as delivered and with their ``verdict``."""
+    return with_verdict(delivered, need_site).where("verdict <> 'valid'").drop("count_day")
+
+
+def screen_counts(delivered: DataFrame) -> Screened:
+    """Both ``valid_counts`` and ``invalid_counts``, from a single pass over the delivered rows."""
+    judged = with_verdict(delivered)
     valid, invalid = screen(
         judged, "verdict = 'valid'", _typed_columns(delivered), [*delivered.columns, "verdict"]
     )
@@ -70,11 +77,9 @@ def current_counts(delivered: DataFrame) -> DataFrame:
     Every task keeps only its own best row of a site and hour before the shuffle, so copies cannot
     pile up. Afterwards a site has at most one row per hour of the calendar, whatever was sent.
     """
-    order = ", ".join(f"{name} DESC" for name in PRECEDENCE)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(SITE_HOUR)} ORDER BY {order})"
     sited = valid_counts(delivered).where("count_point_id IS NOT NULL")
-    ranked = sited.selectExpr(*SITE_HOUR, *PRECEDENCE, f"{rank} AS _rank")
-    return _with_derived_columns(ranked.where("_rank = 1").drop("_rank"))
+    winners = sited.groupBy(*SITE_HOUR).agg(F.expr(f"{WINNER} AS winner"))
+    return _with_derived_columns(winners.selectExpr(*SITE_HOUR, "winner.*"))
 
 
 def current_flows(delivered: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def current_flows(delivered: DataFrame) -> DataFrame:
 
 def counted_hours(counts: DataFrame) -> DataFrame:
     """The distinct ``authority`` and ``epoch_hour`` of valid counts, with their ``counts``."""
-    return counts.groupBy("epoch_hour", "authority").agg(F.expr("count(*) AS counts"))
+    return counts.groupBy(*COUNTED_HOUR).agg(F.expr("count(*) AS counts"))
 
 
 def _typed_columns(delivered: DataFrame) -> list[str]:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from roadgauge.functions.clock import days_of_year_sql
 from roadgauge.functions.keys import with_date_key, with_weather_key
 from roadgauge.plans.observations import with_condition
 from roadgauge.schemas import (
@@ -51,16 +50,21 @@ def weather_dimension(log: DataFrame) -> DataFrame:
     return with_weather_key(conditions).selectExpr("weather_id AS id", "weather").union(unknown)
 
 
-def date_dimension(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """Every day of the given years under its key; none if the years are reversed."""
-    epoch = date(1970, 1, 1)
-    first, last = (date(first_year, 1, 1) - epoch).days, (date(last_year, 12, 31) - epoch).days
-    days = spark.range(first, max(first, last + 1), numPartitions=1)
-    keyed = with_date_key(days.selectExpr("date_from_unix_date(int(id)) AS date"), "date", "id")
-    return keyed.selectExpr("id", "year(date) AS year", "month(date) AS month", "day(date) AS day")
+def year_range(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """One row per ``year`` from the first to the last; none if they are reversed."""
+    years = spark.range(first_year, max(first_year, last_year + 1), numPartitions=1)
+    return years.selectExpr("int(id) AS year")
+
+
+def date_dimension(years: DataFrame) -> DataFrame:
+    """Every day of the given distinct years under its key."""
+    days = years.selectExpr(f"explode({days_of_year_sql('year')}) AS date")
+    return with_date_key(days, "date", "id").selectExpr(
+        "id", "year(date) AS year", "month(date) AS month", "day(date) AS day"
+    )
 
 
 def vehicle_type_dimension(spark: SparkSession) -> DataFrame:
     """The seven vehicle classes."""
     classes = enumerate(VEHICLE_CLASSES, start=1)
-    return literal_table(spark, classes, WAREHOUSE_SCHEMAS["vehicle_types"])
+    return literal_table(spark, classes, WAREHOUSE_SCHEMAS["vehicle_types"]).coalesce(1)

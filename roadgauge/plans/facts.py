@@ -6,20 +6,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadgauge.functions.classes import unpivot_classes
 from roadgauge.functions.clock import date_sql
 from roadgauge.functions.keys import with_date_key, with_weather_key
-from roadgauge.operators.joins import salted_join, split_hot_keys
+from roadgauge.operators.joins import salted_join
 from roadgauge.plans import matching
-from roadgauge.plans.counts import counted_hours
+from roadgauge.plans.counts import COUNTED_HOUR, counted_hours
 from roadgauge.plans.observations import timeline
+from roadgauge.plans.value_sets import value_sets
 from roadgauge.schemas import AUTHORITY_CODE, UNKNOWN_WEATHER_ID, VEHICLE_CLASSES
 from roadgauge.sources import scratch
 
-COUNTED_HOUR = ("epoch_hour", "authority")
-FACT_KEY = (*COUNTED_HOUR, "vehicle_type_id", "count")
-
 # Adds ``weather_id`` to rows that have a ``weather``.
 WeatherIds = Callable[[DataFrame], DataFrame]
 
@@ -82,16 +81,13 @@ def described_spans(observed: DataFrame) -> DataFrame:
 
 
 def merged_facts(counts: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
-    """The distinct ``FACT_KEY`` of valid counts, with ``date_id`` and the columns of their span.
+    """One row per distinct hour, class and value of valid counts, with the columns of its span."""
+    return facts_of_sets(matching.join_spans(value_sets(counts), spans, how))
 
-    Counts are shuffled once, by authority and day, while they are still one row instead of seven.
-    Equal values then lie in the same partition and merge without another shuffle. A day with too
-    many counts for one task has its values merged beforehand.
-    """
-    wide = counts.selectExpr(*COUNTED_HOUR, *VEHICLE_CLASSES)
-    ordinary, crowded = split_hot_keys(wide, ["authority", "floor(epoch_hour / 24)"])
-    matched = matching.join_spans(ordinary.union(_one_row_per_value(crowded)), spans, how)
-    return _class_values(matched).where("count IS NOT NULL").distinct().drop("slot")
+
+def facts_of_sets(sets: DataFrame) -> DataFrame:
+    """Expand value sets into rows with ``date_id``, ``vehicle_type_id`` and ``count``."""
+    return _class_values(sets).withColumn("count", F.explode("count")).drop("slot", "band")
 
 
 def as_fact_table(facts: DataFrame, *further: str) -> DataFrame:
@@ -112,15 +108,6 @@ def _class_values(matched: DataFrame) -> DataFrame:
     return unpivot_classes(with_date_key(matched, date_sql()), [*keep, "date_id"])
 
 
-def _one_row_per_value(wide: DataFrame) -> DataFrame:
-    """The distinct values of counts, each as a count whose other six classes are null."""
-    classes = [
-        f"if(vehicle_type_id = {type_id}, count, NULL) AS {name}"
-        for type_id, name in enumerate(VEHICLE_CLASSES, start=1)
-    ]
-    return unpivot_classes(wide, COUNTED_HOUR).distinct().selectExpr(*COUNTED_HOUR, *classes)
-
-
 def _unmerged_facts(counts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     wide = counts.selectExpr(*COUNTED_HOUR, *VEHICLE_CLASSES)
     return _class_values(matching.join_spans(wide, spans, how, salted=True))

@@ -60,18 +60,23 @@ def nearest_spans(
     return _spans(neighboured, entries.columns, rule)
 
 
+def with_adjacent_lines(observed: DataFrame) -> DataFrame:
+    """Add the authority and time of the lines directly above and below, if those are readable."""
+    lines = observed.select("line_no", "authority", "epoch_minute", "weather")
+    return with_near_neighbours(lines, [], "line_no", 1, ["authority", "epoch_minute"])
+
+
 def line_order_spans(observed: DataFrame, rule: MatchRule | None = MatchRule()) -> DataFrame:
     """Give observations a span from the lines directly above and below them in the log.
 
     Both must be observations of the same authority at another time. In an unsorted upload such
     spans overlap or vanish. Without a rule they reach all the way to the midpoints.
     """
-    lines = observed.select("line_no", "authority", "epoch_minute", "weather")
-    enclosed = with_near_neighbours(lines, [], "line_no", 1, ["authority", "epoch_minute"]).where(
+    enclosed = with_adjacent_lines(observed).where(
         "previous_authority = authority AND previous_epoch_minute <> epoch_minute "
         "AND next_authority = authority AND next_epoch_minute <> epoch_minute"
     )
-    return _spans(enclosed, lines.columns, rule)
+    return _spans(enclosed, ["line_no", "authority", "epoch_minute", "weather"], rule)
 
 
 def hours_of_spans(spans: DataFrame) -> DataFrame:

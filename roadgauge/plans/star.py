@@ -40,7 +40,7 @@ class Star:
         return cls(
             facts=build_facts(valid_counts(inputs.counts), observations(inputs.weather_log)),
             weathers=dimensions.weather_dimension(inputs.weather_log),
-            dates=dimensions.date_dimension(spark, *years),
+            dates=dimensions.date_dimension(dimensions.year_range(spark, *years)),
             vehicle_types=dimensions.vehicle_type_dimension(spark),
             authorities=dimensions.authority_dimension(inputs.authorities, inputs.regions),
         )

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.classes import unpivot_classes
 from roadgauge.functions.clock import date_sql, hour_to_timestamp
 from roadgauge.loads import quarantine
-from roadgauge.operators.joins import salted_join, split_hot_keys
+from roadgauge.operators.joins import salted_join
 from roadgauge.operators.sequences import collapse_runs
-from roadgauge.plans.counts import IS_DAYTIME, SITE_HOUR, with_verdict
-from roadgauge.plans.facts import COUNTED_HOUR, FACT_KEY
+from roadgauge.plans.counts import (
+    COUNTED_HOUR,
+    IS_DAYTIME,
+    PRECEDENCE,
+    SITE_HOUR,
+    WINNER,
+    with_verdict,
+)
+from roadgauge.plans.value_sets import value_sets
 from roadgauge.schemas import FLOW_CLASS, MOTOR_CLASSES, VEHICLE_CLASSES
 from roadgauge.sources.catalog import Database
 
@@ -40,26 +49,23 @@ def merge_losses(counts: DataFrame) -> DataFrame:
     each site's distinct values per hour, and ``merged_total`` each hour's distinct values.
     """
 
-    def per_fact(wide: DataFrame) -> DataFrame:
-        values = unpivot_classes(wide, [*COUNTED_HOUR, "count_point_id"])
-        per_site = values.groupBy(*FACT_KEY, "count_point_id").agg(F.expr("count(*) AS copies"))
-        return per_site.groupBy(*FACT_KEY).agg(
-            F.expr("sum(copies) AS copies"), F.expr("count(*) AS sites")
+    def yearly(rows: DataFrame, name: str, value: str) -> DataFrame:
+        sums = rows.groupBy("authority", F.expr(f"year({date_sql()}) AS year")).agg(
+            *(F.expr(f"sum({value.format(column)}) AS {column}") for column in VEHICLE_CLASSES)
         )
-
-    # An ordinary hour is shuffled once, before it becomes seven rows. A crowded one is spread
-    # over the cluster by the aggregations' own shuffles.
-    wide = counts.selectExpr(*COUNTED_HOUR, "count_point_id", *VEHICLE_CLASSES)
-    ordinary, crowded = split_hot_keys(wide, COUNTED_HOUR)
+        return unpivot_classes(sums, ["authority", "year"], **{name: "{0}"})
+
+    set_sum = "aggregate({0}, 0L, (total, value) -> total + value)"
+    totals = {
+        "raw_total": (counts, "{0}"),
+        "site_total": (value_sets(counts, [*COUNTED_HOUR, "count_point_id"]), set_sum),
+        "merged_total": (value_sets(counts), set_sum),
+    }
+    parts = [yearly(rows, name, value) for name, (rows, value) in totals.items()]
     return (
-        per_fact(ordinary.repartition(*COUNTED_HOUR))
-        .union(per_fact(crowded))
-        .groupBy("authority", F.expr(f"year({date_sql()}) AS year"), "vehicle_type_id")
-        .agg(
-            F.expr("sum(count * copies) AS raw_total"),
-            F.expr("sum(count * sites) AS site_total"),
-            F.expr("sum(count) AS merged_total"),
-        )
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        .groupBy("authority", "year", "vehicle_type_id")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in totals))
         .selectExpr("*", "site_total - merged_total AS lost")
     )
 
@@ -87,6 +93,33 @@ def wrong_subtotals(counts: DataFrame) -> DataFrame:
     )
 
 
+def revisions(counts: DataFrame) -> DataFrame:
+    """Per authority and year, how often and how far later deliveries changed the first figures.
+
+    This tells how provisional a fresh report is, and how long it takes to settle.
+    """
+    figures = ", ".join(PRECEDENCE[1:])
+    first_arrival = f"struct(TIMESTAMP_NTZ '1970-01-01' - received_at, {figures})"
+    history = (
+        counts.where("count_point_id IS NOT NULL")
+        .groupBy(*SITE_HOUR)
+        .agg(
+            F.expr(f"max({first_arrival}) AS initial"),
+            F.expr("min(received_at) AS first_received_at"),
+            F.expr(f"{WINNER} AS final"),
+        )
+    )
+    differs = " OR ".join(f"initial.{name} <> final.{name}" for name in PRECEDENCE[1:])
+    delay = "datediff(date(final.received_at), date(first_received_at))"
+    return history.groupBy("final.authority", F.expr(f"year({date_sql()}) AS year")).agg(
+        F.expr("count(*) AS site_hours"),
+        F.expr("count_if(final.received_at > first_received_at) AS resent"),
+        F.expr(f"count_if({differs}) AS revised"),
+        F.expr(f"sum(bigint(final.{FLOW_CLASS}) - initial.{FLOW_CLASS}) AS flow_change"),
+        F.expr(f"max(if({differs}, {delay}, NULL)) AS max_days_to_revision"),
+    )
+
+
 def stuck_runs(current: DataFrame, min_hours: int = 3) -> DataFrame:
     """Runs of hours in which a site reported the same seven figures, with a flow above 0."""
     moving = current.where("flow > 0")

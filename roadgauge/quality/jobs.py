@@ -28,6 +28,11 @@ def motor_subtotal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.wrong_subtotals(valid_counts(read_counts(spark, data_dir)))
 
 
+def count_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often, how far and how late corrections changed the figures first delivered."""
+    return counts.revisions(valid_counts(read_counts(spark, data_dir)))
+
+
 def stuck_counter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find counters that repeated the same figures for three hours or more."""
     return counts.stuck_runs(current_counts(read_counts(spark, data_dir)))
@@ -62,6 +67,11 @@ def neighbour_order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_order_defect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, from each log line's neighbours, why a line-order load misuses observations."""
+    return matches.line_order_defects(observations(read_weather_log(spark, data_dir)))
+
+
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the facts that reports lose or multiply through missing or repeated dimension keys."""
     return keys.star_integrity(Star.derived(read_inputs(spark, data_dir)))

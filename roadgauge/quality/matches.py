@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from roadgauge.functions.clock import MINUTES_PER_HOUR, with_calendar
 from roadgauge.operators.joins import shuffle_join
 from roadgauge.plans import matching
-from roadgauge.plans.counts import counted_hours
-from roadgauge.plans.facts import COUNTED_HOUR
+from roadgauge.plans.counts import COUNTED_HOUR, counted_hours
 from roadgauge.plans.observations import timeline
 
 
@@ -50,3 +49,26 @@ def line_order_differences(counts: DataFrame, observed: DataFrame) -> DataFrame:
         .groupBy("authority")
         .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in outcomes.items()))
     )
+
+
+def line_order_defects(observed: DataFrame) -> DataFrame:
+    """Per authority, the observations that a line-order load cannot use as meant, by cause."""
+    cause = """CASE
+        WHEN (previous_authority = authority AND next_authority = authority) IS NOT TRUE
+            THEN 'at_upload_edge'
+        WHEN epoch_minute IN (previous_epoch_minute, next_epoch_minute) THEN 'repeated_time'
+        WHEN previous_epoch_minute >= next_epoch_minute THEN 'inverted'
+        WHEN epoch_minute < previous_epoch_minute OR epoch_minute > next_epoch_minute
+            THEN 'displaced'
+        ELSE 'in_order'
+    END AS cause"""
+    causes = ("in_order", "at_upload_edge", "repeated_time", "inverted", "displaced")
+    return (
+        matching.with_adjacent_lines(observed)
+        .selectExpr("authority", cause)
+        .groupBy("authority")
+        .agg(
+            F.expr("count(*) AS observations"),
+            *(F.expr(f"count_if(cause = '{name}') AS {name}") for name in causes),
+        )
+    )

@@ -33,6 +33,10 @@ class BatchTable:
         """Whether a batch is already in the table."""
         return batch in self._state()["batches"]
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self._state()["parts"]
+
     def next_batch(self) -> int:
         """A batch number above all that the table has taken."""
         return max(self._state()["batches"], default=0) + 1
@@ -51,9 +55,18 @@ class BatchTable:
         """The rows that a batch wrote and that are still in the table."""
         return self._scan([part for part in self._state()["parts"] if part["batch"] == batch])
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Distribute rows so that a small partition gets one file and a large one many tasks.
+
+        Writes do this themselves. A caller whose rows are smaller at an earlier step can do it
+        there, and then write with ``arranged``.
+        """
+        placed = rows.withColumn("part", F.expr(self._partition_by))
+        return placed.hint("rebalance", "part").drop("part")
+
+    def append(self, batch: int, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows, rewriting nothing."""
-        self.replace(batch, rows, partitions=())
+        self.replace(batch, rows, (), arranged)
 
     def upsert(
         self,
@@ -69,18 +82,21 @@ class BatchTable:
         self.replace(batch, others.unionByName(rows), partitions)
 
     def replace(
-        self, batch: int, rows: DataFrame, partitions: Collection[int] | None = None
+        self,
+        batch: int,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Empty the given partitions, by default all, and add rows, in one step."""
         state = self._state()
         if batch in state["batches"]:
             return
-        kept = [] if partitions is None else state["parts"]
-        self._journal.add(
-            partition_by=self._partition_by,
-            batches=[*state["batches"], batch],
-            parts=[p for p in kept if p["partition"] not in partitions] + self._write(batch, rows),
-        )
+        written = self._write(batch, rows if arranged else self.arrange(rows))
+        earlier = [] if partitions is None else state["parts"]
+        kept = [part for part in earlier if part["partition"] not in partitions]
+        batches = [*state["batches"], batch]
+        self._journal.add(partition_by=self._partition_by, batches=batches, parts=kept + written)
 
     def _state(self) -> dict:
         state = self._journal.last()
@@ -98,9 +114,7 @@ class BatchTable:
         version = files.unique_name("version")
         placed = rows.to(StructType.fromDDL(self._schema))
         placed = placed.withColumn("part", F.expr(self._partition_by))
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = placed.hint("rebalance", "part").write.partitionBy("part")
-        writer.parquet(f"{self.folder}/{version}")
+        placed.write.partitionBy("part").parquet(f"{self.folder}/{version}")
         return [
             {"partition": int(name.split("=")[1]), "batch": batch, "path": f"{version}/{name}"}
             for name in files.child_names(self.spark, f"{self.folder}/{version}")

@@ -82,3 +82,21 @@ def daily_flows(flows: DataFrame) -> DataFrame:
         "measured",
         "if(measured, double(counted_flow), daytime_flow * factor) AS daily_flow",
     )
+
+
+def annual_average_flows(daily: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each site's annual average daily flow, from its daily flows in a year.
+
+    A site is counted on a day or two, which may be a summer Friday or a winter Sunday. Dividing by
+    the seasonal factor of the month and weekday turns each into an estimate for an average day.
+    """
+    dated = daily.where("daily_flow IS NOT NULL").selectExpr(
+        "*", "month(count_day) AS month", "weekday(count_day) + 1 AS weekday"
+    )
+    # There are at most 12 x 7 factors.
+    adjusted = dated.join(F.broadcast(factors.where("factor > 0")), ["month", "weekday"], "left")
+    return adjusted.groupBy("count_point_id", F.expr("year(count_day) AS year")).agg(
+        F.expr("count(*) AS days"),
+        F.expr("count_if(measured) AS measured_days"),
+        F.expr("avg(daily_flow / nvl(factor, 1)) AS average_daily_flow"),
+    )

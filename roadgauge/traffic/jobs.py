@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgauge.plans.counts import current_counts, current_flows, valid_counts
+from roadgauge.functions.clock import with_calendar
+from roadgauge.plans.counts import SITE_HOUR, current_counts, current_flows, valid_counts
 from roadgauge.plans.dimensions import authority_dimension, region_members
+from roadgauge.sources import scratch
 from roadgauge.sources.tables import read_area_lists, read_counts
 from roadgauge.traffic import authorities, days, sites
 
@@ -25,6 +27,18 @@ def expand_to_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.daily_flows(current_flows(read_counts(spark, data_dir)))
 
 
+def annual_average_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each site's traffic on an average day of each year in which it was counted."""
+    needed = current_flows(read_counts(spark, data_dir)).select(*SITE_HOUR, "flow")
+    flows = with_calendar(scratch.materialize(needed))
+    return days.annual_average_flows(days.daily_flows(flows), sites.seasonal_factors(flows))
+
+
+def design_hour_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the near-peak hour that each long-counted site's road should be sized for."""
+    return sites.design_hours(current_flows(read_counts(spark, data_dir)))
+
+
 def top_sites_per_region(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Rank the busiest sites of each region and year."""
     members = region_members(authority_dimension(*read_area_lists(spark, data_dir)))

@@ -10,6 +10,7 @@ from roadgauge.plans.counts import IS_DAYTIME
 
 # Splits whose errors differ by less than this fraction count as equally good.
 _TIE_TOLERANCE = 1e-9
+_HOURS_PER_YEAR = 366 * 24
 
 
 def busiest_sites(flows: DataFrame, members: DataFrame, size: int = 10) -> DataFrame:
@@ -34,6 +35,27 @@ def busiest_sites(flows: DataFrame, members: DataFrame, size: int = 10) -> DataF
     ).where(f"position <= {size}")
 
 
+def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 168) -> DataFrame:
+    """The flow that roads are sized for: that of a year's ``exceeded_hours``-th busiest hour.
+
+    A site that was counted for part of the year gets the same share of its counted hours, so a
+    few weeks give its second or third busiest. Sites with less than ``min_hours`` get no row.
+    """
+    site_year = "PARTITION BY count_point_id, year"
+    ranked = flows.selectExpr(
+        "count_point_id",
+        "year",
+        f"count(*) OVER ({site_year}) AS hours",
+        f"row_number() OVER ({site_year} ORDER BY flow DESC, count_time) AS position",
+        "count_time",
+        "flow",
+        f"try_divide(flow, avg(flow) OVER ({site_year})) AS times_mean",
+    )
+    return ranked.where(
+        f"hours >= {min_hours} AND position = ceil(hours * {exceeded_hours} / {_HOURS_PER_YEAR})"
+    )
+
+
 def seasonal_factors(flows: DataFrame) -> DataFrame:
     """How flow in each month and weekday compares with the mean of the same site and hour."""
     cells = flows.groupBy(

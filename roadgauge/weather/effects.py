@@ -10,8 +10,7 @@ from roadgauge.functions.clock import MINUTES_PER_HOUR
 from roadgauge.functions.text import mentions_rain
 from roadgauge.operators.joins import shuffle_join
 from roadgauge.operators.sequences import with_near_neighbours
-from roadgauge.plans.counts import NO_NEGATIVE_CLASS
-from roadgauge.plans.facts import COUNTED_HOUR
+from roadgauge.plans.counts import COUNTED_HOUR, NO_NEGATIVE_CLASS
 from roadgauge.plans.matching import with_match
 from roadgauge.schemas import VEHICLE_CLASSES
 

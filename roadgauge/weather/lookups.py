@@ -9,8 +9,7 @@ from roadgauge.functions.clock import MINUTES_PER_HOUR, hour_to_timestamp, minut
 from roadgauge.functions.keys import with_weather_key
 from roadgauge.operators.joins import dimension_join
 from roadgauge.plans import matching
-from roadgauge.plans.counts import counted_hours
-from roadgauge.plans.facts import COUNTED_HOUR
+from roadgauge.plans.counts import COUNTED_HOUR, counted_hours
 from roadgauge.schemas import UNKNOWN_WEATHER_ID
 from roadgauge.sources import scratch
 
@@ -56,7 +55,8 @@ def regional_fallback(counts: DataFrame, entries: DataFrame, members: DataFrame)
         key=region,
     )
     distance = f"abs(epoch_minute - epoch_hour * {MINUTES_PER_HOUR}L)"
-    best = F.expr(f"min(struct({distance}, -epoch_minute AS age, entry)) AS best")
+    offer = f"struct({distance}, -epoch_minute AS age, entry)"
+    best = F.expr(f"min({offer}) FILTER (WHERE entry IS NOT NULL) AS best")
     return (
         offers.groupBy(*COUNTED_HOUR)
         .agg(best)
