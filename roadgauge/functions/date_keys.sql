@@ -1,5 +1,5 @@
 -- The key of every delivered day, every calendar day and 1970-01-01.
--- needs: judged_counts, covered_days
+-- needs: checked_counts, covered_days
 SELECT date, (word - if(word >= 2147483648, 4294967296, 0))::INT AS date_id
 FROM (
     SELECT
@@ -17,7 +17,7 @@ FROM (
         xor(h1, h1 // 8192) * 3266489909 % 4294967296 AS h2,
         xor(h2, h2 // 65536)::BIGINT AS word
     FROM (
-        SELECT count_day AS date FROM judged_counts WHERE count_day IS NOT NULL
+        SELECT count_day AS date FROM checked_counts WHERE count_day IS NOT NULL
         UNION
         SELECT date FROM covered_days
         UNION

@@ -18,7 +18,7 @@ from roadgauge.functions.keys import with_weather_key
 from roadgauge.loads.quarantine import REJECTED_COUNTS
 from roadgauge.operators.joins import dimension_join
 from roadgauge.plans import matching
-from roadgauge.plans.counts import COUNTED_HOUR, invalid_counts, valid_counts
+from roadgauge.plans.counts import invalid_counts, valid_counts
 from roadgauge.plans.facts import as_fact_table, described_spans, facts_of_sets, keyed_spans
 from roadgauge.plans.observations import timeline
 from roadgauge.plans.value_sets import value_sets, without_values
@@ -75,7 +75,9 @@ class FactStore:
         facts = _rows(batch, matching.join_spans(value_sets(counts), weather))
         self.table.replace(batch, facts, self.table.partitions_of(midnights))
 
-    def restate(self, batch: int, counts: DataFrame, known: DataFrame, late: DataFrame) -> DataFrame:
+    def restate(
+        self, batch: int, counts: DataFrame, known: DataFrame, late: DataFrame
+    ) -> DataFrame:
         """Apply ``late`` observations to facts that were built from ``counts`` and ``known`` ones.
 
         Returns one row per counted hour whose condition changed, as an insert or an update.

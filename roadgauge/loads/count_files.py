@@ -71,7 +71,7 @@ def parse_count_files(lines: DataFrame) -> DataFrame:
             for name, kind in _COLUMN_TYPES.items()
         },
     )
-    unreadable = " OR ".join(f"{name} IS NULL AND {name}_text IS NOT NULL" for name in _COLUMN_TYPES)
+    unreadable = " OR ".join(f"isnull({name}) AND isnotnull({name}_text)" for name in _COLUMN_TYPES)
     status = f"""CASE
         WHEN fields IS NULL THEN 'malformed' WHEN {unreadable} THEN 'bad_number' ELSE 'ok'
     END AS status"""

@@ -1,4 +1,8 @@
-"""Exports for tools outside the warehouse. Each returns its rows as read back from the files."""
+"""Exports for tools outside the warehouse.
+
+An export is a plain Parquet folder that the catalog knows as a table, so exporting again replaces
+it only once the new folder is complete. Each function returns its rows as read back.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +14,16 @@ from roadgauge.operators.joins import dimension_join
 from roadgauge.operators.numbering import number_in_order
 from roadgauge.plans.star import Star
 from roadgauge.schemas import AUTHORITY_CODE
+from roadgauge.sources.catalog import Database
 
 
-def export_sorted_observations(observed: DataFrame, folder: str) -> DataFrame:
+def export_sorted_observations(observed: DataFrame, exports: Database) -> DataFrame:
     """Number observations by authority, time and line, and write one range of ``seq`` per file."""
     order = ["authority", "epoch_minute", "line_no"]
     numbered = number_in_order(observed.select(*order, "weather"), order, "seq").select(
         "seq", "line_no", "authority", minute_to_timestamp().alias("observed_at"), "weather"
     )
-    numbered.write.parquet(folder, mode="overwrite")
-    return observed.sparkSession.read.schema(numbered.schema).parquet(folder)
+    return exports.store("sorted_observations", numbered)
 
 
 def wide_facts(star: Star) -> DataFrame:
@@ -44,9 +48,6 @@ def wide_facts(star: Star) -> DataFrame:
     )
 
 
-def export_wide_facts(star: Star, folder: str) -> DataFrame:
-    """Write the wide facts as Parquet, one subfolder per year."""
-    wide = wide_facts(star)
-    writer = wide.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy="year")
-    return wide.sparkSession.read.schema(wide.schema).parquet(folder).select(*wide.columns)
+def export_wide_facts(star: Star, exports: Database) -> DataFrame:
+    """Overwrite the export of the wide facts, which has one subfolder per year."""
+    return exports.store("wide_facts", wide_facts(star), partition_by="year")

@@ -179,8 +179,7 @@ def export_sorted_weather_log(
 ) -> DataFrame:
     """Export all observations sorted by authority and time, numbered without gaps."""
     observed = observations(tables.read_weather_log(spark, data_dir))
-    folder = f"{scratch.output_folder(spark, output_dir)}/sorted_observations"
-    return exports.export_sorted_observations(observed, folder)
+    return exports.export_sorted_observations(observed, Database(spark, output_dir))
 
 
 def export_wide_facts(
@@ -189,4 +188,4 @@ def export_wide_facts(
     """Load the star schema and export it as one flat Parquet data set, partitioned by year."""
     database = Database(spark, output_dir)
     star = warehouse.store_star(Star.derived(tables.read_inputs(spark, data_dir)), database)
-    return exports.export_wide_facts(star, f"{database.folder}/wide_facts")
+    return exports.export_wide_facts(star, database)

@@ -59,7 +59,7 @@ class LoadRecord:
         self._journal = Journal(warehouse.spark, f"{warehouse.folder}/_loads")
 
     def note(self, event: str, attempt: int = 0, table: str | None = None) -> None:
-        """Record a ``reset``, or that an attempt ``started``, ``completed`` a table or ``failed``."""
+        """Record a reset, or that an attempt started, completed a table or failed."""
         self._journal.add(event=event, attempt=attempt, table=table)
 
     def events(self) -> list[dict]:

@@ -35,7 +35,7 @@ _DECIMALS = 6
 
 def with_weather_id(flows: DataFrame, observed: DataFrame) -> DataFrame:
     """Current flows with the key of their matched condition, or that of unknown weather."""
-    matched = join_spans(flows, keyed_spans(described_spans(observed)), "left")
+    matched = join_spans(flows, keyed_spans(described_spans(observed)), "left", salted=True)
     return matched.fillna({"weather_id": UNKNOWN_WEATHER_ID})
 
 

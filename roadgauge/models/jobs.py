@@ -56,7 +56,7 @@ def predict_hourly_flow(
 def infer_rain_from_traffic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: int = 2015
 ) -> DataFrame:
-    """Learn to recognise rain from the earlier years' traffic, and score the later years' counts."""
+    """Learn to recognise rain from the earlier years' traffic, and score the later counts."""
     needed = (*SITE_HOUR, "authority", "pedal_cycles", "two_wheeled_motor_vehicles", "flow")
     current = current_counts(read_counts(spark, data_dir)).select(*needed)
     current = with_calendar(scratch.materialize(current))

@@ -13,32 +13,28 @@ from roadgauge.sources import scratch
 from roadgauge.sources.catalog import Database
 from roadgauge.sources.tables import literal_table
 
-MORNING_PEAK_HOUR = 8
-# Leaves beyond this share of a site's search radius rarely hold one of its neighbours.
-SEARCH_REACH = 0.6
+SHARES = tuple(f"h{hour}" for hour in DAYTIME_HOURS)
+MORNING_PEAK_SHARE = "h8"
 
 
 def site_profiles(flows: DataFrame) -> DataFrame:
-    """Each site's ``vector`` of mean flows in the twelve daytime hours, scaled to add up to 1.
+    """Each site's mean flows in the twelve daytime hours, as ``SHARES`` that add up to 1.
 
     A site that lacks one of the hours, or has no traffic in any, gets no row.
     """
-    names = [f"h{hour}" for hour in DAYTIME_HOURS]
     means = [F.expr(f"avg(if(hour = {hour}, flow, NULL)) AS h{hour}") for hour in DAYTIME_HOURS]
     return (
         flows.groupBy("count_point_id")
         .agg(*means)
-        .selectExpr("*", f"{' + '.join(names)} AS total")
+        .selectExpr("*", f"{' + '.join(SHARES)} AS total")
         .where("total > 0")
-        .selectExpr(
-            "count_point_id AS id", f"array({', '.join(f'{n} / total' for n in names)}) AS vector"
-        )
+        .selectExpr("count_point_id AS id", *(f"{name} / total AS {name}" for name in SHARES))
     )
 
 
-def similar_sites(profiles: DataFrame, size: int = 5, reach: float = SEARCH_REACH) -> DataFrame:
-    """For each site, those with the nearest profiles. A ``reach`` of 1 makes the search exact."""
-    neighbours = nearest_neighbours(profiles, len(DAYTIME_HOURS), size, reach)
+def similar_sites(profiles: DataFrame, size: int = 5, reach: float = 1.0) -> DataFrame:
+    """For each site, those with the nearest profiles. A ``reach`` below 1 may miss a few."""
+    neighbours = nearest_neighbours(profiles, SHARES, size, reach)
     return neighbours.toDF("count_point_id", "position", "neighbour_id", "distance")
 
 
@@ -48,11 +44,10 @@ def site_types(models: Database, profiles: DataFrame, types: int = 4) -> DataFra
     The start is equal groups by the morning peak's share, which already tells commuter roads from
     others. It involves no chance, so the same counts always give the same types.
     """
-    peak = f"vector[{DAYTIME_HOURS.index(MORNING_PEAK_HOUR)}] AS peak_share"
-    stored = scratch.materialize(profiles.selectExpr("*", peak))
-    ranked = number_in_order(stored, ["peak_share", "id"], "rank")
+    stored = scratch.materialize(profiles)
+    ranked = number_in_order(stored, [MORNING_PEAK_SHARE, "id"], "rank")
     first_cluster = f"int({types} * (rank - 1) div {max(1, stored.count())}) AS cluster"
-    clustered, centres = refine_clusters(ranked.selectExpr("*", first_cluster), len(DAYTIME_HOURS))
+    clustered, centres = refine_clusters(ranked.selectExpr("*", first_cluster), SHARES)
     means = literal_table(models.spark, centres.items(), "cluster INT, profile ARRAY<DOUBLE>")
     models.store("site_types", means.coalesce(1))
     return clustered.selectExpr("id AS count_point_id", "cluster", "distance")

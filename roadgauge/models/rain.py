@@ -65,14 +65,15 @@ def traffic_signals(current: DataFrame) -> DataFrame:
         )
     )
 
-    def log_ratio(signal: str, pooled: str) -> str:
-        seen, usual = (f"({pooled.format(p + signal)} + {_PRIOR_VEHICLES})" for p in ("", "usual_"))
-        return f"round(tanh(ln({seen} / {usual})), {_DECIMALS})"
+    def log_ratio(signal: str, scope: str) -> str:
+        seen, usual = map(_SCOPES[scope].format, (signal, f"usual_{signal}"))
+        ratio = f"({seen} + {_PRIOR_VEHICLES}) / ({usual} + {_PRIOR_VEHICLES})"
+        return f"round(tanh(ln({ratio})), {_DECIMALS}) AS {signal}_{scope}"
 
     return hourly.selectExpr(
         *COUNTED_HOUR,
         "counts",
-        *(f"{log_ratio(s, sql)} AS {s}_{scope}" for s in _SIGNALS for scope, sql in _SCOPES.items()),
+        *(log_ratio(signal, scope) for signal in _SIGNALS for scope in _SCOPES),
         f"double(weekday({date_sql()}) >= 5) AS weekend",
         *(f"{sql} AS {name}" for name, sql in _SEASON.items()),
     )
@@ -93,7 +94,7 @@ def train(models: Database, signals: DataFrame) -> None:
     )
     # One neutral example of each kind keeps the fit finite when a label never occurs.
     neutral = [([0.0] * len(FEATURES), label, 1) for label in (0.0, 1.0)]
-    prior = literal_table(models.spark, neutral, "features ARRAY<DOUBLE>, label DOUBLE, counts LONG")
+    prior = literal_table(models.spark, neutral, "x ARRAY<DOUBLE>, label DOUBLE, counts BIGINT")
     fitted = LogisticRegression(weightCol="counts", regParam=1e-3, tol=1e-4).fit(
         examples.union(prior.coalesce(1)).withColumn("features", array_to_vector("features"))
     )

@@ -30,7 +30,7 @@ def fit_response(current: DataFrame, entries: DataFrame, penalty: float = 1.0) -
     for all seven classes, and what is left to solve is a 4 x 4 system.
     """
     spans = nearest_spans(entries).selectExpr("*", f"{mentions_rain('weather')} AS rainy")
-    design = join_spans(current.where(NO_NEGATIVE_CLASS), spans).selectExpr(
+    design = join_spans(current.where(NO_NEGATIVE_CLASS), spans, salted=True).selectExpr(
         "count_point_id",
         *(f"double({sql}) AS {term}" for term, sql in TERMS.items()),
         *(f"log1p({name}) AS {name}" for name in VEHICLE_CLASSES),

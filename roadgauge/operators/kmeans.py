@@ -6,6 +6,8 @@ partitioned. This one gives the same clusters for the same rows, and never ends
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,46 +17,45 @@ Centres = dict[int, list[float]]
 
 
 def refine_clusters(
-    points: DataFrame, dimensions: int, tolerance: float = 0.001, max_iterations: int = 300
+    points: DataFrame, axes: Sequence[str], tolerance: float = 0.001, max_iterations: int = 300
 ) -> tuple[DataFrame, Centres]:
-    """Improve the ``cluster`` of stored points whose ``vector`` has values between -1 and 1.
+    """Improve the ``cluster`` of stored points whose ``axes`` have values between -1 and 1.
 
     Each iteration is one aggregation to k rows. It stops once at most a ``tolerance`` share of the
     points is nearer to another cluster's mean. Returns the points with their final ``cluster`` and
     ``distance`` from its mean, and the means. A cluster that loses all its points disappears.
     """
     assignment = "cluster"
-    centres, _ = _means(points, assignment, assignment, dimensions)
+    centres, _ = _means(points, axes, assignment, assignment)
     if not centres:
         return points.withColumn("distance", F.lit(0.0)), centres
     for _ in range(max_iterations):
-        proposal = _nearest(centres)
-        proposed_centres, moved = _means(points, proposal, assignment, dimensions)
+        proposal = _nearest(axes, centres)
+        proposed_centres, moved = _means(points, axes, proposal, assignment)
         if moved <= tolerance:
             break
         assignment, centres = proposal, proposed_centres
-    cases = " ".join(f"WHEN {key} THEN {_squared_distance(mean)}" for key, mean in centres.items())
+    cases = " ".join(f"WHEN {key} THEN {_cost(axes, mean)}" for key, mean in centres.items())
     assigned = points.withColumn("cluster", F.expr(assignment))
     return assigned.withColumn("distance", F.expr(f"sqrt(CASE cluster {cases} END)")), centres
 
 
-def _squared_distance(centre: list[float]) -> str:
-    return " + ".join(f"pow(vector[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+def _cost(axes: Sequence[str], centre: list[float]) -> str:
+    return " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(axes, centre))
 
 
-def _nearest(centres: Centres) -> str:
-    options = [f"struct({_squared_distance(c)} AS cost, {key} AS key)" for key, c in centres.items()]
+def _nearest(axes: Sequence[str], centres: Centres) -> str:
+    options = [f"struct({_cost(axes, c)} AS cost, {key} AS key)" for key, c in centres.items()]
     return f"array_min(array({', '.join(options)})).key"
 
 
-def _means(points: DataFrame, new: str, old: str, dimensions: int) -> tuple[Centres, float]:
+def _means(points: DataFrame, axes: Sequence[str], new: str, old: str) -> tuple[Centres, float]:
     """The means under a new assignment, and the share of points that the old one put elsewhere."""
-    mean = ", ".join(repeatable_mean(f"vector[{axis}]") for axis in range(dimensions))
     clusters = (
-        points.selectExpr("vector", f"{new} AS new", f"{old} AS old")
+        points.selectExpr(*axes, f"{new} AS new", f"{old} AS old")
         .groupBy("new")
         .agg(
-            F.expr(f"array({mean}) AS mean"),
+            F.expr(f"array({', '.join(map(repeatable_mean, axes))}) AS mean"),
             F.expr("count(*) AS size"),
             F.expr("count_if(new <> old) AS moved"),
         )

@@ -3,151 +3,124 @@
 Points are partitioned into the leaves of a k-d tree, built level by level with aggregations. A
 search of its own leaf gives each point a radius. The point then walks down the tree, by joins, to
 the other leaves whose bounding box is near enough to hold something better, and searches those.
+No leaf has more than ``LEAF_SIZE`` points, and a search emits k rows per point, not all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadgauge.operators.joins import dimension_join
+from roadgauge.operators.joins import dimension_join, shuffle_join
 from roadgauge.sources import scratch
 
 LEAF_SIZE = 2048
 _FAN_OUT = 4
-_QUERIES_PER_STEP = 256
+_QUERIES_PER_STEP = 128
 
 
-def nearest_neighbours(points: DataFrame, dimensions: int, k: int, reach: float = 1.0) -> DataFrame:
-    """For points with a unique ``id`` and a ``vector``: ``position``, ``neighbour``, ``distance``.
+def nearest_neighbours(
+    points: DataFrame, axes: Sequence[str], k: int, reach: float = 1.0
+) -> DataFrame:
+    """For points with a unique ``id``: ``position``, ``neighbour`` and Euclidean ``distance``.
 
-    Distances are Euclidean and exact. Other leaves are searched up to ``reach`` times a point's
-    radius: 1 finds the true neighbours, and less finds none more than ``1 / reach`` times as far.
+    Other leaves are searched up to ``reach`` times a point's radius. At 1 the result is exact;
+    below, no neighbour is more than ``1 / reach`` times as far as the true one.
     """
-    placed, levels = _build_tree(scratch.materialize(points.selectExpr("*", "0L AS cell")), dimensions)
+    placed, levels = _build_tree(points, axes)
     unbounded = placed.selectExpr("*", "double('Infinity') AS radius")
-    at_home = scratch.materialize(_search_leaves(unbounded, placed, dimensions, k))
-    found = at_home
+    pairs = _search_leaves(unbounded, placed, axes, k)
     if len(levels) > 1:
-        visits = _other_leaves(at_home.where("radius > 0"), levels[1:], dimensions, reach)
-        found = at_home.union(_search_leaves(visits, placed, dimensions, k))
-    pairs = found.selectExpr("id", "inline(arrays_zip(neighbour, distance))")
+        pairs = scratch.materialize(pairs)
+        radii = pairs.groupBy("id").agg(
+            F.expr(f"if(count(*) < {k}, double('Infinity'), max(distance)) AS radius")
+        )
+        queries = shuffle_join(placed, radii.where("radius > 0"), ["id"])
+        visits = _other_leaves(queries, levels[1:], axes, reach)
+        pairs = pairs.union(_search_leaves(visits, placed, axes, k))
     position = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS position"
-    return (
-        pairs.where("distance < double('Infinity')")
-        .selectExpr("id", position, "neighbour", "distance")
-        .where(f"position <= {k}")
-    )
-
+    return pairs.selectExpr("id", position, "neighbour", "distance").where(f"position <= {k}")
 
-def _build_tree(placed: DataFrame, dimensions: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Split oversized cells at the quartiles of their widest axis; return points and levels."""
-    levels: list[DataFrame] = []
-
-    def nudged(value: str) -> str:
-        # A tiny offset by id splits even identical points evenly, so every leaf stays bounded.
-        return f"{value} + (abs({value}) + 1) * hash(id, {len(levels)}) * 1e-20"
 
-    def per_axis(template: str) -> str:
-        return f"array({', '.join(template.format(f'vector[{i}]') for i in range(dimensions))})"
+def _build_tree(points: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
+    """Split oversized cells at the quartiles of their widest axis until none is left.
 
+    Returns the points with their leaf in ``cell``, and each level's cells with their boxes.
+    """
+    placed = scratch.materialize(points.selectExpr("id", *axes, "0L AS cell"))
+    levels: list[DataFrame] = []
+    box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in axes for end in ("min", "max")]
+    cuts = f"""CASE
+        WHEN size > {2 * LEAF_SIZE} THEN quartiles[axis]
+        WHEN size > {LEAF_SIZE} THEN array(quartiles[axis][1])
+        ELSE array()
+    END AS cuts"""
     while True:
-        quartiles = f"percentile_approx({nudged('{0}')}, array(0.25, 0.5, 0.75), 100)"
+        # A tiny offset by id splits even identical points evenly, so every leaf stays bounded.
+        nudged = [f"{x} + (abs({x}) + 1) * hash(id, {len(levels)}) * 1e-20" for x in axes]
+        quartiles = ", ".join(f"percentile_approx({x}, array(.25, .5, .75), 100)" for x in nudged)
         cells = scratch.materialize(
             placed.groupBy("cell")
-            .agg(
-                F.expr("count(*) AS size"),
-                F.expr(f"{per_axis('min({0})')} AS low"),
-                F.expr(f"{per_axis('max({0})')} AS high"),
-                F.expr(f"{per_axis(quartiles)} AS quartiles"),
-            )
+            .agg(F.expr("count(*) AS size"), F.expr(f"array({quartiles}) AS quartiles"), *box)
             .selectExpr("*", "transform(quartiles, q -> q[2] - q[0]) AS widths")
             .selectExpr("*", "int(array_position(widths, array_max(widths))) - 1 AS axis")
         )
-        cuts = f"""CASE
-            WHEN size > {2 * LEAF_SIZE} THEN quartiles[axis]
-            WHEN size > {LEAF_SIZE} THEN array(quartiles[axis][1])
-            ELSE array()
-        END AS cuts"""
-        child = f"cell * {_FAN_OUT} + size(filter(cuts, cut -> {nudged('vector[axis]')} > cut))"
         levels.append(cells)
         if cells.where(f"size > {LEAF_SIZE}").isEmpty():
             return placed, levels
+        slab = f"size(filter(cuts, cut -> array({', '.join(nudged)})[axis] > cut))"
         split = dimension_join(placed, cells.selectExpr("cell", "axis", cuts), ["cell"])
-        placed = scratch.materialize(split.selectExpr("id", "vector", f"{child} AS cell"))
+        placed = scratch.materialize(
+            split.selectExpr("id", *axes, f"cell * {_FAN_OUT} + {slab} AS cell")
+        )
 
 
 def _other_leaves(
-    queries: DataFrame, levels: list[DataFrame], dimensions: int, reach: float
+    queries: DataFrame, levels: list[DataFrame], axes: Sequence[str], reach: float
 ) -> DataFrame:
     """One row per query and leaf, other than its own, whose box is within reach."""
-    gaps = [f"greatest(low[{i}] - vector[{i}], vector[{i}] - high[{i}], 0D)" for i in range(dimensions)]
-    box_distance = f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)})"
-    walking = queries.selectExpr("id", "vector", "radius", "cell AS home", "0L AS parent")
+    gaps = " + ".join(f"pow(greatest(min_{x} - {x}, {x} - max_{x}, 0D), 2)" for x in axes)
+    bounds = [f"{end}_{axis}" for axis in axes for end in ("min", "max")]
+    query = ("id", *axes, "radius")
+    walking = queries.selectExpr(*query, "cell AS home", "0L AS parent")
     for cells in levels:
-        boxes = cells.selectExpr(f"cell div {_FAN_OUT} AS parent", "cell", "low", "high")
-        near = dimension_join(walking, boxes, ["parent"]).where(f"{box_distance} < {reach}D * radius")
-        walking = near.selectExpr("id", "vector", "radius", "home", "cell AS parent")
-    return walking.where("parent <> home").selectExpr("id", "vector", "parent AS cell", "radius")
-
+        boxes = cells.selectExpr(f"cell div {_FAN_OUT} AS parent", "cell", *bounds)
+        near = dimension_join(walking, boxes, ["parent"]).where(f"sqrt({gaps}) < {reach}D * radius")
+        walking = near.selectExpr(*query, "home", "cell AS parent")
+    return walking.where("parent <> home").selectExpr(*query, "parent AS cell")
 
-def _search_leaves(queries: DataFrame, placed: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Each query's k nearest other points in its ``cell``, if any is inside its ``radius``.
 
-    They come as the arrays ``neighbour`` and ``distance``, and ``radius`` shrinks to the farthest.
-    """
+def _search_leaves(queries: DataFrame, placed: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+    """Each query's k nearest other points in its ``cell`` that lie inside its ``radius``."""
     step = _QUERIES_PER_STEP
-    found_schema = pa.schema(
-        {
-            "id": pa.int64(),
-            "vector": pa.list_(pa.float64()),
-            "cell": pa.int64(),
-            "radius": pa.float64(),
-            "neighbour": pa.list_(pa.int64()),
-            "distance": pa.list_(pa.float64()),
-        }
-    )
 
     # Nested, so that it is shipped whole and executors need not have this package installed.
     def search(asking, leaf):
-        def matrix(table):
-            return table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-
-        def lists(rows):
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-            return pa.ListArray.from_arrays(offsets, rows.ravel())
-
-        ids, members = leaf["id"].to_numpy(), matrix(leaf)
+        members = np.column_stack([leaf[axis].to_numpy() for axis in axes])
+        vectors = np.column_stack([asking[axis].to_numpy() for axis in axes])
+        member_ids, ids = leaf["id"].to_numpy(), asking["id"].to_numpy()
+        radii = asking["radius"].to_numpy()
         centre = members.mean(axis=0)
-        centred = members - centre
-        norms = (centred**2).sum(axis=1)
-        wanted = min(k + 1, len(ids))
-        parts = [found_schema.empty_table()]
-        for start in range(0, asking.num_rows, step):
-            some = asking.slice(start, step)
-            vectors = matrix(some)
-            scores = (vectors - centre) @ (-2 * centred.T)
+        doubled, norms = -2 * (members - centre).T, ((members - centre) ** 2).sum(axis=1)
+        wanted = min(k + 1, len(members))
+        found = [(ids[:0], ids[:0], radii[:0])]
+        for start in range(0, len(ids), step):
+            shifted = vectors[start : start + step] - centre
+            scores = shifted @ doubled
             scores += norms
-            nearest = scores.min(axis=1) + ((vectors - centre) ** 2).sum(axis=1)
-            gains = nearest <= some["radius"].to_numpy() ** 2
-            some, vectors = some.filter(gains), vectors[gains]
-            best = np.argpartition(scores[gains], wanted - 1, axis=1)[:, :wanted]
-            distances = np.linalg.norm(members[best] - vectors[:, None, :], axis=2)
-            radius = distances.max(axis=1) if wanted > k else some["radius"]
-            distances[ids[best] == some["id"].to_numpy()[:, None]] = np.inf
-            own = [some["id"], lists(vectors), some["cell"], radius]
-            parts.append(pa.table([*own, lists(ids[best]), lists(distances)], schema=found_schema))
-        return pa.concat_tables(parts).combine_chunks()
-
-    leaves = placed.toDF(*placed.columns)
-    return (
-        queries.groupBy("cell")
-        .cogroup(leaves.groupBy("cell"))
-        .applyInArrow(
-            search,
-            "id BIGINT, vector ARRAY<DOUBLE>, cell BIGINT, radius DOUBLE, "
-            "neighbour ARRAY<BIGINT>, distance ARRAY<DOUBLE>",
-        )
-    )
+            closest = scores.min(axis=1) + (shifted**2).sum(axis=1)
+            gaining = np.flatnonzero(closest <= radii[start : start + step] ** 2)
+            best = np.argpartition(scores[gaining], wanted - 1, axis=1)[:, :wanted].ravel()
+            query = np.repeat(start + gaining, wanted)
+            distances = np.linalg.norm(members[best] - vectors[query], axis=1)
+            keep = (distances < radii[query]) & (member_ids[best] != ids[query])
+            found.append((ids[query][keep], member_ids[best][keep], distances[keep]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["id", "neighbour", "distance"])
+
+    leaves = placed.toDF(*placed.columns).groupBy("cell")
+    schema = "id BIGINT, neighbour BIGINT, distance DOUBLE"
+    return queries.groupBy("cell").cogroup(leaves).applyInArrow(search, schema)

@@ -1,4 +1,4 @@
-"""Gapless row numbers that do not pass a table, or a large group, through one task."""
+"""Gapless row numbers that do not pass a table through one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from roadgauge.operators.joins import shuffle_join
 from roadgauge.sources import scratch
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
@@ -33,26 +32,3 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     earlier = [sizes.get(partition, 0) for partition in range(max(sizes, default=0))]
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=1))
     return placed.selectExpr(f"array({starts})[_partition] + _position AS {name}", *rows.columns)
-
-
-def number_within_groups(
-    rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], name: str
-) -> DataFrame:
-    """Number each group's rows from 1 in ascending ``order``, and add its ``group_size``.
-
-    ``block`` is SQL for a coarse form of the order, such as the year of a time. A task sorts one
-    block of a group and adds the sizes of the blocks before it. Keys must not be null.
-    """
-    group = ", ".join(keys)
-    blocked = rows.selectExpr("*", f"{block} AS _block")
-    sizes = blocked.groupBy(*keys, "_block").count()
-    offsets = sizes.selectExpr(
-        *keys,
-        "_block",
-        f"sum(count) OVER (PARTITION BY {group} ORDER BY _block) - count AS _earlier",
-        f"sum(count) OVER (PARTITION BY {group}) AS group_size",
-    )
-    inside = f"row_number() OVER (PARTITION BY _block, {group} ORDER BY {', '.join(order)})"
-    return shuffle_join(blocked, offsets, ["_block", *keys]).selectExpr(
-        *rows.columns, f"_earlier + {inside} AS {name}", "group_size"
-    )

@@ -5,46 +5,63 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadgauge.operators import joins
-from roadgauge.operators.numbering import number_within_groups
 from roadgauge.sources import scratch
 
-# A stratum is ranked in 2^10 ranges of the draw, so no task sorts more than that share of it.
-_RANGE_BITS = 10
+_MIN_RANGE_BITS = 4
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: str, seed: int) -> DataFrame:
-    """Draw rows uniformly without replacement, and add their stratum's ``population`` and ``weight``.
+    """Draw rows uniformly without replacement, adding their ``population`` and ``weight``.
 
     ``size`` is SQL for a stratum's sample size in terms of ``population``. Every row draws a hash
-    of its content and the seed, and a stratum's smallest draws are its sample.
+    of its content and the seed, and a stratum's smallest draws are its sample. The draws are cut
+    into ranges small enough for one task. Counting them shows which ranges can hold part of the
+    sample, and only those are shuffled and ranked. Strata must not be null.
     """
-    drawn = scratch.materialize(
-        _numbered_copies(rows)
+    tallied = scratch.materialize(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies")))
+    total = tallied.agg(F.sum("_copies")).first()[0] or 0
+    bits = max(_MIN_RANGE_BITS, (total // joins.ROWS_PER_SLICE).bit_length())
+    drawn = (
+        _numbered_copies(tallied)
         .selectExpr("*", f"xxhash64({seed}L, _copy, {', '.join(rows.columns)}) AS _draw")
-        .drop("_copy")
+        .selectExpr("*", f"shiftright(_draw, {64 - bits}) AS _range")
     )
-    ranked = number_within_groups(
-        drawn, strata, f"shiftright(_draw, {64 - _RANGE_BITS})", ["_draw"], "_rank"
+    stratum = f"PARTITION BY {', '.join(strata)}"
+    needed = scratch.materialize(
+        drawn.groupBy(*strata, "_range")
+        .count()
+        .selectExpr(
+            *strata,
+            "_range",
+            f"sum(count) OVER ({stratum} ORDER BY _range) - count AS _earlier",
+            f"sum(count) OVER ({stratum}) AS population",
+        )
+        .selectExpr("*", f"least({size}, population) AS _size")
+        .where("_earlier < _size")
     )
+    rank = f"_earlier + row_number() OVER ({stratum}, _range ORDER BY _draw) AS _rank"
     return (
-        ranked.withColumnRenamed("group_size", "population")
-        .where(f"_rank <= {size}")
-        .selectExpr(*rows.columns, "population", f"population / least({size}, population) AS weight")
+        joins.dimension_join(drawn, needed, [*strata, "_range"])
+        .selectExpr("*", rank)
+        .where("_rank <= _size")
+        .selectExpr(*rows.columns, "population", "population / _size AS weight")
     )
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Number identical rows in ``_copy``, so that each draws for itself.
+def _numbered_copies(tallied: DataFrame) -> DataFrame:
+    """Repeat each row ``_copies`` times, numbered in ``_copy``, so that each draws for itself.
 
-    Copies are counted and made again, rather than sorted, and a long series by many tasks.
+    Making copies again spares sorting them, and a long series is made by many tasks.
     """
     step = joins.ROWS_PER_SLICE
-    counted = rows.groupBy(*rows.columns).count().withColumnRenamed("count", "_copies")
-    slices = counted.selectExpr("*", f"explode(sequence(1L, _copies, {step}L)) AS _from")
-    spread = slices.where("_from = 1").union(
-        slices.where("_from > 1").repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    further_slices = (
+        tallied.where(f"_copies > {step}")
+        .selectExpr("*", f"explode(sequence({step + 1}L, _copies, {step}L)) AS _from")
+        .repartition(tallied.sparkSession.sparkContext.defaultParallelism)
     )
-    copies = f"explode(sequence(_from, least(_from + {step - 1}, _copies))) AS _copy"
-    return spread.selectExpr(*rows.columns, copies)
+    slices = tallied.selectExpr("*", "1L AS _from").union(further_slices)
+    last = f"least(_from + {step - 1}, _copies)"
+    return slices.selectExpr("*", f"explode(sequence(_from, {last})) AS _copy")

@@ -64,9 +64,9 @@ def invalid_counts(delivered: DataFrame, need_site: bool = False) -> DataFrame:
 
 def screen_counts(delivered: DataFrame) -> Screened:
     """Both ``valid_counts`` and ``invalid_counts``, from a single pass over the delivered rows."""
-    judged = with_verdict(delivered)
+    checked = with_verdict(delivered)
     valid, invalid = screen(
-        judged, "verdict = 'valid'", _typed_columns(delivered), [*delivered.columns, "verdict"]
+        checked, "verdict = 'valid'", _typed_columns(delivered), [*delivered.columns, "verdict"]
     )
     return Screened(_with_derived_columns(valid), invalid)
 

@@ -1,5 +1,5 @@
 -- Delivered and distinct rows per area and verdict.
--- needs: judged_counts
+-- needs: checked_counts
 SELECT area, verdict, count(*) AS row_count, count(DISTINCT delivered) AS distinct_rows
-FROM judged_counts AS delivered
+FROM checked_counts AS delivered
 GROUP BY area, verdict

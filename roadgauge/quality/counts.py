@@ -141,7 +141,9 @@ def outliers(current: DataFrame, min_values: int = 24, max_deviations: int = 8)
     """
     site = "OVER (PARTITION BY count_point_id)"
     medians = [f"median({name}) {site} AS {name}_median" for name in VEHICLE_CLASSES]
-    spreads = [f"median(abs({name} - {name}_median)) {site} AS {name}_mad" for name in VEHICLE_CLASSES]
+    spreads = [
+        f"median(abs({name} - {name}_median)) {site} AS {name}_mad" for name in VEHICLE_CLASSES
+    ]
     measured = (
         current.where(IS_DAYTIME)
         .selectExpr(*SITE_HOUR, *VEHICLE_CLASSES, *medians, f"count(*) {site} AS size")

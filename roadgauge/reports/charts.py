@@ -36,9 +36,10 @@ def pivot_weather_class(report: DataFrame) -> DataFrame:
 
 def pivot_year_region(report: DataFrame, regions: Sequence[str]) -> DataFrame:
     """The regional report with one row per year, a column per given region and one for the rest."""
-    labels = [OTHER_REGIONS, *(region.lower() for region in regions)]
+    labels = [*(region.lower() for region in regions), OTHER_REGIONS]
     if len(set(labels)) < len(labels):
         raise ValueError("the regions' names must differ in more than case")
-    position = F.array_position(F.lit(list(regions)).cast("array<string>"), F.col("region_name"))
-    labelled = report.withColumn("label", F.get(F.lit(labels), F.nvl(position, F.lit(0)).cast("int")))
-    return labelled.groupBy("year").pivot("label", [*labels[1:], OTHER_REGIONS]).sum("total")
+    label_of = F.create_map(*(F.lit(text) for pair in zip(regions, labels) for text in pair))
+    own_label = label_of.cast("map<string, string>")[F.col("region_name")]
+    labelled = report.withColumn("label", F.coalesce(own_label, F.lit(OTHER_REGIONS)))
+    return labelled.groupBy("year").pivot("label", labels).sum("total")

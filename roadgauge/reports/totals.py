@@ -87,7 +87,8 @@ def traffic_rollup(facts: DataFrame, authorities: DataFrame) -> DataFrame:
     The motor subtotal is left out, so each vehicle counts once. ``facts`` needs ``epoch_hour``.
     """
     vehicles = facts.where(F.col("vehicle_type_id").isin(class_ids(DISJOINT_CLASSES)))
-    daily = per_listed_authority(vehicles.selectExpr("*", f"{date_sql()} AS day"), authorities, "day")
+    dated = vehicles.selectExpr("*", f"{date_sql()} AS day")
+    daily = per_listed_authority(dated, authorities, "day")
     levels = ("year", "region_name", "authority")
     return (
         daily.selectExpr("*", "year(day) AS year", f"{AUTHORITY_CODE} AS authority")

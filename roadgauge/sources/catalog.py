@@ -9,8 +9,9 @@ storage's retention policy.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,15 @@ from roadgauge.sources import files, scratch
 FILE_FORMATS = ("orc", "parquet")
 
 
+class _Definition(NamedTuple):
+    """What the catalog needs to know about a table. The path is relative to the database."""
+
+    schema: str
+    file_format: str
+    path: str
+    partition_by: str | None = None
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a valid database or table name")
@@ -52,8 +62,8 @@ class Database:
         self.folder = scratch.output_folder(spark, folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.folder)}")
         for table in files.child_names(spark, self.folder):
-            if definition := self._journal(table).last():
-                self._register(table, **definition)
+            if definition := self._definition(table):
+                self._register(table, definition)
 
     def qualified(self, table: str) -> str:
         """The name under which SQL finds a table."""
@@ -79,8 +89,8 @@ class Database:
         """Declare an empty table, unless it exists."""
         if file_format not in FILE_FORMATS:
             raise ValueError(f"format must be one of {FILE_FORMATS}, not {file_format!r}")
-        if not self._journal(table).last():
-            self._publish(table, schema, file_format, _new_version(table))
+        if not self._definition(table):
+            self._publish(table, _Definition(schema, file_format, _new_version(table)))
 
     def overwrite(
         self, table: str, rows: DataFrame, alongside: Sequence[Callable[[], object]] = ()
@@ -90,18 +100,17 @@ class Database:
         The steps in ``alongside`` run during the write, and the old rows stay if any one fails.
         """
         conformed = rows.to(self.read(table).schema)
-        declared, path = self._journal(table).last(), _new_version(table)
-        write = partial(conformed.write.save, f"{self.folder}/{path}", declared["file_format"])
-        run_together(self.spark, *alongside, write)
-        self._publish(table, declared["schema"], declared["file_format"], path)
+        version = self._definition(table)._replace(path=_new_version(table))
+        run_together(self.spark, *alongside, partial(self._write, conformed, version))
+        self._publish(table, version)
         return self.read(table)
 
-    def store(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a Parquet table that takes its columns from rows, and read it back."""
-        path = _new_version(table)
-        rows.write.parquet(f"{self.folder}/{path}")
-        self._publish(table, _ddl(rows), "parquet", path)
-        return self.read(table)
+    def store(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Create or overwrite a Parquet table with the columns of rows, and read it back."""
+        version = _Definition(_ddl(rows), "parquet", _new_version(table), partition_by)
+        self._write(rows, version)
+        self._publish(table, version)
+        return self.read(table).selectExpr(*rows.columns)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, matching columns by name, and read all of it back."""
@@ -127,28 +136,42 @@ class Database:
         routed = rows.selectExpr("*", target).selectExpr("target", *columns)
         routed.write.partitionBy("target").parquet(f"{self.folder}/{path}")
         for table, names in tables.items():
-            self._publish(table, _ddl(rows.selectExpr(*names)), "parquet", f"{path}/target={table}")
+            schema = _ddl(rows.selectExpr(*names))
+            self._publish(table, _Definition(schema, "parquet", f"{path}/target={table}"))
         return self.read(accepted[0]), self.read(rejected[0])
 
     def _journal(self, table: str) -> files.Journal:
         return files.Journal(self.spark, f"{self.folder}/{table}/_definitions")
 
-    def _publish(self, table: str, schema: str, file_format: str, path: str) -> None:
-        journal = self._journal(table)
-        before = journal.last() or {}
-        redefined = (before.get("schema"), before.get("file_format")) != (schema, file_format)
-        if redefined and self.exists(table):
-            self._drop(table)
-        files.make_folder(self.spark, f"{self.folder}/{path}")
-        journal.add(schema=schema, file_format=file_format, path=path)
-        self._register(table, schema, file_format, path)
+    def _definition(self, table: str) -> _Definition | None:
+        record = self._journal(table).last()
+        return _Definition(**record) if record else None
+
+    def _write(self, rows: DataFrame, version: _Definition) -> None:
+        folder = f"{self.folder}/{version.path}"
+        rows.write.save(folder, version.file_format, partitionBy=version.partition_by)
 
-    def _register(self, table: str, schema: str, file_format: str, path: str) -> None:
-        name, location = self.qualified(table), f"LOCATION {_quoted(f'{self.folder}/{path}')}"
+    def _publish(self, table: str, version: _Definition) -> None:
+        before = self._definition(table)
+        only_moved = before and before._replace(path=version.path) == version
+        if not only_moved and self.exists(table):
+            self._drop(table)
+        files.make_folder(self.spark, f"{self.folder}/{version.path}")
+        self._journal(table).add(**version._asdict())
+        self._register(table, version)
+
+    def _register(self, table: str, version: _Definition) -> None:
+        name = self.qualified(table)
+        location = f"LOCATION {_quoted(f'{self.folder}/{version.path}')}"
+        create = f"CREATE TABLE {name} ({version.schema}) USING {version.file_format} {location}"
+        if not version.partition_by:
+            self.spark.sql(f"ALTER TABLE {name} SET {location}" if self.exists(table) else create)
+            return
+        # Partitions have locations of their own, which would stay behind if the table were moved.
         if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {name} SET {location}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING {file_format} {location}")
+            self._drop(table)
+        self.spark.sql(f"{create} PARTITIONED BY ({version.partition_by})")
+        self.spark.catalog.recoverPartitions(name)
 
     def _drop(self, *tables: str) -> None:
         """Remove catalog entries. Managed tables are refused, as their files would go too."""

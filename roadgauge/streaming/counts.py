@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadgauge.functions.clock import hour_to_timestamp, timestamp_hour_sql
 from roadgauge.incremental.current_counts import CurrentCountStore
@@ -82,6 +83,7 @@ class DeliveryMonitor(StreamJob):
     inputs = ("traffic_counts",)
     output_mode = "update"
     LATE_AFTER = "INTERVAL 7 DAYS"
+    STATE_PARTITIONS = 4
 
     @cached_property
     def windows(self) -> BatchTable:
@@ -92,15 +94,26 @@ class DeliveryMonitor(StreamJob):
             "max_delay_hours BIGINT",
         )
 
+    def start(self, *inboxes: str, **options: str | int | None) -> StreamingQuery:
+        # A stream keeps one state file per shuffle partition, fixed when it first starts. A
+        # cluster's usual thousands would make every micro-batch write thousands of empty files.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self.STATE_PARTITIONS)
+        try:
+            return super().start(*inboxes, **options)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def prepare(self, delivered: DataFrame) -> DataFrame:
-        judged = with_verdict(delivered).selectExpr(
+        checked = with_verdict(delivered).selectExpr(
             "area", "received_at", f"if(verdict = 'valid', {EPOCH_HOUR}, NULL) AS epoch_hour"
         )
         # Windows count from 1970-01-01, a Thursday, so four days later is a Monday.
         window = F.window("received_at", "28 days", "7 days", "4 days")
         delay = f"bigint({timestamp_hour_sql('received_at')}) - epoch_hour"
         return (
-            judged.withColumn("count_time", hour_to_timestamp())
+            checked.withColumn("count_time", hour_to_timestamp())
             .groupBy("area", window)
             .agg(
                 F.expr("count(*) AS row_count"),

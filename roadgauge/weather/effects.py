@@ -11,7 +11,7 @@ from roadgauge.functions.text import mentions_rain
 from roadgauge.operators.joins import shuffle_join
 from roadgauge.operators.sequences import with_near_neighbours
 from roadgauge.plans.counts import COUNTED_HOUR, NO_NEGATIVE_CLASS
-from roadgauge.plans.matching import with_match
+from roadgauge.plans.matching import join_spans, nearest_spans
 from roadgauge.schemas import VEHICLE_CLASSES
 
 
@@ -27,7 +27,7 @@ def observed_against_expected(current: DataFrame, entries: DataFrame) -> DataFra
         for name in VEHICLE_CLASSES
     ]
     compared = (
-        with_match(current.where(NO_NEGATIVE_CLASS), entries)
+        join_spans(current.where(NO_NEGATIVE_CLASS), nearest_spans(entries), salted=True)
         .selectExpr("weather", *VEHICLE_CLASSES, *expectations)
         .dropna()
     )
@@ -35,7 +35,9 @@ def observed_against_expected(current: DataFrame, entries: DataFrame) -> DataFra
         F.expr("count(*) AS counts"),
         *(F.expr(f"sum({name}) AS {name}") for name in compared.columns[1:]),
     )
-    per_class = unpivot_classes(sums, ["weather", "counts"], observed="{0}", expected="{0}_expected")
+    per_class = unpivot_classes(
+        sums, ["weather", "counts"], observed="{0}", expected="{0}_expected"
+    )
     ratio = F.expr("try_divide(observed, expected) AS ratio")
     return per_class.select("weather", type_name(), "counts", "observed", "expected", ratio)
 

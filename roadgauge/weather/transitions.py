@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +37,29 @@ def outlook(entries: DataFrame, steps: int = 6) -> DataFrame:
     entries = scratch.materialize(entries)
     matrix = scratch.materialize(
         transitions(entries).selectExpr(
-            "authority", "from_weather AS weather", "to_weather", "probability AS chance"
+            "authority",
+            "from_weather AS weather",
+            "true AS moves",
+            "to_weather",
+            "probability AS chance",
         )
     )
-    state = entries.groupBy("authority").agg(
-        F.expr("max_by(weather, epoch_minute) AS weather"), F.expr("1D AS probability")
+    chances = entries.groupBy("authority").agg(
+        F.expr("0 AS step"),
+        F.expr("max_by(weather, epoch_minute) AS weather"),
+        F.expr("1D AS probability"),
     )
-    states = []
-    for step in range(1, steps + 1):
-        moved = state.join(matrix, ["authority", "weather"], "left").selectExpr(
-            "authority",
-            f"{step} AS step",
-            "coalesce(to_weather, weather) AS weather",
-            "probability * coalesce(chance, 1D) AS probability",
+    for step in range(steps):
+        # The newest step's rows both stay and move on, so the plan is a chain, not a tree.
+        fates = f"explode(if(step = {step}, array(false, true), array(false))) AS moves"
+        chances = (
+            chances.selectExpr("*", fates)
+            .join(matrix, ["authority", "weather", "moves"], "left")
+            .groupBy(
+                "authority",
+                F.expr("step + int(moves) AS step"),
+                F.expr("coalesce(to_weather, weather) AS weather"),
+            )
+            .agg(F.expr("sum(probability * coalesce(chance, 1D)) AS probability"))
         )
-        gathered = moved.groupBy("authority", "step", "weather")
-        state = scratch.materialize(gathered.agg(F.expr("sum(probability) AS probability")))
-        states.append(state)
-    return reduce(DataFrame.union, states)
+    return chances.where("step > 0")

@@ -102,8 +102,8 @@ def _counts(random: Random) -> list[dict]:
             time = datetime(year, 6, 1, hour)
             rows.append(at(time, site=7, authority="Zero", values=cars(0)))
             rows.append(at(time, site=8, authority="Flat", values=cars(100 + (hour == 9))))
-    dates = ["", "0000-01-01", "2001-02-29", "2000-02-29x", "2001-04-31", "2001-1-1 00", "\u0662001-01-01"]
-    rows += [count(day=day) for day in [*dates, None, "\U0001f327" * 9]]
+    dates = ["", "0000-01-01", "2001-02-29", "2000-02-29x", "2001-04-31", "2001-1-1 00"]
+    rows += [count(day=day) for day in [*dates, None, "\u0662001-01-01", "\U0001f327" * 9]]
     rows += [count(hour=hour) for hour in (None, -10, -9, 24, 99, 100, INT_MIN, INT_MAX)]
     rows += [count(authority=code) for code in (None, "", " ", "null", "\ufeffA")]
     return rows + random.sample(rows, 100)

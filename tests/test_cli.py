@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadgauge import cli
-from roadgauge.sources.extracts import COUNTS
+from roadgauge.sources.extracts import AUTHORITIES, COUNTS
 from tests.builders import report
 
 # A made-up delivery from two areas, the second with its columns reversed.
@@ -16,8 +16,8 @@ FILES = {
         "1,A,n/a,8,1,0,10,0,0,0,10",
     ],
     "mainDataSouth.csv": [",".join(COUNTS.columns[::-1]), "40,0,0,0,40,0,4,9,2006-10-31,B,2"],
-    "authoritiesNorth.csv": ["local_authority_ons_code,local_authority_name,region_ons_code", "A,a,N"],
-    "authoritiesSouth.csv": ["region_ons_code,local_authority_ons_code,local_authority_name", "S,B,b"],
+    "authoritiesNorth.csv": [",".join(AUTHORITIES.columns), "A,a,N"],
+    "authoritiesSouth.csv": [",".join(AUTHORITIES.columns[::-1]), "S,b,B"],
     "regionsNorth.csv": ["region_ons_code,region_name", "N,Moor"],
     "regionsSouth.csv": ["region_ons_code,region_name", "S,Fen"],
     "weather.txt": [*(report("A", time=f"{hour}:00") for hour in (6, 8, 10)), report("B")],
@@ -41,7 +41,7 @@ def test_load_report_and_reload_with_other_options(run, tmp_path):
         (raw / name).write_text("\n".join(lines))
 
     totals = {row[0]: row[1] for row in run("load", folder, raw)}
-    assert totals == {"authorities": 2, "dates": 6940, "facts": 21, "vehicle_types": 7, "weathers": 2}
+    assert totals == dict(authorities=2, dates=6940, facts=21, vehicle_types=7, weathers=2)
     assert list(folder.glob("facts/*/*.orc"))
     assert run("report", folder, "traffic_by_region_year_class", "--classes", "pedal_cycles") == [
         ("Fen", 2006, "pedal_cycles", 4),

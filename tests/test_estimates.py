@@ -13,8 +13,7 @@ from tests.comparison import run_sql
 def data(request, data_dir, samples):
     """A data set's folder and its valid counts."""
     folder = data_dir if request.param == "odd rows" else str(samples / "sf0.01")
-    wanted = "* EXCLUDE (count_day, count_time, classes) REPLACE (count_point_id::VARCHAR AS count_point_id)"
-    return folder, run_sql(f"SELECT {wanted} FROM ({statement('valid_counts')})", folder).to_pandas()
+    return folder, run_sql(statement("valid_counts"), folder).to_pandas()
 
 
 def test_distinct_sites(spark, data):

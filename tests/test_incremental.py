@@ -46,9 +46,9 @@ def test_reloading_a_year_replaces_all_its_months_and_no_other_file(spark, tmp_p
     store = FactStore(spark, str(tmp_path))
     store.add_delivery(1, counts_frame(spark, count(), count(day="2007-01-01")), weather)
     other_year = store.table.read([200701]).inputFiles()
-    corrected = counts_frame(spark, count(day="2006-12-31", values=cars(1)), count(day="2007-01-02"))
+    resent = counts_frame(spark, count(day="2006-12-31", values=cars(1)), count(day="2007-01-02"))
     for batch in (2, 3):
-        store.reload_year(batch, 2006, corrected, weather)
+        store.reload_year(batch, 2006, resent, weather)
     totals = store.yearly_totals().groupBy("year").sum("total")
     assert dict(totals.collect()) == {2006: 2, 2007: 41}
     assert store.table.read([200701]).inputFiles() == other_year
@@ -86,8 +86,9 @@ def test_current_counts_survive_a_crash_and_ignore_batch_order(spark, tmp_path):
 def test_an_interrupted_or_repeated_refresh_adds_a_delivery_once(spark, tmp_path, weather):
     first = counts_frame(spark, count(values=cars(5)))
     second = counts_frame(spark, count(2, values=cars(5)), count(3, values=cars(7)))
-    lists = frame(spark, "area_authorities", [authority()]), frame(spark, "area_regions", [region(name=None)])
-    star = Star.derived(Inputs(first, log_frame(spark), *lists))
+    authorities = frame(spark, "area_authorities", [authority()])
+    regions = frame(spark, "area_regions", [region(name=None)])
+    star = Star.derived(Inputs(first, log_frame(spark), authorities, regions))
     stored = RegionReport(spark, str(tmp_path))
     stored.refresh(1, first, weather, star)
     with crash_before_commit("region_report"), pytest.raises(Crash):

@@ -5,7 +5,6 @@ import pytest
 from roadgauge.estimates import jobs as estimates
 from roadgauge.incremental import jobs as incremental
 from roadgauge.loads import jobs as loads
-from roadgauge.models import jobs as models
 from roadgauge.quality import jobs as quality
 from roadgauge.reports import jobs as reports
 from roadgauge.sql import statement

@@ -34,7 +34,8 @@ def test_bad_rows_are_quarantined_as_delivered(spark, database):
     stored = facts.load_facts(database, counts_frame(spark, count(), count(hour=700)), log)
     assert stored.count() == 7
     assert bag(database.read(quarantine.LINES_WITHOUT_CONDITION)[["value"]]) == {(CUT_LINE,): 1}
-    assert bag(database.read(quarantine.REJECTED_COUNTS)["hour", "verdict"]) == {(700, "bad_hour"): 1}
+    rejected = database.read(quarantine.REJECTED_COUNTS)
+    assert bag(rejected["hour", "verdict"]) == {(700, "bad_hour"): 1}
     assert dict(database.read(quarantine.UNREADABLE_LINES)["status", "value"].collect()) == {
         "too_short": CUT_LINE,
         "bad_time": report(time="25:00"),
@@ -115,7 +116,7 @@ def test_sorted_export_has_sorted_files_that_do_not_overlap(spark, data_dir, tmp
         jobs.export_sorted_weather_log(spark, data_dir, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = Path(tmp_path, "sorted_observations").glob("*.parquet")
+    files = Path(tmp_path, "sorted_observations").glob("*/*.parquet")
     ranges = sorted(pq.read_table(file)["seq"].to_pylist() for file in files)
     numbers = [0, *(number for numbers in ranges for number in numbers)]
     assert len(ranges) > 1

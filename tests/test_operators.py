@@ -10,7 +10,7 @@ import pytest
 from roadgauge.functions.numeric import repeatable_mean
 from roadgauge.operators import joins, nearest_neighbours, sequences
 from roadgauge.operators.components import connected_components
-from roadgauge.operators.numbering import number_in_order, number_within_groups
+from roadgauge.operators.numbering import number_in_order
 from roadgauge.operators.sampling import stratified_sample
 from roadgauge.operators.temporal import interval_join, nearest_join
 from roadgauge.sources.tables import literal_table
@@ -60,8 +60,8 @@ def test_neighbours_within_reach(spark, series, reach):
 def test_runs(spark, series, max_step, min_length):
     runs = [[series[0]]]
     for before, row in pairwise(series):
-        joined = (before[0], before[2]) == (row[0], row[2]) and row[1] - before[1] <= (max_step or 999)
-        if not joined:
+        too_far = max_step is not None and row[1] - before[1] > max_step
+        if too_far or (before[0], before[2]) != (row[0], row[2]):
             runs.append([])
         runs[-1].append(row)
     expected = [(r[0][0], r[0][2], r[0][1], r[-1][1], len(r)) for r in runs if len(r) >= min_length]
@@ -118,13 +118,13 @@ def test_salted_join_spreads_copies_of_one_key_over_tasks(spark):
     assert max(per_task.values()) <= 800
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "strategy"), [(1000, "BroadcastHash"), (10, "SortMerge")])
 def test_dimension_is_broadcast_only_if_it_measures_small(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     rows = literal_table(spark, [(1,)] * 30 + [(2,), (None,)], "key INT")
     dimension = literal_table(spark, [(1, "a"), (1, "b"), (None, "c")], "key INT, name STRING")
     joined = joins.dimension_join(rows, dimension, ["key"], "left")
-    assert f"{strategy} [key" in joined._jdf.queryExecution().executedPlan().toString()
+    assert f"{strategy}Join [key" in joined._jdf.queryExecution().executedPlan().toString()
     assert bag(joined) == {(1, "a"): 30, (1, "b"): 30, (2, None): 1, (None, None): 1}
 
 
@@ -140,13 +140,6 @@ def test_numbering_a_table(spark, series):
     assert numbered == [(n, *row) for n, row in enumerate(series, start=1)]
 
 
-def test_numbering_groups(spark, series):
-    table = literal_table(spark, series, SERIES_SCHEMA)
-    for row in number_within_groups(table, ["key"], "floor(time / 9)", ["time"], "n").collect():
-        times = [time for key, time, _ in series if key == row.key]
-        assert (row.n, row.group_size) == (times.index(row.time) + 1, len(times))
-
-
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = Random(0).sample(range(60), 60)
     edges = [*pairwise(chain), *((130, leaf) for leaf in range(100, 130)), (5, 5), (300, 300)]
@@ -173,8 +166,9 @@ def test_sample_has_exact_sizes_treats_copies_alike_and_ignores_layout(spark):
 def test_nearest_neighbours_are_exact_at_full_reach_even_among_copies(spark):
     random = np.random.default_rng(0)
     vectors = np.vstack([random.normal(size=(200, 3)), np.ones((100, 3)), [[1e3, 0, 0]]])
-    points = literal_table(spark, enumerate(vectors.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
-    found = nearest_neighbours.nearest_neighbours(points, 3, k=4).toPandas()
+    rows = [(number, *vector) for number, vector in enumerate(vectors)]
+    points = literal_table(spark, rows, "id BIGINT, x DOUBLE, y DOUBLE, z DOUBLE")
+    found = nearest_neighbours.nearest_neighbours(points, ["x", "y", "z"], k=4).toPandas()
     found = found.sort_values(["id", "position"])
 
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
@@ -186,9 +180,8 @@ def test_nearest_neighbours_are_exact_at_full_reach_even_among_copies(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_points_are_all_neighbours(spark, size):
-    rows = [(n, [float(n)]) for n in range(size)]
-    points = literal_table(spark, rows, "id BIGINT, vector ARRAY<DOUBLE>")
-    assert nearest_neighbours.nearest_neighbours(points, 1, k=5).count() == size * (size - 1)
+    points = spark.range(size).selectExpr("id", "double(id) AS x")
+    assert nearest_neighbours.nearest_neighbours(points, ["x"], k=5).count() == size * (size - 1)
 
 
 def test_repeatable_mean_ignores_row_order(spark):

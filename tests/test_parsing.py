@@ -59,8 +59,8 @@ def test_a_count_gets_the_first_verdict_that_applies(spark):
         (count(values=[1, 1, 1, 1, 1, 1, None]), "null_count"),
         (count(None, " a", "2006-10-31T23:00", values=[-1] * 7), "valid"),
     ]
-    judged = with_verdict(counts_frame(spark, *(row for row, _ in cases))).collect()
-    assert [row.verdict for row in judged] == [verdict for _, verdict in cases]
+    checked = with_verdict(counts_frame(spark, *(row for row, _ in cases))).collect()
+    assert [row.verdict for row in checked] == [verdict for _, verdict in cases]
 
 
 def test_counts_read_as_text_are_typed_or_rejected_with_their_text(spark):

@@ -28,8 +28,8 @@ def local_path(uri: str) -> Path:
 
 def test_csv_round_trip_keeps_any_text(spark, tmp_path):
     # Made-up names that CSV dialects tend to mangle.
-    names = [" a ", '"', '""', "\\", '\\"', ",", "#", "a\nb", "a\r\nb", "\r", "\t", "null", "\0", None]
-    names += ["\ufeffa", "region_name", "x" * 50_000]
+    names = [" a ", '"', '""', "\\", '\\"', ",", "#", "a\nb", "a\r\nb", "\r", "\t"]
+    names += ["null", "\0", None, "\ufeffa", "region_name", "x" * 50_000]
     areas = ["North", "", "01", "a/b=%[*]"]
     rows = [region(name, name, area) for name in names for area in areas]
     rows.append(region("region_ons_code", "region_name"))
@@ -89,6 +89,14 @@ def test_store_may_change_a_tables_columns(spark, database):
     assert database.store("t", spark.range(1)).columns == ["id"]
 
 
+def test_a_partitioned_table_is_overwritten_as_a_whole(spark, database):
+    database.store("t", literal_table(spark, [(1, "a"), (2, "b")], SCHEMA), "key")
+    stored = database.store("t", literal_table(spark, [(2, "c")], SCHEMA), "key")
+    assert stored.collect() == [(2, "c")]
+    assert all("/key=2/" in file for file in stored.inputFiles())
+    assert Database(spark, database.folder).read("t").count() == 1
+
+
 def test_split_gives_both_tables_even_if_one_is_empty(spark, database):
     rows = literal_table(spark, [(None, "a")], SCHEMA)
     good, bad = database.split(rows, "key > 0", ("good", ["key"]), ("bad", ["name"]))
