@@ -88,7 +88,7 @@ def load_facts(
 def load_facts_file_order(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the facts as the source system does, bounding observations by their adjacent lines."""
+    """Load the facts with each observation bounded by its adjacent log lines, not by time."""
     database = Database(spark, output_dir)
     counts = tables.spread(tables.read_counts(spark, data_dir))
     log = tables.read_weather_log(spark, data_dir)

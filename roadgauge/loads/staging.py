@@ -53,8 +53,8 @@ def stage_observations(staging: Database, log: DataFrame, strict: bool = False)
 def stage_count_events(staging: Database, delivered: DataFrame) -> DataFrame:
     """Store every count with a timestamp, epoch milliseconds and date key, or quarantine it.
 
-    As in the source system, a row whose date is missing or short, or whose hour does not fit two
-    characters, is dated 1970-01-01 00:00 instead of being rejected. ``is_fallback`` marks it.
+    A row whose date is missing or short, or whose hour does not fit two characters, is dated
+    1970-01-01 00:00 instead of being rejected. ``is_fallback`` marks it.
     """
     incomplete = " OR ".join(f"{name} IS NULL" for name in VEHICLE_CLASSES)
     falls_back = "coalesce(length(count_date), 0) < 10 OR hour > 99 OR hour < -9"

@@ -18,8 +18,10 @@ _GROWTH_SPREAD = 0.01
 _PRIOR_YEARS = 4
 # The scatter assumed when the counts are too few to show any, as a variance on a log scale.
 _DEFAULT_SCATTER = 0.25
-# The share of its growth that a series keeps from one unobserved year to the next.
-_DAMPING = 0.9
+# A year weighs this much of the one after it, because the counted sites change over time.
+_DISCOUNT = 0.8
+# A trend is followed for at most this many years after a series was last observed.
+_MAX_TREND_YEARS = 15
 # With fewer past forecasts to check, intervals rest on the normal distribution instead.
 _MIN_CALIBRATION_CHECKS = 100
 
@@ -66,44 +68,57 @@ def forecast(means: DataFrame, horizon: int = 5, coverage: float = 0.9) -> DataF
 def _project(levels: DataFrame, known_until: int, horizon: int) -> DataFrame:
     """The ``expected`` level, and its standard error ``spread``, in the years after those known.
 
-    Each series is a straight line in ``log(1 + mean)`` whose slope fades after its last year. An
-    authority counts different sites each year, so its own slope and scatter are noisy. Both are
+    Each series is a straight line in ``log(1 + mean)``, fitted with more weight on recent years.
+    An authority counts different sites each year, so its own slope and scatter are noisy. Both are
     pulled towards those of all authorities, the more so the shorter and rougher the series is.
     """
-    series = (
-        levels.where(f"year <= {known_until}")
-        .groupBy(*_SERIES)
-        .agg(
-            F.expr("count(*) AS years"),
-            F.expr("max(year) AS last_year"),
-            F.expr("avg(year) AS mid_year"),
-            F.expr("avg(level) AS mid_level"),
-            *(F.expr(f"regr_{s}(level, year) AS {s}") for s in ("sxx", "sxy", "syy")),
-        )
-    )
-    slope = "sum(sxy) / (sum(sxx) + 1)"
+    series = _weighted_moments(levels.where(f"year <= {known_until}"))
+    slope = "nvl(try_divide(sum(sxy), sum(sxx)), 0)"
     seven_classes = series.groupBy("vehicle_type_id").agg(
         F.expr(f"{slope} AS common_growth"),
         F.expr(
-            f"(sum(syy) - {slope} * sum(sxy) + {_DEFAULT_SCATTER}) / (sum(years - 1) + 1)"
+            f"(sum(syy) - {slope} * sum(sxy) + {_DEFAULT_SCATTER}) / (sum(freedom) + 1)"
             " AS common_scatter"
         ),
     )
     residual = "greatest(syy - 2 * common_growth * sxy + pow(common_growth, 2) * sxx, 0)"
-    scatter = f"({residual} + {_PRIOR_YEARS} * common_scatter) / (years - 1 + {_PRIOR_YEARS})"
+    scatter = f"({residual} + {_PRIOR_YEARS} * common_scatter) / (freedom + {_PRIOR_YEARS})"
     prior = f"{_GROWTH_SPREAD**-2}D"
-    faded = f"{_DAMPING}D * (1 - pow({_DAMPING}D, year - last_year)) / (1 - {_DAMPING}D)"
+    ahead = f"least(year - last_year, {_MAX_TREND_YEARS}) - mean_x"
     growth = f"(sxy / scatter + common_growth * {prior}) / precision"
     return (
         series.join(F.broadcast(seven_classes), "vehicle_type_id")
         .selectExpr("*", f"explode(sequence({known_until + 1}, {known_until + horizon})) AS year")
-        .selectExpr("*", f"{scatter} AS scatter", f"last_year - mid_year + {faded} AS years_ahead")
+        .selectExpr("*", f"{scatter} AS scatter", f"{ahead} AS ahead")
         .selectExpr("*", f"sxx / scatter + {prior} AS precision")
         .selectExpr(
             *_SERIES,
             "year",
             "years",
-            f"mid_level + {growth} * years_ahead AS expected",
-            "sqrt(scatter * (1 + 1 / years) + pow(years_ahead, 2) / precision) AS spread",
+            f"mean_y + {growth} * ahead AS expected",
+            "sqrt(scatter * (1 + 1 / effective_years) + pow(ahead, 2) / precision) AS spread",
         )
     )
+
+
+def _weighted_moments(levels: DataFrame) -> DataFrame:
+    """Each series' discounted means and sums of squares of x, the year, and y, the level."""
+    last_year = f"max(year) OVER (PARTITION BY {', '.join(_SERIES)}) AS last_year"
+    products = [
+        f"sum(w * {a} * {b}) - sum(w * {a}) * sum(w * {b}) / sum(w) AS s{a}{b}"
+        for a, b in ("xx", "xy", "yy")
+    ]
+    moments = [
+        "count(*) AS years",
+        "pow(sum(w), 2) / sum(w * w) AS effective_years",
+        "sum(w) - sum(w * w) / sum(w) AS freedom",
+        "sum(w * x) / sum(w) AS mean_x",
+        "sum(w * y) / sum(w) AS mean_y",
+    ]
+    return (
+        levels.selectExpr("*", last_year)
+        .selectExpr("*", "year - last_year AS x", "level AS y")
+        .selectExpr("*", f"pow({_DISCOUNT}D, -x) AS w")
+        .groupBy(*_SERIES, "last_year")
+        .agg(*map(F.expr, moments + products))
+    )

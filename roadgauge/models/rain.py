@@ -43,6 +43,7 @@ def traffic_signals(current: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each counted authority and hour, from current counts alone.
 
     A signal is the log ratio of the vehicles seen to those that the same sites usually carry.
+    The windows by site are safe because a site has at most one current count an hour.
     """
     site, site_hour = (f"OVER (PARTITION BY count_point_id{rest})" for rest in ("", ", hour"))
     # Error codes such as -1 and 9999 are clipped, or they would swamp a site's usual mix.

@@ -19,26 +19,19 @@ def balanced_index(current: DataFrame, iterations: int = 20) -> DataFrame:
     years act as one. Each iteration scans the stored table of those schedules once and brings back
     one number per year. The indexes are scaled to average 1.
     """
-    schedules = scratch.materialize(
+    site_years = scratch.materialize(
         current.where(f"flow > 0 AND {IS_DAYTIME}")
         .groupBy("count_point_id", "year")
         .agg(F.expr("count(*) AS counts"), F.expr("sum(flow) AS flow"))
-        .selectExpr(
-            "*",
-            "array_sort(collect_list(struct(year, counts)) OVER (PARTITION BY count_point_id))"
-            " AS schedule",
-        )
-        .groupBy("schedule", "year")
-        .agg(F.expr("count(*) AS sites"), F.expr("sum(flow) AS flow"))
-        .groupBy("schedule", "sites")
-        .agg(F.expr("collect_list(struct(year, flow)) AS flows"), F.expr("sum(flow) AS total"))
     )
-    years = (
-        schedules.selectExpr("sites", "inline(flows)")
-        .groupBy("year")
-        .agg(F.expr("sum(sites) AS sites"), F.expr("sum(flow) AS flow"))
-        .collect()
+    total_flow = F.expr("sum(flow) AS flow")
+    schedules = scratch.materialize(
+        site_years.groupBy("count_point_id")
+        .agg(F.expr("sort_array(collect_list(struct(year, counts))) AS schedule"), total_flow)
+        .groupBy("schedule")
+        .agg(total_flow)
     )
+    years = site_years.groupBy("year").agg(F.expr("count(*) AS sites"), total_flow).collect()
     index = {row.year: 1.0 for row in years}
     for _ in range(iterations if years else 0):
         exposure = _level_sums(schedules, index)
@@ -51,6 +44,6 @@ def _level_sums(schedules: DataFrame, index: dict[int, float]) -> dict[int, floa
     """Per year, the sum over its counts of their site's level under the given indexes."""
     pairs = ", ".join(f"{year}, {value!r}D" for year, value in index.items())
     weight = f"cell.counts * map({pairs})[cell.year]"
-    level = f"total / aggregate(schedule, 0D, (sum, cell) -> sum + {weight}) AS level"
+    level = f"flow / aggregate(schedule, 0D, (sum, cell) -> sum + {weight}) AS level"
     cells = schedules.selectExpr("schedule", level).selectExpr("level", "inline(schedule)")
     return dict(cells.groupBy("year").agg(F.expr("sum(counts * level)")).collect())

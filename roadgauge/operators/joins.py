@@ -85,7 +85,8 @@ def dimension_join(
     """
     size = dimension.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(dimension), list(keys), how)
+        added = [name for name in dimension.columns if name not in keys]
+        return rows.join(F.broadcast(dimension), list(keys), how).selectExpr(*rows.columns, *added)
     return salted_join(rows, dimension, keys, how)
 
 

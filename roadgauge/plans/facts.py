@@ -30,7 +30,7 @@ class FactOptions:
     Attributes:
         limit_hours: A count matches weather less than this far away; None means any distance.
         line_order: Take an observation's neighbours from the adjacent lines of the log instead of
-            from time. This reproduces the source system's loads, which lose and repeat facts.
+            from time. That loses and repeats facts, but reproduces figures loaded that way.
         merge_equal: Keep one fact where several sites report the same value in the same hour.
         keep_unmatched: Keep counts without weather, under the id of unknown weather.
     """

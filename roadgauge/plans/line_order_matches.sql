@@ -1,12 +1,8 @@
 -- Each counted hour with every observation whose adjacent lines enclose it.
--- needs: counted_hours, observations
-SELECT hours.authority, count_time, line.weather
-FROM observations AS line
-JOIN observations AS above ON above.line_no::HUGEINT + 1 = line.line_no
-    AND above.authority = line.authority AND above.observed_at <> line.observed_at
-JOIN observations AS below ON below.line_no::HUGEINT - 1 = line.line_no
-    AND below.authority = line.authority AND below.observed_at <> line.observed_at
-JOIN counted_hours AS hours ON hours.authority = line.authority
-    AND epoch(count_time) >= (epoch(above.observed_at) + epoch(line.observed_at)) / 2
-    AND epoch(count_time) < (epoch(line.observed_at) + epoch(below.observed_at)) / 2
-    AND abs(epoch(count_time) - epoch(line.observed_at)) < 48 * 3600
+-- needs: counted_hours, adjacent_lines
+SELECT authority, count_time, weather
+FROM adjacent_lines JOIN counted_hours USING (authority)
+WHERE above_at <> observed_at AND below_at <> observed_at
+    AND epoch(count_time) >= (epoch(above_at) + epoch(observed_at)) / 2
+    AND epoch(count_time) < (epoch(observed_at) + epoch(below_at)) / 2
+    AND abs(epoch(count_time) - epoch(observed_at)) < 48 * 3600

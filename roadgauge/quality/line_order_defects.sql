@@ -1,5 +1,5 @@
 -- Each authority's observations by how their adjacent lines lie.
--- needs: observations
+-- needs: adjacent_lines
 SELECT
     authority, count(*) AS observations,
     count(*) FILTER (cause = 'in_order') AS in_order,
@@ -9,18 +9,14 @@ SELECT
     count(*) FILTER (cause = 'displaced') AS displaced
 FROM (
     SELECT
-        line.authority,
+        authority,
         CASE
-            WHEN above.line_no IS NULL OR below.line_no IS NULL THEN 'at_upload_edge'
-            WHEN line.observed_at IN (above.observed_at, below.observed_at) THEN 'repeated_time'
-            WHEN line.observed_at BETWEEN above.observed_at AND below.observed_at THEN 'in_order'
-            WHEN above.observed_at < below.observed_at THEN 'displaced'
+            WHEN above_at IS NULL OR below_at IS NULL THEN 'at_upload_edge'
+            WHEN observed_at IN (above_at, below_at) THEN 'repeated_time'
+            WHEN observed_at BETWEEN above_at AND below_at THEN 'in_order'
+            WHEN above_at < below_at THEN 'displaced'
             ELSE 'inverted'
         END AS cause
-    FROM observations AS line
-    LEFT JOIN observations AS above
-        ON above.line_no::HUGEINT + 1 = line.line_no AND above.authority = line.authority
-    LEFT JOIN observations AS below
-        ON below.line_no::HUGEINT - 1 = line.line_no AND below.authority = line.authority
+    FROM adjacent_lines
 )
 GROUP BY ALL

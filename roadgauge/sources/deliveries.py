@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from roadgauge.sources import files
+
 # The days on which the archive's second and third delivery begin.
 DELIVERY_BORDERS = (date(2010, 1, 1), date(2016, 1, 1))
 
@@ -26,3 +28,13 @@ def split_deliveries(
     """Split rows by arrival into deliveries numbered from 1. Each row is in exactly one."""
     spans = zip([None, *borders], [*borders, None])
     return {number: received_between(rows, *span) for number, span in enumerate(spans, start=1)}
+
+
+def deliver(rows: DataFrame, inbox: str, name: str) -> None:
+    """Put rows into a stream's inbox as a folder that appears all at once, unless it is there."""
+    spark = rows.sparkSession
+    if name not in files.child_names(spark, inbox):
+        # Spark ignores folders that start with an underscore.
+        draft = f"{inbox}/{files.unique_name('_draft')}"
+        rows.write.parquet(draft)
+        files.publish(spark, draft, f"{inbox}/{name}")

@@ -31,6 +31,14 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a finished file or folder its final name, which nothing may have yet."""
+    file_system, target_path = resolve(spark, target)
+    _, draft_path = resolve(spark, draft)
+    if file_system.exists(target_path) or not file_system.rename(draft_path, target_path):
+        raise FileExistsError(f"another writer has made {target}")
+
+
 def unique_name(prefix: str) -> str:
     """A name that no other run uses, fit for a folder, a database or a view."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
@@ -61,15 +69,14 @@ class Journal:
 
     def add(self, **record: Any) -> None:
         """Append a record."""
-        file_system, target = resolve(self._spark, self._file(len(self)))
-        _, draft = resolve(self._spark, f"{self._folder}/{unique_name('draft')}")
-        stream = file_system.create(draft, False)
+        target, draft = self._file(len(self)), f"{self._folder}/{unique_name('_draft')}"
+        file_system, path = resolve(self._spark, draft)
+        stream = file_system.create(path, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if file_system.exists(target) or not file_system.rename(draft, target):
-            raise RuntimeError(f"another writer is using the journal {self._folder}")
+        publish(self._spark, draft, target)
 
     def _file(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"

@@ -27,5 +27,6 @@ def _with_prerequisites(name: str) -> list[str]:
 
 def statement(name: str) -> str:
     """Return ``<name>.sql`` as one query that reads nothing but the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_prerequisites(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    # Materialized steps keep DuckDB from merging their joins into one enormous plan.
+    steps = [f"{s} AS MATERIALIZED (\n{_statements()[s]})" for s in _with_prerequisites(name)]
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

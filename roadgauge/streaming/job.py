@@ -19,7 +19,7 @@ from roadgauge.schemas import INPUT_SCHEMAS
 from roadgauge.session import run_together
 from roadgauge.sources import scratch
 from roadgauge.sources.batch_table import BatchTable
-from roadgauge.sources.deliveries import split_deliveries
+from roadgauge.sources.deliveries import deliver, split_deliveries
 
 
 class StreamJob(ABC):
@@ -72,7 +72,7 @@ class StreamJob(ABC):
         deliveries = [split_deliveries(archive) for archive in archives]
         for number in deliveries[0]:
             writes = [
-                partial(pieces[number].write.parquet, f"{inbox}/{number}", mode="ignore")
+                partial(deliver, pieces[number], inbox, f"delivery_{number}")
                 for inbox, pieces in zip(inboxes, deliveries, strict=True)
             ]
             run_together(self.spark, *writes)

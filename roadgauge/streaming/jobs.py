@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgauge.plans.observations import observations
 from roadgauge.sources.scratch import output_folder
-from roadgauge.sources.tables import read_table, read_weather_log
+from roadgauge.sources.tables import read_table, read_weather_log, spread
 from roadgauge.streaming.counts import DeliveryMonitor, FactLoad, HourlyTotals
 from roadgauge.streaming.counts_with_weather import CountsWithWeather
 from roadgauge.streaming.job import StreamJob
@@ -27,7 +27,7 @@ def _backfill(
     **arguments: DataFrame,
 ) -> DataFrame:
     job = kind(spark, output_folder(spark, output_dir), period="year", **arguments)
-    return job.replay(*(read_table(spark, data_dir, table) for table in job.inputs))
+    return job.replay(*(spread(read_table(spark, data_dir, table)) for table in job.inputs))
 
 
 def stream_weather_dimension(

@@ -41,6 +41,7 @@ def vehicle_mix(current: DataFrame) -> DataFrame:
     )
     share = f"try_divide({{0}}, {' + '.join(DISJOINT_CLASSES)})"
     mix = unpivot_classes(totals, ["authority", "year"], DISJOINT_CLASSES, total="{0}", share=share)
+    # The ranking sees one row per authority, however many counts there are.
     rank = "rank() OVER (PARTITION BY year, vehicle_type_id ORDER BY share DESC NULLS LAST)"
     return mix.select(
         "authority",

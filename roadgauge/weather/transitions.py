@@ -15,6 +15,7 @@ def transitions(entries: DataFrame) -> DataFrame:
     pairs = with_near_neighbours(
         entries, ["authority"], "epoch_minute", SILENCE_MINUTES - 1, ["weather"]
     )
+    # After the aggregation this window has one row per following condition.
     total = "sum(transitions) OVER (PARTITION BY authority, from_weather)"
     return (
         pairs.where("next_weather IS NOT NULL")

@@ -14,7 +14,7 @@ from roadgauge.schemas import INPUT_SCHEMAS
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a query over the input tables in a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "12GB", "temp_directory": ""}) as connection:
         for table in INPUT_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             source = path / "*.parquet" if path.is_dir() else path

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,9 +24,7 @@ def spark(tmp_path_factory):
         "roadgauge tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
-            # Tests run thousands of tiny stages, on which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.artifact.isolation.enabled": "false",
@@ -58,6 +57,19 @@ def data_dir(samples, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("data"), **tables)
 
 
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """Starts a function for the ``job`` of each selected test of a module, a few at a time.
+
+    On tiny inputs a job mostly waits for Spark to plan and schedule, so jobs overlap well.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = [item.callspec.params["job"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield lambda case: {job: pool.submit(case, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     return Database(spark, str(tmp_path / "database"))

@@ -24,6 +24,12 @@ EXPECTED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory, start_cases):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return start_cases(lambda job: find_jobs()[job](spark, empty).collect())
+
+
 @pytest.mark.parametrize("job", EXPECTED_ROWS)
-def test_empty_tables(spark, tmp_path, job):
-    assert len(find_jobs()[job](spark, write_tables(tmp_path)).collect()) == EXPECTED_ROWS[job]
+def test_empty_tables(results, job):
+    assert len(results[job].result()) == EXPECTED_ROWS[job]

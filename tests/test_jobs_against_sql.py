@@ -11,7 +11,7 @@ from roadgauge.sql import statement
 from roadgauge.streaming import jobs as streaming
 from roadgauge.traffic import jobs as traffic
 from roadgauge.weather import jobs as weather
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = {
     loads.load_authorities: "authority_dimension",
@@ -93,6 +93,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, start_cases):
+    return start_cases(lambda job: job(spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_of_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), statement(STATEMENTS[job]), data_dir)
+def test_job_gives_the_rows_of_its_statement(results, data_dir, job):
+    assert_same_rows(results[job].result(), run_sql(statement(STATEMENTS[job]), data_dir))

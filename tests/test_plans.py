@@ -65,6 +65,7 @@ def test_shares_and_their_totals_come_from_one_pass(spark, data_dir, capsys, job
     ],
 )
 def test_no_pairs_no_python_and_no_single_task(spark, data_dir, capsys, job):
-    plan = plan_of(job(spark, data_dir), capsys)
+    plan = plan_of(job(spark, data_dir), capsys, "simple")
+    window_over_whole_key = r"windowspecdefinition\((authority|count_point_id)#\w+, [\w#]+ [AD]"
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
-    assert not re.search(r"hashpartitioning\(authority#\d+, \d+\), ENSURE.*\n\n.*Sort\n", plan)
+    assert "windowspecdefinition" in plan and not re.search(window_over_whole_key, plan)
