@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import (
+    HOURS_PER_DAY,
     MINUTES_PER_HOUR,
     date_sql,
     days_of_year_sql,
     hour_to_timestamp,
     period_sql,
+    touches_periods_sql,
 )
 from roadgauge.functions.keys import with_weather_key
 from roadgauge.loads.quarantine import REJECTED_COUNTS
@@ -29,7 +31,7 @@ from roadgauge.sources.batch_table import BatchTable
 
 # Two days can share a hashed date key, so a fact's identity rests on its real hour.
 _SCHEMA = f"{WAREHOUSE_SCHEMAS['facts']}, batch INT, epoch_hour INT"
-_AUTHORITY_DAY = ("authority", "epoch_hour - pmod(epoch_hour, 24) AS midnight")
+_DAY = f"floor(epoch_hour / {HOURS_PER_DAY})"
 
 
 def prepare_weather(observed: DataFrame) -> DataFrame:
@@ -52,6 +54,7 @@ class FactStore:
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         self.spark = spark
+        self.period = period
         self.table = BatchTable(spark, f"{folder}/facts", _SCHEMA, period_sql(period, date_sql()))
         self.rejected = count_quarantine(spark, folder)
 
@@ -72,8 +75,9 @@ class FactStore:
         counts = valid_counts(delivered.where(F.col("count_date").startswith(f"{year:04d}-")))
         days = days_of_year_sql(year)
         midnights = self.spark.sql(f"SELECT unix_date(col) * 24 AS epoch_hour FROM explode({days})")
-        facts = _rows(batch, matching.join_spans(value_sets(counts), weather))
-        self.table.replace(batch, facts, self.table.partitions_of(midnights))
+        periods = self.table.partitions_of(midnights)
+        matched = matching.join_spans(value_sets(counts), self._spans_in(periods, weather))
+        self.table.replace(batch, _rows(batch, self.table.arrange(matched)), periods, arranged=True)
 
     def restate(
         self, batch: int, counts: DataFrame, known: DataFrame, late: DataFrame
@@ -82,7 +86,7 @@ class FactStore:
 
         Returns one row per counted hour whose condition changed, as an insert or an update.
         """
-        changed = scratch.materialize(_with_better_weather(value_sets(counts), known, late))
+        changed = scratch.materialize(_sets_with_better_weather(counts, known, late))
         periods = self.table.partitions_of(changed)
         stale = changed.selectExpr("epoch_hour", f"authority AS {AUTHORITY_CODE}", "true AS stale")
         marked = dimension_join(
@@ -118,23 +122,43 @@ class FactStore:
             sets = value_sets(counts)
             if not self.table.is_empty():
                 sets = scratch.materialize(sets)
-                days = sets.selectExpr(*_AUTHORITY_DAY).distinct()
                 periods = self.table.partitions_of(sets)
                 stored = self.table.read(periods).withColumnRenamed(AUTHORITY_CODE, "authority")
-                dated = stored.selectExpr(*_AUTHORITY_DAY, "epoch_hour", "vehicle_type_id", "count")
-                sets = without_values(sets, dimension_join(dated, days, days.columns))
+                days = sets.selectExpr("authority", f"{_DAY} AS day").distinct()
+                sets = without_values(sets, _on_days(days, stored))
+                weather = self._spans_in(periods, weather)
             matched = self.table.arrange(matching.join_spans(sets, weather))
             self.table.append(batch, _rows(batch, matched), arranged=True)
 
+    def _spans_in(self, periods: list[int], spans: DataFrame) -> DataFrame:
+        first, last = map(date_sql, matching.SPAN_BOUNDS)
+        return spans.where(touches_periods_sql(self.period, first, last, periods))
+
+
+def _on_days(days: DataFrame, rows: DataFrame, day: str = _DAY) -> DataFrame:
+    """The rows that fall on one of some distinct pairs of ``authority`` and ``day``."""
+    return dimension_join(rows.selectExpr("*", f"{day} AS day"), days, days.columns).drop("day")
+
 
 def _rows(batch: int, matched_sets: DataFrame) -> DataFrame:
     return as_fact_table(facts_of_sets(matched_sets), f"{batch} AS batch", "epoch_hour")
 
 
-def _with_better_weather(hours: DataFrame, known: DataFrame, late: DataFrame) -> DataFrame:
-    """The hours whose best late observation beats their match and has another ``weather``."""
-    late_match = matching.with_match(hours, timeline(late))
-    old_spans = matching.nearest_spans(timeline(known)).withColumnsRenamed(
+def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFrame) -> DataFrame:
+    """The value sets of hours whose best late observation beats their match and differs from it.
+
+    Only counts and known observations from the days around a late one are shuffled.
+    """
+    late_spans = scratch.materialize(matching.nearest_spans(timeline(late)))
+    first, last = (
+        f"floor(({bound} {matching.MATCH_LIMIT_HOURS}) / {HOURS_PER_DAY})"
+        for bound in ("first_hour -", "last_hour +")
+    )
+    days = late_spans.selectExpr("authority", f"explode(sequence({first}, {last})) AS day")
+    days = days.distinct()
+    late_matches = matching.join_spans(value_sets(_on_days(days, counts)), late_spans).drop("slot")
+    rivals = _on_days(days, known, f"floor(epoch_minute / {MINUTES_PER_HOUR * HOURS_PER_DAY})")
+    old_spans = matching.nearest_spans(timeline(rivals)).withColumnsRenamed(
         {"epoch_minute": "old_minute", "weather": "old_weather"}
     )
 
@@ -144,7 +168,7 @@ def _with_better_weather(hours: DataFrame, known: DataFrame, late: DataFrame) ->
 
     wins = f"{rank('epoch_minute', 'weather')} < {rank('old_minute', 'old_weather')}"
     return (
-        matching.join_spans(late_match, old_spans, "left")
+        matching.join_spans(late_matches, old_spans, "left")
         .where(f"old_weather IS NULL OR weather <> old_weather AND {wins}")
         .select(*hours.columns, "old_weather", "weather")
     )

@@ -82,8 +82,8 @@ def create_warehouse(warehouse: Database, file_format: str = dimensions.DEFAULT_
     """Empty the database and create the five tables."""
     LoadRecord(warehouse).note("reset")
     warehouse.reset()
-    for table in WAREHOUSE_SCHEMAS:
-        dimensions.declare(warehouse, table, file_format)
+    declare = partial(dimensions.declare, warehouse, file_format=file_format)
+    run_together(warehouse.spark, *(partial(declare, table) for table in WAREHOUSE_SCHEMAS))
 
 
 def load_warehouse(

@@ -63,7 +63,12 @@ def invalid_counts(delivered: DataFrame, need_site: bool = False) -> DataFrame:
 
 
 def screen_counts(delivered: DataFrame) -> Screened:
-    """Both ``valid_counts`` and ``invalid_counts``, from a single pass over the delivered rows."""
+    """Both ``valid_counts`` and ``invalid_counts``.
+
+    Rows that are still text are parsed in a single pass. Typed ones are cheaper to read again.
+    """
+    if dict(delivered.dtypes)["hour"] != "string":
+        return Screened(valid_counts(delivered), invalid_counts(delivered))
     checked = with_verdict(delivered)
     valid, invalid = screen(
         checked, "verdict = 'valid'", _typed_columns(delivered), [*delivered.columns, "verdict"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from roadgauge.sources import files
 from roadgauge.sources.tables import literal_table
 
+# A partition that appends have cut into this many folders is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 64
+
 
 class BatchTable:
     """Dynamic partition overwrite, made safe to interrupt and to repeat.
@@ -31,7 +35,7 @@ class BatchTable:
 
     def has(self, batch: int) -> bool:
         """Whether a batch is already in the table."""
-        return batch in self._state()["batches"]
+        return any(first <= batch <= last for first, last in self._state()["batches"])
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
@@ -39,7 +43,7 @@ class BatchTable:
 
     def next_batch(self) -> int:
         """A batch number above all that the table has taken."""
-        return max(self._state()["batches"], default=0) + 1
+        return max((last for _, last in self._state()["batches"]), default=0) + 1
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which rows would fall."""
@@ -52,7 +56,7 @@ class BatchTable:
         return self._scan([p for p in parts if partitions is None or p["partition"] in partitions])
 
     def written_by(self, batch: int) -> DataFrame:
-        """The rows that a batch wrote and that are still in the table."""
+        """The rows that a batch wrote, as long as no later batch has rewritten them."""
         return self._scan([part for part in self._state()["parts"] if part["batch"] == batch])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -65,8 +69,10 @@ class BatchTable:
         return placed.hint("rebalance", "part").drop("part")
 
     def append(self, batch: int, rows: DataFrame, arranged: bool = False) -> None:
-        """Add rows, rewriting nothing."""
-        self.replace(batch, rows, (), arranged)
+        """Add rows."""
+        if not self.has(batch):
+            self._merge_small_folders()
+            self.replace(batch, rows, (), arranged)
 
     def upsert(
         self,
@@ -89,14 +95,23 @@ class BatchTable:
         arranged: bool = False,
     ) -> None:
         """Empty the given partitions, by default all, and add rows, in one step."""
+        if not self.has(batch):
+            self._commit(batch, rows if arranged else self.arrange(rows), partitions)
+
+    def _merge_small_folders(self) -> None:
+        folders = Counter(part["partition"] for part in self._state()["parts"])
+        if crowded := [key for key, size in folders.items() if size >= MAX_FOLDERS_PER_PARTITION]:
+            self._commit(None, self.arrange(self.read(crowded)), crowded)
+
+    def _commit(self, batch: int | None, rows: DataFrame, emptied: Collection[int] | None) -> None:
         state = self._state()
-        if batch in state["batches"]:
-            return
-        written = self._write(batch, rows if arranged else self.arrange(rows))
-        earlier = [] if partitions is None else state["parts"]
-        kept = [part for part in earlier if part["partition"] not in partitions]
-        batches = [*state["batches"], batch]
-        self._journal.add(partition_by=self._partition_by, batches=batches, parts=kept + written)
+        earlier = [] if emptied is None else state["parts"]
+        kept = [part for part in earlier if part["partition"] not in emptied]
+        self._journal.add(
+            partition_by=self._partition_by,
+            batches=state["batches"] if batch is None else _including(batch, state["batches"]),
+            parts=kept + self._write(batch, rows),
+        )
 
     def _state(self) -> dict:
         state = self._journal.last()
@@ -110,7 +125,7 @@ class BatchTable:
         paths = [f"{self.folder}/{part['path']}" for part in parts]
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, batch: int, rows: DataFrame) -> list[dict]:
+    def _write(self, batch: int | None, rows: DataFrame) -> list[dict]:
         version = files.unique_name("version")
         placed = rows.to(StructType.fromDDL(self._schema))
         placed = placed.withColumn("part", F.expr(self._partition_by))
@@ -120,3 +135,10 @@ class BatchTable:
             for name in files.child_names(self.spark, f"{self.folder}/{version}")
             if name.startswith("part=")
         ]
+
+
+def _including(batch: int, ranges: list[list[int]]) -> list[list[int]]:
+    """Add a batch to ranges of batch numbers, so that a stream's whole history stays one range."""
+    if ranges and ranges[-1][1] == batch - 1:
+        return [*ranges[:-1], [ranges[-1][0], batch]]
+    return [*ranges, [batch, batch]]

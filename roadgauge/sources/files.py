@@ -15,6 +15,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, path = resolve(spark, folder)
@@ -53,8 +59,15 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        # Records never change, so the newest one seen is only read once.
+        self._newest: tuple[int, dict] | None = None
 
     def __len__(self) -> int:
+        if self._newest:
+            size = self._newest[0] + 1
+            while exists(self._spark, self._file(size)):
+                size += 1
+            return size
         file_system, pattern = resolve(self._spark, f"{self._folder}/*.json")
         return len(file_system.globStatus(pattern) or ())
 
@@ -65,7 +78,11 @@ class Journal:
     def last(self) -> dict | None:
         """The newest record, if there is one."""
         size = len(self)
-        return self._read(size - 1) if size else None
+        if not size:
+            return None
+        if not self._newest or self._newest[0] != size - 1:
+            self._newest = size - 1, self._read(size - 1)
+        return self._newest[1]
 
     def add(self, **record: Any) -> None:
         """Append a record."""

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadgauge.functions.clock import period_sql
+from roadgauge.functions.clock import period_sql, touches_periods_sql
 from roadgauge.operators.joins import shuffle_join
 from roadgauge.plans.counts import valid_counts
 from roadgauge.sources import scratch
@@ -70,9 +70,9 @@ class CountSessions(StreamJob):
     def _periods_reaching_into(self, periods: list[int]) -> list[int]:
         """The earlier periods with a session that runs on into one of the given ones."""
         start, end = (period_sql(self.period, time) for time in ("first_time", "last_time"))
-        given = f"CAST(array({', '.join(map(str, periods))}) AS ARRAY<INT>)"
-        runs_on = f"{start} < {end} AND exists({given}, p -> p > {start} AND p <= {end})"
-        return self.sessions.partitions_of(self.sessions.read().where(runs_on))
+        touching = touches_periods_sql(self.period, "first_time", "last_time", periods)
+        running_on = self.sessions.read().where(f"{start} < {end} AND {touching}")
+        return self.sessions.partitions_of(running_on)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """Merge a site's overlapping or close sessions. At most three start in the same hour."""

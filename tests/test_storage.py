@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from roadgauge.sources import extracts, scratch
+from roadgauge.sources import batch_table, extracts, scratch
 from roadgauge.sources.batch_table import BatchTable
 from roadgauge.sources.catalog import Database
 from roadgauge.sources.tables import literal_table
@@ -144,6 +144,18 @@ def test_batches_apply_once_and_touch_only_their_partitions(spark, tmp_path):
         BatchTable(spark, str(tmp_path), SCHEMA).read()
 
 
+def test_many_small_appends_are_merged_without_losing_rows_or_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "MAX_FOLDERS_PER_PARTITION", 3)
+    table, reader = (BatchTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for batch in (0, 1, 5, 2, 1):
+        table.append(batch, literal_table(spark, [(batch, "a")], SCHEMA))
+        assert reader.has(batch)
+    assert sorted(row.key for row in reader.read().collect()) == [0, 1, 2, 5]
+    assert len(reader.read().inputFiles()) == 2
+    assert reader.written_by(2).collect() == [(2, "a")]
+    assert not reader.has(3)
+
+
 def test_short_lived_steps_remove_their_own_folders_only(spark):
     lasting = local_path(scratch.materialize(spark.range(1)).inputFiles()[0])
     with scratch.short_lived_steps(spark):
