@@ -170,5 +170,5 @@ def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFra
     return (
         matching.join_spans(late_matches, old_spans, "left")
         .where(f"old_weather IS NULL OR weather <> old_weather AND {wins}")
-        .select(*hours.columns, "old_weather", "weather")
+        .drop("slot", "epoch_minute", "old_minute")
     )
