@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,10 @@ from roadgauge.sources.extracts import RawFolder
 from roadgauge.sources.files import Journal
 from roadgauge.sources.tables import Inputs, literal_table
 
+# Orders in which to load the tables: lanes run side by side, and a lane's tables in turn.
+ONE_BY_ONE = (tuple(WAREHOUSE_SCHEMAS),)
+SIDE_BY_SIDE = (("weathers", "facts"), ("dates", "vehicle_types", "authorities"))
+
 # Per table, what its control totals add up: the surrogate keys, and the measure.
 _CONTROL_TOTALS = {
     "weathers": ("id", None),
@@ -57,10 +62,12 @@ class LoadRecord:
 
     def __init__(self, warehouse: Database):
         self._journal = Journal(warehouse.spark, f"{warehouse.folder}/_loads")
+        self._writing = Lock()
 
     def note(self, event: str, attempt: int = 0, table: str | None = None) -> None:
         """Record a reset, or that an attempt started, completed a table or failed."""
-        self._journal.add(event=event, attempt=attempt, table=table)
+        with self._writing:
+            self._journal.add(event=event, attempt=attempt, table=table)
 
     def events(self) -> list[dict]:
         """What has happened since the last reset, oldest first."""
@@ -92,33 +99,39 @@ def load_warehouse(
     """Rebuild a warehouse from a folder of raw files and return its control totals."""
     inputs = raw.read_inputs(numbered_log=settings.facts.line_order)
     create_warehouse(warehouse, settings.file_format)
-    resume_load(inputs, warehouse, settings)
+    resume_load(inputs, warehouse, settings, SIDE_BY_SIDE)
     return control_totals(warehouse)
 
 
 def resume_load(
-    inputs: Inputs, warehouse: Database, settings: LoadSettings = LoadSettings()
+    inputs: Inputs,
+    warehouse: Database,
+    settings: LoadSettings = LoadSettings(),
+    lanes: Sequence[Sequence[str]] = ONE_BY_ONE,
 ) -> None:
-    """Load, in order, the tables that no earlier attempt finished, recording each one.
+    """Load the tables that no earlier attempt finished, recording each one.
 
-    Raises ``LoadFailed`` at the first table that cannot be loaded, which keeps its earlier rows.
+    Raises ``LoadFailed`` if a table cannot be loaded. That table keeps its earlier rows.
     """
     record = LoadRecord(warehouse)
-    finished = record.completed()
-    steps = _load_steps(inputs, warehouse, settings)
-    pending = [table for table in WAREHOUSE_SCHEMAS if table not in finished]
+    pending = WAREHOUSE_SCHEMAS.keys() - record.completed()
     if not pending:
         return
     attempt = record.attempts() + 1
     record.note("started", attempt)
-    for table in pending:
-        try:
-            dimensions.declare(warehouse, table, settings.file_format)
-            steps[table]()
-        except Exception as cause:
-            record.note("failed", attempt, table)
-            raise LoadFailed(attempt, table) from cause
-        record.note("completed", attempt, table)
+    steps = _load_steps(inputs, warehouse, settings)
+
+    def load_in_turn(lane: Sequence[str]) -> None:
+        for table in (table for table in lane if table in pending):
+            try:
+                dimensions.declare(warehouse, table, settings.file_format)
+                steps[table]()
+            except Exception as cause:
+                record.note("failed", attempt, table)
+                raise LoadFailed(attempt, table) from cause
+            record.note("completed", attempt, table)
+
+    run_together(warehouse.spark, *(partial(load_in_turn, lane) for lane in lanes))
 
 
 def store_star(star: Star, warehouse: Database) -> Star:

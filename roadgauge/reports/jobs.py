@@ -19,6 +19,7 @@ from roadgauge.plans.dimensions import authority_dimension
 from roadgauge.plans.facts import described_spans, merged_facts
 from roadgauge.plans.observations import observations
 from roadgauge.plans.star import Star
+from roadgauge.quality.conditions import spelling_map
 from roadgauge.reports import charts, shares, totals
 from roadgauge.schemas import AUTHORITY_CODE, CALENDAR_YEARS, VEHICLE_CLASSES
 from roadgauge.sources import tables
@@ -126,6 +127,13 @@ def weather_share_by_region(
     return shares.weather_share_by_region(facts, _authorities(spark, data_dir))
 
 
+def weather_share_by_usual_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each class's share of traffic per condition, merging a condition's spellings."""
+    facts = _unkeyed_facts(spark, data_dir, with_weather=True)
+    spellings = spelling_map(observations(tables.read_weather_log(spark, data_dir)))
+    return shares.weather_share_by_usual_spelling(facts, _authorities(spark, data_dir), spellings)
+
+
 def decade_change_selected_classes(
     spark: SparkSession,
     data_dir: str,

@@ -30,6 +30,25 @@ def weather_share_by_class(star: Star) -> DataFrame:
     )
 
 
+def weather_share_by_usual_spelling(
+    facts: DataFrame, authorities: DataFrame, spellings: DataFrame
+) -> DataFrame:
+    """The fraction of each class's traffic per condition, with its spellings taken together.
+
+    ``facts`` carry the ``weather`` text, which ``spellings`` maps to a ``canonical`` one.
+    """
+    keys = ("vehicle_type_id", "weather")
+    sums = total_by(per_listed_authority(facts, authorities, *keys), *keys)
+    respelt = sums.join(spellings.select("weather", "canonical"), "weather")
+    merged = total_by(respelt, "vehicle_type_id", "canonical")
+    return with_group_total(merged, ["vehicle_type_id"], whole="total").select(
+        F.expr("canonical AS weather"),
+        type_name(),
+        "total",
+        F.expr("try_divide(total, whole) AS share"),
+    )
+
+
 def weather_share_by_region(facts: DataFrame, authorities: DataFrame) -> DataFrame:
     """The percentage of each region's and class's traffic per condition.
 

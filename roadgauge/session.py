@@ -19,6 +19,8 @@ SETTINGS = {
     # Counts compress so well that a shuffle of a few megabytes is work for several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
+    # A load or micro-batch compiles more classes than the default 100, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadgauge.sources import files
-from roadgauge.sources.tables import literal_table
+from roadgauge.sources.tables import conform, literal_table
 
 # A partition that appends have cut into this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 64
@@ -127,7 +127,7 @@ class BatchTable:
 
     def _write(self, batch: int | None, rows: DataFrame) -> list[dict]:
         version = files.unique_name("version")
-        placed = rows.to(StructType.fromDDL(self._schema))
+        placed = conform(rows, StructType.fromDDL(self._schema))
         placed = placed.withColumn("part", F.expr(self._partition_by))
         placed.write.partitionBy("part").parquet(f"{self.folder}/{version}")
         return [

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgauge.session import run_together
 from roadgauge.sources import files, scratch
+from roadgauge.sources.tables import conform
 
 FILE_FORMATS = ("orc", "parquet")
 
@@ -62,8 +63,9 @@ class Database:
         self.folder = scratch.output_folder(spark, folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.folder)}")
         for table in files.child_names(spark, self.folder):
-            if definition := self._definition(table):
-                self._register(table, definition)
+            version = self._definition(table)
+            if version and not self._points_at(table, version):
+                self._register(table, version)
 
     def qualified(self, table: str) -> str:
         """The name under which SQL finds a table."""
@@ -99,7 +101,7 @@ class Database:
 
         The steps in ``alongside`` run during the write, and the old rows stay if any one fails.
         """
-        conformed = rows.to(self.read(table).schema)
+        conformed = conform(rows, self.read(table).schema)
         version = self._definition(table)._replace(path=_new_version(table))
         run_together(self.spark, *alongside, partial(self._write, conformed, version))
         self._publish(table, version)
@@ -115,7 +117,7 @@ class Database:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, matching columns by name, and read all of it back."""
         self.create(table, _ddl(rows), "parquet")
-        rows.to(self.read(table).schema).write.insertInto(self.qualified(table))
+        conform(rows, self.read(table).schema).write.insertInto(self.qualified(table))
         return self.read(table)
 
     def split(
@@ -153,25 +155,34 @@ class Database:
 
     def _publish(self, table: str, version: _Definition) -> None:
         before = self._definition(table)
-        only_moved = before and before._replace(path=version.path) == version
-        if not only_moved and self.exists(table):
-            self._drop(table)
         files.make_folder(self.spark, f"{self.folder}/{version.path}")
+        # Partitions have locations of their own, which would stay behind if the table were moved.
+        movable = before and before._replace(path=version.path) == version
+        if movable and not version.partition_by and self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {self._location(version)}")
+        else:
+            self._register(table, version)
         self._journal(table).add(**version._asdict())
-        self._register(table, version)
 
     def _register(self, table: str, version: _Definition) -> None:
-        name = self.qualified(table)
-        location = f"LOCATION {_quoted(f'{self.folder}/{version.path}')}"
-        create = f"CREATE TABLE {name} ({version.schema}) USING {version.file_format} {location}"
-        if not version.partition_by:
-            self.spark.sql(f"ALTER TABLE {name} SET {location}" if self.exists(table) else create)
-            return
-        # Partitions have locations of their own, which would stay behind if the table were moved.
         if self.exists(table):
             self._drop(table)
-        self.spark.sql(f"{create} PARTITIONED BY ({version.partition_by})")
-        self.spark.catalog.recoverPartitions(name)
+        partitioning = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(table)} ({version.schema}) USING {version.file_format} "
+            f"{partitioning} {self._location(version)}"
+        )
+        if version.partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+
+    def _location(self, version: _Definition) -> str:
+        return f"LOCATION {_quoted(f'{self.folder}/{version.path}')}"
+
+    def _points_at(self, table: str, version: _Definition) -> bool:
+        if not self.exists(table):
+            return False
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
+        return any(key == "Location" and value.endswith(version.path) for key, value, _ in details)
 
     def _drop(self, *tables: str) -> None:
         """Remove catalog entries. Managed tables are refused, as their files would go too."""

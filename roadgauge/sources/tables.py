@@ -40,7 +40,8 @@ def spread(table: DataFrame) -> DataFrame:
     size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
     if not _MEGABYTE < size < cores * 2 * _MEGABYTE:
         return table
-    runs = table.selectExpr("*", f"_metadata.row_index div {_RUN_LENGTH} AS _run")
+    run = f"hash(_metadata.file_name, _metadata.row_index div {_RUN_LENGTH}) AS _run"
+    runs = table.selectExpr("*", run)
     return runs.repartition(min(cores, 8 * size // _MEGABYTE), "_run").drop("_run")
 
 
@@ -71,6 +72,11 @@ def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     )
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Select a schema's columns by name and cast them safely. A missing column is an error."""
+    return rows.selectExpr(*schema.names).to(schema)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few constant rows. It lives in the plan, so reading it starts no Python."""
     struct = StructType.fromDDL(schema)

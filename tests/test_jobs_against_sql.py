@@ -37,6 +37,7 @@ STATEMENTS = {
     reports.pivot_weather_class: "pivot_weather_class",
     reports.pivot_year_region: "pivot_year_region",
     reports.weather_share_by_region: "weather_share_by_region",
+    reports.weather_share_by_usual_spelling: "weather_share_by_usual_spelling",
     reports.decade_change_selected_classes: "decade_change",
     reports.traffic_rollup: "traffic_rollup",
     reports.preview_largest_facts: "largest_facts",

@@ -84,6 +84,20 @@ def test_an_overwrite_that_fails_midway_leaves_the_old_rows(spark, database):
     assert Database(spark, database.folder).read("t").collect() == [(1, "old")]
 
 
+def test_rows_that_lack_a_column_are_refused(spark, database):
+    database.create("t", SCHEMA, "orc")
+    with pytest.raises(PySparkException, match="`name` cannot be resolved"):
+        database.append("t", literal_table(spark, [(1,)], "key INT"))
+
+
+def test_opening_another_folder_under_one_name_switches_the_tables(spark, database, tmp_path):
+    database.create("t", "id BIGINT", "orc")
+    database.overwrite("t", spark.range(2))
+    other = Database(spark, str(tmp_path / "other"), database.name)
+    assert other.store("t", spark.range(3)).count() == 3
+    assert Database(spark, database.folder, database.name).read("t").count() == 2
+
+
 def test_store_may_change_a_tables_columns(spark, database):
     database.store("t", literal_table(spark, [(1, "a")], SCHEMA))
     assert database.store("t", spark.range(1)).columns == ["id"]
