@@ -150,14 +150,17 @@ def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFra
     Only counts and known observations from the days around a late one are shuffled.
     """
     late_spans = scratch.materialize(matching.nearest_spans(timeline(late)))
-    first, last = (
-        f"floor(({bound} {matching.MATCH_LIMIT_HOURS}) / {HOURS_PER_DAY})"
-        for bound in ("first_hour -", "last_hour +")
-    )
-    days = late_spans.selectExpr("authority", f"explode(sequence({first}, {last})) AS day")
-    days = days.distinct()
-    late_matches = matching.join_spans(value_sets(_on_days(days, counts)), late_spans).drop("slot")
-    rivals = _on_days(days, known, f"floor(epoch_minute / {MINUTES_PER_HOUR * HOURS_PER_DAY})")
+
+    def days_within(hours: int) -> DataFrame:
+        first = f"floor((first_hour - {hours}) / {HOURS_PER_DAY})"
+        last = f"floor((last_hour + {hours}) / {HOURS_PER_DAY})"
+        days = f"explode(sequence({first}, {last})) AS day"
+        return late_spans.selectExpr("authority", days).distinct()
+
+    reached = value_sets(_on_days(days_within(0), counts))
+    late_matches = matching.join_spans(reached, late_spans).drop("slot")
+    observed_day = f"floor(epoch_minute / {MINUTES_PER_HOUR * HOURS_PER_DAY})"
+    rivals = _on_days(days_within(matching.MATCH_LIMIT_HOURS), known, observed_day)
     old_spans = matching.nearest_spans(timeline(rivals)).withColumnsRenamed(
         {"epoch_minute": "old_minute", "weather": "old_weather"}
     )

@@ -29,6 +29,29 @@ def _hot_keys(hashed: DataFrame) -> DataFrame:
     return F.broadcast(largest.selectExpr("_key_hash", slices))
 
 
+def slice_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a salt, ``_slice``, to both sides of a join or cogroup, to be used as a further key.
+
+    A first pass counts the rows per key. A hot key's rows are then dealt into slices, and only
+    that key's lookup rows are copied to each. The slice follows from the partition that a row is
+    read in, so even exact copies spread out, and a retried task deals them the same way.
+    """
+    key_types = dict(rows.dtypes)
+    hashed = _with_key_hash(rows, keys)
+    hot = _hot_keys(hashed)
+    sliced = hashed.join(hot, "_key_hash", "left").selectExpr(
+        *rows.columns, "spark_partition_id() % coalesce(_slices, 1) AS _slice"
+    )
+    copied = (
+        _with_key_hash(lookup, [f"CAST({key} AS {key_types[key]})" for key in keys])
+        .join(hot, "_key_hash", "left")
+        .selectExpr(*lookup.columns, "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice")
+    )
+    return sliced, copied
+
+
 def shuffle_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -54,25 +77,10 @@ def salted_join(
     how: str = "inner",
     condition: str = "true",
 ) -> DataFrame:
-    """An inner or left ``shuffle_join`` for rows among which a few keys may dominate.
-
-    A first pass counts the rows per key. A hot key's rows are then dealt into slices, and only
-    that key's lookup rows are copied to each. The slice follows from the partition that a row is
-    read in, so even exact copies spread out, and a retried task deals them the same way.
-    """
+    """An inner or left ``shuffle_join`` for rows among which a few keys may dominate."""
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    key_types = dict(rows.dtypes)
-    hashed = _with_key_hash(rows, keys)
-    hot = _hot_keys(hashed)
-    sliced = hashed.join(hot, "_key_hash", "left").selectExpr(
-        *rows.columns, "spark_partition_id() % coalesce(_slices, 1) AS _slice"
-    )
-    copied = (
-        _with_key_hash(lookup, [f"CAST({key} AS {key_types[key]})" for key in keys])
-        .join(hot, "_key_hash", "left")
-        .selectExpr(*lookup.columns, "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice")
-    )
+    sliced, copied = slice_hot_keys(rows, lookup, keys)
     return shuffle_join(sliced, copied, [*keys, "_slice"], how, condition).drop("_slice")
 
 

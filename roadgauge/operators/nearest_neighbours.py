@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadgauge.operators.joins import dimension_join, shuffle_join
+from roadgauge.operators.joins import dimension_join, shuffle_join, slice_hot_keys
 from roadgauge.sources import scratch
 
 LEAF_SIZE = 2048
@@ -33,7 +33,7 @@ def nearest_neighbours(
     """
     placed, levels = _build_tree(points, axes)
     unbounded = placed.selectExpr("*", "double('Infinity') AS radius")
-    pairs = _search_leaves(unbounded, placed, axes, k)
+    pairs = _search_leaves(unbounded, placed, ["cell"], axes, k)
     if len(levels) > 1:
         pairs = scratch.materialize(pairs)
         radii = pairs.groupBy("id").agg(
@@ -41,7 +41,9 @@ def nearest_neighbours(
         )
         queries = shuffle_join(placed, radii.where("radius > 0"), ["id"])
         visits = _other_leaves(queries, levels[1:], axes, reach)
-        pairs = pairs.union(_search_leaves(visits, placed, axes, k))
+        # A wide leaf beside a dense region can have any number of visitors.
+        visits, leaves = slice_hot_keys(visits, placed, ["cell"])
+        pairs = pairs.union(_search_leaves(visits, leaves, ["cell", "_slice"], axes, k))
     position = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS position"
     return pairs.selectExpr("id", position, "neighbour", "distance").where(f"position <= {k}")
 
@@ -94,7 +96,9 @@ def _other_leaves(
     return walking.where("parent <> home").selectExpr(*query, "parent AS cell")
 
 
-def _search_leaves(queries: DataFrame, placed: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+def _search_leaves(
+    queries: DataFrame, placed: DataFrame, keys: list[str], axes: Sequence[str], k: int
+) -> DataFrame:
     """Each query's k nearest other points in its ``cell`` that lie inside its ``radius``."""
     step = _QUERIES_PER_STEP
 
@@ -121,6 +125,6 @@ def _search_leaves(queries: DataFrame, placed: DataFrame, axes: Sequence[str], k
             found.append((ids[query][keep], member_ids[best][keep], distances[keep]))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["id", "neighbour", "distance"])
 
-    leaves = placed.toDF(*placed.columns).groupBy("cell")
+    leaves = placed.toDF(*placed.columns).groupBy(keys)
     schema = "id BIGINT, neighbour BIGINT, distance DOUBLE"
-    return queries.groupBy("cell").cogroup(leaves).applyInArrow(search, schema)
+    return queries.groupBy(keys).cogroup(leaves).applyInArrow(search, schema)

@@ -16,8 +16,10 @@ def like_for_like_growth(flows: DataFrame) -> DataFrame:
     """Year-on-year growth over the sites and hours of the day that were counted in both years."""
     cell = ("count_point_id", "hour", "authority")
     by_year = f"OVER (PARTITION BY {', '.join(cell)} ORDER BY year)"
+    # A cell has at most one count a day. One shuffle serves both the means and the window.
     return (
-        flows.groupBy(*cell, "year")
+        flows.repartition(*cell)
+        .groupBy(*cell, "year")
         .agg(F.expr("sum(flow) / count(*) AS mean"))
         .selectExpr("*", f"lag(year) {by_year} AS last_year", f"lag(mean) {by_year} AS last_mean")
         .where("last_year = year - 1")

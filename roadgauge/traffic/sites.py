@@ -58,13 +58,13 @@ def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 16
 
 def seasonal_factors(flows: DataFrame) -> DataFrame:
     """How flow in each month and weekday compares with the mean of the same site and hour."""
-    cells = flows.groupBy(
+    # A site and hour has at most one count a day. One shuffle serves both cells and window.
+    cells = flows.repartition("count_point_id", "hour").groupBy(
         "count_point_id",
         "hour",
         F.expr("month(count_day) AS month"),
         F.expr("weekday(count_day) + 1 AS weekday"),
     ).agg(F.expr("count(*) AS counts"), F.expr("sum(flow) AS flow"))
-    # A site and hour has at most 12 x 7 cells.
     site_hour = "OVER (PARTITION BY count_point_id, hour)"
     return (
         cells.selectExpr(
