@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from roadgauge.loads import warehouse
 from roadgauge.plans.facts import FactOptions
 from roadgauge.plans.star import Star
 from roadgauge.reports import charts, shares, totals
+from roadgauge.reports.jobs import CHART_REGIONS
 from roadgauge.schemas import VEHICLE_CLASSES
 from roadgauge.session import build_session
 from roadgauge.sources.catalog import FILE_FORMATS, Database
@@ -73,7 +76,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     star = Star.stored(Database(spark, options.warehouse_dir, options.database))
-    return REPORTS[options.name](star.only_classes(options.classes))
+    report = REPORTS[options.name](star.only_classes(options.classes))
+    if not options.pivot:
+        return report
+    pivots = {
+        "traffic_by_decade_hour": charts.pivot_decade_hour,
+        "weather_share_by_class": charts.pivot_weather_class,
+        "traffic_by_region_year_class": partial(charts.pivot_year_region, regions=options.regions),
+    }
+    if options.name not in pivots:
+        raise SystemExit(f"{options.name} has no pivot")
+    return pivots[options.name](report)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -85,11 +98,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = find_jobs()[options.job]
-    if not options.output_dir:
-        return job(spark, options.data_dir)
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} stores no tables; use --save to keep its result")
-    return job(spark, options.data_dir, options.output_dir)
+    arguments = {name: ast.literal_eval(value) for name, value in options.set}
+    if options.output_dir:
+        arguments["output_dir"] = options.output_dir
+    if unknown := sorted(arguments.keys() - inspect.signature(job).parameters):
+        raise SystemExit(f"{options.job} takes no {', '.join(unknown)}")
+    return job(spark, options.data_dir, **arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command("report", _report, "run a standard report on a loaded warehouse")
     add("name", choices=REPORTS)
     add("--classes", nargs="+", choices=VEHICLE_CLASSES, default=VEHICLE_CLASSES, metavar="CLASS")
+    add("--pivot", action="store_true", help="shape the report for its chart")
+    add("--regions", nargs="+", default=CHART_REGIONS, help="the regional chart's own columns")
 
     add = command("sql", _sql, "query a loaded warehouse, with the standard reports as views")
     add("query")
@@ -130,6 +146,14 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=find_jobs(), metavar="job")
     add("data_dir", help="the folder of the input tables")
     add("--output-dir", help="where the job keeps its tables; without it they are temporary")
+    add(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="give one of the job's parameters as a Python literal",
+    )
     return parser
 
 

@@ -45,11 +45,11 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def _from_warehouse(
-    report: Callable[[Star], DataFrame], spark: SparkSession, data_dir: str, output_dir: str | None
+    report: Callable[[Star], DataFrame], star: Star, output_dir: str | None, classes: Sequence[str]
 ) -> DataFrame:
     """Load the warehouse, run a report on its tables and publish it under the report's name."""
-    stored = store_star(_star(spark, data_dir), Database(spark, output_dir))
-    return charts.publish_view(report(stored), report.__name__)
+    stored = store_star(star, Database(star.facts.sparkSession, output_dir))
+    return charts.publish_view(report(stored.only_classes(classes)), report.__name__)
 
 
 def _authorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,31 +72,47 @@ def _unkeyed_facts(
 
 
 def traffic_by_decade_hour(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    classes: Sequence[str] = VEHICLE_CLASSES,
 ) -> DataFrame:
     """Report total traffic by decade and hour of the day."""
-    return _from_warehouse(totals.traffic_by_decade_hour, spark, data_dir, output_dir)
+    star = _star(spark, data_dir)
+    return _from_warehouse(totals.traffic_by_decade_hour, star, output_dir, classes)
 
 
 def traffic_by_class(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    classes: Sequence[str] = VEHICLE_CLASSES,
 ) -> DataFrame:
     """Report total traffic for each vehicle class."""
-    return _from_warehouse(totals.traffic_by_class, spark, data_dir, output_dir)
+    star = _star(spark, data_dir)
+    return _from_warehouse(totals.traffic_by_class, star, output_dir, classes)
 
 
 def weather_share_by_class(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    classes: Sequence[str] = VEHICLE_CLASSES,
 ) -> DataFrame:
     """Report the fraction of each vehicle class's traffic that ran in each condition."""
-    return _from_warehouse(shares.weather_share_by_class, spark, data_dir, output_dir)
+    star = _star(spark, data_dir)
+    return _from_warehouse(shares.weather_share_by_class, star, output_dir, classes)
 
 
 def traffic_by_region_year_class(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    classes: Sequence[str] = VEHICLE_CLASSES,
 ) -> DataFrame:
     """Report total traffic by region, year and vehicle class."""
-    return _from_warehouse(totals.traffic_by_region_year_class, spark, data_dir, output_dir)
+    star = _star(spark, data_dir)
+    return _from_warehouse(totals.traffic_by_region_year_class, star, output_dir, classes)
 
 
 def pivot_decade_hour(spark: SparkSession, data_dir: str) -> DataFrame:

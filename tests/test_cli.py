@@ -47,6 +47,8 @@ def test_load_report_and_reload_with_other_options(run, tmp_path):
         ("Fen", 2006, "pedal_cycles", 4),
         ("Moor", 2006, "pedal_cycles", 3),
     ]
+    chart = run("report", folder, "traffic_by_region_year_class", "--pivot", "--regions", "Fen")
+    assert chart == [(2006, 84, 63)]
     assert {row[1] for row in run("load", folder, raw, "--resume")} == {1}
 
     run("load", folder, raw, "--line-order", "--format", "parquet", "--years", 2006, 2006)
@@ -58,7 +60,8 @@ def test_load_report_and_reload_with_other_options(run, tmp_path):
 def test_any_job_runs_by_name(run, data_dir, tmp_path):
     assert run("run", "load_authorities", data_dir, "--output-dir", tmp_path)
     assert (tmp_path / "authorities").is_dir()
-    with pytest.raises(SystemExit, match="stores no tables"):
+    assert len(run("run", "preview_largest_facts", data_dir, "--set", "size", 3)) == 3
+    with pytest.raises(SystemExit, match="takes no output_dir"):
         run("run", "weather_spells", data_dir, "--output-dir", tmp_path)
 
 
