@@ -52,16 +52,19 @@ def append_facts(
     options: FactOptions = FactOptions(),
     strict: bool = False,
 ) -> DataFrame:
-    """Add the facts of counts for hours that are not stored yet, and return the whole table.
+    """Add the facts of further counts, and return the whole table.
 
     Nothing is compared with the stored rows. For deliveries that may overlap earlier ones, use
     ``roadgauge.incremental.facts``.
     """
     with scratch.short_lived_steps(warehouse.spark):
         counts, lines = _screen(delivered, log, strict)
-        _require_known_conditions(warehouse, lines)
-        declare(warehouse, "facts")
-        facts = _facts_with_stored_ids(warehouse, counts, lines, options)
+        facts, *_ = run_together(
+            warehouse.spark,
+            partial(_facts_with_stored_ids, warehouse, counts, lines, options),
+            partial(_require_known_conditions, warehouse, lines),
+            partial(declare, warehouse, "facts"),
+        )
         stored, *_ = run_together(
             warehouse.spark,
             partial(warehouse.append, "facts", facts),

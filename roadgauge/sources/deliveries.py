@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -30,11 +31,15 @@ def split_deliveries(
     return {number: received_between(rows, *span) for number, span in enumerate(spans, start=1)}
 
 
-def deliver(rows: DataFrame, inbox: str, name: str) -> None:
-    """Put rows into a stream's inbox as a folder that appears all at once, unless it is there."""
-    spark = rows.sparkSession
-    if name not in files.child_names(spark, inbox):
-        # Spark ignores folders that start with an underscore.
-        draft = f"{inbox}/{files.unique_name('_draft')}"
-        rows.write.parquet(draft)
-        files.publish(spark, draft, f"{inbox}/{name}")
+def hold_delivery(rows: DataFrame, inbox: str, number: int) -> Callable[[], None]:
+    """Write rows to a stream's inbox unseen, and return the step that releases them all at once.
+
+    A delivery that an earlier run released is not written again.
+    """
+    spark, target = rows.sparkSession, f"{inbox}/delivery_{number}"
+    if files.exists(spark, target):
+        return lambda: None
+    # Spark ignores folders that start with an underscore.
+    draft = f"{inbox}/{files.unique_name('_draft')}"
+    rows.write.parquet(draft)
+    return partial(files.publish, spark, draft, target)

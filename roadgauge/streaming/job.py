@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +20,7 @@ from roadgauge.schemas import INPUT_SCHEMAS
 from roadgauge.session import run_together
 from roadgauge.sources import scratch
 from roadgauge.sources.batch_table import BatchTable
-from roadgauge.sources.deliveries import deliver, split_deliveries
+from roadgauge.sources.deliveries import hold_delivery, split_deliveries
 
 
 class StreamJob(ABC):
@@ -70,12 +71,15 @@ class StreamJob(ABC):
         """Backfill from archived inputs: deliver them piece by piece, restarting after each."""
         inboxes = [f"{self.folder}/inbox/{table}" for table in self.inputs]
         deliveries = [split_deliveries(archive) for archive in archives]
-        for number in deliveries[0]:
-            writes = [
-                partial(deliver, pieces[number], inbox, f"delivery_{number}")
-                for inbox, pieces in zip(inboxes, deliveries, strict=True)
-            ]
-            run_together(self.spark, *writes)
+        writes = [
+            partial(hold_delivery, pieces[number], inbox, number)
+            for number in deliveries[0]
+            for inbox, pieces in zip(inboxes, deliveries, strict=True)
+        ]
+        releases = iter(run_together(self.spark, *writes))
+        for _ in deliveries[0]:
+            for release in islice(releases, len(inboxes)):
+                release()
             self.start(*inboxes).awaitTermination()
         return self.result()
 

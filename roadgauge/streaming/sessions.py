@@ -75,7 +75,10 @@ class CountSessions(StreamJob):
         return self.sessions.partitions_of(running_on)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        """Merge a site's overlapping or close sessions. At most three start in the same hour."""
+        """Merge a site's overlapping or close sessions.
+
+        Repeats are gone by now: at most three of a site's pieces start in any hour of the calendar.
+        """
         in_order = "PARTITION BY count_point_id ORDER BY first_time"
         earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         continues = f"first_time < max(last_time) {earlier} + {self.BREAK}"

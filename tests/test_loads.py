@@ -57,6 +57,8 @@ def test_a_stopped_load_leaves_the_old_tables(spark, database, inputs):
         staging.stage_observations(database, dirty_log, strict=True)
     with pytest.raises(quarantine.BadInputError, match="missing from the weathers table.*Sleet"):
         facts.load_facts(database, other_counts, log_frame(spark, report("Z", weather="Sleet")))
+    with pytest.raises(quarantine.BadInputError, match="missing from the weathers table.*Sleet"):
+        facts.append_facts(database, other_counts, log_frame(spark, report(weather="Sleet")))
 
     assert bag(database.read("weathers")) == weathers
     assert bag(database.read("facts")) == before

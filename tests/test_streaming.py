@@ -13,6 +13,7 @@ from roadgauge.sources.tables import read_weather_log
 from roadgauge.sql import statement
 from roadgauge.streaming.counts import DeliveryMonitor, FactLoad, HourlyTotals
 from roadgauge.streaming.counts_with_weather import CountsWithWeather
+from roadgauge.streaming.jobs import stream_weather_dimension
 from roadgauge.streaming.sessions import CountSessions
 from roadgauge.streaming.weather import LatestWeather, WeatherDimension, WeatherOutages
 from tests.builders import arrow_table, cars, count, log, report
@@ -63,6 +64,16 @@ def test_shuffled_arrival_with_a_crash(spark, data_dir, tmp_path, kind, expected
     assert_matches_sql(job.result(), statement(expected), data_dir)
 
 
+def test_a_backfill_runs_one_batch_per_delivery_and_repeats_none(spark, data_dir, tmp_path):
+    for _ in range(2):
+        dimension = stream_weather_dimension(spark, data_dir, str(tmp_path))
+        assert_matches_sql(dimension, statement("condition_tallies"), data_dir)
+    job = WeatherDimension(spark, str(tmp_path), period="year")
+    assert job.dimension.next_batch() == 3
+    too_short = f"SELECT line_no FROM ({statement('log_lines')}) WHERE status = 'too_short'"
+    assert_matches_sql(job.rejected.read().select("line_no"), too_short, data_dir)
+
+
 def test_late_lines_split_and_withdraw_an_outage_in_a_running_stream(spark, tmp_path):
     def lines(*days):
         return arrow_table("weather_log", log(*(report(day=f"{day}/1/2007") for day in days)))
