@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadgauge.functions.clock import period_sql
 from roadgauge.schemas import INPUT_SCHEMAS
 from roadgauge.session import run_together
-from roadgauge.sources import scratch
+from roadgauge.sources import files, scratch
 from roadgauge.sources.batch_table import BatchTable
 from roadgauge.sources.deliveries import hold_delivery, split_deliveries
 
@@ -51,6 +51,10 @@ class StreamJob(ABC):
         self, *inboxes: str, every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
         """Go on from the checkpoint: at an interval, or else until all present files are done."""
+        checkpoint, started = f"{self.folder}/_checkpoint", f"{self.folder}/_started"
+        if files.exists(self.spark, started) and not files.exists(self.spark, checkpoint):
+            # Batches would be numbered from 0 again, and the tables would ignore them as repeats.
+            raise RuntimeError(f"{checkpoint} is gone; restore it or start over in a new folder")
         streams = [
             self.spark.readStream.schema(INPUT_SCHEMAS[table])
             .options(recursiveFileLookup=True)
@@ -58,14 +62,16 @@ class StreamJob(ABC):
             .parquet(inbox)
             for table, inbox in zip(self.inputs, inboxes, strict=True)
         ]
-        return (
+        query = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._apply_and_tidy)
             .start()
         )
+        files.make_folder(self.spark, started)
+        return query
 
     def replay(self, *archives: DataFrame) -> DataFrame:
         """Backfill from archived inputs: deliver them piece by piece, restarting after each."""

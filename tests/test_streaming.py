@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -74,6 +75,14 @@ def test_a_backfill_runs_one_batch_per_delivery_and_repeats_none(spark, data_dir
     assert_matches_sql(job.rejected.read().select("line_no"), too_short, data_dir)
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    inbox = deliver(tmp_path / "inbox", arrow_table("weather_log", log(report())))
+    LatestWeather(spark, str(tmp_path / "job")).start(inbox).awaitTermination()
+    copytree(tmp_path / "job", tmp_path / "copy", ignore=ignore_patterns("_checkpoint"))
+    with pytest.raises(RuntimeError, match="_checkpoint is gone"):
+        LatestWeather(spark, str(tmp_path / "copy")).start(inbox)
+
+
 def test_late_lines_split_and_withdraw_an_outage_in_a_running_stream(spark, tmp_path):
     def lines(*days):
         return arrow_table("weather_log", log(*(report(day=f"{day}/1/2007") for day in days)))
