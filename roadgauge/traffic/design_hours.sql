@@ -1,4 +1,4 @@
--- The hour that ranks like a full year's 30th, for sites counted a week or more.
+-- The hour that ranks like a full year's 30th, for sites counted twelve hours or more.
 -- needs: current_flows
 SELECT
     count_point_id, year, hours, position, times[position] AS count_time, flows[position] AS flow,
@@ -10,5 +10,5 @@ FROM (
         list(flow ORDER BY flow DESC) AS flows
     FROM current_flows
     GROUP BY count_point_id, year
-    HAVING count(*) >= 168
+    HAVING count(*) >= 12
 )

@@ -35,7 +35,7 @@ def annual_average_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_hour_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the near-peak hour that each long-counted site's road should be sized for."""
+    """Find the near-peak hour that each site's road should be sized for."""
     return sites.design_hours(current_flows(read_counts(spark, data_dir)))
 
 

@@ -35,11 +35,12 @@ def busiest_sites(flows: DataFrame, members: DataFrame, size: int = 10) -> DataF
     ).where(f"position <= {size}")
 
 
-def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 168) -> DataFrame:
+def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 12) -> DataFrame:
     """The flow that roads are sized for: that of a year's ``exceeded_hours``-th busiest hour.
 
     A site that was counted for part of the year gets the same share of its counted hours, so a
-    few weeks give its second or third busiest. Sites with less than ``min_hours`` get no row.
+    single day gives its peak and a month its third busiest hour. Sites with less than
+    ``min_hours``, by default one standard count, get no row.
     """
     site_year = "PARTITION BY count_point_id, year"
     ranked = flows.selectExpr(

@@ -101,4 +101,6 @@ def results(spark, data_dir, start_cases):
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_of_its_statement(results, data_dir, job):
-    assert_same_rows(results[job].result(), run_sql(statement(STATEMENTS[job]), data_dir))
+    expected = run_sql(statement(STATEMENTS[job]), data_dir)
+    assert expected.num_rows, "the test data gives this job nothing to find"
+    assert_same_rows(results[job].result(), expected)

@@ -43,6 +43,12 @@ def test_a_level_shift_is_found_and_a_flat_series_splits_at_the_earliest(spark):
     assert sorted(shifts.collect()) == [(1, 7, 2005, 10, 30, 3), (2, 7, 2004, 7, 7, 1)]
 
 
+def test_a_month_of_counts_gives_its_third_busiest_hour_as_the_design_hour(spark):
+    rows = [count(1, "A", f"2006-06-{n // 24 + 1:02d}", n % 24, cars(n)) for n in range(720)]
+    (row,) = sites.design_hours(current_flows(counts_frame(spark, *rows, count(2)))).collect()
+    assert (row.hours, row.position, row.flow) == (720, 3, 717)
+
+
 def test_a_run_goes_on_over_midnight_while_a_new_authority_starts_a_version(spark):
     hours = [("A", "2006-10-31", 22), ("B", "2006-10-31", 23), ("A", "2006-11-01", 0)]
     current = current_counts(counts_frame(spark, *(count(1, *hour) for hour in hours)))
