@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.operators.joins import salted_join
 from roadgauge.sources import scratch
 
 
@@ -14,13 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are the smallest themselves get no row. Large-star and small-star steps (Kiveris
     et al., "Connected Components in MapReduce and Beyond", 2014) alternate until each component is
     a star, which takes a logarithmic number of steps even for long chains and never adds edges.
-    Every step is stored, so the plan stays short and a lost executor costs one step.
+    Every step is stored, so the plan stays short and a lost executor costs one step. The centre of
+    a huge star is salted like any hot key.
     """
     ends = ", ".join(edges.columns)
     links = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS other")
     links = links.where("node <> other").distinct()
     while not _only_stars(links):
-        links = scratch.materialize(_small_star(_large_star(links)))
+        links = scratch.materialize(_small_star(scratch.materialize(_large_star(links))))
     return links.withColumnRenamed("other", "smallest")
 
 
@@ -30,7 +32,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.expr("least(node, min(other)) AS smallest"))
-    return links.join(smallest, "node")
+    return salted_join(links, smallest, ["node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from roadgauge.sources.tables import literal_table
+
 # A key with more rows than this is hot, and is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000
 # Only the largest keys get special treatment, which bounds the broadcast list of them. Any other
@@ -15,18 +17,22 @@ MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 # The largest table, measured as JSON text, that is sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
+# So many sampled rows tell a slice's size to within a tenth.
+_SAMPLED_PER_SLICE = 100
 
 
 def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key_hash")
 
 
-def _hot_keys(hashed: DataFrame) -> DataFrame:
+def _hot_keys(hashed: DataFrame) -> list[Row]:
     """At most ``MAX_HOT_KEYS`` rows of two numbers: a hot key's hash and its number of slices."""
-    sizes = hashed.groupBy("_key_hash").count().where(f"count > {ROWS_PER_SLICE}")
+    per_slice = min(_SAMPLED_PER_SLICE, ROWS_PER_SLICE)
+    sample = hashed.select("_key_hash").sample(per_slice / ROWS_PER_SLICE, seed=0)
+    sizes = sample.groupBy("_key_hash").count().where(f"count > {per_slice}")
     largest = sizes.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
-    slices = f"int(least(ceil(count / {ROWS_PER_SLICE}), {MAX_SLICES})) AS _slices"
-    return F.broadcast(largest.selectExpr("_key_hash", slices))
+    slices = f"int(least(ceil(count / {per_slice}), {MAX_SLICES}))"
+    return largest.selectExpr("_key_hash", slices).collect()
 
 
 def slice_hot_keys(
@@ -34,13 +40,17 @@ def slice_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a salt, ``_slice``, to both sides of a join or cogroup, to be used as a further key.
 
-    A first pass counts the rows per key. A hot key's rows are then dealt into slices, and only
-    that key's lookup rows are copied to each. The slice follows from the partition that a row is
-    read in, so even exact copies spread out, and a retried task deals them the same way.
+    Hot keys are found in a thin sample of the rows, which only decides where rows go and never
+    which ones match. A hot key's rows are dealt into slices, and only that key's lookup rows are
+    copied to each. The slice follows from the partition that a row is read in, so even exact
+    copies spread out, and a retried task deals them the same way.
     """
     key_types = dict(rows.dtypes)
     hashed = _with_key_hash(rows, keys)
-    hot = _hot_keys(hashed)
+    hot_keys = _hot_keys(hashed)
+    if not hot_keys:
+        return rows.withColumn("_slice", F.lit(0)), lookup.withColumn("_slice", F.lit(0))
+    hot = F.broadcast(literal_table(rows.sparkSession, hot_keys, "_key_hash LONG, _slices INT"))
     sliced = hashed.join(hot, "_key_hash", "left").selectExpr(
         *rows.columns, "spark_partition_id() % coalesce(_slices, 1) AS _slice"
     )
