@@ -18,7 +18,7 @@ from roadgauge.llm.languages import drop_unidentified, fit_language_identifier
 from roadgauge.llm.near_duplicates import drop_near_duplicates
 from roadgauge.llm.packing import SEQUENCE_TOKENS, Packing
 from roadgauge.llm.tokens import tokenize_into_pieces
-from roadgauge.sources.scratch import materialize
+from roadgauge.sources import scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +68,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result."""
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch.new_folder(spark, name)}/rows"
+        with scratch.short_lived_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -22,8 +22,10 @@ SHARD_BYTES = 128 << 20
 _ENTRY_BYTES = 32
 
 
-def write_digest_arrays(entries: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> list[str]:
-    """Store rows with a distinct binary ``key`` in as many files as keep each near ``shard_bytes``."""
+def write_digest_arrays(
+    entries: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
+) -> list[str]:
+    """Store rows with a distinct binary ``key`` in files of about ``shard_bytes`` at most."""
     size = entries.selectExpr(f"coalesce(sum(length(key) + {_ENTRY_BYTES}), 0)").first()[0]
     shards = entries.withColumn("shard", F.pmod(F.hash("key"), F.lit(size // shard_bytes + 1)))
 

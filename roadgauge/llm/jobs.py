@@ -1,4 +1,4 @@
-"""Each corpus operator on a folder of Parquet tables: ``documents``, ``pages`` and ``benchmark``."""
+"""Each corpus operator on a folder's Parquet tables ``documents``, ``pages`` and ``benchmark``."""
 
 from __future__ import annotations
 

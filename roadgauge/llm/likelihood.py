@@ -102,7 +102,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         F.expr(f"sum(log10(1 + count / {SMOOTHING}D)) AS rare_gain"),
     )
     unseen = math.log10(SMOOTHING / (model.tokens + SMOOTHING * (model.distinct_tokens + 1)))
-    return shuffle_join(scored.withColumn("rare", F.size("rare")), per_row, ["row"], "left").selectExpr(
+    narrow = scored.withColumn("rare", F.size("rare"))
+    return shuffle_join(narrow, per_row, ["row"], "left").selectExpr(
         "doc_id",
         "n_tokens",
         "n_tokens - rare + coalesce(rare_known, 0) AS n_known",

@@ -52,7 +52,7 @@ class Packing:
         return self._placed().drop("row")
 
     def sequences(self) -> DataFrame:
-        """Each ``sequence_id`` with its ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces."""
+        """Each ``sequence_id`` with its ``ids``, and its pieces' ``offsets`` and ``doc_ids``."""
         filled = shuffle_join(self._placed(), self._pieces.select("row", "ids"), ["row"])
         parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
         return (
@@ -83,7 +83,7 @@ class Packing:
             return pieces.append_column("offset", [offsets])
 
         dealt = self._pieces.drop("ids").selectExpr("*", f"pmod(xxhash64(row), {groups}) AS group")
-        schema = dealt.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
+        schema = dealt.selectExpr("*", "length AS sequence_id", "length AS offset").schema
         # The rows are narrow but costly, so adaptive execution must not merge the partitions.
         by_group = dealt.repartition(groups, "group").groupBy("group")
         return by_group.applyInArrow(pack_group, schema).drop("group")
