@@ -11,12 +11,12 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgauge.loads import warehouse
+from roadgauge.loads import count_files, warehouse
 from roadgauge.plans.facts import FactOptions
 from roadgauge.plans.star import Star
 from roadgauge.reports import charts, shares, totals
 from roadgauge.reports.jobs import CHART_REGIONS
-from roadgauge.schemas import VEHICLE_CLASSES
+from roadgauge.schemas import VEHICLE_CLASSES, WAREHOUSE_SCHEMAS
 from roadgauge.session import build_session
 from roadgauge.sources.catalog import FILE_FORMATS, Database
 from roadgauge.sources.extracts import RawFolder
@@ -68,12 +68,24 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
     raw = RawFolder(spark, options.raw_dir, options.multiline)
     database = Database(spark, options.warehouse_dir, options.database)
+    if options.only:
+        return warehouse.reload_tables(raw, database, options.only, settings)
     if not options.resume:
         return warehouse.load_warehouse(raw, database, settings)
     warehouse.resume_load(raw.read_inputs(options.line_order), database, settings)
     return warehouse.load_report(database)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lines = RawFolder(spark, options.raw_dir).read_count_lines()
+    database = Database(spark, options.warehouse_dir, options.database)
+    return count_files.ingest_count_files(database, lines)
+
+
+def _infer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return count_files.infer_schemas(RawFolder(spark, options.raw_dir).read_count_lines())
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     star = Star.stored(Database(spark, options.warehouse_dir, options.database))
     report = REPORTS[options.name](star.only_classes(options.classes))
@@ -116,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         sub.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
-        if name != "run":
+        if name not in ("run", "infer"):
             sub.add_argument("warehouse_dir", help="the folder of the warehouse's tables")
             sub.add_argument("--database", default="traffic", help="its name in the catalog")
         return sub.add_argument
@@ -132,6 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="stop on a bad row instead of quarantining it")
     add("--multiline", action="store_true", help="allow line breaks in quoted CSV values")
     add("--resume", action="store_true", help="keep the tables that an earlier attempt finished")
+    add("--only", nargs="+", choices=WAREHOUSE_SCHEMAS, help="replace these tables and no other")
+
+    add = command("ingest", _ingest, "read CSV count files with any headers into one typed table")
+    add("raw_dir", help="the folder of the CSV files")
+
+    add = command("infer", _infer, "infer the column types of CSV count files")
+    add("raw_dir", help="the folder of the CSV files, which are numbered in name order")
 
     add = command("report", _report, "run a standard report on a loaded warehouse")
     add("name", choices=REPORTS)

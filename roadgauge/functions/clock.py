@@ -7,8 +7,6 @@ They become timestamps only in results. Every argument here is a column name or
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,14 +59,6 @@ def period_sql(period: str, date: str) -> str:
     return _PERIODS[period].format(date)
 
 
-def touches_periods_sql(period: str, first: str, last: str, periods: Iterable[int]) -> str:
-    """SQL for whether the dates from ``first`` to ``last`` reach into any of the given periods."""
-    start, end = period_sql(period, first), period_sql(period, last)
-    given = f"CAST(array({', '.join(map(str, periods))}) AS ARRAY<INT>)"
-    spanned = f"exists({given}, period -> period >= {start} AND period <= {end})"
-    return f"if({start} = {end}, array_contains({given}, {start}), {spanned})"
-
-
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Spell ``epoch_hour`` out as ``count_time``, ``count_day``, ``year`` and ``hour``."""
     return rows.withColumns(

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgauge.functions.clock import period_sql
 from roadgauge.incremental.facts import count_quarantine
 from roadgauge.plans.counts import PRECEDENCE, WINNER, invalid_counts, valid_counts
 from roadgauge.schemas import CLASS_COLUMNS
@@ -22,16 +21,16 @@ _SCHEMA = (
 
 
 class CurrentCountStore:
-    """Current counts partitioned by calendar ``period``.
+    """Current counts by day, in a folder per calendar ``period``.
 
     A merge keeps the greatest row and the earliest arrival of each key, so batches may come in
-    any order. It rewrites only the periods for which the batch has counts.
+    any order. It rewrites only the days for which the batch has counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         self.spark = spark
-        self.table = BatchTable(
-            spark, f"{folder}/current_counts", _SCHEMA, period_sql(period, "count_time")
+        self.table = BatchTable.by_day(
+            spark, f"{folder}/current_counts", _SCHEMA, "count_time", period
         )
         self.rejected = count_quarantine(spark, folder)
 
@@ -45,11 +44,11 @@ class CurrentCountStore:
         )
 
     def merge(self, batch: int, counts: DataFrame) -> list[int]:
-        """Merge valid counts that have a site, and return the periods concerned."""
-        periods = self.table.partitions_of(counts)
+        """Merge valid counts that have a site, and return the days concerned."""
+        days = self.table.partitions_of(counts)
         arrivals = counts.selectExpr(*_KEY, *PRECEDENCE, "received_at AS first_received_at")
         merged = (
-            self.table.read(periods)
+            self.table.read(days)
             .unionByName(arrivals)
             .groupBy(*_KEY)
             .agg(
@@ -57,5 +56,5 @@ class CurrentCountStore:
                 F.expr("min(first_received_at) AS first_received_at"),
             )
         )
-        self.table.replace(batch, merged.select("*", "winner.*"), periods)
-        return periods
+        self.table.replace(batch, merged.select("*", "winner.*"), days)
+        return days

@@ -13,8 +13,6 @@ from roadgauge.functions.clock import (
     date_sql,
     days_of_year_sql,
     hour_to_timestamp,
-    period_sql,
-    touches_periods_sql,
 )
 from roadgauge.functions.keys import with_weather_key
 from roadgauge.loads.quarantine import REJECTED_COUNTS
@@ -31,12 +29,28 @@ from roadgauge.sources.batch_table import BatchTable
 
 # Two days can share a hashed date key, so a fact's identity rests on its real hour.
 _SCHEMA = f"{WAREHOUSE_SCHEMAS['facts']}, batch INT, epoch_hour INT"
+_SPAN_SCHEMA = "authority STRING, first_hour INT, last_hour INT, weather_id INT"
 _DAY = f"floor(epoch_hour / {HOURS_PER_DAY})"
 
 
-def prepare_weather(observed: DataFrame) -> DataFrame:
-    """Reduce observations to keyed spans once, for any number of deliveries to be matched to."""
-    return scratch.materialize(keyed_spans(described_spans(observed)))
+def prepare_weather(observed: DataFrame) -> BatchTable:
+    """Reduce observations to keyed spans once, for any number of deliveries to be matched to.
+
+    The spans are cut at midnight and stored by day, so a delivery reads only those of its own days.
+    """
+    days = f"sequence(floor(first_hour / {HOURS_PER_DAY}), floor(last_hour / {HOURS_PER_DAY}))"
+    spans = keyed_spans(described_spans(observed)).selectExpr("*", f"explode({days}) AS day")
+    daily = spans.selectExpr(
+        "authority",
+        f"int(greatest(first_hour, day * {HOURS_PER_DAY})) AS first_hour",
+        f"int(least(last_hour, (day + 1) * {HOURS_PER_DAY} - 1)) AS last_hour",
+        "weather_id",
+    )
+    spark = observed.sparkSession
+    folder = scratch.new_folder(spark, "weather")
+    weather = BatchTable.by_day(spark, folder, _SPAN_SCHEMA, date_sql("first_hour"), "year")
+    weather.append(0, daily)
+    return weather
 
 
 def count_quarantine(spark: SparkSession, folder: str) -> BatchTable:
@@ -46,23 +60,22 @@ def count_quarantine(spark: SparkSession, folder: str) -> BatchTable:
 
 
 class FactStore:
-    """Facts partitioned by calendar ``period``, each with the ``batch`` that stored it.
+    """Facts by day, in a folder per calendar ``period``, each with the ``batch`` that stored it.
 
     Every change is a numbered batch, takes effect at once or not at all, and is ignored when
-    repeated. It reads and writes only the periods that it concerns.
+    repeated. It reads and writes only the days that it concerns.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         self.spark = spark
-        self.period = period
-        self.table = BatchTable(spark, f"{folder}/facts", _SCHEMA, period_sql(period, date_sql()))
+        self.table = BatchTable.by_day(spark, f"{folder}/facts", _SCHEMA, date_sql(), period)
         self.rejected = count_quarantine(spark, folder)
 
     def read(self) -> DataFrame:
         """The stored facts, with their ``batch``."""
         return self.table.read().drop("epoch_hour")
 
-    def add_delivery(self, batch: int, delivered: DataFrame, weather: DataFrame) -> None:
+    def add_delivery(self, batch: int, delivered: DataFrame, weather: BatchTable) -> None:
         """Append the delivery's facts that are not stored yet, and quarantine its invalid rows."""
         run_together(
             self.spark,
@@ -70,14 +83,14 @@ class FactStore:
             partial(self.rejected.append, batch, invalid_counts(delivered)),
         )
 
-    def reload_year(self, batch: int, year: int, delivered: DataFrame, weather: DataFrame) -> None:
+    def reload_year(self, batch: int, year: int, delivered: DataFrame, weather: BatchTable) -> None:
         """Replace one year's facts by those of ``delivered``. No other year's file is touched."""
         counts = valid_counts(delivered.where(F.col("count_date").startswith(f"{year:04d}-")))
-        days = days_of_year_sql(year)
-        midnights = self.spark.sql(f"SELECT unix_date(col) * 24 AS epoch_hour FROM explode({days})")
-        periods = self.table.partitions_of(midnights)
-        matched = matching.join_spans(value_sets(counts), self._spans_in(periods, weather))
-        self.table.replace(batch, _rows(batch, self.table.arrange(matched)), periods, arranged=True)
+        dates = f"explode({days_of_year_sql(year)})"
+        midnights = self.spark.sql(f"SELECT unix_date(col) * 24 AS epoch_hour FROM {dates}")
+        days = self.table.partitions_of(midnights)
+        matched = matching.join_spans(value_sets(counts), weather.read(days))
+        self.table.replace(batch, _rows(batch, self.table.arrange(matched)), days, arranged=True)
 
     def restate(
         self, batch: int, counts: DataFrame, known: DataFrame, late: DataFrame
@@ -87,14 +100,14 @@ class FactStore:
         Returns one row per counted hour whose condition changed, as an insert or an update.
         """
         changed = scratch.materialize(_sets_with_better_weather(counts, known, late))
-        periods = self.table.partitions_of(changed)
+        days = self.table.partitions_of(changed)
         stale = changed.selectExpr("epoch_hour", f"authority AS {AUTHORITY_CODE}", "true AS stale")
         marked = dimension_join(
-            self.table.read(periods), stale, ["epoch_hour", AUTHORITY_CODE], "left"
+            self.table.read(days), stale, ["epoch_hour", AUTHORITY_CODE], "left"
         )
         untouched = marked.where("stale IS NULL").drop("stale")
         restated = _rows(batch, self.table.arrange(with_weather_key(changed)))
-        self.table.replace(batch, untouched.unionByName(restated), periods, arranged=True)
+        self.table.replace(batch, untouched.unionByName(restated), days, arranged=True)
 
         size = " + ".join(f"size({name})" for name in VEHICLE_CLASSES)
         return changed.groupBy(
@@ -114,26 +127,21 @@ class FactStore:
             F.expr("sum(weather_id) AS weather_id_sum"),
         )
 
-    def _add_new_values(self, batch: int, counts: DataFrame, weather: DataFrame) -> None:
+    def _add_new_values(self, batch: int, counts: DataFrame, weather: BatchTable) -> None:
         """Of the stored facts, only those of the delivery's own authorities and days move."""
         if self.table.has(batch):
             return
         with scratch.short_lived_steps(self.spark):
-            sets = value_sets(counts)
+            sets, days = value_sets(counts), None
             if not self.table.is_empty():
                 sets = scratch.materialize(sets)
-                periods = self.table.partitions_of(sets)
-                stored = self.table.read(periods).withColumnRenamed(AUTHORITY_CODE, "authority")
-                days = sets.selectExpr("authority", f"{_DAY} AS day").distinct()
-                sets = without_values(sets, _on_days(days, stored))
-                weather = self._spans_in(periods, weather)
-            matched = self.table.arrange(matching.join_spans(sets, weather))
+                days = self.table.partitions_of(sets)
+                stored = self.table.read(days).withColumnRenamed(AUTHORITY_CODE, "authority")
+                counted = sets.selectExpr("authority", f"{_DAY} AS day").distinct()
+                sets = without_values(sets, _on_days(counted, stored))
+            matched = self.table.arrange(matching.join_spans(sets, weather.read(days)))
             self.table.append(batch, _rows(batch, matched), arranged=True)
 
-    def _spans_in(self, periods: list[int], spans: DataFrame) -> DataFrame:
-        first, last = map(date_sql, matching.SPAN_BOUNDS)
-        return spans.where(touches_periods_sql(self.period, first, last, periods))
-
 
 def _on_days(days: DataFrame, rows: DataFrame, day: str = _DAY) -> DataFrame:
     """The rows that fall on one of some distinct pairs of ``authority`` and ``day``."""

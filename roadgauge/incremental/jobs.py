@@ -1,8 +1,9 @@
 """Entry points of the incremental loads.
 
 Each replays the archived input tables in ``data_dir`` as the deliveries in which they arrived. Run
-again on the same ``output_dir``, a job goes on after its last finished batch. The archive's
-deliveries span years, so these jobs partition their tables by year.
+again on the same ``output_dir``, a job goes on after its last finished batch. A batch rewrites only
+the days that it concerns. ``period`` sets which days share a folder: the archive's deliveries span
+years, so by default those of a year do.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from roadgauge.sources.tables import read_counts, read_inputs, read_weather_log
 
 
 def incremental_fact_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Add each delivery's new facts to the stored table, and return it with their ``batch``."""
-    store = FactStore(spark, output_folder(spark, output_dir), "year")
+    store = FactStore(spark, output_folder(spark, output_dir), period)
     weather = prepare_weather(observations(read_weather_log(spark, data_dir)))
     for batch, delivered in split_deliveries(read_counts(spark, data_dir)).items():
         store.add_delivery(batch, delivered, weather)
@@ -36,10 +37,14 @@ def incremental_fact_load(
 
 
 def restate_facts_late_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, late_after_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    late_after_days: int = 7,
+    period: str = "year",
 ) -> DataFrame:
     """Store the facts that punctual weather gives, apply the late lines, and list what changed."""
-    store = FactStore(spark, output_folder(spark, output_dir), "year")
+    store = FactStore(spark, output_folder(spark, output_dir), period)
     delivered = read_counts(spark, data_dir)
     observed = observations(read_weather_log(spark, data_dir))
     is_late = f"received_at > observed_at + INTERVAL {late_after_days} DAYS"
@@ -49,10 +54,10 @@ def restate_facts_late_weather(
 
 
 def upsert_current_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Merge each delivery into the table of the latest figures per site and hour."""
-    store = CurrentCountStore(spark, output_folder(spark, output_dir), "year")
+    store = CurrentCountStore(spark, output_folder(spark, output_dir), period)
     for batch, delivered in split_deliveries(read_counts(spark, data_dir)).items():
         store.add_delivery(batch, delivered)
     return store.table.read()
@@ -64,9 +69,10 @@ def reload_fact_year(
     output_dir: str | None = None,
     year: int = 2011,
     loaded_until: date = date(2011, 7, 1),
+    period: str = "year",
 ) -> DataFrame:
     """Store the facts received until a day, backfill one year, and return yearly totals."""
-    store = FactStore(spark, output_folder(spark, output_dir), "year")
+    store = FactStore(spark, output_folder(spark, output_dir), period)
     delivered = read_counts(spark, data_dir)
     weather = prepare_weather(observations(read_weather_log(spark, data_dir)))
     store.add_delivery(1, received_between(delivered, None, loaded_until), weather)
@@ -79,9 +85,10 @@ def refresh_region_report(
     data_dir: str,
     output_dir: str | None = None,
     reported_until: date = date(2016, 1, 1),
+    period: str = "year",
 ) -> DataFrame:
     """Store the regional report as of a day, fold in later counts, and list the changed rows."""
-    report = RegionReport(spark, output_folder(spark, output_dir), "year")
+    report = RegionReport(spark, output_folder(spark, output_dir), period)
     inputs = read_inputs(spark, data_dir)
     weather = prepare_weather(observations(inputs.weather_log))
     dimensions = Star.derived(inputs)

@@ -32,7 +32,7 @@ class RegionReport:
         )
 
     def refresh(
-        self, batch: int, delivered: DataFrame, weather: DataFrame, dimensions: Star
+        self, batch: int, delivered: DataFrame, weather: BatchTable, dimensions: Star
     ) -> DataFrame:
         """Fold in a delivery and return the report rows that it added or changed.
 

@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from roadgauge.loads import quarantine
+from roadgauge.operators.screening import Screened
 from roadgauge.plans import dimensions
-from roadgauge.plans.observations import lines_without_condition
+from roadgauge.plans.observations import screen_lines
 from roadgauge.schemas import CALENDAR_YEARS, WAREHOUSE_SCHEMAS
+from roadgauge.sources import scratch
 from roadgauge.sources.catalog import Database
 
 DEFAULT_FORMAT = "orc"
@@ -26,14 +28,18 @@ def load_authorities(warehouse: Database, authorities: DataFrame, regions: DataF
     return warehouse.overwrite("authorities", dimensions.authority_dimension(authorities, regions))
 
 
-def load_weathers(warehouse: Database, log: DataFrame, strict: bool = False) -> DataFrame:
+def load_weathers(
+    warehouse: Database, log: DataFrame | Screened, strict: bool = False
+) -> DataFrame:
     """Load the log's conditions. Lines without one are quarantined, or stop a strict load."""
-    rejected = lines_without_condition(log)
-    if strict:
-        quarantine.stop_on_any(rejected, "log line without a condition")
-    declare(warehouse, "weathers")
-    set_aside = partial(warehouse.store, quarantine.LINES_WITHOUT_CONDITION, rejected)
-    return warehouse.overwrite("weathers", dimensions.weather_dimension(log), [set_aside])
+    with scratch.short_lived_steps(warehouse.spark):
+        lines = screen_lines(log)
+        rejected = lines.rejected.where("status = 'too_short'").drop("status")
+        if strict:
+            quarantine.stop_on_any(rejected, "log line without a condition")
+        declare(warehouse, "weathers")
+        set_aside = partial(warehouse.store, quarantine.LINES_WITHOUT_CONDITION, rejected)
+        return warehouse.overwrite("weathers", dimensions.weather_dimension(lines), [set_aside])
 
 
 def load_dates(

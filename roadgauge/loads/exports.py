@@ -1,7 +1,8 @@
 """Exports for tools outside the warehouse.
 
-An export is a plain Parquet folder that the catalog knows as a table, so exporting again replaces
-it only once the new folder is complete. Each function returns its rows as read back.
+An export is a plain Parquet folder at a fixed path. It is written beside that path and takes it
+only once it is complete. The export that it replaces is kept in ``_replaced`` next to it, and a
+folder that is no export is left alone. Each function returns its rows as read back.
 """
 
 from __future__ import annotations
@@ -14,16 +15,22 @@ from roadgauge.operators.joins import dimension_join
 from roadgauge.operators.numbering import number_in_order
 from roadgauge.plans.star import Star
 from roadgauge.schemas import AUTHORITY_CODE
-from roadgauge.sources.catalog import Database
+from roadgauge.sources import files
 
+# Marks a folder as an export. Parquet readers skip names that start with an underscore.
+_MARK = "_roadgauge_export"
 
-def export_sorted_observations(observed: DataFrame, exports: Database) -> DataFrame:
-    """Number observations by authority, time and line, and write one range of ``seq`` per file."""
+
+def export_sorted_observations(observed: DataFrame, folder: str) -> DataFrame:
+    """Overwrite ``sorted_observations`` in a folder, with one range of ``seq`` per file.
+
+    ``seq`` numbers the observations by authority, time and line.
+    """
     order = ["authority", "epoch_minute", "line_no"]
     numbered = number_in_order(observed.select(*order, "weather"), order, "seq").select(
         "seq", "line_no", "authority", minute_to_timestamp().alias("observed_at"), "weather"
     )
-    return exports.store("sorted_observations", numbered)
+    return _publish(numbered, folder, "sorted_observations")
 
 
 def wide_facts(star: Star) -> DataFrame:
@@ -48,6 +55,21 @@ def wide_facts(star: Star) -> DataFrame:
     )
 
 
-def export_wide_facts(star: Star, exports: Database) -> DataFrame:
-    """Overwrite the export of the wide facts, which has one subfolder per year."""
-    return exports.store("wide_facts", wide_facts(star), partition_by="year")
+def export_wide_facts(star: Star, folder: str) -> DataFrame:
+    """Overwrite ``wide_facts`` in a folder, with one subfolder per year."""
+    return _publish(wide_facts(star), folder, "wide_facts", partition_by="year")
+
+
+def _publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+    spark, target = rows.sparkSession, f"{folder}/{name}"
+    replacing = files.exists(spark, target)
+    if replacing and not files.exists(spark, f"{target}/{_MARK}"):
+        raise FileExistsError(f"{target} exists and is not an export")
+    draft = f"{folder}/{files.unique_name('_draft')}"
+    rows.write.parquet(draft, partitionBy=partition_by)
+    files.make_folder(spark, f"{draft}/{_MARK}")
+    if replacing:
+        archive = files.make_folder(spark, f"{folder}/_replaced")
+        files.publish(spark, target, f"{archive}/{files.unique_name(name)}")
+    files.publish(spark, draft, target)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)

@@ -21,8 +21,8 @@ from roadgauge.sources.catalog import Database
 
 def load_facts(
     warehouse: Database,
-    delivered: DataFrame,
-    log: DataFrame,
+    delivered: DataFrame | Screened,
+    log: DataFrame | Screened,
     options: FactOptions = FactOptions(),
     strict: bool = False,
 ) -> DataFrame:
@@ -32,7 +32,7 @@ def load_facts(
     the stored dimension lacks stops any load. A stopped load leaves the old facts in place.
     """
     with scratch.short_lived_steps(warehouse.spark):
-        counts, lines = _screen(delivered, log, strict)
+        counts, lines = screen_inputs(delivered, log, strict)
         declare(warehouse, "facts")
         return warehouse.overwrite(
             "facts",
@@ -47,36 +47,39 @@ def load_facts(
 
 def append_facts(
     warehouse: Database,
-    delivered: DataFrame,
-    log: DataFrame,
+    delivered: DataFrame | Screened,
+    log: DataFrame | Screened,
     options: FactOptions = FactOptions(),
     strict: bool = False,
 ) -> DataFrame:
     """Add the facts of further counts, and return the whole table.
 
     Nothing is compared with the stored rows. For deliveries that may overlap earlier ones, use
-    ``roadgauge.incremental.facts``.
+    ``roadgauge.incremental.facts``. The facts are added last, so a failed call has added none.
     """
     with scratch.short_lived_steps(warehouse.spark):
-        counts, lines = _screen(delivered, log, strict)
+        counts, lines = screen_inputs(delivered, log, strict)
         facts, *_ = run_together(
             warehouse.spark,
             partial(_facts_with_stored_ids, warehouse, counts, lines, options),
             partial(_require_known_conditions, warehouse, lines),
             partial(declare, warehouse, "facts"),
         )
-        stored, *_ = run_together(
+        run_together(
             warehouse.spark,
-            partial(warehouse.append, "facts", facts),
             partial(warehouse.append, quarantine.REJECTED_COUNTS, counts.rejected),
             partial(warehouse.store, quarantine.UNREADABLE_LINES, lines.rejected),
         )
-    return stored
+        return warehouse.append("facts", facts)
 
 
-def _screen(delivered: DataFrame, log: DataFrame, strict: bool) -> tuple[Screened, Screened]:
+def screen_inputs(
+    delivered: DataFrame | Screened, log: DataFrame | Screened, strict: bool = False
+) -> tuple[Screened, Screened]:
+    """Parse counts and log once for all steps of a load. Bad rows stop a ``strict`` one."""
+    spark = (log.accepted if isinstance(log, Screened) else log).sparkSession
     counts, lines = run_together(
-        log.sparkSession, partial(screen_counts, delivered), partial(screen_lines, log)
+        spark, partial(screen_counts, delivered), partial(screen_lines, log)
     )
     if strict:
         quarantine.stop_on_any(counts.rejected, "invalid count")

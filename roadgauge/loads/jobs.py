@@ -9,16 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgauge.loads import count_files, dimensions, exports, facts, staging, warehouse
+from roadgauge.loads import count_files, dimensions, exports, facts, quarantine, staging, warehouse
 from roadgauge.plans.counts import valid_counts
 from roadgauge.plans.facts import LOSSLESS, FactOptions
-from roadgauge.plans.observations import observations
-from roadgauge.plans.star import Star
+from roadgauge.plans.observations import observations, screen_lines
 from roadgauge.session import run_together
 from roadgauge.sources import extracts, scratch, tables
 from roadgauge.sources.catalog import Database
@@ -35,6 +33,21 @@ def _through_csv(raw: extracts.RawFolder, extract: extracts.Extract, rows: DataF
     return raw.read(extract)
 
 
+def _load_with_weathers(
+    output_dir: str | None,
+    delivered: DataFrame,
+    log: DataFrame,
+    options: FactOptions,
+    strict: bool = False,
+) -> DataFrame:
+    """Load weathers and facts from one parse. Bad rows stop a strict load before it stores any."""
+    database = Database(log.sparkSession, output_dir)
+    with scratch.short_lived_steps(database.spark):
+        counts, lines = facts.screen_inputs(delivered, log, strict)
+        dimensions.load_weathers(database, lines)
+        return facts.load_facts(database, counts, lines, options)
+
+
 def load_authorities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -70,58 +83,48 @@ def load_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the facts from CSV counts and the text log, each with the weather nearest in time."""
-    database = Database(spark, output_dir)
+    inputs = tables.read_inputs(spark, data_dir)
     with _raw_folder(spark) as raw:
-
-        def prepare_weather() -> DataFrame:
-            raw.write_log(tables.read_weather_log(spark, data_dir))
-            dimensions.load_weathers(database, raw.read_log(), strict)
-            return raw.read_log()
-
-        counts = tables.spread(tables.read_counts(spark, data_dir))
-        delivered, log = run_together(
-            spark, partial(_through_csv, raw, extracts.COUNTS, counts), prepare_weather
+        delivered, _ = run_together(
+            spark,
+            partial(_through_csv, raw, extracts.COUNTS, inputs.counts),
+            partial(raw.write_log, inputs.weather_log),
         )
-        return facts.load_facts(database, delivered, log, strict=strict)
+        return _load_with_weathers(output_dir, delivered, raw.read_log(), FactOptions(), strict)
 
 
 def load_facts_file_order(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the facts with each observation bounded by its adjacent log lines, not by time."""
-    database = Database(spark, output_dir)
-    counts = tables.spread(tables.read_counts(spark, data_dir))
     log = tables.read_weather_log(spark, data_dir)
     with _raw_folder(spark) as raw:
-        delivered, _ = run_together(
-            spark,
-            partial(_through_csv, raw, extracts.COUNTS, counts),
-            partial(dimensions.load_weathers, database, log, strict),
-        )
-        return facts.load_facts(database, delivered, log, FactOptions(line_order=True), strict)
+        delivered = _through_csv(raw, extracts.COUNTS, tables.read_counts(spark, data_dir))
+        return _load_with_weathers(output_dir, delivered, log, FactOptions(line_order=True), strict)
 
 
 def load_facts_lossless(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load seven facts for every valid count, merging nothing and keeping those without weather."""
-    database = Database(spark, output_dir)
-    log = tables.read_weather_log(spark, data_dir)
-    dimensions.load_weathers(database, log)
-    return facts.load_facts(database, tables.read_counts(spark, data_dir), log, LOSSLESS)
+    inputs = tables.read_inputs(spark, data_dir)
+    return _load_with_weathers(output_dir, inputs.counts, inputs.weather_log, LOSSLESS)
 
 
 def append_facts_no_limit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, second_run_from: int = 2010
 ) -> DataFrame:
-    """Append the earlier years' facts, then the later ones', with weather from any distance."""
+    """Empty the facts, then append earlier and later years, with weather from any distance."""
     database = Database(spark, output_dir)
     delivered = tables.read_counts(spark, data_dir)
-    log = tables.read_weather_log(spark, data_dir)
-    dimensions.load_weathers(database, log)
     earlier = f"count_date < '{second_run_from:04d}'"
-    for run in (earlier, f"NOT {earlier} OR count_date IS NULL"):
-        facts.append_facts(database, delivered.where(run), log, FactOptions(limit_hours=None))
+    with scratch.short_lived_steps(spark):
+        lines = screen_lines(tables.read_weather_log(spark, data_dir))
+        for table in ("facts", quarantine.REJECTED_COUNTS):
+            database.truncate(table)
+        dimensions.load_weathers(database, lines)
+        for run in (earlier, f"NOT {earlier} OR count_date IS NULL"):
+            facts.append_facts(database, delivered.where(run), lines, FactOptions(limit_hours=None))
     return database.read("facts")
 
 
@@ -134,7 +137,6 @@ def load_warehouse(
 ) -> DataFrame:
     """Build the whole star schema from a raw folder and return each table's control totals."""
     inputs = tables.read_inputs(spark, data_dir)
-    inputs = replace(inputs, counts=tables.spread(inputs.counts))
     with _raw_folder(spark) as raw:
         raw.write_inputs(inputs, settings.facts.line_order)
         return warehouse.load_warehouse(raw, Database(spark, output_dir, database), settings)
@@ -179,7 +181,7 @@ def export_sorted_weather_log(
 ) -> DataFrame:
     """Export all observations sorted by authority and time, numbered without gaps."""
     observed = observations(tables.read_weather_log(spark, data_dir))
-    return exports.export_sorted_observations(observed, Database(spark, output_dir))
+    return exports.export_sorted_observations(observed, scratch.output_folder(spark, output_dir))
 
 
 def export_wide_facts(
@@ -187,5 +189,5 @@ def export_wide_facts(
 ) -> DataFrame:
     """Load the star schema and export it as one flat Parquet data set, partitioned by year."""
     database = Database(spark, output_dir)
-    star = warehouse.store_star(Star.derived(tables.read_inputs(spark, data_dir)), database)
-    return exports.export_wide_facts(star, database)
+    star = warehouse.store_star(tables.read_inputs(spark, data_dir), database)
+    return exports.export_wide_facts(star, database.folder)

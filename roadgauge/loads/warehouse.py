@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
-from threading import Lock
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 
 from roadgauge.loads import dimensions
-from roadgauge.loads.facts import load_facts
-from roadgauge.plans.facts import FactOptions
+from roadgauge.loads.facts import load_facts, screen_inputs
+from roadgauge.plans.counts import valid_counts
+from roadgauge.plans.dimensions import weather_dimension
+from roadgauge.plans.facts import FactOptions, build_facts
+from roadgauge.plans.observations import screen_lines
 from roadgauge.plans.star import Star
 from roadgauge.schemas import CALENDAR_YEARS, WAREHOUSE_SCHEMAS
 from roadgauge.session import run_together
+from roadgauge.sources import scratch
 from roadgauge.sources.catalog import FILE_FORMATS, Database
-from roadgauge.sources.extracts import RawFolder
-from roadgauge.sources.files import Journal
+from roadgauge.sources.extracts import AUTHORITIES, COUNTS, REGIONS, RawFolder
+from roadgauge.sources.load_record import LoadRecord
 from roadgauge.sources.tables import Inputs, literal_table
 
 # Orders in which to load the tables: lanes run side by side, and a lane's tables in turn.
@@ -57,34 +60,6 @@ class LoadFailed(RuntimeError):
         self.table = table
 
 
-class LoadRecord:
-    """The durable record of the attempts at a warehouse's load since its last reset."""
-
-    def __init__(self, warehouse: Database):
-        self._journal = Journal(warehouse.spark, f"{warehouse.folder}/_loads")
-        self._writing = Lock()
-
-    def note(self, event: str, attempt: int = 0, table: str | None = None) -> None:
-        """Record a reset, or that an attempt started, completed a table or failed."""
-        with self._writing:
-            self._journal.add(event=event, attempt=attempt, table=table)
-
-    def events(self) -> list[dict]:
-        """What has happened since the last reset, oldest first."""
-        records = self._journal.records()
-        resets = [index for index, record in enumerate(records) if record["event"] == "reset"]
-        return records[max(resets, default=-1) + 1 :]
-
-    def attempts(self) -> int:
-        """How many attempts have started."""
-        return sum(record["event"] == "started" for record in self.events())
-
-    def completed(self) -> dict[str, int]:
-        """The finished tables, each with the attempt that finished it."""
-        finished = [record for record in self.events() if record["event"] == "completed"]
-        return {record["table"]: record["attempt"] for record in finished}
-
-
 def create_warehouse(warehouse: Database, file_format: str = dimensions.DEFAULT_FORMAT) -> None:
     """Empty the database and create the five tables."""
     LoadRecord(warehouse).note("reset")
@@ -96,10 +71,42 @@ def create_warehouse(warehouse: Database, file_format: str = dimensions.DEFAULT_
 def load_warehouse(
     raw: RawFolder, warehouse: Database, settings: LoadSettings = LoadSettings()
 ) -> DataFrame:
-    """Rebuild a warehouse from a folder of raw files and return its control totals."""
+    """Rebuild a warehouse from a folder of raw files and return its control totals.
+
+    Counts and log are read and checked first, so bad input leaves the old warehouse as it is.
+    """
     inputs = raw.read_inputs(numbered_log=settings.facts.line_order)
-    create_warehouse(warehouse, settings.file_format)
-    resume_load(inputs, warehouse, settings, SIDE_BY_SIDE)
+    with scratch.short_lived_steps(warehouse.spark):
+        counts, lines = screen_inputs(inputs.counts, inputs.weather_log, settings.strict)
+        create_warehouse(warehouse, settings.file_format)
+        screened = replace(inputs, counts=counts, weather_log=lines)
+        resume_load(screened, warehouse, settings, SIDE_BY_SIDE)
+    return control_totals(warehouse)
+
+
+def reload_tables(
+    raw: RawFolder,
+    warehouse: Database,
+    tables: Collection[str],
+    settings: LoadSettings = LoadSettings(),
+) -> DataFrame:
+    """Replace some tables of a warehouse, reading only their raw files, and return its totals."""
+    if unknown := sorted(set(tables) - WAREHOUSE_SCHEMAS.keys()):
+        raise ValueError(f"the warehouse has no {', '.join(unknown)}")
+    counts = log = authorities = regions = None
+    with scratch.short_lived_steps(warehouse.spark):
+        if "facts" in tables:
+            log = raw.read_log(settings.facts.line_order)
+            counts, log = screen_inputs(raw.read(COUNTS), log, settings.strict)
+        elif "weathers" in tables:
+            log = raw.read_log()
+        if "authorities" in tables:
+            authorities, regions = raw.read(AUTHORITIES), raw.read(REGIONS)
+        steps = _load_steps(Inputs(counts, log, authorities, regions), warehouse, settings)
+        for table, step in steps.items():
+            dimensions.declare(warehouse, table, settings.file_format)
+            if table in tables:
+                step()
     return control_totals(warehouse)
 
 
@@ -131,18 +138,39 @@ def resume_load(
                 raise LoadFailed(attempt, table) from cause
             record.note("completed", attempt, table)
 
-    run_together(warehouse.spark, *(partial(load_in_turn, lane) for lane in lanes))
+    with scratch.short_lived_steps(warehouse.spark):
+        run_together(warehouse.spark, *(partial(load_in_turn, lane) for lane in lanes))
 
 
-def store_star(star: Star, warehouse: Database) -> Star:
-    """Store a derived star's five tables side by side, and return the stored star."""
+def store_star(inputs: Inputs, warehouse: Database) -> Star:
+    """Store the five tables of a default load, without quarantines, and return the stored star.
 
-    def store(table: str) -> None:
-        dimensions.declare(warehouse, table)
-        warehouse.overwrite(table, getattr(star, table))
+    The log is parsed once, for the facts and the weathers, while the other tables are stored.
+    """
+    spark = warehouse.spark
+
+    def store_from_log() -> None:
+        lines, counts, *_ = run_together(
+            spark,
+            partial(screen_lines, inputs.weather_log.select("value")),
+            partial(valid_counts, inputs.counts),
+            *(partial(dimensions.declare, warehouse, table) for table in ("facts", "weathers")),
+        )
+        run_together(
+            spark,
+            lambda: warehouse.overwrite("facts", build_facts(counts, lines.accepted)),
+            lambda: warehouse.overwrite("weathers", weather_dimension(lines)),
+        )
 
-    run_together(warehouse.spark, *(partial(store, table) for table in WAREHOUSE_SCHEMAS))
-    return Star.stored(warehouse)
+    with scratch.short_lived_steps(spark):
+        run_together(
+            spark,
+            store_from_log,
+            partial(dimensions.load_dates, warehouse),
+            partial(dimensions.load_vehicle_types, warehouse),
+            partial(dimensions.load_authorities, warehouse, inputs.authorities, inputs.regions),
+        )
+    return Star(**{table: warehouse.read(table) for table in WAREHOUSE_SCHEMAS})
 
 
 def control_totals(warehouse: Database) -> DataFrame:
@@ -173,10 +201,10 @@ def load_report(warehouse: Database) -> DataFrame:
 def _load_steps(
     inputs: Inputs, warehouse: Database, settings: LoadSettings
 ) -> dict[str, Callable[[], DataFrame]]:
-    log, strict = inputs.weather_log, settings.strict
+    lines, strict = cache(partial(screen_lines, inputs.weather_log)), settings.strict
     return {
-        "weathers": partial(dimensions.load_weathers, warehouse, log, strict),
-        "facts": partial(load_facts, warehouse, inputs.counts, log, settings.facts, strict),
+        "weathers": lambda: dimensions.load_weathers(warehouse, lines(), strict),
+        "facts": lambda: load_facts(warehouse, inputs.counts, lines(), settings.facts, strict),
         "dates": partial(dimensions.load_dates, warehouse, settings.years),
         "vehicle_types": partial(dimensions.load_vehicle_types, warehouse),
         "authorities": partial(

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from roadgauge.functions.clock import with_calendar
 from roadgauge.functions.text import leading_iso_date, with_parsed
 from roadgauge.operators.screening import Screened, screen
-from roadgauge.schemas import DELIVERED_AUTHORITY, FLOW_CLASS, VEHICLE_CLASSES
+from roadgauge.schemas import DELIVERED_AUTHORITY, FLOW_CLASS, MOTOR_CLASSES, VEHICLE_CLASSES
 
 # The hours of a standard twelve-hour count.
 DAYTIME_HOURS = range(7, 19)
 IS_DAYTIME = f"hour >= {DAYTIME_HOURS[0]} AND hour <= {DAYTIME_HOURS[-1]}"
 NO_NEGATIVE_CLASS = f"least({', '.join(VEHICLE_CLASSES)}) >= 0"
+# What a counter reports instead of a number when it overflows or fails.
+ERROR_CODE = 9999
 
 # The remainder keeps the absurd hours of rejected rows from overflowing.
 EPOCH_HOUR = "unix_date(count_day) * 24 + try_cast(hour AS INT) % 24"
@@ -62,11 +64,13 @@ def invalid_counts(delivered: DataFrame, need_site: bool = False) -> DataFrame:
     return with_verdict(delivered, need_site).where("verdict <> 'valid'").drop("count_day")
 
 
-def screen_counts(delivered: DataFrame) -> Screened:
-    """Both ``valid_counts`` and ``invalid_counts``.
+def screen_counts(delivered: DataFrame | Screened) -> Screened:
+    """Both ``valid_counts`` and ``invalid_counts``, unless the rows are screened already.
 
     Rows that are still text are parsed in a single pass. Typed ones are cheaper to read again.
     """
+    if isinstance(delivered, Screened):
+        return delivered
     if dict(delivered.dtypes)["hour"] != "string":
         return Screened(valid_counts(delivered), invalid_counts(delivered))
     checked = with_verdict(delivered)
@@ -92,6 +96,13 @@ def current_flows(delivered: DataFrame) -> DataFrame:
     return current_counts(delivered).where("flow >= 0")
 
 
+def trusted_counts(counts: DataFrame) -> DataFrame:
+    """The counts without a negative value or an error code whose motor classes add up."""
+    no_error_code = f"{ERROR_CODE} NOT IN ({', '.join(VEHICLE_CLASSES)})"
+    adds_up = f"flow = 0L + {' + '.join(MOTOR_CLASSES)}"
+    return counts.where(f"{NO_NEGATIVE_CLASS} AND {no_error_code} AND {adds_up}")
+
+
 def counted_hours(counts: DataFrame) -> DataFrame:
     """The distinct ``authority`` and ``epoch_hour`` of valid counts, with their ``counts``."""
     return counts.groupBy(*COUNTED_HOUR).agg(F.expr("count(*) AS counts"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgauge.functions.clock import days_of_year_sql
 from roadgauge.functions.keys import with_date_key, with_weather_key
-from roadgauge.plans.observations import with_condition
+from roadgauge.operators.screening import Screened
+from roadgauge.plans.observations import conditions
 from roadgauge.schemas import (
     AUTHORITY_CODE,
     UNKNOWN_WEATHER,
@@ -41,13 +42,11 @@ def region_members(dimension: DataFrame) -> DataFrame:
     return pairs.where("authority IS NOT NULL").distinct()
 
 
-def weather_dimension(log: DataFrame) -> DataFrame:
+def weather_dimension(log: DataFrame | Screened) -> DataFrame:
     """Every distinct condition in the log under its key, and a row for unknown weather."""
-    conditions = with_condition(log).select("weather").where("weather IS NOT NULL").distinct()
-    unknown = literal_table(
-        log.sparkSession, [(UNKNOWN_WEATHER_ID, UNKNOWN_WEATHER)], WAREHOUSE_SCHEMAS["weathers"]
-    )
-    return with_weather_key(conditions).selectExpr("weather_id AS id", "weather").union(unknown)
+    keyed = with_weather_key(conditions(log).distinct()).selectExpr("weather_id AS id", "weather")
+    unknown = [(UNKNOWN_WEATHER_ID, UNKNOWN_WEATHER)]
+    return keyed.union(literal_table(keyed.sparkSession, unknown, WAREHOUSE_SCHEMAS["weathers"]))
 
 
 def year_range(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:

@@ -54,8 +54,13 @@ def parse_lines(log: DataFrame) -> DataFrame:
     ).withColumn("observed_at", minute_to_timestamp())
 
 
-def screen_lines(log: DataFrame) -> Screened:
-    """Parse a log once, giving its observations and its other lines with their ``status``."""
+def screen_lines(log: DataFrame | Screened) -> Screened:
+    """Parse a log once, giving its observations and its other lines with their ``status``.
+
+    A log that is already screened is returned as it is, so several loads can share one parse.
+    """
+    if isinstance(log, Screened):
+        return log
     own_columns = [name for name in log.columns if name != "value"]
     return screen(
         parse_lines(log),
@@ -65,6 +70,13 @@ def screen_lines(log: DataFrame) -> Screened:
     )
 
 
+def conditions(log: DataFrame | Screened) -> DataFrame:
+    """The ``weather`` of every line that has one, even if its date or time is unreadable."""
+    if isinstance(log, Screened):
+        return log.accepted.select("weather").union(conditions(log.rejected))
+    return with_condition(log).select("weather").where("weather IS NOT NULL")
+
+
 def observations(log: DataFrame) -> DataFrame:
     """The readable lines, repeats included."""
     return parse_lines(log).where("status = 'ok'").drop("value", "status")

@@ -15,6 +15,7 @@ from roadgauge.plans.facts import build_facts
 from roadgauge.plans.observations import observations
 from roadgauge.schemas import CALENDAR_YEARS, WAREHOUSE_SCHEMAS
 from roadgauge.sources.catalog import Database
+from roadgauge.sources.load_record import LoadRecord
 from roadgauge.sources.tables import Inputs
 
 
@@ -30,7 +31,9 @@ class Star:
 
     @classmethod
     def stored(cls, warehouse: Database) -> Star:
-        """The tables of a loaded warehouse."""
+        """The tables of a loaded warehouse. One whose load has not finished is refused."""
+        if unfinished := LoadRecord(warehouse).unfinished():
+            raise RuntimeError(f"the load has not finished {', '.join(unfinished)}; resume it")
         return cls(**{table: warehouse.read(table) for table in WAREHOUSE_SCHEMAS})
 
     @classmethod

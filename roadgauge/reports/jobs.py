@@ -45,10 +45,13 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def _from_warehouse(
-    report: Callable[[Star], DataFrame], star: Star, output_dir: str | None, classes: Sequence[str]
+    report: Callable[[Star], DataFrame],
+    inputs: tables.Inputs,
+    output_dir: str | None,
+    classes: Sequence[str],
 ) -> DataFrame:
     """Load the warehouse, run a report on its tables and publish it under the report's name."""
-    stored = store_star(star, Database(star.facts.sparkSession, output_dir))
+    stored = store_star(inputs, Database(inputs.counts.sparkSession, output_dir))
     return charts.publish_view(report(stored.only_classes(classes)), report.__name__)
 
 
@@ -78,8 +81,8 @@ def traffic_by_decade_hour(
     classes: Sequence[str] = VEHICLE_CLASSES,
 ) -> DataFrame:
     """Report total traffic by decade and hour of the day."""
-    star = _star(spark, data_dir)
-    return _from_warehouse(totals.traffic_by_decade_hour, star, output_dir, classes)
+    inputs = tables.read_inputs(spark, data_dir)
+    return _from_warehouse(totals.traffic_by_decade_hour, inputs, output_dir, classes)
 
 
 def traffic_by_class(
@@ -89,8 +92,8 @@ def traffic_by_class(
     classes: Sequence[str] = VEHICLE_CLASSES,
 ) -> DataFrame:
     """Report total traffic for each vehicle class."""
-    star = _star(spark, data_dir)
-    return _from_warehouse(totals.traffic_by_class, star, output_dir, classes)
+    inputs = tables.read_inputs(spark, data_dir)
+    return _from_warehouse(totals.traffic_by_class, inputs, output_dir, classes)
 
 
 def weather_share_by_class(
@@ -100,8 +103,8 @@ def weather_share_by_class(
     classes: Sequence[str] = VEHICLE_CLASSES,
 ) -> DataFrame:
     """Report the fraction of each vehicle class's traffic that ran in each condition."""
-    star = _star(spark, data_dir)
-    return _from_warehouse(shares.weather_share_by_class, star, output_dir, classes)
+    inputs = tables.read_inputs(spark, data_dir)
+    return _from_warehouse(shares.weather_share_by_class, inputs, output_dir, classes)
 
 
 def traffic_by_region_year_class(
@@ -111,8 +114,8 @@ def traffic_by_region_year_class(
     classes: Sequence[str] = VEHICLE_CLASSES,
 ) -> DataFrame:
     """Report total traffic by region, year and vehicle class."""
-    star = _star(spark, data_dir)
-    return _from_warehouse(totals.traffic_by_region_year_class, star, output_dir, classes)
+    inputs = tables.read_inputs(spark, data_dir)
+    return _from_warehouse(totals.traffic_by_region_year_class, inputs, output_dir, classes)
 
 
 def pivot_decade_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadgauge.functions.clock import period_sql
 from roadgauge.sources import files
 from roadgauge.sources.tables import conform, literal_table
+from roadgauge.sources.versions import Versions
 
 # A partition that appends have cut into this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 64
@@ -23,15 +25,34 @@ class BatchTable:
     the folders that make up the table and the batches that it contains. Until that record exists
     readers see the earlier table, and once it does, the same batch is ignored.
 
-    ``partition_by`` is SQL for a row's partition number, normally a calendar period.
+    ``partition_by`` is SQL for a row's partition number, normally its day. So that a backfill does
+    not write thousands of tiny files, partitions with the same ``folder_by`` share their files.
+    Rows are sorted there by a ``_slot``, made of the commit and the partition. Reading pushes the
+    wanted slots down to the scan, which skips other partitions and those replaced since.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str = "0"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition_by: str = "0",
+        folder_by: str = "0",
+    ):
         self.spark = spark
         self.folder = folder
         self._schema = schema
         self._partition_by = partition_by
+        self._folder_by = folder_by
         self._journal = files.Journal(spark, f"{folder}/_batches")
+        self._versions = Versions(spark, folder)
+
+    @classmethod
+    def by_day(
+        cls, spark: SparkSession, folder: str, schema: str, date: str, period: str
+    ) -> BatchTable:
+        """A table partitioned by the day of ``date``, with a folder for each ``period``."""
+        return cls(spark, folder, schema, period_sql("day", date), period_sql(period, date))
 
     def has(self, batch: int) -> bool:
         """Whether a batch is already in the table."""
@@ -52,20 +73,19 @@ class BatchTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, by default of all."""
-        parts = self._state()["parts"]
-        return self._scan([p for p in parts if partitions is None or p["partition"] in partitions])
+        return self._scan(self._state()["parts"], partitions)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that a batch wrote, as long as no later batch has rewritten them."""
         return self._scan([part for part in self._state()["parts"] if part["batch"] == batch])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows so that a small partition gets one file and a large one many tasks.
+        """Distribute rows so that a small folder gets one file and a large one many tasks.
 
         Writes do this themselves. A caller whose rows are smaller at an earlier step can do it
         there, and then write with ``arranged``.
         """
-        placed = rows.withColumn("part", F.expr(self._partition_by))
+        placed = rows.withColumn("part", F.expr(self._folder_by))
         return placed.hint("rebalance", "part").drop("part")
 
     def append(self, batch: int, rows: DataFrame, arranged: bool = False) -> None:
@@ -98,19 +118,26 @@ class BatchTable:
         if not self.has(batch):
             self._commit(batch, rows if arranged else self.arrange(rows), partitions)
 
+    def expire(self, keep: int = 1) -> list[str]:
+        """Free the folders that neither the table nor its ``keep`` previous states use.
+
+        Only folders that this object wrote are removed. Returns the unused ones of earlier runs.
+        """
+        states = self._journal.records(newest=keep + 1)
+        return self._versions.expire([part["path"] for state in states for part in state["parts"]])
+
     def _merge_small_folders(self) -> None:
-        folders = Counter(part["partition"] for part in self._state()["parts"])
+        folders = Counter(key for part in self._state()["parts"] for key in part["live"])
         if crowded := [key for key, size in folders.items() if size >= MAX_FOLDERS_PER_PARTITION]:
             self._commit(None, self.arrange(self.read(crowded)), crowded)
 
     def _commit(self, batch: int | None, rows: DataFrame, emptied: Collection[int] | None) -> None:
         state = self._state()
-        earlier = [] if emptied is None else state["parts"]
-        kept = [part for part in earlier if part["partition"] not in emptied]
+        earlier = [] if emptied is None else [_without(emptied, part) for part in state["parts"]]
         self._journal.add(
             partition_by=self._partition_by,
             batches=state["batches"] if batch is None else _including(batch, state["batches"]),
-            parts=kept + self._write(batch, rows),
+            parts=[part for part in earlier if part["live"]] + self._write(batch, rows),
         )
 
     def _state(self) -> dict:
@@ -119,24 +146,45 @@ class BatchTable:
             raise ValueError(f"{self.folder} is partitioned by {state['partition_by']}")
         return state or {"batches": [], "parts": []}
 
-    def _scan(self, parts: list[dict]) -> DataFrame:
+    def _scan(self, parts: list[dict], partitions: Collection[int] | None = None) -> DataFrame:
+        if partitions is not None:
+            parts = [_without(set(part["live"]).difference(partitions), part) for part in parts]
+            parts = [part for part in parts if part["live"]]
         if not parts:
             return literal_table(self.spark, [], self._schema)
         paths = [f"{self.folder}/{part['path']}" for part in parts]
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        rows = self.spark.read.schema(f"{self._schema}, _slot BIGINT").parquet(*paths)
+        if not all(part["whole"] for part in parts):
+            slots = (f"{part['first_slot'] + key}L" for part in parts for key in part["live"])
+            rows = rows.where(f"_slot IN ({', '.join(slots)})")
+        return rows.drop("_slot")
 
     def _write(self, batch: int | None, rows: DataFrame) -> list[dict]:
-        version = files.unique_name("version")
-        placed = conform(rows, StructType.fromDDL(self._schema))
-        placed = placed.withColumn("part", F.expr(self._partition_by))
-        placed.write.partitionBy("part").parquet(f"{self.folder}/{version}")
+        version, first_slot = self._versions.new(), len(self._journal) << 32
+        placed = conform(rows, StructType.fromDDL(self._schema)).selectExpr(
+            "*", f"{first_slot}L + ({self._partition_by}) AS _slot", f"{self._folder_by} AS part"
+        )
+        target = f"{self.folder}/{version}"
+        placed.sortWithinPartitions("part", "_slot").write.partitionBy("part").parquet(target)
+        written = self.spark.read.schema("_slot BIGINT, part INT").parquet(target).groupBy("part")
         return [
-            {"partition": int(name.split("=")[1]), "batch": batch, "path": f"{version}/{name}"}
-            for name in files.child_names(self.spark, f"{self.folder}/{version}")
-            if name.startswith("part=")
+            {
+                "path": f"{version}/part={part}",
+                "batch": batch,
+                "first_slot": first_slot,
+                "live": sorted(slot - first_slot for slot in slots),
+                "whole": True,
+            }
+            for part, slots in sorted(written.agg(F.collect_set("_slot")).collect())
         ]
 
 
+def _without(partitions: Collection[int], part: dict) -> dict:
+    """A folder's record once some partitions no longer count."""
+    live = sorted(set(part["live"]).difference(partitions))
+    return part | {"live": live, "whole": part["whole"] and live == part["live"]}
+
+
 def _including(batch: int, ranges: list[list[int]]) -> list[list[int]]:
     """Add a batch to ranges of batch numbers, so that a stream's whole history stays one range."""
     if ranges and ranges[-1][1] == batch - 1:

@@ -2,8 +2,7 @@
 
 An overwrite goes to a new folder, and the table is pointed at that folder only once it is
 complete. A failed load therefore leaves the old rows in place, and running queries keep their
-files. All tables are external and no file is removed here: expiring old versions is left to the
-storage's retention policy.
+files. All tables are external, and old versions stay until ``expire`` is called.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadgauge.session import run_together
 from roadgauge.sources import files, scratch
 from roadgauge.sources.tables import conform
+from roadgauge.sources.versions import Versions
 
 FILE_FORMATS = ("orc", "parquet")
 
@@ -45,10 +45,6 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
 
 
-def _new_version(table: str) -> str:
-    return f"{_identifier(table)}/{files.unique_name('version')}"
-
-
 class Database:
     """A catalog database whose tables are kept under one folder.
 
@@ -61,6 +57,7 @@ class Database:
         self.spark = spark
         self.name = _identifier(name or files.unique_name("roadgauge"))
         self.folder = scratch.output_folder(spark, folder)
+        self._versions = Versions(spark, self.folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.folder)}")
         for table in files.child_names(spark, self.folder):
             version = self._definition(table)
@@ -92,7 +89,12 @@ class Database:
         if file_format not in FILE_FORMATS:
             raise ValueError(f"format must be one of {FILE_FORMATS}, not {file_format!r}")
         if not self._definition(table):
-            self._publish(table, _Definition(schema, file_format, _new_version(table)))
+            self._publish(table, _Definition(schema, file_format, self._new_version(table)))
+
+    def truncate(self, table: str) -> None:
+        """Empty a table, if it exists."""
+        if version := self._definition(table):
+            self._publish(table, version._replace(path=self._new_version(table)))
 
     def overwrite(
         self, table: str, rows: DataFrame, alongside: Sequence[Callable[[], object]] = ()
@@ -102,14 +104,14 @@ class Database:
         The steps in ``alongside`` run during the write, and the old rows stay if any one fails.
         """
         conformed = conform(rows, self.read(table).schema)
-        version = self._definition(table)._replace(path=_new_version(table))
+        version = self._definition(table)._replace(path=self._new_version(table))
         run_together(self.spark, *alongside, partial(self._write, conformed, version))
         self._publish(table, version)
         return self.read(table)
 
     def store(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or overwrite a Parquet table with the columns of rows, and read it back."""
-        version = _Definition(_ddl(rows), "parquet", _new_version(table), partition_by)
+        version = _Definition(_ddl(rows), "parquet", self._new_version(table), partition_by)
         self._write(rows, version)
         self._publish(table, version)
         return self.read(table).selectExpr(*rows.columns)
@@ -134,7 +136,7 @@ class Database:
             owners = ", ".join(_quoted(table) for table in tables if name in tables[table])
             columns.append(f"if(target IN ({owners}), {name}, NULL) AS {name}")
         target = f"if({condition}, {', '.join(map(_quoted, tables))}) AS target"
-        path = _new_version(accepted[0])
+        path = self._new_version(accepted[0])
         routed = rows.selectExpr("*", target).selectExpr("target", *columns)
         routed.write.partitionBy("target").parquet(f"{self.folder}/{path}")
         for table, names in tables.items():
@@ -142,6 +144,18 @@ class Database:
             self._publish(table, _Definition(schema, "parquet", f"{path}/target={table}"))
         return self.read(accepted[0]), self.read(rejected[0])
 
+    def expire(self, keep: int = 1) -> list[str]:
+        """Free the folders that no table uses now or did in its ``keep`` previous versions.
+
+        Only folders that this object wrote are removed. Returns the unused ones of earlier runs.
+        """
+        tables = files.child_names(self.spark, self.folder)
+        records = [r for table in tables for r in self._journal(table).records(newest=keep + 1)]
+        return self._versions.expire([record["path"] for record in records if record], tables)
+
+    def _new_version(self, table: str) -> str:
+        return self._versions.new(_identifier(table))
+
     def _journal(self, table: str) -> files.Journal:
         return files.Journal(self.spark, f"{self.folder}/{table}/_definitions")
 

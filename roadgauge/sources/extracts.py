@@ -2,7 +2,8 @@
 
 An area's extract is ``<kind><Area>.csv``, such as ``mainDataNorth.csv``, or a folder
 ``<kind>/area=<Area>`` of part files with one header. Areas may order their columns differently
-and have further ones. The log is ``weather.txt``, again a file or a folder of part files.
+and have further ones. The log is ``weather.txt``, again a file or a folder of part files. A
+log with gaps in its numbering is ``weather.tsv`` instead: each line after its number and a tab.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadgauge.operators.joins import dimension_join
 from roadgauge.operators.numbering import number_in_order
 from roadgauge.schemas import AUTHORITY_CODE, DELIVERED_AUTHORITY, VEHICLE_CLASSES
 from roadgauge.session import run_together
@@ -37,6 +39,7 @@ COUNTS = Extract(
 AUTHORITIES = Extract("authorities", (AUTHORITY_CODE, "local_authority_name", "region_ons_code"))
 REGIONS = Extract("regions", ("region_ons_code", "region_name"))
 WEATHER_LOG = "weather.txt"
+NUMBERED_WEATHER_LOG = "weather.tsv"
 
 # RFC 4180 quoting, with outer spaces left alone.
 _CSV_OPTIONS = {
@@ -72,17 +75,31 @@ class RawFolder:
 
     def read_log(self, numbered: bool = False) -> DataFrame:
         """The log's lines. Numbering them, across files in name order, costs a sort."""
+        if files.exists(self.spark, path := f"{self.path}/{NUMBERED_WEATHER_LOG}"):
+            fields = self.spark.read.text(path).selectExpr(r"split(value, '\t', 2) AS fields")
+            return fields.selectExpr("bigint(fields[0]) AS line_no", "fields[1] AS value")
         lines = self.spark.read.text(f"{self.path}/{WEATHER_LOG}")
-        if not numbered:
-            return lines
-        placed = lines.selectExpr(
+        return _number_lines(lines).select("line_no", "value") if numbered else lines
+
+    def read_count_lines(self) -> DataFrame:
+        """The folder's CSV count files as lines: ``file_id``, ``line_no``, ``area`` and ``value``.
+
+        These are all ``*.csv`` files but the lists of authorities and regions. Files are numbered
+        from 1 in name order and their lines from 0. The area is what follows ``mainData`` in a
+        file's name, or else the whole name.
+        """
+        lines = self.spark.read.text(self.path, pathGlobFilter="*.csv")
+        lists = f"^({AUTHORITIES.kind}|{REGIONS.kind})"
+        numbered = _number_lines(lines.where(~F.col("_metadata.file_name").rlike(lists)))
+        starts = numbered.groupBy("file_path").agg(F.min("line_no").alias("start"))
+        listed = number_in_order(starts, ["file_path"], "file_id")
+        name = f"regexp_extract(file_path, '/(?:{COUNTS.kind})?([^/]*)[.]csv$', 1)"
+        return dimension_join(numbered, listed, ["file_path"]).selectExpr(
+            "file_id",
+            "line_no - start AS line_no",
+            f"url_decode(replace({name}, '+', '%2B')) AS area",
             "value",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "monotonically_increasing_id() AS position",
         )
-        order = ["file_path", "file_block_start", "position"]
-        return number_in_order(placed, order, "line_no").select("line_no", "value")
 
     def read_inputs(self, numbered_log: bool = False) -> Inputs:
         """All four inputs of the warehouse."""
@@ -103,9 +120,10 @@ class RawFolder:
         writer.csv(f"{self.path}/{extract.kind}")
 
     def write_log(self, log: DataFrame, in_order: bool = False) -> None:
-        """Write the log as text files. Only a line-order load needs them ``in_order``."""
-        lines = log.orderBy("line_no") if in_order else log
-        lines.select("value").write.text(f"{self.path}/{WEATHER_LOG}")
+        """Write the log as text files. ``in_order`` keeps the numbers, for a line-order load."""
+        line = r"concat(line_no, '\t', value)" if in_order else "value"
+        name = NUMBERED_WEATHER_LOG if in_order else WEATHER_LOG
+        log.selectExpr(line).write.text(f"{self.path}/{name}")
 
     def write_inputs(self, inputs: Inputs, log_in_order: bool = False) -> None:
         """Write all four inputs of the warehouse."""
@@ -141,3 +159,14 @@ class RawFolder:
         if missing := [name for name in extract.columns if name not in rows.columns]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
         return rows.selectExpr(*extract.columns).withColumn("area", F.lit(area))
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Give the lines of text files a ``line_no`` from 1, across the files in name order."""
+    placed = lines.selectExpr(
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS position",
+    )
+    return number_in_order(placed, ["file_path", "file_block_start", "position"], "line_no")

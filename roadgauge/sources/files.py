@@ -71,9 +71,9 @@ class Journal:
         file_system, pattern = resolve(self._spark, f"{self._folder}/*.json")
         return len(file_system.globStatus(pattern) or ())
 
-    def records(self) -> list[dict]:
-        """All records, oldest first."""
-        return [self._read(number) for number in range(len(self))]
+    def records(self, newest: int | None = None) -> list[dict]:
+        """All records, or the ``newest`` so many, oldest first."""
+        return [self._read(number) for number in range(len(self))[-(newest or 0) :]]
 
     def last(self) -> dict | None:
         """The newest record, if there is one."""

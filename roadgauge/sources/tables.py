@@ -12,13 +12,10 @@ from pyspark.sql.types import StructType
 
 from roadgauge.schemas import INPUT_SCHEMAS
 
-_MEGABYTE = 1 << 20
-_RUN_LENGTH = 1024
-
 
 @dataclass(frozen=True)
 class Inputs:
-    """The four raw inputs of the warehouse."""
+    """The four raw inputs of the warehouse. Loads also take counts and log already screened."""
 
     counts: DataFrame
     weather_log: DataFrame
@@ -31,20 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal out a Parquet table that is so well compressed that its scan leaves most cores idle.
-
-    This pays before costly work on text. Larger tables, and tiny ones, are returned as they are.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if not _MEGABYTE < size < cores * 2 * _MEGABYTE:
-        return table
-    run = f"hash(_metadata.file_name, _metadata.row_index div {_RUN_LENGTH}) AS _run"
-    runs = table.selectExpr("*", run)
-    return runs.repartition(min(cores, 8 * size // _MEGABYTE), "_run").drop("_run")
-
-
 def read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered counts: one row per site and hour, with repeats, corrections and errors."""
     return read_table(spark, data_dir, "traffic_counts")
@@ -52,7 +35,7 @@ def read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_weather_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free-text weather log, one row per line."""
-    return spread(read_table(spark, data_dir, "weather_log"))
+    return read_table(spark, data_dir, "weather_log")
 
 
 def read_area_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from roadgauge.functions.clock import hour_to_timestamp, timestamp_hour_sql
 from roadgauge.incremental.current_counts import CurrentCountStore
@@ -27,6 +26,7 @@ class FactLoad(StreamJob):
     ):
         super().__init__(spark, folder, period)
         self.store = FactStore(spark, folder, period)
+        self.tables += self.store.table, self.store.rejected
         self._weather = prepare_weather(observed)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -39,7 +39,7 @@ class FactLoad(StreamJob):
 class HourlyTotals(StreamJob):
     """Traffic per authority and hour, in which a correction replaces the figures it corrects.
 
-    The job maintains the current counts and adds up again the periods that a micro-batch changed.
+    The job maintains the current counts and adds up again the days that a micro-batch changed.
     That also retracts a count whose correction names another authority.
     """
 
@@ -48,7 +48,9 @@ class HourlyTotals(StreamJob):
     @cached_property
     def current(self) -> CurrentCountStore:
         """The latest figures per site and hour."""
-        return CurrentCountStore(self.spark, self.folder, self.period)
+        store = CurrentCountStore(self.spark, self.folder, self.period)
+        self.tables.append(store.table)
+        return store
 
     @cached_property
     def totals(self) -> BatchTable:
@@ -61,14 +63,14 @@ class HourlyTotals(StreamJob):
         return sited.select("count_point_id", "count_time", *PRECEDENCE)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        periods = self.current.merge(batch, rows)
-        hours = self.current.table.read(periods).groupBy("count_time", "authority")
+        days = self.current.merge(batch, rows)
+        hours = self.current.table.read(days).groupBy("count_time", "authority")
         totals = hours.agg(
             F.expr("count(*) AS sites"),
             F.expr("sum(pedal_cycles) AS cycles"),
             F.expr("sum(all_motor_vehicles) AS flow"),
         )
-        self.totals.replace(batch, totals, periods)
+        self.totals.replace(batch, totals, days)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -94,16 +96,12 @@ class DeliveryMonitor(StreamJob):
             "max_delay_hours BIGINT",
         )
 
-    def start(self, *inboxes: str, **options: str | int | None) -> StreamingQuery:
+    def stream_session(self) -> SparkSession:
         # A stream keeps one state file per shuffle partition, fixed when it first starts. A
         # cluster's usual thousands would make every micro-batch write thousands of empty files.
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.STATE_PARTITIONS)
-        try:
-            return super().start(*inboxes, **options)
-        finally:
-            self.spark.conf.set(setting, usual)
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", self.STATE_PARTITIONS)
+        return session
 
     def prepare(self, delivered: DataFrame) -> DataFrame:
         checked = with_verdict(delivered).selectExpr(

@@ -29,7 +29,7 @@ class CountsWithWeather(StreamJob):
 
     A stream-to-stream outer join needs a watermark and cannot revise a row. Here both streams feed
     one micro-batch, which updates a summary of each hour's weather and then joins the counts of
-    the same periods to it again. It does not matter which side arrives first.
+    the same days to it again. It does not matter which side arrives first.
     """
 
     inputs = ("traffic_counts", "weather_log")
@@ -59,9 +59,9 @@ class CountsWithWeather(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         rows = scratch.materialize(rows)
-        periods = self.joined.partitions_of(rows)
+        days = self.joined.partitions_of(rows)
         summaries = (
-            self.weather_hours.read(periods)
+            self.weather_hours.read(days)
             .unionByName(rows.where("count_point_id IS NULL").drop("count_point_id"))
             .groupBy(*_HOUR)
             .agg(
@@ -71,12 +71,12 @@ class CountsWithWeather(StreamJob):
                 F.expr("max(last_minute) AS last_minute"),
             )
         )
-        self.weather_hours.replace(batch, summaries, periods)
+        self.weather_hours.replace(batch, summaries, days)
 
         arrived = rows.where("count_point_id IS NOT NULL").select(*_COUNT)
-        counts = self.joined.read(periods).select(*_COUNT).union(arrived)
-        joined = salted_join(counts.distinct(), self.weather_hours.read(periods), _HOUR, "left")
-        self.joined.replace(batch, joined.fillna(0, ["observations", "rainy"]), periods)
+        counts = self.joined.read(days).select(*_COUNT).union(arrived)
+        joined = salted_join(counts.distinct(), self.weather_hours.read(days), _HOUR, "left")
+        self.joined.replace(batch, joined.fillna(0, ["observations", "rainy"]), days)
 
     def result(self) -> DataFrame:
         return self.joined.read()

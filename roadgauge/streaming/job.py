@@ -2,7 +2,7 @@
 
 Counts and log lines can arrive years late and none may be dropped, so no watermark could bound the
 state. Jobs whose state grows with the data therefore keep it in partitioned tables, not in Spark's
-state store, and a micro-batch touches only the periods that it has rows for. Spark's checkpoint
+state store, and a micro-batch touches only the days that it has rows for. Spark's checkpoint
 repeats an interrupted micro-batch under the same number, and each table takes a number once.
 """
 
@@ -15,7 +15,6 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadgauge.functions.clock import period_sql
 from roadgauge.schemas import INPUT_SCHEMAS
 from roadgauge.session import run_together
 from roadgauge.sources import files, scratch
@@ -24,7 +23,7 @@ from roadgauge.sources.deliveries import hold_delivery, split_deliveries
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and tables in ``folder``, partitioned by ``period``."""
+    """A job that keeps its checkpoint and tables in ``folder``, a ``period``'s days together."""
 
     # The input tables whose rows the job consumes, each as Parquet files in an inbox of its own.
     inputs: tuple[str, ...]
@@ -34,6 +33,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.period = period
+        self.tables: list[BatchTable] = []
+
+    def stream_session(self) -> SparkSession:
+        """The session whose settings the stream starts with."""
+        return self.spark
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, from its input streams to the rows for ``apply``."""
@@ -48,15 +52,23 @@ class StreamJob(ABC):
         """The stored result as of the last finished micro-batch."""
 
     def start(
-        self, *inboxes: str, every: str | None = None, max_files: int | None = None
+        self,
+        *inboxes: str,
+        every: str | None = None,
+        max_files: int | None = None,
+        keep_versions: int | None = None,
     ) -> StreamingQuery:
-        """Go on from the checkpoint: at an interval, or else until all present files are done."""
+        """Go on from the checkpoint: at an interval, or else until all present files are done.
+
+        With ``keep_versions``, every micro-batch expires all but so many earlier table states.
+        """
         checkpoint, started = f"{self.folder}/_checkpoint", f"{self.folder}/_started"
         if files.exists(self.spark, started) and not files.exists(self.spark, checkpoint):
             # Batches would be numbered from 0 again, and the tables would ignore them as repeats.
             raise RuntimeError(f"{checkpoint} is gone; restore it or start over in a new folder")
+        session = self.stream_session()
         streams = [
-            self.spark.readStream.schema(INPUT_SCHEMAS[table])
+            session.readStream.schema(INPUT_SCHEMAS[table])
             .options(recursiveFileLookup=True)
             .options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
             .parquet(inbox)
@@ -67,7 +79,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._apply_and_tidy)
+            .foreachBatch(partial(self._apply_and_tidy, keep_versions))
             .start()
         )
         files.make_folder(self.spark, started)
@@ -89,11 +101,21 @@ class StreamJob(ABC):
             self.start(*inboxes).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, dated_by: str | None = None) -> BatchTable:
-        """One of the job's tables, partitioned by the period of ``dated_by`` if that is given."""
-        partition_by = period_sql(self.period, dated_by) if dated_by else "0"
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
-
-    def _apply_and_tidy(self, rows: DataFrame, batch: int) -> None:
+    def table(
+        self, name: str, schema: str, dated_by: str | None = None, partition_by: str = "0"
+    ) -> BatchTable:
+        """One of the job's tables, partitioned by the day of ``dated_by`` if that is given."""
+        folder = f"{self.folder}/{name}"
+        if dated_by:
+            table = BatchTable.by_day(self.spark, folder, schema, dated_by, self.period)
+        else:
+            table = BatchTable(self.spark, folder, schema, partition_by)
+        self.tables.append(table)
+        return table
+
+    def _apply_and_tidy(self, keep_versions: int | None, rows: DataFrame, batch: int) -> None:
         with scratch.short_lived_steps(self.spark):
             self.apply(rows, batch)
+        if keep_versions is not None:
+            for table in self.tables:
+                table.expire(keep_versions)

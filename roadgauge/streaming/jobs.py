@@ -1,8 +1,8 @@
 """Entry points that backfill the streaming jobs from the input tables in ``data_dir``.
 
 Each feeds its job the archive delivery by delivery, stopping and resuming the stream in between,
-and returns the stored result. The deliveries span years, so the tables are partitioned by year.
-To follow a live inbox, create the job and call its ``start``.
+and returns the stored result. The deliveries span years, so by default the days of one year share a
+folder (``period``). To follow a live inbox, create the job and call its ``start``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgauge.plans.observations import observations
 from roadgauge.sources.scratch import output_folder
-from roadgauge.sources.tables import read_table, read_weather_log, spread
+from roadgauge.sources.tables import read_table, read_weather_log
 from roadgauge.streaming.counts import DeliveryMonitor, FactLoad, HourlyTotals
 from roadgauge.streaming.counts_with_weather import CountsWithWeather
 from roadgauge.streaming.job import StreamJob
@@ -24,10 +24,11 @@ def _backfill(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
+    period: str = "year",
     **arguments: DataFrame,
 ) -> DataFrame:
-    job = kind(spark, output_folder(spark, output_dir), period="year", **arguments)
-    return job.replay(*(spread(read_table(spark, data_dir, table)) for table in job.inputs))
+    job = kind(spark, output_folder(spark, output_dir), period=period, **arguments)
+    return job.replay(*(read_table(spark, data_dir, table) for table in job.inputs))
 
 
 def stream_weather_dimension(
@@ -52,32 +53,32 @@ def stream_weather_outages(
 
 
 def stream_fact_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Load facts as count files arrive, against the stored weather log."""
     observed = observations(read_weather_log(spark, data_dir))
-    return _backfill(FactLoad, spark, data_dir, output_dir, observed=observed)
+    return _backfill(FactLoad, spark, data_dir, output_dir, period, observed=observed)
 
 
 def stream_hourly_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Maintain traffic totals per authority and hour that follow corrections."""
-    return _backfill(HourlyTotals, spark, data_dir, output_dir)
+    return _backfill(HourlyTotals, spark, data_dir, output_dir, period)
 
 
 def stream_counts_with_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Join the count stream to what the weather stream observed during each counted hour."""
-    return _backfill(CountsWithWeather, spark, data_dir, output_dir)
+    return _backfill(CountsWithWeather, spark, data_dir, output_dir, period)
 
 
 def stream_count_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Group each site's counts into counting sessions, to show how complete each one is."""
-    return _backfill(CountSessions, spark, data_dir, output_dir)
+    return _backfill(CountSessions, spark, data_dir, output_dir, period)
 
 
 def stream_delivery_monitor(

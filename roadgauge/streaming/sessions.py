@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadgauge.functions.clock import period_sql, touches_periods_sql
 from roadgauge.operators.joins import shuffle_join
 from roadgauge.plans.counts import valid_counts
 from roadgauge.sources import scratch
@@ -36,13 +35,18 @@ class CountSessions(StreamJob):
 
     @cached_property
     def sessions(self) -> BatchTable:
-        """The sessions, filed under the period in which they start."""
+        """The sessions, filed under the day on which they start."""
         schema = (
             "count_point_id BIGINT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, "
             "hours BIGINT, max_flow INT"
         )
         return self.table("sessions", schema, "first_time")
 
+    @cached_property
+    def running_on(self) -> BatchTable:
+        """For each ``day``, the earlier days from which some session runs on into it."""
+        return self.table("running_on", "day DATE, first_day DATE", "day")
+
     def prepare(self, delivered: DataFrame) -> DataFrame:
         sited = valid_counts(delivered).where("count_point_id IS NOT NULL")
         return sited.select(*_SITE_HOUR, "flow")
@@ -56,24 +60,19 @@ class CountSessions(StreamJob):
         def as_sessions(counted: DataFrame, new_hours: str, max_flow: str) -> DataFrame:
             return counted.selectExpr(*_SITE_HOUR, "count_time", new_hours, max_flow)
 
-        periods = {*near, *self._periods_reaching_into(near)}
+        earlier = self.running_on.read(near).selectExpr("first_day AS first_time")
+        days = {*near, *self.sessions.partitions_of(earlier)}
         pieces = (
-            self.sessions.read(periods)
+            self.sessions.read(days)
             .union(as_sessions(self.seen.written_by(batch), "1L", "NULL"))
             .union(as_sessions(hours, "0L", "max_flow"))
         )
-        self.sessions.replace(batch, self._merge(pieces), periods)
+        self.sessions.replace(batch, self._merge(pieces), days)
+        self.running_on.append(batch, _later_days(self.sessions.written_by(batch)))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _periods_reaching_into(self, periods: list[int]) -> list[int]:
-        """The earlier periods with a session that runs on into one of the given ones."""
-        start, end = (period_sql(self.period, time) for time in ("first_time", "last_time"))
-        touching = touches_periods_sql(self.period, "first_time", "last_time", periods)
-        running_on = self.sessions.read().where(f"{start} < {end} AND {touching}")
-        return self.sessions.partitions_of(running_on)
-
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """Merge a site's overlapping or close sessions.
 
@@ -93,3 +92,11 @@ class CountSessions(StreamJob):
                 F.expr("max(max_flow) AS max_flow"),
             )
         )
+
+
+def _later_days(sessions: DataFrame) -> DataFrame:
+    """The distinct pairs of a session's ``first_day`` and a later ``day`` that it reaches."""
+    by_start = sessions.groupBy(F.expr("date(first_time) AS first_day"))
+    longest = by_start.agg(F.expr("max(datediff(date(last_time), date(first_time))) AS nights"))
+    nights = longest.where("nights > 0").selectExpr("*", "explode(sequence(1, nights)) AS night")
+    return nights.selectExpr("date_add(first_day, night) AS day", "first_day")

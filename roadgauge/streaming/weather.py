@@ -23,17 +23,18 @@ from roadgauge.streaming.job import StreamJob
 class WeatherDimension(StreamJob):
     """The weather dimension, with each condition's number of lines and first arrival.
 
-    Conditions are filed under their first arrival. A micro-batch rewrites the periods of those it
-    mentions, and leaves alone the old one-off remarks that make up most of the table.
+    Conditions are filed in buckets by their key. A micro-batch reads and rewrites the buckets of
+    those it mentions, and leaves alone nearly all the old one-off remarks that fill the table.
     """
 
     inputs = ("weather_log",)
+    BUCKETS = 1024
     _SCHEMA = f"{WAREHOUSE_SCHEMAS['weathers']}, line_count BIGINT, first_received_at TIMESTAMP_NTZ"
 
     @cached_property
     def dimension(self) -> BatchTable:
         """The stored dimension, which starts out with the row for unknown weather."""
-        table = self.table("weathers", self._SCHEMA, "nvl(first_received_at, DATE '1970-01-01')")
+        table = self.table("weathers", self._SCHEMA, partition_by=f"pmod(id, {self.BUCKETS})")
         unknown = [(UNKNOWN_WEATHER_ID, UNKNOWN_WEATHER, 0, None)]
         table.append(-1, literal_table(self.spark, unknown, self._SCHEMA))
         return table
@@ -61,10 +62,9 @@ class WeatherDimension(StreamJob):
             .agg(F.expr("count(*) AS line_count"), F.expr("min(received_at) AS first_received_at"))
             .withColumn("id", text_key("weather"))
         )
-        mentioned = self.dimension.read().join(seen.select("id"), "id", "left_semi")
-        periods = self.dimension.partitions_of(mentioned.unionByName(seen))
+        buckets = self.dimension.partitions_of(seen)
         merged = (
-            self.dimension.read(periods)
+            self.dimension.read(buckets)
             .unionByName(seen)
             .groupBy("id", "weather")
             .agg(
@@ -72,7 +72,7 @@ class WeatherDimension(StreamJob):
                 F.expr("min(first_received_at) AS first_received_at"),
             )
         )
-        self.dimension.replace(batch, merged, periods)
+        self.dimension.replace(batch, merged, buckets)
 
 
 class LatestWeather(StreamJob):

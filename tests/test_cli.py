@@ -70,3 +70,31 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(cli.find_jobs())
     assert all(line.endswith(".") for line in lines)
+
+
+def deliver(folder):
+    folder.mkdir()
+    for name, lines in FILES.items():
+        (folder / name).write_text("\n".join(lines))
+    return folder
+
+
+def test_reloading_dimensions_leaves_the_fact_files_alone(run, tmp_path):
+    raw, folder = deliver(tmp_path / "raw"), tmp_path / "warehouse"
+    run("load", folder, raw)
+    fact_files = {file: file.stat().st_mtime_ns for file in (folder / "facts").rglob("*")}
+    (raw / "regionsSouth.csv").write_text("region_ons_code,region_name\nS,Marsh")
+    totals = run("load", folder, raw, "--only", "authorities", "dates", "--years", 2006, 2006)
+    assert {row[0]: row[1] for row in totals}["dates"] == 365
+    regions = {row[0] for row in run("report", folder, "traffic_by_region_year_class")}
+    assert regions == {"Moor", "Marsh"}
+    assert {file: file.stat().st_mtime_ns for file in (folder / "facts").rglob("*")} == fact_files
+
+
+def test_ingest_and_inference_take_a_folder_of_csv_files(run, tmp_path):
+    raw = deliver(tmp_path / "raw")
+    (raw / "west end.csv").write_text("hour,lgvs\n7,1.5\n")
+    ingested = [row[:3] for row in run("ingest", tmp_path / "warehouse", raw)]
+    assert ingested == [*((1, n, "North") for n in (1, 2, 3)), (2, 1, "South"), (3, 1, "west end")]
+    inferred = [row for row in run("infer", raw) if row[0] == 3]
+    assert ["int" in inferred[0], "double" in inferred[1]] == [True, True]

@@ -9,10 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadgauge.loads import dimensions, facts, jobs, quarantine, staging, warehouse
+from roadgauge.plans.facts import FactOptions
+from roadgauge.plans.star import Star
 from roadgauge.quality.counts import validate_counts
+from roadgauge.reports.jobs import traffic_by_class
+from roadgauge.sources import tables
 from roadgauge.sources.catalog import Database
+from roadgauge.sources.extracts import RawFolder
 from roadgauge.sources.tables import Inputs
-from tests.builders import authority, bag, count, counts_frame, frame, log_frame, region, report
+from tests.builders import (
+    authority,
+    bag,
+    count,
+    counts_frame,
+    frame,
+    log,
+    log_frame,
+    region,
+    report,
+    write_tables,
+)
 
 # The corrupted lines and rows in this file are made up for the tests.
 CUT_LINE = "Report for the"
@@ -118,8 +134,96 @@ def test_sorted_export_has_sorted_files_that_do_not_overlap(spark, data_dir, tmp
         jobs.export_sorted_weather_log(spark, data_dir, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = Path(tmp_path, "sorted_observations").glob("*/*.parquet")
+    files = Path(tmp_path, "sorted_observations").glob("*.parquet")
     ranges = sorted(pq.read_table(file)["seq"].to_pylist() for file in files)
     numbers = [0, *(number for numbers in ranges for number in numbers)]
     assert len(ranges) > 1
     assert all(after == before + 1 for before, after in pairwise(numbers))
+
+
+def test_both_line_order_loads_respect_gaps_in_the_numbering(spark, tmp_path):
+    lines = log(*(report(time=f"{hour}:00") for hour in range(0, 20, 2)))
+    del lines[5]
+    counts = [count(hour=hour) for hour in range(20)]
+    data = write_tables(tmp_path / "data", traffic_counts=counts, weather_log=lines)
+    settings = warehouse.LoadSettings(facts=FactOptions(line_order=True))
+    jobs.load_warehouse(spark, data, str(tmp_path / "warehouse"), settings=settings)
+    stored = bag(Database(spark, str(tmp_path / "warehouse")).read("facts"))
+    assert stored == bag(jobs.load_facts_file_order(spark, data))
+    assert {fact[3] for fact in stored} == {1, 2, 3, 4, 5, 6, 13, 14, 15, 16}
+
+
+def test_the_two_appends_start_from_an_empty_table_every_time(spark, tmp_path):
+    counts = [count(), count(day="2012-01-01"), count(hour=99)]
+    data = write_tables(tmp_path / "data", traffic_counts=counts, weather_log=log(report()))
+    for _ in range(2):
+        assert jobs.append_facts_no_limit(spark, data, str(tmp_path / "out")).count() == 14
+    assert Database(spark, str(tmp_path / "out")).read(quarantine.REJECTED_COUNTS).count() == 1
+
+
+def test_a_strict_reload_of_dirty_input_leaves_the_warehouse_readable(spark, tmp_path):
+    good = write_tables(tmp_path / "good", traffic_counts=[count()], weather_log=log(report()))
+    dirty = write_tables(
+        tmp_path / "dirty", traffic_counts=[count(hour=99)], weather_log=log(report(weather="Fog"))
+    )
+    folder = str(tmp_path / "warehouse")
+    jobs.load_warehouse(spark, good, folder)
+    with pytest.raises(quarantine.BadInputError):
+        jobs.load_warehouse(spark, dirty, folder, settings=warehouse.LoadSettings(strict=True))
+    with pytest.raises(quarantine.BadInputError):
+        jobs.load_facts(spark, dirty, folder, strict=True)
+    star = Star.stored(Database(spark, folder))
+    assert star.facts.count() == 7
+    assert set(bag(star.weathers.select("weather"))) == {("Light rain",), ("Not defined",)}
+
+
+def test_reports_refuse_an_unfinished_load(database):
+    warehouse.create_warehouse(database)
+    with pytest.raises(RuntimeError, match="has not finished"):
+        Star.stored(database)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.load_warehouse, jobs.load_facts, jobs.append_facts_no_limit, traffic_by_class]
+)
+def test_a_load_scans_the_log_once(spark, tmp_path, monkeypatch, job):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    def counted(read):
+        return lambda *given: (lines := read(*given)).mapInArrow(tally, lines.schema)
+
+    staged = job in (jobs.load_warehouse, jobs.load_facts)
+    owner, reader = (RawFolder, "read_log") if staged else (tables, "read_weather_log")
+    monkeypatch.setattr(owner, reader, counted(getattr(owner, reader)))
+    data = write_tables(tmp_path, traffic_counts=[count()], weather_log=log(report(), CUT_LINE))
+    job(spark, data).collect()
+    assert lines_read.value == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (jobs.export_wide_facts, "wide_facts"),
+        (jobs.export_sorted_weather_log, "sorted_observations"),
+    ],
+)
+def test_other_tools_find_only_the_latest_export_at_its_path(spark, tmp_path, job, name):
+    lists = {"area_authorities": [authority()], "area_regions": [region()]}
+    for text in ("first", "second"):
+        lines = log(report(weather=text))
+        data = write_tables(tmp_path / text, traffic_counts=[count()], weather_log=lines, **lists)
+        expected = ["second"] * job(spark, data, str(tmp_path / "out")).count()
+    path = f"{tmp_path}/out/{name}"
+    assert pq.read_table(path)["weather"].to_pylist() == expected
+    assert [row.weather for row in spark.read.parquet(path).collect()] == expected
+
+    (tmp_path / name).mkdir()
+    (tmp_path / name / "theirs.txt").touch()
+    with pytest.raises(FileExistsError, match="not an export"):
+        job(spark, data, str(tmp_path))
+    assert [file.name for file in (tmp_path / name).iterdir()] == ["theirs.txt"]

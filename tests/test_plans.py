@@ -2,9 +2,7 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from roadgauge.plans.counts import current_counts, valid_counts
 from roadgauge.plans.facts import build_facts
@@ -41,11 +39,9 @@ def test_copies_of_a_count_collapse_before_the_only_shuffle(spark, data_dir, cap
     assert "partial_max" in below and "partial_max" not in above
 
 
-def test_a_small_compressed_log_is_parsed_on_all_cores(spark, samples):
-    log = read_weather_log(spark, str(samples / "sf0.1"))
-    sizes = [row["count"] for row in log.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) == spark.sparkContext.defaultParallelism
-    assert sum(sizes) == pq.read_metadata(samples / "sf0.1" / "weather_log.parquet").num_rows
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.1"])
+def test_reading_the_log_is_a_plain_scan_at_any_size(spark, samples, capsys, sample):
+    assert "Exchange" not in plan_of(read_weather_log(spark, str(samples / sample)), capsys)
 
 
 def test_top_sites_are_cut_down_before_the_ranking_shuffle(spark, data_dir, capsys):

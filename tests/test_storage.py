@@ -11,7 +11,7 @@ from roadgauge.sources import batch_table, extracts, scratch
 from roadgauge.sources.batch_table import BatchTable
 from roadgauge.sources.catalog import Database
 from roadgauge.sources.tables import literal_table
-from tests.builders import bag, frame, log, region
+from tests.builders import bag, frame, region
 
 SCHEMA = "key INT, name STRING"
 
@@ -58,7 +58,9 @@ def test_missing_extracts_and_columns_are_reported(spark, tmp_path):
 def test_log_lines_are_numbered_across_splits(spark, tmp_path):
     lines = [f"line {number}" if number % 50 else "" for number in range(400)]
     raw = extracts.RawFolder(spark, str(tmp_path))
-    raw.write_log(frame(spark, "weather_log", log(*lines)[::-1]), in_order=True)
+    (tmp_path / extracts.WEATHER_LOG).mkdir()
+    for name, part in [("b", lines[150:]), ("a", lines[:150])]:
+        (tmp_path / extracts.WEATHER_LOG / name).write_text("\n".join(part))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     try:
         assert sorted(raw.read_log(numbered=True).collect()) == list(enumerate(lines, start=1))
@@ -182,3 +184,30 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_expiry_frees_this_runs_old_versions_and_nothing_else(spark, tmp_path):
+    def table():
+        return BatchTable(spark, str(tmp_path), SCHEMA, "key")
+
+    table().replace(0, literal_table(spark, [(0, "earlier run")], SCHEMA))
+    (earlier,) = tmp_path.glob("version_*")
+    (tmp_path / "notes.txt").write_text("someone else's")
+    current = table()
+    current.append(1, literal_table(spark, [(1, "untouched")], SCHEMA))
+    for batch in range(2, 21):
+        current.replace(batch, literal_table(spark, [(0, str(batch))], SCHEMA), [0])
+    assert current.expire(keep=2) == [str(earlier)]
+    assert len(list(tmp_path.glob("version_*"))) == 5
+    assert earlier.exists() and (tmp_path / "notes.txt").exists()
+    assert sorted(current.read().collect()) == [(0, "20"), (1, "untouched")]
+
+
+def test_expiry_keeps_a_folder_that_any_table_still_uses(spark, database):
+    rows = literal_table(spark, [(1, "a"), (0, "b")], SCHEMA)
+    database.split(rows, "key > 0", ("good", ["key"]), ("bad", ["name"]))
+    for size in range(3):
+        database.store("good", spark.range(size))
+    assert database.expire(keep=0) == []
+    assert len(list(local_path(database.folder).glob("good/version_*"))) == 2
+    assert (database.read("good").count(), database.read("bad").collect()) == (2, [("b",)])

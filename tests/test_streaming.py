@@ -111,3 +111,17 @@ def test_a_late_hour_joins_sessions_that_start_several_periods_apart(spark, tmp_
         (1, datetime(2007, 1, 1, 0), datetime(2007, 1, 4, 18), 31, 9),
         (1, datetime(2007, 1, 4, 22), datetime(2007, 1, 4, 22), 1, 1),
     ]
+
+
+def test_the_monitor_leaves_the_callers_session_alone_and_expires_its_versions(
+    spark, tmp_path, monkeypatch
+):
+    for site in range(4):
+        inbox = deliver(tmp_path / "inbox", arrow_table("traffic_counts", [count(site)]))
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"set {setting}"))
+    monkeypatch.setattr(DeliveryMonitor, "STATE_PARTITIONS", 2)
+    job = DeliveryMonitor(spark, str(tmp_path / "job"))
+    job.start(inbox, max_files=1, keep_versions=1).awaitTermination()
+    assert [row.row_count for row in job.result().collect()] == [4] * 4
+    assert len(list(tmp_path.glob("job/_checkpoint/state/0/[0-9]*"))) == 2
+    assert len(list(tmp_path.glob("job/delivery_windows/version_*"))) == 2
