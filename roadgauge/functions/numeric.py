@@ -10,6 +10,11 @@ def count_from_log(level: str) -> str:
     return f"least(greatest(expm1({level}), 0D), {2**31 - 1}D)"
 
 
+def is_outlier(count: str, usual: str) -> str:
+    """SQL for whether a count is beyond any rush hour, and beyond chance even on a quiet road."""
+    return f"({count} > 4 * {usual} + 10.5D)"
+
+
 def repeatable_mean(value: str) -> str:
     """SQL for the mean of numbers between -1 and 1, the same to the last bit in any row order.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from statistics import NormalDist
+from math import exp, sqrt
+from statistics import NormalDist, fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.classes import type_name, unpivot_classes
-from roadgauge.functions.numeric import count_from_log
+from roadgauge.functions.numeric import count_from_log, is_outlier
+from roadgauge.plans.counts import IS_DAYTIME, trusted_counts
 from roadgauge.schemas import VEHICLE_CLASSES
 from roadgauge.sources import scratch
 
@@ -20,36 +22,91 @@ _PRIOR_YEARS = 4
 _DEFAULT_SCATTER = 0.25
 # A year weighs this much of the one after it, because the counted sites change over time.
 _DISCOUNT = 0.8
-# A trend is followed for at most this many years after a series was last observed.
-_MAX_TREND_YEARS = 15
-# With fewer past forecasts to check, intervals rest on the normal distribution instead.
-_MIN_CALIBRATION_CHECKS = 100
+# In calibrating the intervals, the model's own error estimate counts as this many past forecasts.
+_PRIOR_CHECKS = 20
+# A year with less than this share of a usual year's counts is a mistyped date or barely begun.
+_MIN_YEAR_SHARE = 0.1
 
 _SERIES = ("authority", "vehicle_type_id")
+_SITE_SERIES = ("count_point_id", *_SERIES)
 
 
 def yearly_means(current: DataFrame) -> DataFrame:
-    """The ``mean`` hourly value per authority, year and class, leaving out negative error codes."""
-    means = current.groupBy("authority", "year").agg(
-        *(F.expr(f"avg(if({name} >= 0, {name}, NULL)) AS {name}") for name in VEHICLE_CLASSES)
+    """The ``mean`` daytime hour per authority, year and class, had all its sites been counted.
+
+    Each year counts other sites, so plain means mostly show which ones. Here a site only tells how
+    its years differ from each other, and the level is the mean of all the authority's sites.
+    """
+    site = f"OVER (PARTITION BY {', '.join(_SITE_SERIES)})"
+    visits = scratch.materialize(
+        _site_years(current)
+        .selectExpr("*", f"count(*) {site} AS n")
+        .selectExpr("*", f"year - avg(year) {site} AS x", f"level - avg(level) {site} AS y")
+    )
+    seven_classes = visits.groupBy("vehicle_type_id").agg(
+        F.expr("nvl(try_divide(sum(x * y), sum(x * x)), 0) AS growth"), F.max("year").alias("end")
     )
-    return unpivot_classes(means, ["authority", "year"], mean="{0}").where("mean IS NOT NULL")
+    site_level = "exp(level - y + growth * (end - year + x))"
+    yearly = (
+        visits.join(F.broadcast(seven_classes), "vehicle_type_id")
+        .groupBy(*_SERIES, "year")
+        .agg(
+            F.expr(f"sum({site_level} / n) AS levels"),
+            F.expr("sum(1 / n) AS sites"),
+            F.expr("max(growth * (year - end)) AS trend"),
+            F.expr("nvl(try_divide(sum(y - growth * x), sum(1 - 1 / n)), 0) AS departure"),
+        )
+    )
+    series = f"OVER (PARTITION BY {', '.join(_SERIES)})"
+    level = f"ln(sum(levels) {series} / sum(sites) {series}) + trend + departure"
+    return yearly.selectExpr(*_SERIES, "year", f"{count_from_log(level)} AS mean")
 
 
-def forecast(means: DataFrame, horizon: int = 5, coverage: float = 0.9) -> DataFrame:
-    """Extend yearly means ``horizon`` years past the end of the data, with a prediction interval.
+def _site_years(current: DataFrame) -> DataFrame:
+    """Each site's ``level`` per year and class: the log of its mean hour, adjusted for the time."""
+    counts = trusted_counts(current).where(IS_DAYTIME)
+    counts = scratch.materialize(
+        counts.select("count_point_id", "authority", "year", "hour", *VEHICLE_CLASSES)
+    )
+    counts = counts.where(F.col("year").isin(_counted_years(counts)))
+    levels = [F.avg(F.log1p(name)) for name in VEHICLE_CLASSES]
+    hours = counts.groupBy("hour").agg(*levels).collect()
+    summaries = []
+    for column, name in enumerate(VEHICLE_CLASSES, start=1):
+        middle = fmean(row[column] for row in hours) if hours else 0
+        shape = " ".join(f"WHEN {row.hour} THEN {exp(row[column] - middle)}D" for row in hours)
+        value = f"{name} / CASE hour {shape} WHEN NULL THEN 1D END"
+        summaries += F.expr(f"sum({value}) AS sum_{name}"), F.expr(f"max({value}) AS max_{name}")
+    keys = ["count_point_id", "authority", "year"]
+    sums = counts.groupBy(*keys).agg(F.expr("count(*) AS hours"), *summaries)
+    others = "try_divide(sum_{0} - max_{0}, hours - 1)"
+    mean = f"if({is_outlier('max_{0}', others)}, {others}, sum_{{0}} / hours)"
+    return unpivot_classes(sums, keys, level=f"log1p({mean})")
+
+
+def _counted_years(counts: DataFrame) -> list[int]:
+    """The years with a fair share of the counts that the average count's own year has."""
+    sizes = dict(counts.groupBy("year").count().collect())
+    usual = sum(size**2 for size in sizes.values()) / max(sum(sizes.values()), 1)
+    return [year for year, size in sizes.items() if size >= _MIN_YEAR_SHARE * usual]
+
+
+def forecast(
+    means: DataFrame, horizon: int = 5, coverage: float = 0.9, last_year: int | None = None
+) -> DataFrame:
+    """Extend yearly means ``horizon`` years past ``last_year``, by default their own last.
 
     ``lower`` and ``upper`` are meant to hold a year's observed mean with probability ``coverage``.
     Their width is calibrated by forecasting the last ``horizon`` known years from those before.
     """
     levels = scratch.materialize(means.selectExpr(*_SERIES, "year", "log1p(mean) AS level"))
-    data_end = levels.agg(F.max("year")).first()[0] or 0
+    data_end = last_year or levels.agg(F.max("year")).first()[0] or 0
     hindcast = _project(levels, data_end - horizon, horizon).join(levels, [*_SERIES, "year"])
-    checks, width = hindcast.selectExpr(
-        "count(*)", f"percentile(round(abs(level - expected) / spread, 2), {coverage})"
+    checks, errors = hindcast.selectExpr(
+        "count(*)", "nvl(sum(pow((level - expected) / spread, 2)), 0)"
     ).first()
-    if checks < _MIN_CALIBRATION_CHECKS:
-        width = NormalDist().inv_cdf(0.5 + coverage / 2)
+    calibration = sqrt((errors + _PRIOR_CHECKS) / (checks + _PRIOR_CHECKS))
+    width = calibration * NormalDist().inv_cdf(0.5 + coverage / 2)
 
     def volume(level: str, name: str) -> Column:
         return F.expr(f"{count_from_log(level)} AS {name}")
@@ -84,12 +141,11 @@ def _project(levels: DataFrame, known_until: int, horizon: int) -> DataFrame:
     residual = "greatest(syy - 2 * common_growth * sxy + pow(common_growth, 2) * sxx, 0)"
     scatter = f"({residual} + {_PRIOR_YEARS} * common_scatter) / (freedom + {_PRIOR_YEARS})"
     prior = f"{_GROWTH_SPREAD**-2}D"
-    ahead = f"least(year - last_year, {_MAX_TREND_YEARS}) - mean_x"
     growth = f"(sxy / scatter + common_growth * {prior}) / precision"
     return (
         series.join(F.broadcast(seven_classes), "vehicle_type_id")
         .selectExpr("*", f"explode(sequence({known_until + 1}, {known_until + horizon})) AS year")
-        .selectExpr("*", f"{scatter} AS scatter", f"{ahead} AS ahead")
+        .selectExpr("*", f"{scatter} AS scatter", "year - last_year - mean_x AS ahead")
         .selectExpr("*", f"sxx / scatter + {prior} AS precision")
         .selectExpr(
             *_SERIES,

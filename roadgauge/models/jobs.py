@@ -14,10 +14,12 @@ from roadgauge.sources.catalog import Database
 from roadgauge.sources.tables import read_counts, read_weather_log
 
 
-def similar_sites(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def similar_sites(
+    spark: SparkSession, data_dir: str, size: int = 5, exact: bool = False
+) -> DataFrame:
     """Find the sites with the most similar daily pattern, as stand-ins for one another."""
     shapes = profiles.site_profiles(current_flows(read_counts(spark, data_dir)))
-    return profiles.similar_sites(shapes, size)
+    return profiles.similar_sites(shapes, size, exact)
 
 
 def cluster_site_profiles(
@@ -73,7 +75,9 @@ def infer_rain_from_traffic(
     )
 
 
-def forecast_authority_flow(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
+def forecast_authority_flow(
+    spark: SparkSession, data_dir: str, horizon: int = 5, last_year: int | None = None
+) -> DataFrame:
     """Forecast each authority's mean hourly traffic per class, with 90% prediction intervals."""
     means = forecast.yearly_means(current_counts(read_counts(spark, data_dir)))
-    return forecast.forecast(means, horizon)
+    return forecast.forecast(means, horizon, last_year=last_year)

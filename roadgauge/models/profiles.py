@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.operators.curve_neighbours import approximate_neighbours
 from roadgauge.operators.kmeans import refine_clusters
 from roadgauge.operators.nearest_neighbours import nearest_neighbours
 from roadgauge.operators.numbering import number_in_order
@@ -32,9 +33,13 @@ def site_profiles(flows: DataFrame) -> DataFrame:
     )
 
 
-def similar_sites(profiles: DataFrame, size: int = 5, reach: float = 1.0) -> DataFrame:
-    """For each site, those with the nearest profiles. A ``reach`` below 1 may miss a few."""
-    neighbours = nearest_neighbours(profiles, SHARES, size, reach)
+def similar_sites(profiles: DataFrame, size: int = 5, exact: bool = False) -> DataFrame:
+    """For each site, those with the nearest profiles.
+
+    The search misses a few, and its work per site is fixed. That of the ``exact`` one grows.
+    """
+    search = nearest_neighbours if exact else approximate_neighbours
+    neighbours = search(profiles, SHARES, size)
     return neighbours.toDF("count_point_id", "position", "neighbour_id", "distance")
 
 

@@ -24,6 +24,7 @@ def refine_clusters(
     Each iteration is one aggregation to k rows. It stops once at most a ``tolerance`` share of the
     points is nearer to another cluster's mean. Returns the points with their final ``cluster`` and
     ``distance`` from its mean, and the means. A cluster that loses all its points disappears.
+    Raises ``RuntimeError`` rather than return clusters that ``max_iterations`` have not settled.
     """
     assignment = "cluster"
     centres, _ = _means(points, axes, assignment, assignment)
@@ -35,6 +36,8 @@ def refine_clusters(
         if moved <= tolerance:
             break
         assignment, centres = proposal, proposed_centres
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_iterations} iterations")
     cases = " ".join(f"WHEN {key} THEN {_cost(axes, mean)}" for key, mean in centres.items())
     assigned = points.withColumn("cluster", F.expr(assignment))
     return assigned.withColumn("distance", F.expr(f"sqrt(CASE cluster {cases} END)")), centres

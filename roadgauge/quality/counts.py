@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadgauge.functions.classes import unpivot_classes
 from roadgauge.functions.clock import date_sql, hour_to_timestamp
 from roadgauge.loads import quarantine
-from roadgauge.operators.joins import salted_join
+from roadgauge.operators.joins import dimension_join, salted_join
 from roadgauge.operators.sequences import collapse_runs
 from roadgauge.plans.counts import (
     COUNTED_HOUR,
@@ -22,6 +22,7 @@ from roadgauge.plans.counts import (
 )
 from roadgauge.plans.value_sets import value_sets
 from roadgauge.schemas import FLOW_CLASS, MOTOR_CLASSES, VEHICLE_CLASSES
+from roadgauge.sources import scratch
 from roadgauge.sources.catalog import Database
 
 
@@ -79,8 +80,12 @@ def wrong_subtotals(counts: DataFrame) -> DataFrame:
     wrong = summed.where("flow <> class_sum").select(
         *SITE_HOUR, "authority", "received_at", "flow", "class_sum"
     )
-    consistent = summed.where("flow = class_sum").groupBy(*SITE_HOUR)
-    last_consistent = consistent.agg(F.expr("max(received_at) AS consistent_at"))
+    wrong = scratch.materialize(wrong)
+    concerned = wrong.select(*SITE_HOUR).distinct()
+    consistent = dimension_join(summed.where("flow = class_sum"), concerned, SITE_HOUR)
+    last_consistent = consistent.groupBy(*SITE_HOUR).agg(
+        F.expr("max(received_at) AS consistent_at")
+    )
     return salted_join(wrong, last_consistent, SITE_HOUR, "left").select(
         "count_point_id",
         "authority",

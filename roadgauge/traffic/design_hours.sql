@@ -1,14 +1,42 @@
--- The hour that ranks like a full year's 30th, for sites counted twelve hours or more.
+-- The flow of a full year's 30th busiest hour: measured at long counts, and scaled up at short ones.
 -- needs: current_flows
-SELECT
-    count_point_id, year, hours, position, times[position] AS count_time, flows[position] AS flow,
-    flows[position] / nullif(list_avg(flows), 0) AS times_mean
-FROM (
+WITH trusted AS (
+    SELECT *, month(count_day) AS month, isodow(count_day) AS weekday
+    FROM (
+        SELECT *, [two_wheeled_motor_vehicles, cars_and_taxis, buses_and_coaches, lgvs, all_hgvs] AS motor
+        FROM current_flows
+    )
+    WHERE flow = list_sum(motor)
+        AND list_min(motor || [pedal_cycles]) >= 0
+        AND NOT list_contains(motor || [pedal_cycles, flow], 9999)
+), seasons AS (
+    SELECT month, weekday, sum(flow) / nullif(sum(baseline), 0) AS factor
+    FROM (
+        SELECT *, avg(flow) OVER site_hour AS baseline
+        FROM trusted
+        WINDOW site_hour AS (PARTITION BY count_point_id, hour)
+        QUALIFY count(*) OVER site_hour >= 2
+    )
+    GROUP BY ALL
+), typical AS (
+    SELECT count_point_id, year, median(flow / coalesce(nullif(factor, 0), 1)) AS typical_flow
+    FROM trusted LEFT JOIN seasons USING (month, weekday)
+    WHERE hour BETWEEN 7 AND 18
+    GROUP BY ALL
+), site_years AS (
     SELECT
-        count_point_id, year, count(*) AS hours, ((count(*) * 30 + 8783) // 8784)::INT AS position,
-        list(count_time ORDER BY flow DESC, count_time) AS times,
+        count_point_id, year, count(*) AS hours, typical_flow,
+        if(count(*) >= 336, (count(*) * 30 + 8783) // 8784, NULL)::INT AS position,
         list(flow ORDER BY flow DESC) AS flows
-    FROM current_flows
-    GROUP BY count_point_id, year
-    HAVING count(*) >= 12
+    FROM trusted JOIN typical USING (count_point_id, year)
+    WHERE flow <= 4 * typical_flow + 10.5
+    GROUP BY count_point_id, year, typical_flow
+    HAVING count(*) >= 8
 )
+SELECT
+    count_point_id, year, hours, typical_flow, position,
+    coalesce(
+        flows[position],
+        typical_flow * (SELECT median(round(flows[position] / nullif(typical_flow, 0), 3)) FROM site_years)
+    ) AS flow
+FROM site_years

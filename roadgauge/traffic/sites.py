@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.functions.clock import with_calendar
+from roadgauge.functions.numeric import is_outlier
 from roadgauge.operators.joins import dimension_join
-from roadgauge.plans.counts import IS_DAYTIME
+from roadgauge.plans.counts import IS_DAYTIME, SITE_HOUR, trusted_counts
+from roadgauge.sources import scratch
 
 # Splits whose errors differ by less than this fraction count as equally good.
 _TIE_TOLERANCE = 1e-9
 _HOURS_PER_YEAR = 366 * 24
+# From two weeks on, a site's own hours show its near-peak: its very busiest one is passed over.
+_LONG_COUNT_HOURS = 14 * 24
 
 
 def busiest_sites(flows: DataFrame, members: DataFrame, size: int = 10) -> DataFrame:
@@ -35,26 +40,36 @@ def busiest_sites(flows: DataFrame, members: DataFrame, size: int = 10) -> DataF
     ).where(f"position <= {size}")
 
 
-def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 12) -> DataFrame:
-    """The flow that roads are sized for: that of a year's ``exceeded_hours``-th busiest hour.
+def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 8) -> DataFrame:
+    """The ``flow`` that roads are sized for: that of a year's ``exceeded_hours``-th busiest hour.
 
-    A site that was counted for part of the year gets the same share of its counted hours, so a
-    single day gives its peak and a month its third busiest hour. Sites with less than
-    ``min_hours``, by default one standard count, get no row.
+    Error codes, wrong subtotals and outliers are left out first. A long count then takes the hour
+    at the same share of its own, at ``position``. A short count has no position: its
+    ``typical_flow``, the median daytime hour adjusted for month and weekday, is scaled up by the
+    median ratio of the long counts, and its flow is null if there are none. Sites with less than
+    ``min_hours`` in a year get no row.
     """
+    trusted = with_calendar(scratch.materialize(trusted_counts(flows).select(*SITE_HOUR, "flow")))
+    # At most 84 rows: one per month and weekday.
+    seasons = F.broadcast(seasonal_factors(trusted))
+    same_season = F.expr("month = month(count_day) AND weekday = weekday(count_day) + 1")
     site_year = "PARTITION BY count_point_id, year"
-    ranked = flows.selectExpr(
-        "count_point_id",
-        "year",
-        f"count(*) OVER ({site_year}) AS hours",
-        f"row_number() OVER ({site_year} ORDER BY flow DESC, count_time) AS position",
-        "count_time",
-        "flow",
-        f"try_divide(flow, avg(flow) OVER ({site_year})) AS times_mean",
-    )
-    return ranked.where(
-        f"hours >= {min_hours} AND position = ceil(hours * {exceeded_hours} / {_HOURS_PER_YEAR})"
+    adjusted = f"if({IS_DAYTIME}, flow / coalesce(nullif(factor, 0), 1), NULL)"
+    position = f"int(ceil(hours * {exceeded_hours} / {_HOURS_PER_YEAR}))"
+    site_years = scratch.materialize(
+        trusted.join(seasons, same_season, "left")
+        .selectExpr("*", f"percentile({adjusted}, 0.5) OVER ({site_year}) AS typical_flow")
+        .where(f"NOT {is_outlier('flow', 'typical_flow')}")
+        .groupBy("count_point_id", "year", "typical_flow")
+        .agg(F.expr("count(*) AS hours"), F.expr("sort_array(collect_list(flow), false) AS flows"))
+        .selectExpr("*", f"if(hours >= {_LONG_COUNT_HOURS}, {position}, NULL) AS position")
+        .selectExpr("* EXCEPT (flows)", "get(flows, position - 1) AS measured")
+        .where(f"hours >= {min_hours}")
     )
+    # Rounded ratios are few, so their exact median needs little memory at any number of sites.
+    ratio = site_years.selectExpr("median(round(try_divide(measured, typical_flow), 3))").first()[0]
+    flow = F.coalesce("measured", F.col("typical_flow") * F.lit(ratio)).alias("flow")
+    return site_years.select("count_point_id", "year", "hours", "typical_flow", "position", flow)
 
 
 def seasonal_factors(flows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.operators.joins import with_group_total
 from roadgauge.operators.sequences import with_near_neighbours
 from roadgauge.plans.matching import SILENCE_MINUTES
 from roadgauge.sources import scratch
@@ -15,9 +16,7 @@ def transitions(entries: DataFrame) -> DataFrame:
     pairs = with_near_neighbours(
         entries, ["authority"], "epoch_minute", SILENCE_MINUTES - 1, ["weather"]
     )
-    # After the aggregation this window has one row per following condition.
-    total = "sum(transitions) OVER (PARTITION BY authority, from_weather)"
-    return (
+    tallies = (
         pairs.where("next_weather IS NOT NULL")
         .withColumnsRenamed({"weather": "from_weather", "next_weather": "to_weather"})
         .groupBy("authority", "from_weather", "to_weather")
@@ -25,8 +24,9 @@ def transitions(entries: DataFrame) -> DataFrame:
             F.expr("count(*) AS transitions"),
             F.expr("sum(next_epoch_minute - epoch_minute) / count(*) AS mean_minutes"),
         )
-        .selectExpr("*", f"transitions / {total} AS probability")
     )
+    totalled = with_group_total(tallies, ["authority", "from_weather"], total="transitions")
+    return totalled.selectExpr("*", "transitions / total AS probability").drop("total")
 
 
 def outlook(entries: DataFrame, steps: int = 6) -> DataFrame:

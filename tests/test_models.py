@@ -2,10 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from roadgauge.models import forecast, jobs
 from roadgauge.operators import nearest_neighbours
+from roadgauge.operators.curve_neighbours import approximate_neighbours
+from roadgauge.operators.kmeans import refine_clusters
 from roadgauge.plans.counts import current_counts
 from roadgauge.schemas import VEHICLE_CLASSES
 from roadgauge.sources.catalog import Database
@@ -33,13 +36,14 @@ def profiles(folder: str) -> pd.DataFrame:
     return means.div(means.sum(axis=1), axis=0).dropna()
 
 
-def test_similar_sites_are_nearly_always_the_true_nearest(spark, larger_sample, monkeypatch):
+@pytest.mark.parametrize("exact", [False, True])
+def test_similar_sites_are_nearly_always_the_true_nearest(spark, larger_sample, monkeypatch, exact):
     monkeypatch.setattr(nearest_neighbours, "LEAF_SIZE", 64)
     shapes = profiles(larger_sample)
     distances = np.linalg.norm(shapes.values[:, None] - shapes.values, axis=2)
     np.fill_diagonal(distances, np.inf)
 
-    found = jobs.similar_sites(spark, larger_sample).toPandas()
+    found = jobs.similar_sites(spark, larger_sample, exact=exact).toPandas()
     site, other = (shapes.index.get_indexer(found[c]) for c in ("count_point_id", "neighbour_id"))
     assert len(found) == 5 * len(shapes)
     np.testing.assert_allclose(found.distance, distances[site, other])
@@ -150,8 +154,10 @@ def test_rain_scores_are_even_without_training_labels(spark, tmp_path):
     assert bag(jobs.infer_rain_from_traffic(spark, folder)["is_rainy", "score"]) == {(None, 0.5): 1}
 
 
-def test_forecast_intervals_cover_held_out_years(spark, larger_sample):
-    means = forecast.yearly_means(current_counts(read_counts(spark, larger_sample)))
+@pytest.mark.parametrize(("sample", "widest"), [("sf0.01", 4), ("sf0.1", 2)])
+def test_forecast_intervals_cover_held_out_years(spark, samples, sample, widest):
+    """In the smaller sample an authority's year rests on a day or two, so its ranges are wider."""
+    means = forecast.yearly_means(current_counts(read_counts(spark, str(samples / sample))))
     found = forecast.forecast(means.where("year <= 2013")).toPandas()
     history = means.toPandas().sort_values("year")
     history["type_name"] = [VEHICLE_CLASSES[type_id - 1] for type_id in history.vehicle_type_id]
@@ -160,6 +166,8 @@ def test_forecast_intervals_cover_held_out_years(spark, larger_sample):
 
     assert set(found.year) == set(range(2014, 2019))
     assert 0.85 <= held_out["mean"].between(held_out.lower, held_out.upper).mean() <= 0.95
+    motor = found.query("type_name == 'all_motor_vehicles'")
+    assert (motor.upper / motor.lower).median() < widest
     errors = np.log1p(held_out[["forecast", "naive"]]).sub(np.log1p(held_out["mean"]), axis=0)
     assert (errors.forecast**2).mean() < (errors.naive**2).mean()
 
@@ -169,3 +177,57 @@ def test_forecast_continues_steady_growth(spark):
     schema = "authority STRING, year INT, vehicle_type_id INT, mean DOUBLE"
     for row in forecast.forecast(literal_table(spark, rows, schema)).collect():
         assert row.forecast == pytest.approx(1000 * 1.03 ** (row.year - 2000), rel=0.01)
+
+
+def test_an_old_series_keeps_its_trend_and_its_interval_keeps_widening(spark):
+    rows = [("A", 1970 + n, 3, 1000 * 1.03**n) for n in range(10)]
+    schema = "authority STRING, year INT, vehicle_type_id INT, mean DOUBLE"
+    found = forecast.forecast(literal_table(spark, rows, schema), last_year=2019).toPandas()
+    np.testing.assert_allclose(found.forecast, 1000 * 1.03 ** (found.year - 1970), rtol=0.01)
+    assert (np.diff(found.sort_values("year").eval("upper / lower")) > 0).all()
+
+
+def test_neither_dirt_nor_the_choice_of_sites_moves_a_forecast(spark, tmp_path):
+    def visit(site: int, year: int, hour: int, factor: int = 1) -> dict:
+        flow = round(factor * (300 if site % 2 else 100) * 1.02 ** (year - 2000))
+        return count(site, "A", f"{year}-06-01", hour, cars(flow))
+
+    def cars_forecast(name: str, rows: list[dict]) -> dict[int, float]:
+        data = write_tables(tmp_path / name, traffic_counts=rows)
+        found = jobs.forecast_authority_flow(spark, data)
+        return dict(found.where("type_name = 'cars_and_taxis'")["year", "forecast"].collect())
+
+    # Busy sites are counted in odd years and quiet ones in even years.
+    visits = [(site, year) for year in range(2000, 2012) for site in range(year % 2, 20, 2)]
+    clean = [visit(*site_year, hour) for site_year in visits for hour in range(7, 19)]
+    # Made-up dirt: an error code, a tenfold typo and a mistyped year.
+    dirt = [count(1, "A", "2011-06-01", 8, cars(9999)), visit(3, 2011, 9, 10), visit(5, 2091, 9)]
+    expected = {year: 200 * 1.02 ** (year - 2000) for year in range(2012, 2017)}
+    assert cars_forecast("clean", clean) == pytest.approx(expected, rel=0.01)
+    assert cars_forecast("dirty", clean + dirt) == pytest.approx(expected, rel=0.01)
+
+
+@pytest.mark.parametrize("size", [4_000, 40_000])
+def test_the_same_work_per_site_finds_the_neighbours_among_ten_times_the_sites(spark, size):
+    vectors = np.random.default_rng(0).dirichlet([30] * 12, size)
+    axes = [f"x{n}" for n in range(12)]
+    points = spark.createDataFrame(pa.table([np.arange(size), *vectors.T], ["id", *axes]))
+    found = approximate_neighbours(points, axes, 5).toPandas()
+    assert len(found) == 5 * size
+    right = [
+        rows.distance.values <= np.sort(np.linalg.norm(vectors - vectors[site], axis=1))[5] + 1e-12
+        for site, rows in found[found.id < 400].groupby("id")
+    ]
+    assert np.mean(right) >= 0.9
+
+
+def test_equal_and_few_points_still_get_their_neighbours(spark):
+    for size, neighbours in [(1, 0), (3, 2), (300, 5)]:
+        found = approximate_neighbours(spark.range(size).selectExpr("id", "0D AS x"), ["x"], 5)
+        assert found.where("id <> neighbour AND distance = 0").count() == size * neighbours
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    points = spark.range(100).selectExpr("id / 100 AS x", "int(id > 1) AS cluster")
+    with pytest.raises(RuntimeError, match="not settled"):
+        refine_clusters(points, ["x"], max_iterations=2)
