@@ -59,13 +59,15 @@ class MinHash:
             " bands array<long>, signature array<long>",
         )
 
-    def estimate(self, first: str, second: str) -> str:
-        """SQL for the similarity of two signatures, corrected for low bits that agree by chance."""
-        words = self.minima // 64
-        planes = [range(word, self.bits * words, words) for word in range(words)]
-        unequal = [" | ".join(f"({first}[{i}] ^ {second}[{i}])" for i in same) for same in planes]
-        differing = " + ".join(f"bit_count({bits})" for bits in unequal)
-        return f"(1 - ({differing}) / {self.minima * (1 - self._chance)}D)"
+    def sizes_allow(self, size: int, others: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes could reach the threshold if one held the other."""
+        return 100 * np.minimum(size, others) >= self.percent * np.maximum(size, others)
+
+    def estimate(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """One signature's similarity to each of others, corrected for bits that agree by chance."""
+        planes = (signature ^ others).view(np.uint64).reshape(-1, self.bits, self.minima // 64)
+        differing = np.bitwise_count(np.bitwise_or.reduce(planes, axis=1)).sum(axis=1)
+        return 1 - differing / (self.minima * (1 - self._chance))
 
     def least_estimate(self) -> float:
         """The lowest estimate that a pair at the threshold could plausibly get."""

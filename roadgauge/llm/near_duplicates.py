@@ -8,33 +8,22 @@ the same groups as all pairs would:
 2. In buckets that still hold several groups, the members outside the largest group are compared
    with all members of other groups.
 
-Large buckets are cut into blocks, and no task compares more than two blocks at a time. Packed
-signatures screen the pairs inside the join; only the texts of those that pass are read again.
+Near copies meet in many buckets. Those with the same leader, or the same largest group, are
+therefore merged into one *crowd*, in which ``tiles`` compares each pair once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadgauge.llm.batches import slices
-from roadgauge.llm.documents import ROW_KEY, TEXT_BYTES, with_decisions
+from roadgauge.llm.documents import with_decisions
 from roadgauge.llm.minhash import MinHash
+from roadgauge.llm.tiles import link_crowds
 from roadgauge.operators.components import connected_components
-from roadgauge.operators.joins import dimension_join, salted_join, shuffle_join
+from roadgauge.operators.joins import dimension_join, salted_join
 from roadgauge.sources.scratch import materialize
 
-# A block has about this many members, and fewer if together they have more shingles than this.
-BLOCK_MEMBERS = 512
-BLOCK_SHINGLES = 2_000_000
-_LINKS_PER_BATCH = 10_000
-
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and more.
@@ -82,106 +71,33 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _linked_groups(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``group`` of every ``node`` that has a link."""
     members = _shared_buckets(nodes)
-    alone = members.selectExpr("*", "node AS group", "node = leader AS probes")
-    groups = _groups(_confirm(docs, _screen(alone, minhash), minhash))
+    led = members.selectExpr("leader AS crowd", "node", "node AS group", "node = leader AS probes")
+    groups = _groups(link_crowds(docs, nodes, led, minhash))
 
     placed = dimension_join(members, groups, ["node"], "left")
     unsettled = _unsettled(placed.withColumn("group", F.coalesce("group", "node")))
-    return _groups(groups.union(_confirm(docs, _screen(unsettled, minhash), minhash)))
+    return _groups(groups.union(link_crowds(docs, nodes, unsettled, minhash)))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of every bucket that has several, each with its block and signature."""
-    entries = nodes.selectExpr("explode(bands) AS bucket", "node", "n_shingles")
-    blocks = f"greatest(count(*) / {BLOCK_MEMBERS}, sum(n_shingles) / {BLOCK_SHINGLES})"
+    """Each ``node`` of every ``bucket`` that has several, with the bucket's ``leader``."""
+    entries = nodes.selectExpr("explode(bands) AS bucket", "node")
     buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("node").alias("leader"),
-        F.expr(f"int(ceil({blocks})) AS blocks"),
+        F.count("*").alias("size"), F.min("node").alias("leader")
     )
     shared = materialize(buckets.where("size > 1").drop("size"))
-    members = salted_join(entries.drop("n_shingles"), shared, ["bucket"])
-    details = nodes.select("node", "row_key", "n_shingles", "signature")
-    members = shuffle_join(members, details, ["node"])
-    return materialize(members.selectExpr("*", "pmod(hash(node), blocks) AS block"))
+    return materialize(salted_join(entries, shared, ["bucket"]))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several groups; those outside the largest group are probes."""
+    """The crowds of buckets with several groups; members outside the largest group are probes."""
     sizes = members.groupBy("bucket", "group").count()
     buckets = sizes.groupBy("bucket").agg(
-        F.max_by("group", "count").alias("largest"), F.count("*").alias("groups")
+        F.expr("min(struct(-count, group)).group AS crowd"), F.count("*").alias("groups")
     )
     mixed = materialize(buckets.where("groups > 1").drop("groups"))
-    return dimension_join(members, mixed, ["bucket"]).selectExpr("*", "group <> largest AS probes")
-
-
-def _screen(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Pairs of a probe and a member of another group whose sizes and signatures allow a link.
-
-    A pair is listed once, under the ``tile`` of one bucket's two blocks that hold it.
-    """
-    end = "struct(node, group, row_key)"
-    others = members.selectExpr("*", f"{end} AS member")
-    probes = members.where("probes").selectExpr(
-        "bucket",
-        "explode(sequence(0, blocks - 1)) AS block",
-        "block AS probe_block",
-        "n_shingles AS probe_shingles",
-        "signature AS probe_signature",
-        f"{end} AS probe",
-    )
-    possible = f"""
-        group <> probe.group AND (NOT probes OR node > probe.node)
-        AND 100 * least(n_shingles, probe_shingles)
-            >= {minhash.percent} * greatest(n_shingles, probe_shingles)
-        AND {minhash.estimate("signature", "probe_signature")} >= {minhash.least_estimate()}D"""
-    pairs = shuffle_join(others, probes, ["bucket", "block"], condition=possible).selectExpr(
-        "least(member, probe) AS earlier",
-        "greatest(member, probe) AS later",
-        "xxhash64(bucket, least(block, probe_block), greatest(block, probe_block)) AS tile",
-    )
-    return pairs.groupBy("earlier", "later").agg(F.min("tile").alias("tile"))
-
-
-def _confirm(docs: DataFrame, pairs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between groups that full sets bear out. A text moves once per tile, not per pair."""
-    ends = pairs.selectExpr("tile", "stack(2, earlier, NULL, later, earlier.node) AS (end, other)")
-    wanted = ends.groupBy("tile", "end").agg(F.collect_list("other").alias("partners"))
-    wanted = materialize(wanted.select("tile", "end.*", "partners"))
-    keys = materialize(wanted.select("row_key").distinct())
-    texts = dimension_join(docs.selectExpr(ROW_KEY, TEXT_BYTES), keys, ["row_key"])
-    tiles = shuffle_join(wanted, texts.dropDuplicates(["row_key"]), ["row_key"]).drop("row_key")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return materialize(tiles.mapInArrow(partial(_link_tiles, minhash), "node long, group long"))
-
-
-def _link_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in slices(batches) for row in batch.to_pylist())
-    tiles = groupby(rows, itemgetter("tile"))
-    links = (link for _, members in tiles for link in _link_tile(minhash, members))
-    while some := list(islice(links, _LINKS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
-
-
-def _link_tile(minhash: MinHash, members: Iterable[dict]) -> list[dict]:
-    """Point each group of a tile to the smallest that it reaches, skipping pairs already joined."""
-    sets, groups, parents = {}, {}, {}
-
-    def root(group: int) -> int:
-        while (parent := parents.get(group, group)) != group:
-            parents[group] = parents.get(parent, parent)
-            group = parent
-        return group
-
-    for member in members:
-        node = member["node"]
-        sets[node], groups[node] = minhash.shingles(member["text"]), member["group"]
-        for partner in member["partners"]:
-            low, high = sorted((root(groups[node]), root(groups[partner])))
-            if low != high and minhash.similar(sets[node], sets[partner]):
-                parents[high] = low
-    return [{"node": group, "group": root(group)} for group in parents]
+    crowds = dimension_join(members, mixed, ["bucket"])
+    return crowds.selectExpr("crowd", "node", "group", "group <> crowd AS probes")
 
 
 def _groups(links: DataFrame) -> DataFrame:
