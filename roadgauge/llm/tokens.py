@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import os
+import struct
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -29,9 +29,11 @@ PIECE_SCHEMA = pa.schema(
 )
 
 _ID = np.dtype("<u4")
-_CACHED_CHUNKS = 600_000
+_CACHED_CHUNKS = 1_300_000
 _CACHED_BYTES = 16 << 20
-_CHUNKS_AT_ONCE = 2048
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print with characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def tokenize_into_pieces(
@@ -47,8 +49,8 @@ def tokenize_into_pieces(
     with null or repeated ids are each a document. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, _splits_at_words(definition)))
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(nvl(text, '')) AS text")
     return texts.mapInArrow(
         partial(_cut_batches, shared, piece_tokens, end_id), from_arrow_schema(PIECE_SCHEMA)
     )
@@ -82,11 +84,12 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
 class _Encoder:
     """Tokenizes each distinct word once, which is several times faster than whole texts."""
 
-    def __init__(self, definition: str, splits_at_words: bool):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_words = splits_at_words
+        self._model = self._tokenizer.model
+        self._splits_at_words = _splits_at_words(definition)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -101,28 +104,35 @@ class _Encoder:
         chunks = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct = pa.array(self._look_up(chunks.dictionary.to_pylist()), pa.large_binary())
-        ids, id_offsets = flat_bytes(distinct.take(chunks.indices))
+        distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, id_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
         return [ids[a:z].tobytes() for a, z in pairwise(id_offsets[np.searchsorted(cuts, offsets)])]
 
     def _look_up(self, chunks: list[str]) -> list[bytes]:
         if len(self._known) > _CACHED_CHUNKS or self._known_bytes > _CACHED_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        self._known_bytes += sum(map(len, new))
-        for start in range(0, len(new), _CHUNKS_AT_ONCE):
-            some = new[start : start + _CHUNKS_AT_ONCE]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._known.update(zip(some, (np.array(e.ids, _ID).tobytes() for e in encoded)))
-        return [self._known[chunk] for chunk in chunks]
+        found = map(self._known.get, chunks)
+        return [ids or self._tokenize(chunk) for chunk, ids in zip(chunks, found)]
+
+    def _tokenize(self, chunk: str) -> bytes:
+        """Learn a chunk's ids. A plain word needs no splitting, and goes straight to the model."""
+        if self._splits_at_words and chunk.removeprefix(" ").isalpha():
+            spelt = chunk.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelt)]
+        else:
+            ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        packed = self._known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+        self._known_bytes += len(chunk)
+        return packed
 
 
 def _cut_batches(
     tokenizer: Broadcast, piece_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # A task has one core, and the tokenizer would start a thread for each of the machine's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder, end = _Encoder(*tokenizer.value), np.array(end_id, _ID).tobytes()
+    # A Python worker keeps its copy of a broadcast between tasks, and with it the words it knows.
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = _Encoder(tokenizer.value["definition"])
+    encoder, end = tokenizer.value["encoder"], np.array(end_id, _ID).tobytes()
     for batch in slices(batches):
         pieces = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
