@@ -7,7 +7,6 @@ from zlib import crc32
 import pytest
 
 import corpus_pipeline
-from roadgauge.llm import jobs
 from tests.llm.corpus import odd_rows, read_rows, write_corpus
 from tests.llm.test_packing import assert_gapless, plain_ids
 
