@@ -125,15 +125,14 @@ def drop_unidentified(
 
 
 def _sample(docs: DataFrame, training: Training) -> DataFrame:
-    """Excerpts of the texts with the lowest hashes. Only hashes are shuffled to choose them."""
+    """Each language has a fixed number of slots, and each slot takes its text of lowest hash."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).selectExpr(
         "string(lang) AS lang", "text", f"xxhash64(text, {training.seed}) AS draw"
     )
+    slots = labelled.groupBy("lang", F.pmod("draw", F.lit(training.rows_per_language)))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # Spark applies a limit on the row number in every task before the window's shuffle.
-    ranked = labelled.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = ranked.where(f"place <= {training.rows_per_language}")
-    chosen = chosen.orderBy("place", "lang").limit(training.max_rows)
+    ranked = slots.agg(F.min("draw").alias("draw")).withColumn("place", place)
+    chosen = ranked.orderBy("place", "lang").limit(training.max_rows).select("lang", "draw")
     start = f"pmod(draw, greatest(length(text) - {training.excerpt_chars}, 0) + 1) + 1"
     excerpts = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").selectExpr(
         "lang", f"substring(text, int({start}), {training.excerpt_chars}) AS excerpt"
