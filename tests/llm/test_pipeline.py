@@ -7,14 +7,15 @@ from zlib import crc32
 import pytest
 
 import corpus_pipeline
+from roadgauge.operators import joins
 from tests.llm.corpus import odd_rows, read_rows, write_corpus
 from tests.llm.test_packing import assert_gapless, plain_ids
 
 FOOTER = "This is the footer of all of the sites."
 
 
-@pytest.fixture(scope="module")
-def outcome(spark, samples, tmp_path_factory):
+@pytest.fixture(scope="module", params=["broadcast", "salted"])
+def outcome(request, spark, samples, tmp_path_factory):
     """The input, and each stage's result, for a corpus with one made-up case for every stage."""
     rows = read_rows(samples / "sf0.001")
     known = {row[1] for row in rows}
@@ -38,6 +39,9 @@ def outcome(spark, samples, tmp_path_factory):
         return stage(session, docs, data_dir)
 
     with pytest.MonkeyPatch.context() as patch:
+        if request.param == "salted":
+            patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+            patch.setattr(joins, "ROWS_PER_SLICE", 2)
         stages = [(name, partial(noting_input, stage)) for name, stage in corpus_pipeline.STAGES]
         patch.setattr(corpus_pipeline, "STAGES", stages)
         results.append(corpus_pipeline.run(spark, folder))
