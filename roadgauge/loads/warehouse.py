@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from roadgauge.loads import dimensions
 from roadgauge.loads.facts import load_facts, screen_inputs
 from roadgauge.plans.counts import valid_counts
-from roadgauge.plans.dimensions import weather_dimension
+from roadgauge.plans.dimensions import keyed_conditions
 from roadgauge.plans.facts import FactOptions, build_facts
-from roadgauge.plans.observations import screen_lines
+from roadgauge.plans.observations import parse_lines, screen_lines
 from roadgauge.plans.star import Star
 from roadgauge.schemas import CALENDAR_YEARS, WAREHOUSE_SCHEMAS
 from roadgauge.session import run_together
@@ -145,31 +145,30 @@ def resume_load(
 def store_star(inputs: Inputs, warehouse: Database) -> Star:
     """Store the five tables of a default load, without quarantines, and return the stored star.
 
-    The log is parsed once, for the facts and the weathers, while the other tables are stored.
+    Facts and weathers share one parse of the log. It is cached and not written, so that the counts
+    can be reduced meanwhile.
     """
-    spark = warehouse.spark
-
-    def store_from_log() -> None:
-        lines, counts, *_ = run_together(
-            spark,
-            partial(screen_lines, inputs.weather_log.select("value")),
-            partial(valid_counts, inputs.counts),
-            *(partial(dimensions.declare, warehouse, table) for table in ("facts", "weathers")),
-        )
-        run_together(
-            spark,
-            lambda: warehouse.overwrite("facts", build_facts(counts, lines.accepted)),
-            lambda: warehouse.overwrite("weathers", weather_dimension(lines)),
-        )
+    parsed = parse_lines(inputs.weather_log.select("value")).where("weather IS NOT NULL")
+    parsed = parsed.select("status", "authority", "epoch_minute", "weather").persist()
+
+    def store(table: str, plan: Callable[[], DataFrame]) -> None:
+        rows, _ = run_together(warehouse.spark, plan, partial(dimensions.declare, warehouse, table))
+        warehouse.overwrite(table, rows)
+
+    def plan_facts() -> DataFrame:
+        return build_facts(valid_counts(inputs.counts), parsed.where("status = 'ok'"))
 
-    with scratch.short_lived_steps(spark):
+    try:
         run_together(
-            spark,
-            store_from_log,
+            warehouse.spark,
+            partial(store, "weathers", partial(keyed_conditions, parsed)),
+            partial(store, "facts", plan_facts),
             partial(dimensions.load_dates, warehouse),
             partial(dimensions.load_vehicle_types, warehouse),
             partial(dimensions.load_authorities, warehouse, inputs.authorities, inputs.regions),
         )
+    finally:
+        parsed.unpersist()
     return Star(**{table: warehouse.read(table) for table in WAREHOUSE_SCHEMAS})
 
 

@@ -44,7 +44,13 @@ def region_members(dimension: DataFrame) -> DataFrame:
 
 def weather_dimension(log: DataFrame | Screened) -> DataFrame:
     """Every distinct condition in the log under its key, and a row for unknown weather."""
-    keyed = with_weather_key(conditions(log).distinct()).selectExpr("weather_id AS id", "weather")
+    return keyed_conditions(conditions(log))
+
+
+def keyed_conditions(lines: DataFrame) -> DataFrame:
+    """The weather dimension of lines that are already parsed and all have a ``weather``."""
+    distinct = lines.select("weather").distinct()
+    keyed = with_weather_key(distinct).selectExpr("weather_id AS id", "weather")
     unknown = [(UNKNOWN_WEATHER_ID, UNKNOWN_WEATHER)]
     return keyed.union(literal_table(keyed.sparkSession, unknown, WAREHOUSE_SCHEMAS["weathers"]))
 
