@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadgauge.functions.classes import type_name, unpivot_classes
 from roadgauge.functions.numeric import count_from_log, is_outlier
-from roadgauge.plans.counts import IS_DAYTIME, trusted_counts
+from roadgauge.plans.counts import DAYTIME_HOURS, IS_DAYTIME, trusted_counts
 from roadgauge.schemas import VEHICLE_CLASSES
 from roadgauge.sources import scratch
 
@@ -74,8 +74,9 @@ def _site_years(current: DataFrame) -> DataFrame:
     summaries = []
     for column, name in enumerate(VEHICLE_CLASSES, start=1):
         middle = fmean(row[column] for row in hours) if hours else 0
-        shape = " ".join(f"WHEN {row.hour} THEN {exp(row[column] - middle)}D" for row in hours)
-        value = f"{name} / CASE hour {shape} WHEN NULL THEN 1D END"
+        factors = {row.hour: exp(row[column] - middle) for row in hours}
+        shape = ", ".join(f"{hour}, {factors.get(hour, 1)}D" for hour in DAYTIME_HOURS)
+        value = f"{name} / map({shape})[hour]"
         summaries += F.expr(f"sum({value}) AS sum_{name}"), F.expr(f"max({value}) AS max_{name}")
     keys = ["count_point_id", "authority", "year"]
     sums = counts.groupBy(*keys).agg(F.expr("count(*) AS hours"), *summaries)
