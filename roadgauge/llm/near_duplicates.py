@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from roadgauge.llm.documents import with_decisions
 from roadgauge.llm.minhash import MinHash
-from roadgauge.llm.tiles import link_crowds
+from roadgauge.llm.tiles import link_crowds, without_loners
 from roadgauge.operators.components import connected_components
-from roadgauge.operators.joins import dimension_join, salted_join
+from roadgauge.operators.joins import dimension_join, salted_join, shuffle_join
 from roadgauge.sources.scratch import materialize
 
 
@@ -70,13 +70,19 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _linked_groups(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``group`` of every ``node`` that has a link."""
+
+    def signed(crowds: DataFrame) -> DataFrame:
+        details = nodes.select("node", "row_key", "n_shingles", "signature")
+        return materialize(shuffle_join(crowds.distinct(), details, ["node"]))
+
     members = _shared_buckets(nodes)
     led = members.selectExpr("leader AS crowd", "node", "node AS group", "node = leader AS probes")
-    groups = _groups(link_crowds(docs, nodes, led, minhash))
+    groups = _groups(link_crowds(docs, signed(led), minhash))
 
     placed = dimension_join(members, groups, ["node"], "left")
     unsettled = _unsettled(placed.withColumn("group", F.coalesce("group", "node")))
-    return _groups(groups.union(link_crowds(docs, nodes, unsettled, minhash)))
+    hopeful = without_loners(docs, signed(unsettled), minhash)
+    return _groups(groups.union(link_crowds(docs, hopeful, minhash)))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:

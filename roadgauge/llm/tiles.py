@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadgauge.llm.batches import slices
 from roadgauge.llm.documents import ROW_KEY, TEXT_BYTES
 from roadgauge.llm.minhash import MinHash
-from roadgauge.operators.joins import dimension_join, shuffle_join
+from roadgauge.operators.joins import dimension_join, salted_join, shuffle_join
 from roadgauge.sources.scratch import materialize
 
 # A block has about this many members, and fewer if together they have more shingles than this.
@@ -31,29 +32,61 @@ BLOCK_SHINGLES = 2_000_000
 _ROWS_PER_BATCH = 10_000
 
 
-def link_crowds(
-    docs: DataFrame, nodes: DataFrame, crowds: DataFrame, minhash: MinHash
-) -> DataFrame:
+def link_crowds(docs: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """Links, as ``node`` and ``group``, that join all groups between which full sets are similar.
 
-    ``crowds`` has ``crowd``, ``node``, ``group`` and whether the node ``probes``. ``nodes`` has
-    each node's signature and the ``row_key`` of its text in ``docs``.
+    The stored ``members`` have ``crowd``, ``node``, ``group``, whether the node ``probes``, its
+    ``n_shingles`` and ``signature``, and the ``row_key`` of its text in ``docs``.
     """
-    details = nodes.select("node", "row_key", "n_shingles", "signature")
-    tiles = _tiles(materialize(shuffle_join(crowds.distinct(), details, ["node"])))
+    tiles = _tiles(members)
     plausible = materialize(_per_tile(tiles, partial(_screen, minhash), tiles.schema))
-    keys = plausible.select("row_key").distinct()
-    texts = dimension_join(docs.selectExpr(ROW_KEY, TEXT_BYTES), keys, ["row_key"])
-    filled = shuffle_join(plausible, texts.dropDuplicates(["row_key"]), ["row_key"])
+    filled = _with_texts(plausible, docs)
     return materialize(_per_tile(filled, partial(_confirm, minhash), "node long, group long"))
 
 
+def without_loners(docs: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Take those members out of the large crowds that cannot have a link there.
+
+    A link needs the threshold's share of a member's shingles to occur in another group. Documents
+    that merely share a passage fall short, and counting shows that without comparing any two.
+    """
+    sizes = members.groupBy("crowd").agg(F.count_if("probes").alias("crowd_probes"))
+    large = sizes.where(f"crowd_probes > {BLOCK_MEMBERS}")
+    if large.isEmpty():
+        return members
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [minhash.shingles(text) for text in batch["text"].to_pylist()]
+            owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+            listed = batch.select(["node", "group"]).take(owners)
+            yield listed.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    marked = dimension_join(members, large, ["crowd"], "left")
+    crowded = marked.where("crowd_probes > 0").select("node", "group", "row_key").distinct()
+    shingles = materialize(
+        _with_texts(crowded, docs).mapInArrow(list_shingles, "node long, group long, shingle long")
+    )
+    spread = shingles.groupBy("shingle").agg(F.expr("min(group) < max(group) AS shared"))
+    shared = salted_join(shingles.drop("group"), spread.where("shared"), ["shingle"])
+    counted = shuffle_join(marked, shared.groupBy("node").count(), ["node"], "left")
+    able = f"crowd_probes IS NULL OR 100 * count >= {minhash.percent} * n_shingles"
+    return materialize(counted.where(able).select(*members.columns))
+
+
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each ``row_key``'s text. Only the texts that are asked for are shuffled."""
+    keys = rows.select("row_key").distinct()
+    texts = dimension_join(docs.selectExpr(ROW_KEY, TEXT_BYTES), keys, ["row_key"])
+    return shuffle_join(rows, texts.dropDuplicates(["row_key"]), ["row_key"])
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Each member in every ``tile`` in which it ``asks`` as a probe or ``answers`` one."""
 
     def blocks(of: str) -> str:
         by_size = f"sum(if({of}, n_shingles, 0)) / {BLOCK_SHINGLES}"
-        return f"ceil(greatest(count_if({of}) / {BLOCK_MEMBERS}, {by_size}))"
+        return f"ceil(greatest(count_if({of}) / {BLOCK_MEMBERS}, {by_size}, 1))"
 
     grids = members.groupBy("crowd").agg(
         F.expr(f"{blocks('probes')} AS height"), F.expr(f"{blocks('true')} AS width")

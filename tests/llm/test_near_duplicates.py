@@ -60,14 +60,29 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert bag(found) == groups_by_brute_force(rows)
 
 
-def test_a_large_loose_group_is_linked_without_listing_its_pairs(spark, monkeypatch):
-    per_tile, moved = tiles._per_tile, []
+@pytest.fixture
+def moved(monkeypatch) -> list[int]:
+    """How many rows each step hands to the tiles."""
+    per_tile, sizes = tiles._per_tile, []
 
     def counting(rows, *arguments):
-        moved.append(rows.count())
+        sizes.append(rows.count())
         return per_tile(rows, *arguments)
 
     monkeypatch.setattr(tiles, "_per_tile", counting)
+    return sizes
+
+
+def test_documents_that_only_share_a_passage_are_not_compared(spark, moved, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 20)
+    texts = [f"{words('passage', 100)} {words(f'own{n}x', 40)}" for n in range(600)]
+    found = find_near_duplicates(frame(spark, enumerate([*texts, f"{texts[-1]} more"])))
+    assert bag(found.where("NOT kept")["doc_id", "component_id"]) == {(600, 599): 1}
+    # Only small crowds, which skip the counting, reach the second pass.
+    assert max(moved[2:]) < len(texts) / 10
+
+
+def test_a_large_loose_group_is_linked_without_listing_its_pairs(spark, moved):
     # Every copy is near the original, which comes last, and most just miss each other.
     random, original = Random(1), words("base", 150)
     rows = [*((n, edited(original, 4, random)) for n in range(799)), (799, original)]
