@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import exp, sqrt
+from math import exp
 from statistics import NormalDist, fmean
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,8 @@ _DEFAULT_SCATTER = 0.25
 _DISCOUNT = 0.8
 # In calibrating the intervals, the model's own error estimate counts as this many past forecasts.
 _PRIOR_CHECKS = 20
+# A month and weekday's effect starts from this many counting days without any.
+_PRIOR_VISITS = 5
 # A year with less than this share of a usual year's counts is a mistyped date or barely begun.
 _MIN_YEAR_SHARE = 0.1
 
@@ -35,7 +37,8 @@ def yearly_means(current: DataFrame) -> DataFrame:
     """The ``mean`` daytime hour per authority, year and class, had all its sites been counted.
 
     Each year counts other sites, so plain means mostly show which ones. Here a site only tells how
-    its years differ from each other, and the level is the mean of all the authority's sites.
+    its years differ, beyond what their months and weekdays explain, and the level is the mean of
+    all the authority's sites.
     """
     site = f"OVER (PARTITION BY {', '.join(_SITE_SERIES)})"
     visits = scratch.materialize(
@@ -46,15 +49,22 @@ def yearly_means(current: DataFrame) -> DataFrame:
     seven_classes = visits.groupBy("vehicle_type_id").agg(
         F.expr("nvl(try_divide(sum(x * y), sum(x * x)), 0) AS growth"), F.max("year").alias("end")
     )
+    detrended = visits.join(F.broadcast(seven_classes), "vehicle_type_id")
+    # At most 84 rows per class: one for each month and weekday.
+    seasons = detrended.groupBy("vehicle_type_id", "season").agg(
+        F.expr(f"sum(y - growth * x) / (sum(1 - 1 / n) + {_PRIOR_VISITS}) AS usual")
+    )
+    residual = f"y - growth * x - usual + avg(usual) {site} AS residual"
     site_level = "exp(level - y + growth * (end - year + x))"
     yearly = (
-        visits.join(F.broadcast(seven_classes), "vehicle_type_id")
+        detrended.join(F.broadcast(seasons), ["vehicle_type_id", "season"])
+        .selectExpr("*", residual)
         .groupBy(*_SERIES, "year")
         .agg(
             F.expr(f"sum({site_level} / n) AS levels"),
             F.expr("sum(1 / n) AS sites"),
             F.expr("max(growth * (year - end)) AS trend"),
-            F.expr("nvl(try_divide(sum(y - growth * x), sum(1 - 1 / n)), 0) AS departure"),
+            F.expr("nvl(try_divide(sum(residual), sum(1 - 1 / n)), 0) AS departure"),
         )
     )
     series = f"OVER (PARTITION BY {', '.join(_SERIES)})"
@@ -66,7 +76,7 @@ def _site_years(current: DataFrame) -> DataFrame:
     """Each site's ``level`` per year and class: the log of its mean hour, adjusted for the time."""
     counts = trusted_counts(current).where(IS_DAYTIME)
     counts = scratch.materialize(
-        counts.select("count_point_id", "authority", "year", "hour", *VEHICLE_CLASSES)
+        counts.select("count_point_id", "authority", "count_day", "year", "hour", *VEHICLE_CLASSES)
     )
     counts = counts.where(F.col("year").isin(_counted_years(counts)))
     levels = [F.avg(F.log1p(name)) for name in VEHICLE_CLASSES]
@@ -79,10 +89,11 @@ def _site_years(current: DataFrame) -> DataFrame:
         value = f"{name} / map({shape})[hour]"
         summaries += F.expr(f"sum({value}) AS sum_{name}"), F.expr(f"max({value}) AS max_{name}")
     keys = ["count_point_id", "authority", "year"]
-    sums = counts.groupBy(*keys).agg(F.expr("count(*) AS hours"), *summaries)
+    season = F.expr("month(min(count_day)) * 7 + weekday(min(count_day)) AS season")
+    sums = counts.groupBy(*keys).agg(F.expr("count(*) AS hours"), season, *summaries)
     others = "try_divide(sum_{0} - max_{0}, hours - 1)"
     mean = f"if({is_outlier('max_{0}', others)}, {others}, sum_{{0}} / hours)"
-    return unpivot_classes(sums, keys, level=f"log1p({mean})")
+    return unpivot_classes(sums, [*keys, "season"], level=f"log1p({mean})")
 
 
 def _counted_years(counts: DataFrame) -> list[int]:
@@ -103,11 +114,11 @@ def forecast(
     levels = scratch.materialize(means.selectExpr(*_SERIES, "year", "log1p(mean) AS level"))
     data_end = last_year or levels.agg(F.max("year")).first()[0] or 0
     hindcast = _project(levels, data_end - horizon, horizon).join(levels, [*_SERIES, "year"])
-    checks, errors = hindcast.selectExpr(
-        "count(*)", "nvl(sum(pow((level - expected) / spread, 2)), 0)"
+    checks, needed = hindcast.selectExpr(
+        "count(*)", f"nvl(percentile(round(abs(level - expected) / spread, 2), {coverage}), 0)"
     ).first()
-    calibration = sqrt((errors + _PRIOR_CHECKS) / (checks + _PRIOR_CHECKS))
-    width = calibration * NormalDist().inv_cdf(0.5 + coverage / 2)
+    modelled = NormalDist().inv_cdf(0.5 + coverage / 2)
+    width = (checks * needed + _PRIOR_CHECKS * modelled) / (checks + _PRIOR_CHECKS)
 
     def volume(level: str, name: str) -> Column:
         return F.expr(f"{count_from_log(level)} AS {name}")
