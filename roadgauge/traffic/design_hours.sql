@@ -18,25 +18,28 @@ WITH trusted AS (
         QUALIFY count(*) OVER site_hour >= 2
     )
     GROUP BY ALL
-), typical AS (
-    SELECT count_point_id, year, median(flow / coalesce(nullif(factor, 0), 1)) AS typical_flow
+), peaks AS (
+    SELECT
+        count_point_id, year,
+        quantile_cont(flow / coalesce(nullif(factor, 0), 1), 0.875) AS usual_peak
     FROM trusted LEFT JOIN seasons USING (month, weekday)
     WHERE hour BETWEEN 7 AND 18
     GROUP BY ALL
 ), site_years AS (
     SELECT
-        count_point_id, year, count(*) AS hours, typical_flow,
+        count_point_id, year, count(*) AS hours, usual_peak,
         if(count(*) >= 336, (count(*) * 30 + 8783) // 8784, NULL)::INT AS position,
         list(flow ORDER BY flow DESC) AS flows
-    FROM trusted JOIN typical USING (count_point_id, year)
-    WHERE flow <= 4 * typical_flow + 10.5
-    GROUP BY count_point_id, year, typical_flow
+    FROM trusted JOIN peaks USING (count_point_id, year)
+    WHERE flow <= 4 * usual_peak + 10.5
+    GROUP BY count_point_id, year, usual_peak
     HAVING count(*) >= 8
 )
 SELECT
-    count_point_id, year, hours, typical_flow, position,
+    count_point_id, year, hours, usual_peak, position,
     coalesce(
         flows[position],
-        typical_flow * (SELECT median(round(flows[position] / nullif(typical_flow, 0), 3)) FROM site_years)
+        usual_peak * (SELECT median(round(flows[position] / nullif(usual_peak, 0), 3)) FROM site_years),
+        usual_peak
     ) AS flow
 FROM site_years

@@ -45,9 +45,9 @@ def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 8)
 
     Error codes, wrong subtotals and outliers are left out first. A long count then takes the hour
     at the same share of its own, at ``position``. A short count has no position: its
-    ``typical_flow``, the median daytime hour adjusted for month and weekday, is scaled up by the
-    median ratio of the long counts, and its flow is null if there are none. Sites with less than
-    ``min_hours`` in a year get no row.
+    ``usual_peak``, which an eighth of its daytime hours exceed once adjusted for month and weekday,
+    is scaled up by the median ratio of the long counts, or taken as it is if there are none of
+    those. Sites with less than ``min_hours`` in a year get no row.
     """
     trusted = with_calendar(scratch.materialize(trusted_counts(flows).select(*SITE_HOUR, "flow")))
     # At most 84 rows: one per month and weekday.
@@ -58,18 +58,18 @@ def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 8)
     position = f"int(ceil(hours * {exceeded_hours} / {_HOURS_PER_YEAR}))"
     site_years = scratch.materialize(
         trusted.join(seasons, same_season, "left")
-        .selectExpr("*", f"percentile({adjusted}, 0.5) OVER ({site_year}) AS typical_flow")
-        .where(f"NOT {is_outlier('flow', 'typical_flow')}")
-        .groupBy("count_point_id", "year", "typical_flow")
+        .selectExpr("*", f"percentile({adjusted}, 0.875) OVER ({site_year}) AS usual_peak")
+        .where(f"NOT {is_outlier('flow', 'usual_peak')}")
+        .groupBy("count_point_id", "year", "usual_peak")
         .agg(F.expr("count(*) AS hours"), F.expr("sort_array(collect_list(flow), false) AS flows"))
         .selectExpr("*", f"if(hours >= {_LONG_COUNT_HOURS}, {position}, NULL) AS position")
         .selectExpr("* EXCEPT (flows)", "get(flows, position - 1) AS measured")
         .where(f"hours >= {min_hours}")
     )
     # Rounded ratios are few, so their exact median needs little memory at any number of sites.
-    ratio = site_years.selectExpr("median(round(try_divide(measured, typical_flow), 3))").first()[0]
-    flow = F.coalesce("measured", F.col("typical_flow") * F.lit(ratio)).alias("flow")
-    return site_years.select("count_point_id", "year", "hours", "typical_flow", "position", flow)
+    ratio = site_years.selectExpr("median(round(try_divide(measured, usual_peak), 3))").first()[0]
+    flow = F.coalesce("measured", F.col("usual_peak") * (ratio or 1.0)).alias("flow")
+    return site_years.select("count_point_id", "year", "hours", "usual_peak", "position", flow)
 
 
 def seasonal_factors(flows: DataFrame) -> DataFrame:
