@@ -4,6 +4,8 @@ Each stage takes all documents that the one before it kept. Its result is stored
 shared checkpoint folder and read again, so a lost executor never costs more than part of a stage.
 The first four stages return their input's columns, whatever these are. Nulls, repeated rows, long
 texts and empty tables are treated as each stage's operator describes.
+
+The stages that run Python lower the session's Arrow batch size, unless it has been set.
 """
 
 from __future__ import annotations
@@ -20,9 +22,18 @@ from roadgauge.llm.packing import SEQUENCE_TOKENS, Packing
 from roadgauge.llm.tokens import tokenize_into_pieces
 from roadgauge.sources import scratch
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Each task holds several copies of a batch outside the heap, and the default is 64 MB."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those in which no learnt language prevails."""
+    _use_small_batches(spark)
     identifier = fit_language_identifier(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
     return drop_unidentified(docs, identifier)
 
@@ -42,16 +53,19 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the folder's ``benchmark`` table."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and return each piece's place in a training sequence."""
+    _use_small_batches(spark)
     pieces = tokenize_into_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), SEQUENCE_TOKENS)
     return Packing(pieces).placements()
 

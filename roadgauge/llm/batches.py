@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -21,6 +21,8 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of ``size`` bytes, plus the rest of their last row."""
     for batch in batches:
+        # Workers are reused, and Arrow would keep all memory that any earlier task once needed.
+        pa.default_memory_pool().release_unused()
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         part = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
         starts = np.flatnonzero(np.diff(part, prepend=-1))

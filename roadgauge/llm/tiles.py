@@ -29,7 +29,7 @@ from roadgauge.sources.scratch import materialize
 # A block has about this many members, and fewer if together they have more shingles than this.
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 2_000_000
-_ROWS_PER_BATCH = 10_000
+_ROWS_AT_ONCE = 512
 
 
 def link_crowds(docs: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -113,9 +113,14 @@ def _per_tile(
     """Apply ``work`` to each tile's rows. Most tiles are tiny, so many share an Arrow batch."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (
+            row
+            for batch in batches
+            for start in range(0, len(batch), _ROWS_AT_ONCE)
+            for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+        )
         results = (row for _, tile in groupby(rows, itemgetter("tile")) for row in work(list(tile)))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
+        while some := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some)
 
     return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(apply, schema)

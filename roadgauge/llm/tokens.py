@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,8 +30,7 @@ PIECE_SCHEMA = pa.schema(
 )
 
 _ID = np.dtype("<u4")
-_CACHED_CHUNKS = 1_300_000
-_CACHED_BYTES = 16 << 20
+_CACHED_BYTES = 24 << 20
 # Byte-level vocabularies spell the bytes that Latin-1 cannot print with characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
 _BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
@@ -49,7 +49,7 @@ def tokenize_into_pieces(
     with null or repeated ids are each a document. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = docs.sparkSession.sparkContext.broadcast((definition, _splits_at_words(definition)))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(nvl(text, '')) AS text")
     return texts.mapInArrow(
         partial(_cut_batches, shared, piece_tokens, end_id), from_arrow_schema(PIECE_SCHEMA)
@@ -84,14 +84,13 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
 class _Encoder:
     """Tokenizes each distinct word once, which is several times faster than whole texts."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, splits_at_words: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._splits_at_words = _splits_at_words(definition)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._splits_at_words = splits_at_words
+        self._known = pa.schema({"chunk": pa.large_string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids."""
@@ -104,35 +103,38 @@ class _Encoder:
         chunks = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        ids, id_offsets = flat_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return [ids[a:z].tobytes() for a, z in pairwise(id_offsets[np.searchsorted(cuts, offsets)])]
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_CHUNKS or self._known_bytes > _CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = map(self._known.get, chunks)
-        return [ids or self._tokenize(chunk) for chunk, ids in zip(chunks, found)]
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Arrow holds those known in a quarter of a dict's memory."""
+        if self._known.nbytes > _CACHED_BYTES:
+            self._known = self._known.schema.empty_table()
+        places = pc.index_in(self._known["chunk"], chunks)
+        found = places.drop_null().to_numpy()
+        found_ids = self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(chunks)), found)
+        new = chunks.take(missing)
+        new_ids = pa.array(map(self._tokenize, new.to_numpy(zero_copy_only=False)), pa.binary())
+        if len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"chunk": new, "ids": new_ids})])
+        order = np.argsort(np.concatenate([found, missing]))
+        return pa.concat_arrays([*found_ids.chunks, new_ids]).take(order)
 
     def _tokenize(self, chunk: str) -> bytes:
-        """Learn a chunk's ids. A plain word needs no splitting, and goes straight to the model."""
+        """A plain word needs no splitting, and goes straight to the tokenizer's model."""
         if self._splits_at_words and chunk.removeprefix(" ").isalpha():
             spelt = chunk.encode().decode("latin-1").translate(_BYTE_SPELLING)
             ids = [token.id for token in self._model.tokenize(spelt)]
         else:
             ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        packed = self._known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-        self._known_bytes += len(chunk)
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _cut_batches(
     tokenizer: Broadcast, piece_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # A Python worker keeps its copy of a broadcast between tasks, and with it the words it knows.
-    if "encoder" not in tokenizer.value:
-        tokenizer.value["encoder"] = _Encoder(tokenizer.value["definition"])
-    encoder, end = tokenizer.value["encoder"], np.array(end_id, _ID).tobytes()
+    encoder, end = _Encoder(*tokenizer.value), np.array(end_id, _ID).tobytes()
     for batch in slices(batches):
         pieces = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
@@ -142,3 +144,5 @@ def _cut_batches(
             for piece, (a, z) in enumerate(pairwise(cuts)):
                 pieces.append((doc_id, piece, a, z - a, ids[a * _ID.itemsize : z * _ID.itemsize]))
         yield pa.record_batch(list(zip(*pieces)), schema=PIECE_SCHEMA)
+    del encoder
+    pa.default_memory_pool().release_unused()
