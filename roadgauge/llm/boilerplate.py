@@ -25,11 +25,9 @@ _DOUBT = 6
 
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """A narrow row per non-blank line: ``row_key``, ``site``, ``position`` and ``line_hash``."""
-    lines = docs.select(
-        F.expr(ROW_KEY),
-        F.xxhash64(site).alias("site"),
-        F.posexplode(F.split("text", "\n")).alias("position", "line"),
-    )
+    # Selected beside the generator, the key would digest the whole text again for every line.
+    keyed = docs.select(F.expr(ROW_KEY), F.xxhash64(site).alias("site"), "text")
+    lines = keyed.selectExpr("row_key", "site", r"posexplode(split(text, '\n')) (position, line)")
     lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r"))).where("line <> ''")
     return lines.selectExpr("row_key", "site", "position", "xxhash64(line) AS line_hash")
 

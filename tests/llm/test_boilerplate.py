@@ -36,3 +36,9 @@ def test_only_estimates_near_the_threshold_are_recounted(spark):
     found = widespread_lines(occurrences, min_sites=1000, sketch_bits=8).collect()
     assert sorted(row.sites for row in found if row.exact) == list(range(1000, 1011))
     assert [row.sites for row in found if not row.exact] == [pytest.approx(4000, rel=3 * 1.04 / 16)]
+
+
+def test_a_text_is_digested_once_and_not_for_each_line(spark, capsys):
+    line_occurrences(frame(spark, [(1, "a\nb")]).repartition(1)).explain()
+    after_split, before_split = capsys.readouterr().out.split("Generate")
+    assert "sha2" in before_split and "sha2" not in after_split
