@@ -3,7 +3,9 @@
 Of every few consecutive k-grams only that with the smallest hash is kept as a fingerprint
 (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). The choice depends on nothing outside those
 k-grams, so two texts that share a whole window of words share a fingerprint inside it. Joined
-fingerprints are then extended over the real words on both sides, which makes the result exact.
+fingerprints are then extended to the windows around them, and these are compared by their real
+words, which makes the result exact. A document only meets the items with which it shares a whole
+window, so a stock phrase that thousands of items and documents use pairs none of them.
 
 A bitmap of fixed size, set by the benchmark's fingerprints, stops most of the corpus's before the
 join. A larger benchmark only lets more of them through.
@@ -29,18 +31,13 @@ from roadgauge.sources.scratch import materialize
 
 # Lower-cases A-Z and turns all other ASCII but digits into spaces.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-_PRINTS = (
-    "prints array<struct<hash: long, position: long, size: int, gram: binary,"
-    " before: array<binary>, after: array<binary>>>"
-)
+_PRINTS = "prints array<struct<hash: long, window: int, start: long, context: array<binary>>>"
 _PRINT_TYPE = pa.struct(
     {
         "hash": pa.int64(),
-        "position": pa.int64(),
-        "size": pa.int32(),
-        "gram": pa.binary(),
-        "before": pa.list_(pa.binary()),
-        "after": pa.list_(pa.binary()),
+        "window": pa.int32(),
+        "start": pa.int64(),
+        "context": pa.list_(pa.binary()),
     }
 )
 
@@ -71,23 +68,6 @@ class Winnowing:
         positions = np.flatnonzero(chosen)
         return positions, grams[positions], size
 
-    def describe(
-        self, words: list[bytes], positions: np.ndarray, hashes: np.ndarray, size: int
-    ) -> list[tuple]:
-        """Fingerprints with the words that a window around them could cover, nearest first."""
-        reach = self.window_words - size
-        return [
-            (
-                gram_hash,
-                at,
-                size,
-                b" ".join(words[at : at + size]),
-                words[max(at - reach, 0) : at][::-1],
-                words[at + size : at + size + reach],
-            )
-            for at, gram_hash in zip(positions.tolist(), hashes.tolist())
-        ]
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
@@ -103,20 +83,13 @@ def find_contamination(
     one item, and a null item id is the empty string. Documents with null or repeated ids are each
     judged on their own. Other columns are ignored, and either table may be empty.
     """
-    items = benchmark.selectExpr("coalesce(string(item_id), '') AS item", TEXT_BYTES).mapInArrow(
-        partial(_fingerprint_items, winnowing), f"item string, window long, {_PRINTS}"
+    scanned, found, held = _shared_windows(docs, benchmark, winnowing)
+    named = salted_join(found.select("row", "passage").distinct(), held, ["passage"])
+    evidence = found.selectExpr("row", "struct(start, end) AS run").unionByName(
+        named.select("row", "item"), allowMissingColumns=True
     )
-    wanted = materialize(items.selectExpr("item", "window", "inline(prints)"))
-    windows = [row.window for row in wanted.select("window").distinct().collect()]
-    scanned = docs.selectExpr("bigint(doc_id) AS doc_id", ROW_KEY, TEXT_BYTES).mapInArrow(
-        partial(_fingerprint_documents, winnowing, windows, _bitmap(wanted, winnowing)),
-        f"doc_id long, row_key binary, n_words long, {_PRINTS}",
-    )
-    scanned = materialize(scanned.selectExpr("*", "monotonically_increasing_id() AS row"))
-
-    runs = _shared_runs(scanned.selectExpr("row", "inline(prints)"), wanted)
     words = "flatten(transform(collect_set(run), run -> sequence(run.start, run.end - 1)))"
-    hits = runs.groupBy("row").agg(
+    hits = evidence.groupBy("row").agg(
         F.expr(f"sort_array(array_distinct({words})) AS hit"),
         F.expr("sort_array(collect_set(item)) AS items"),
     )
@@ -137,26 +110,55 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
 ) -> DataFrame:
     """The documents without any hit, with all their columns."""
-    hit = find_contamination(docs, benchmark, winnowing).where("n_hit > 0")
+    scanned, found, _ = _shared_windows(docs, benchmark, winnowing)
+    hit = shuffle_join(scanned.where("size(prints) > 0"), found.select("row").distinct(), ["row"])
     verdicts = materialize(hit.selectExpr("row_key", "true AS contaminated").distinct())
     return with_decisions(docs, verdicts).where("contaminated IS NULL").select("document.*")
 
 
-def _shared_runs(prints: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Extend equal fingerprints in both directions, and keep the runs that fill a window."""
-
-    def agreeing(side: str) -> str:
-        equal = f"zip_with({side}, item_{side}, (a, b) -> coalesce(a = b, false))"
-        return f"(array_position(array_append({equal}, false), false) - 1)"
-
-    lookup = wanted.selectExpr(
-        "hash", "gram", "item", "window", "before AS item_before", "after AS item_after"
+def _shared_windows(
+    docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three stored tables: the documents by ``row``, the windows found in them, and the items'."""
+    items = benchmark.selectExpr("coalesce(string(item_id), '') AS item", TEXT_BYTES).mapInArrow(
+        partial(_fingerprint_items, winnowing), f"item string, {_PRINTS}"
     )
-    start, end = f"position - {agreeing('before')}", f"position + size + {agreeing('after')}"
-    runs = salted_join(prints, lookup, ["hash", "gram"]).selectExpr(
-        "row", "item", "window", f"struct({start} AS start, {end} AS end) AS run"
+    wanted = materialize(items.selectExpr("item", "inline(prints)"))
+    windows = [row.window for row in wanted.select("window").distinct().collect()]
+    scanned = docs.selectExpr("bigint(doc_id) AS doc_id", ROW_KEY, TEXT_BYTES).mapInArrow(
+        partial(_fingerprint_documents, winnowing, windows, _bitmap(wanted, winnowing)),
+        f"doc_id long, row_key binary, n_words long, {_PRINTS}",
     )
-    return runs.where("run.end - run.start >= window")
+    scanned = materialize(scanned.selectExpr("*", "monotonically_increasing_id() AS row"))
+
+    prints = scanned.selectExpr("row", "inline(prints)")
+    hits = salted_join(prints, wanted.select("hash").distinct(), ["hash"])
+    held = materialize(_extend(wanted, "item").select("passage", "item").distinct())
+    found = salted_join(_extend(hits, "row"), held.select("passage").distinct(), ["passage"])
+    return scanned, materialize(found), held
+
+
+def _extend(prints: DataFrame, owner: str) -> DataFrame:
+    """Every window around a fingerprint: its ``start``, ``end`` and words, the ``passage``."""
+    shifted = prints.selectExpr("*", "explode(sequence(0, size(context) - window)) AS shift")
+    words = "CAST(slice(context, shift + 1, window) AS array<string>)"
+    return shifted.selectExpr(
+        owner,
+        "start + shift AS start",
+        "start + shift + window AS end",
+        f"binary(array_join({words}, ' ')) AS passage",
+    )
+
+
+def _with_context(
+    words: list[bytes], window: int, positions: np.ndarray, hashes: np.ndarray, size: int
+) -> list[tuple]:
+    """Fingerprints with the words that a window around them could cover, and where those start."""
+    starts = np.maximum(positions + size - window, 0)
+    return [
+        (gram_hash, window, start, words[start : at + window])
+        for gram_hash, start, at in zip(hashes.tolist(), starts.tolist(), positions.tolist())
+    ]
 
 
 def _bitmap(wanted: DataFrame, winnowing: Winnowing) -> Broadcast:
@@ -172,14 +174,14 @@ def _fingerprint_items(
     winnowing: Winnowing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        windows, prints = [], []
+        prints = []
         for text in batch["text"].to_pylist():
             words = text.translate(_FOLD).split()
-            windows.append(min(max(len(words), 1), winnowing.window_words))
-            chosen = winnowing.select(word_hashes(words), windows[-1])
-            prints.append(winnowing.describe(words, *chosen))
+            window = min(max(len(words), 1), winnowing.window_words)
+            chosen = winnowing.select(word_hashes(words), window)
+            prints.append(_with_context(words, window, *chosen))
         prints = pa.array(prints, pa.list_(_PRINT_TYPE))
-        yield pa.record_batch({"item": batch["item"], "window": windows, "prints": prints})
+        yield pa.record_batch({"item": batch["item"], "prints": prints})
 
 
 def _fingerprint_documents(
@@ -197,7 +199,7 @@ def _fingerprint_documents(
             for window in windows:
                 positions, grams, size = winnowing.select(hashes, window)
                 passing = np.flatnonzero(bits[(grams >> 6) % len(bits)] >> (grams & 63) & 1)
-                found += winnowing.describe(words, positions[passing], grams[passing], size)
+                found += _with_context(words, window, positions[passing], grams[passing], size)
             sizes.append(len(words))
             prints.append(found)
         yield pa.record_batch(

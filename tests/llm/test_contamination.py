@@ -1,5 +1,7 @@
 """Winnowing finds every shared window, and extension finds exactly its words."""
 
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -46,3 +48,32 @@ def test_only_the_contaminated_rows_of_an_id_are_dropped(spark):
     assert kept.columns == docs.columns
     assert bag(kept["doc_id", "text"]) == {(1, "clean"): 2, (None, None): 1}
     assert drop_contaminated(docs, frame(spark, [], "benchmark")).count() == 5
+
+
+def test_a_stock_phrase_names_only_the_item_that_continues_alike(spark):
+    phrase = words("stock", 9)
+    items = frame(spark, [(n, f"{phrase} answer{n} end") for n in range(300)], "benchmark")
+    docs = frame(spark, [(n, f"so {phrase} answer{n + 299}") for n in range(300)])
+    hit = find_contamination(docs, items).where("n_hit > 0 OR size(items) > 0")
+    assert hit["doc_id", "spans", "items"].collect() == [(0, [(1, 11)], ["299"])]
+
+
+def test_texts_of_two_words_match_brute_force(spark):
+    random = Random(0)
+    items = [random.choices("ab", k=random.randint(7, 16)) for _ in range(12)]
+    texts = [random.choices("ab", k=random.randint(0, 60)) for _ in range(200)]
+    docs = frame(spark, enumerate(map(" ".join, texts)))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), "benchmark")
+    found = sorted(find_contamination(docs, benchmark).collect())
+    for row, text in zip(found, texts, strict=True):
+        hit, named = set(), set()
+        for number, item in enumerate(items):
+            size = min(len(item), 10)
+            windows = [item[at : at + size] for at in range(len(item) - size + 1)]
+            for at in (at for at in range(len(text)) if text[at : at + size] in windows):
+                hit.update(range(at, at + size))
+                named.add(str(number))
+        assert {word for span in row.spans for word in range(*span)} == hit
+        assert (row.n_hit, row["items"]) == (len(hit), sorted(named))
+    clean = [(row.doc_id,) for row in found if not row.n_hit]
+    assert sorted(drop_contaminated(docs, benchmark).select("doc_id").collect()) == clean
