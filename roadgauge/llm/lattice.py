@@ -6,7 +6,7 @@ the pieces' probabilities (Kudo, "Subword Regularization", 2018).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import count, pairwise
 
 import numpy as np
@@ -19,13 +19,16 @@ from roadgauge.llm.batches import flat_bytes
 
 # Ends every document. It is white space, so no word holds it.
 END = b"\n"
+# The edges of about this many bytes are held at a time.
+BLOCK_BYTES = 1 << 17
 
 
 class Vocabulary:
     """Pieces as a trie over bytes, and the ``prior`` probability of each.
 
     A leading space marks a piece that starts a word. Every single byte is a piece, at the lowest
-    weight unless it has its own, so that every word has a segmentation.
+    weight unless it has its own, so that every word has a segmentation. ``joins`` tells of any two
+    bytes whether some piece has them side by side.
     """
 
     def __init__(self, weights: Mapping[bytes, float]):
@@ -42,6 +45,9 @@ class Vocabulary:
         self.transitions = np.array(list(states))
         self.piece_of_state = np.full(len(states) + 1, -1)
         self.piece_of_state[finals] = np.arange(len(finals))
+        self.joins = np.zeros((256, 256), bool)
+        for pair in {pair for piece in weights for pair in pairwise(piece)}:
+            self.joins[pair] = True
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> Vocabulary:
@@ -61,40 +67,78 @@ class Vocabulary:
 
 
 class Lattice:
-    """The places where pieces fit in a batch of words, for recursions over all words at once.
+    """All segmentations of a batch of words.
 
-    Each word has a node before every byte and one after the last. An edge is one piece.
+    Every segmentation has a border between two bytes that no piece joins. Words fall apart there
+    into independent *fragments*, whose probabilities multiply. A page of Chinese or an encoded
+    image is a single word, but is thus worked through a block of short fragments at a time.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         spaced = pc.binary_join_element_wise(b" ", words, b"")
-        data, offsets = flat_bytes(pc.if_else(pc.equal(words, END), words, spaced))
+        self._data, self._offsets = flat_bytes(pc.if_else(pc.equal(words, END), words, spaced))
+        self._vocabulary = vocabulary
+
+    def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
+        """Each word's natural log probability, summed over all its segmentations."""
+        totals = np.zeros(len(self._offsets) - 1)
+        for words, block in self._blocks():
+            np.add.at(totals, words, block.log_marginals(log_probs))
+        return totals
+
+    def expected_counts(self, log_probs: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used if each word occurs ``repeats`` times."""
+        uses = np.zeros(len(log_probs))
+        for words, block in self._blocks():
+            uses += block.expected_counts(log_probs, repeats[words])
+        return uses
+
+    def _blocks(self) -> Iterator[tuple[np.ndarray, _Block]]:
+        """Blocks of whole fragments, with the word that each fragment belongs to."""
+        data = self._data
+        borders = np.ones(len(data) + 1, bool)
+        borders[1:-1] = ~self._vocabulary.joins[data[:-1], data[1:]]
+        borders[self._offsets] = True
+        cuts = np.flatnonzero(borders)
+        limits = np.searchsorted(cuts, [*range(0, len(data), BLOCK_BYTES), len(data)])
+        for first, last in pairwise(np.unique(limits)):
+            own = cuts[first : last + 1]
+            words = np.searchsorted(self._offsets, own[:-1], "right") - 1
+            yield words, _Block(self._vocabulary, data[own[0] : own[-1]], own - own[0])
+
+
+class _Block:
+    """The places where pieces fit in some fragments, for recursions over all of them at once.
+
+    Each fragment has a node before every byte and one after the last. An edge is one piece.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray):
         lengths = np.diff(offsets)
-        word_of_byte = np.repeat(np.arange(len(words)), lengths)
-        starts, ends, pieces = _matches(vocabulary, data, offsets[1:][word_of_byte])
+        fragment_of_byte = np.repeat(np.arange(len(lengths)), lengths)
+        starts, ends, pieces = _matches(vocabulary, data, offsets[1:][fragment_of_byte])
 
-        depth = ends - offsets[word_of_byte[starts]]
+        depth = ends - offsets[fragment_of_byte[starts]]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
-        self._steps = [slice(*edges) for edges in pairwise(np.cumsum(np.bincount(depth)))]
-        self._words = word_of_byte[starts[order]]
-        self._sources, self._targets = starts[order] + self._words, ends[order] + self._words
+        self._steps = np.cumsum(np.bincount(depth))
+        self._fragments = fragment_of_byte[starts[order]]
+        self._sources = starts[order] + self._fragments
+        self._targets = ends[order] + self._fragments
         self._pieces = pieces[order]
-        self._firsts = offsets[:-1] + np.arange(len(words))
+        self._firsts = offsets[:-1] + np.arange(len(lengths))
         self._lasts = self._firsts + lengths
-        self._nodes = len(data) + len(words)
+        self._nodes = len(data) + len(lengths)
 
     def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
-        """Each word's natural log probability, summed over all its segmentations."""
         return self._forward(log_probs[self._pieces])[self._lasts]
 
     def expected_counts(self, log_probs: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used if each word occurs ``repeats`` times."""
         weights = log_probs[self._pieces]
         before = self._forward(weights)
         after = self._sweep(weights, self._lasts, self._targets, self._sources, self._steps[::-1])
         through = before[self._sources] + weights + after[self._targets]
-        shares = np.exp(through - before[self._lasts][self._words])
-        return np.bincount(self._pieces, shares * repeats[self._words], len(log_probs))
+        shares = np.exp(through - before[self._lasts][self._fragments])
+        return np.bincount(self._pieces, shares * repeats[self._fragments], len(log_probs))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         return self._sweep(weights, self._firsts, self._sources, self._targets, self._steps)
@@ -105,12 +149,13 @@ class Lattice:
         origins: np.ndarray,
         sources: np.ndarray,
         targets: np.ndarray,
-        steps: list[slice],
+        steps: np.ndarray,
     ) -> np.ndarray:
-        """The log of the summed weight of all paths from its word's origin to each node."""
+        """The log of the summed weight of all paths from its fragment's origin to each node."""
         totals = np.full(self._nodes, -np.inf)
         totals[origins] = 0.0
-        for edges in steps:
+        for limits in pairwise(steps):
+            edges = slice(*sorted(limits))
             np.logaddexp.at(totals, targets[edges], totals[sources[edges]] + weights[edges])
         return totals
 

@@ -34,7 +34,6 @@ SMOOTHING = 0.1
 MAX_FREQUENT_WORDS = 400_000
 MAX_FREQUENT_WORD_BYTES = 32
 _WORDS_PER_TALLY = 500_000
-_LATTICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -133,7 +132,7 @@ def _expected_uses(
     vocabulary: Vocabulary, log_probs: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(len(log_probs))
-    for batch in slices(batches, "word", _LATTICE_BYTES):
+    for batch in slices(batches, "word"):
         lattice = Lattice(vocabulary, batch["word"])
         uses += lattice.expected_counts(log_probs, batch["count"].to_numpy())
     used = np.flatnonzero(uses)
@@ -141,7 +140,7 @@ def _expected_uses(
 
 
 def _word_scores(vocabulary: Vocabulary, log_probs: np.ndarray, words: pa.Array) -> np.ndarray:
-    parts = slices([pa.record_batch({"word": words})], "word", _LATTICE_BYTES)
+    parts = slices([pa.record_batch({"word": words})], "word")
     scores = [Lattice(vocabulary, part["word"]).log_marginals(log_probs) for part in parts]
     return np.concatenate([np.empty(0), *scores]) / math.log(10)
 

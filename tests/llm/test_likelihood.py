@@ -34,7 +34,9 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), END]
 
 
-def test_recursions_sum_over_all_segmentations():
+@pytest.mark.parametrize("block_bytes", [1, 5, 1000])
+def test_recursions_sum_over_all_segmentations(monkeypatch, block_bytes):
+    monkeypatch.setattr("roadgauge.llm.lattice.BLOCK_BYTES", block_bytes)
     vocabulary = Vocabulary(WEIGHTS)
     words, repeats = [b"a", b"ababab", END, "béba".encode(), b"bb"], np.array([1, 2, 3, 4, 5])
     lattice, log_probs = Lattice(vocabulary, pa.array(words)), np.log(vocabulary.prior)
@@ -48,6 +50,13 @@ def test_recursions_sum_over_all_segmentations():
     np.testing.assert_allclose(lattice.expected_counts(log_probs, repeats), uses)
 
 
+def test_a_huge_word_is_the_product_of_its_fragments():
+    vocabulary = Vocabulary(WEIGHTS)
+    words = pa.array([b"abab-" * times for times in (1, 2, 200_000)])
+    once, twice, huge = Lattice(vocabulary, words).log_marginals(np.log(vocabulary.prior))
+    assert huge == pytest.approx(once + 199_999 * (twice - once), rel=1e-9)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 2, 100])
 def test_a_documents_score_is_its_marginal_probability(spark, monkeypatch, frequent_words):
     monkeypatch.setattr(likelihood, "MAX_FREQUENT_WORDS", frequent_words)
