@@ -31,6 +31,8 @@ from roadgauge.sources.scratch import materialize
 
 # Lower-cases A-Z and turns all other ASCII but digits into spaces.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+# The hashes of this much text stay in a core's cache.
+_SCANNED_BYTES = 1 << 17
 _PRINTS = "prints array<struct<hash: long, window: int, start: long, context: array<binary>>>"
 _PRINT_TYPE = pa.struct(
     {
@@ -190,18 +192,24 @@ def _fingerprint_documents(
     bitmap: Broadcast,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """Winnow each slice as one text. Windows across two documents only add needless grams."""
     bits = bitmap.value
-    for batch in slices(batches):
-        sizes, prints = [], []
-        for text in batch["text"].to_pylist():
-            words = text.translate(_FOLD).split()
-            hashes, found = word_hashes(words), []
-            for window in windows:
-                positions, grams, size = winnowing.select(hashes, window)
-                passing = np.flatnonzero(bits[(grams >> 6) % len(bits)] >> (grams & 63) & 1)
-                found += _with_context(words, window, positions[passing], grams[passing], size)
-            sizes.append(len(words))
-            prints.append(found)
+    for batch in slices(batches, size=_SCANNED_BYTES):
+        texts = [text.translate(_FOLD).split() for text in batch["text"].to_pylist()]
+        sizes = np.array([len(words) for words in texts])
+        ends = np.cumsum(sizes)
+        hashes = np.concatenate([word_hashes(words) for words in texts])
+        prints = [[] for _ in texts]
+        for window in windows:
+            positions, grams, size = winnowing.select(hashes, window)
+            passing = np.flatnonzero(bits[(grams >> 6) % len(bits)] >> (grams & 63) & 1)
+            positions, grams = positions[passing], grams[passing]
+            owners = np.searchsorted(ends, positions, "right")
+            inside = (positions + size <= ends[owners]) & (sizes[owners] >= window)
+            for owner in np.unique(owners[inside]):
+                own = inside & (owners == owner)
+                places = positions[own] - (ends[owner] - sizes[owner])
+                prints[owner] += _with_context(texts[owner], window, places, grams[own], size)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
