@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 1 << 20
+# Spark tracks every task of a stage in one process. Beyond this many, each takes more work in turn.
+MAX_TASKS = 100_000
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)

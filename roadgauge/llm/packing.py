@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.llm.batches import MAX_TASKS
 from roadgauge.llm.bins import best_fit, improve
 from roadgauge.operators.joins import shuffle_join
 from roadgauge.sources.scratch import materialize
@@ -85,5 +86,5 @@ class Packing:
         dealt = self._pieces.drop("ids").selectExpr("*", f"pmod(xxhash64(row), {groups}) AS group")
         schema = dealt.selectExpr("*", "length AS sequence_id", "length AS offset").schema
         # The rows are narrow but costly, so adaptive execution must not merge the partitions.
-        by_group = dealt.repartition(groups, "group").groupBy("group")
+        by_group = dealt.repartition(min(groups, MAX_TASKS), "group").groupBy("group")
         return by_group.applyInArrow(pack_group, schema).drop("group")

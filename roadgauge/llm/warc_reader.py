@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from roadgauge.llm.batches import MAX_TASKS
 from roadgauge.llm.shared_files import open_file
 
 SPLIT_BYTES = 8 << 20
@@ -58,7 +59,7 @@ def read_warc(
         "path", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
     )
     tasks = -(-ranges.count() // max(SPLIT_BYTES // split_bytes, 1))
-    return ranges.repartition(max(tasks, 1)).mapInArrow(
+    return ranges.repartition(min(max(tasks, 1), MAX_TASKS)).mapInArrow(
         partial(_read_ranges, split_bytes, skip_damaged), from_arrow_schema(RECORD_SCHEMA)
     )
 

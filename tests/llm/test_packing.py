@@ -54,7 +54,9 @@ def test_tokenizing_word_by_word_changes_no_id(spark, name):
     assert found == [ids.tobytes() for ids in plain_ids(texts, name)]
 
 
-def test_sequences_of_several_groups_hold_every_document(spark):
+@pytest.mark.parametrize("max_tasks", [1, 100])
+def test_sequences_of_several_groups_hold_every_document(spark, monkeypatch, max_tasks):
+    monkeypatch.setattr("roadgauge.llm.packing.MAX_TASKS", max_tasks)
     random = Random(0)
     texts = [" a" * size for size in (30, 31, 32, 63, *random.choices(range(40), k=200))]
     tokenizer = jobs.tokenizer_path(jobs.TRAINING_TOKENIZER)
