@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge.incremental.facts import count_quarantine
+from roadgauge.operators import sizing
 from roadgauge.plans.counts import PRECEDENCE, WINNER, invalid_counts, valid_counts
 from roadgauge.schemas import CLASS_COLUMNS
 from roadgauge.session import run_together
@@ -45,16 +46,27 @@ class CurrentCountStore:
 
     def merge(self, batch: int, counts: DataFrame) -> list[int]:
         """Merge valid counts that have a site, and return the days concerned."""
-        days = self.table.partitions_of(counts)
+        arriving = self.table.sizes_of(counts)
+        days = sorted(arriving)
         arrivals = counts.selectExpr(*_KEY, *PRECEDENCE, "received_at AS first_received_at")
-        merged = (
-            self.table.read(days)
-            .unionByName(arrivals)
-            .groupBy(*_KEY)
-            .agg(
-                F.expr(f"{WINNER} AS winner"),
-                F.expr("min(first_received_at) AS first_received_at"),
-            )
+        if max(arriving.values(), default=0) > sizing.ROWS_PER_TASK:
+            # So large a day may be copies of one count, which must not all travel to one task.
+            arrivals = _winners(arrivals)
+        stored = self.table.read(days)
+        # One shuffle serves the merge and the write. A site's day stays whole and compresses well.
+        dealt = self.table.deal(
+            stored.unionByName(arrivals),
+            arriving + self.table.sizes_of(stored),
+            ["count_point_id"],
+            sizing.ROWS_PER_TASK,
         )
-        self.table.replace(batch, merged.select("*", "winner.*"), days)
+        self.table.replace(batch, _winners(dealt, "_task"), days, arranged=True)
         return days
+
+
+def _winners(rows: DataFrame, *placed_by: str) -> DataFrame:
+    """The greatest row and the earliest arrival of each key."""
+    merged = rows.groupBy(*_KEY, *placed_by).agg(
+        F.expr(f"{WINNER} AS winner"), F.expr("min(first_received_at) AS first_received_at")
+    )
+    return merged.select(*_KEY, "winner.*", "first_received_at")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,13 @@ from roadgauge.functions.clock import (
 )
 from roadgauge.functions.keys import with_weather_key
 from roadgauge.loads.quarantine import REJECTED_COUNTS
+from roadgauge.operators import sizing
 from roadgauge.operators.joins import dimension_join
 from roadgauge.plans import matching
-from roadgauge.plans.counts import invalid_counts, valid_counts
+from roadgauge.plans.counts import COUNTED_HOUR, invalid_counts, valid_counts
 from roadgauge.plans.facts import as_fact_table, described_spans, facts_of_sets, keyed_spans
 from roadgauge.plans.observations import timeline
-from roadgauge.plans.value_sets import value_sets, without_values
+from roadgauge.plans.value_sets import sets_for_spans, without_values
 from roadgauge.schemas import AUTHORITY_CODE, INPUT_SCHEMAS, VEHICLE_CLASSES, WAREHOUSE_SCHEMAS
 from roadgauge.session import run_together
 from roadgauge.sources import scratch
@@ -31,6 +33,8 @@ from roadgauge.sources.batch_table import BatchTable
 _SCHEMA = f"{WAREHOUSE_SCHEMAS['facts']}, batch INT, epoch_hour INT"
 _SPAN_SCHEMA = "authority STRING, first_hour INT, last_hour INT, weather_id INT"
 _DAY = f"floor(epoch_hour / {HOURS_PER_DAY})"
+_FACTS_OF_SET = " + ".join(f"size({name})" for name in VEHICLE_CLASSES)
+_MOST_FACTS_OF_COUNT = str(len(VEHICLE_CLASSES))
 
 
 def prepare_weather(observed: DataFrame) -> BatchTable:
@@ -89,8 +93,9 @@ class FactStore:
         dates = f"explode({days_of_year_sql(year)})"
         midnights = self.spark.sql(f"SELECT unix_date(col) * 24 AS epoch_hour FROM {dates}")
         days = self.table.partitions_of(midnights)
-        matched = matching.join_spans(value_sets(counts), weather.read(days))
-        self.table.replace(batch, _rows(batch, self.table.arrange(matched)), days, arranged=True)
+        matched = matching.join_spans(sets_for_spans(counts), weather.read(days))
+        sizes = self.table.sizes_of(counts, _MOST_FACTS_OF_COUNT)
+        self.table.replace(batch, self._dealt_rows(batch, matched, sizes), days, arranged=True)
 
     def restate(
         self, batch: int, counts: DataFrame, known: DataFrame, late: DataFrame
@@ -100,23 +105,27 @@ class FactStore:
         Returns one row per counted hour whose condition changed, as an insert or an update.
         """
         changed = scratch.materialize(_sets_with_better_weather(counts, known, late))
-        days = self.table.partitions_of(changed)
+        sizes = self.table.sizes_of(changed, _FACTS_OF_SET)
+        days = sorted(sizes)
+        stored = self.table.read(days)
         stale = changed.selectExpr("epoch_hour", f"authority AS {AUTHORITY_CODE}", "true AS stale")
-        marked = dimension_join(
-            self.table.read(days), stale, ["epoch_hour", AUTHORITY_CODE], "left"
-        )
+        marked = dimension_join(stored, stale, ["epoch_hour", AUTHORITY_CODE], "left")
         untouched = marked.where("stale IS NULL").drop("stale")
-        restated = _rows(batch, self.table.arrange(with_weather_key(changed)))
-        self.table.replace(batch, untouched.unionByName(restated), days, arranged=True)
+        rewritten = self.table.deal(
+            untouched.unionByName(_rows(batch, with_weather_key(changed))),
+            sizes + self.table.sizes_of(stored),
+            ["epoch_hour", AUTHORITY_CODE],
+            sizing.FACTS_PER_TASK,
+        )
+        self.table.replace(batch, rewritten, days, arranged=True)
 
-        size = " + ".join(f"size({name})" for name in VEHICLE_CLASSES)
         return changed.groupBy(
             "authority",
             hour_to_timestamp().alias("count_time"),
             F.expr("if(old_weather IS NULL, 'insert', 'update') AS change"),
             "old_weather",
             F.expr("weather AS new_weather"),
-        ).agg(F.expr(f"sum({size}) AS fact_rows"))
+        ).agg(F.expr(f"sum({_FACTS_OF_SET}) AS fact_rows"))
 
     def yearly_totals(self) -> DataFrame:
         """Control totals of the stored facts per year and class."""
@@ -132,15 +141,22 @@ class FactStore:
         if self.table.has(batch):
             return
         with scratch.short_lived_steps(self.spark):
-            sets, days = value_sets(counts), None
-            if not self.table.is_empty():
+            sets, days = sets_for_spans(counts), None
+            if self.table.is_empty():
+                sizes = self.table.sizes_of(counts, _MOST_FACTS_OF_COUNT)
+            else:
                 sets = scratch.materialize(sets)
-                days = self.table.partitions_of(sets)
+                sizes = self.table.sizes_of(sets, _FACTS_OF_SET)
+                days = sorted(sizes)
                 stored = self.table.read(days).withColumnRenamed(AUTHORITY_CODE, "authority")
                 counted = sets.selectExpr("authority", f"{_DAY} AS day").distinct()
                 sets = without_values(sets, _on_days(counted, stored))
-            matched = self.table.arrange(matching.join_spans(sets, weather.read(days)))
-            self.table.append(batch, _rows(batch, matched), arranged=True)
+            matched = matching.join_spans(sets, weather.read(days))
+            self.table.append(batch, self._dealt_rows(batch, matched, sizes), arranged=True)
+
+    def _dealt_rows(self, batch: int, sets: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+        """Matched sets as facts. They travel as sets, to tasks sized for the facts they become."""
+        return _rows(batch, self.table.deal(sets, sizes, COUNTED_HOUR, sizing.FACTS_PER_TASK))
 
 
 def _on_days(days: DataFrame, rows: DataFrame, day: str = _DAY) -> DataFrame:
@@ -165,7 +181,7 @@ def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFra
         days = f"explode(sequence({first}, {last})) AS day"
         return late_spans.selectExpr("authority", days).distinct()
 
-    reached = value_sets(_on_days(days_within(0), counts))
+    reached = sets_for_spans(_on_days(days_within(0), counts))
     late_matches = matching.join_spans(reached, late_spans).drop("slot")
     observed_day = f"floor(epoch_minute / {MINUTES_PER_HOUR * HOURS_PER_DAY})"
     rivals = _on_days(days_within(matching.MATCH_LIMIT_HOURS), known, observed_day)

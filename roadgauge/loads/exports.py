@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import minute_to_timestamp
+from roadgauge.operators import sizing
 from roadgauge.operators.joins import dimension_join
 from roadgauge.operators.numbering import number_in_order
 from roadgauge.plans.star import Star
@@ -57,7 +58,12 @@ def wide_facts(star: Star) -> DataFrame:
 
 def export_wide_facts(star: Star, folder: str) -> DataFrame:
     """Overwrite ``wide_facts`` in a folder, with one subfolder per year."""
-    return _publish(wide_facts(star), folder, "wide_facts", partition_by="year")
+    # A writing task sorts its rows by year, and one split of stored facts is far too many.
+    wide = wide_facts(star)
+    sizes = sizing.group_sizes(wide, "year")
+    together = [AUTHORITY_CODE, "month", "day", "hour", "type_name"]
+    dealt = sizing.deal_in_order(wide, "year", sizes, together, sizing.FACTS_PER_TASK)
+    return _publish(dealt.drop("_task"), folder, "wide_facts", partition_by="year")
 
 
 def _publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:

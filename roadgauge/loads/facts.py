@@ -33,16 +33,16 @@ def load_facts(
     """
     with scratch.short_lived_steps(warehouse.spark):
         counts, lines = screen_inputs(delivered, log, strict)
-        declare(warehouse, "facts")
-        return warehouse.overwrite(
-            "facts",
-            _facts_with_stored_ids(warehouse, counts, lines, options),
-            alongside=[
-                partial(_require_known_conditions, warehouse, lines),
-                partial(warehouse.store, quarantine.REJECTED_COUNTS, counts.rejected),
-                partial(warehouse.store, quarantine.UNREADABLE_LINES, lines.rejected),
-            ],
+        # Whatever can stop the load ends before the facts are written, which is most of the work.
+        facts, *_ = run_together(
+            warehouse.spark,
+            partial(_facts_with_stored_ids, warehouse, counts, lines, options),
+            partial(declare, warehouse, "facts"),
+            partial(_require_known_conditions, warehouse, lines),
+            partial(warehouse.store, quarantine.REJECTED_COUNTS, counts.rejected),
+            partial(warehouse.store, quarantine.UNREADABLE_LINES, lines.rejected),
         )
+        return warehouse.overwrite("facts", facts)
 
 
 def append_facts(

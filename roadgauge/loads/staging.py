@@ -14,6 +14,7 @@ from roadgauge.functions.keys import (
     with_weather_key,
 )
 from roadgauge.loads import quarantine
+from roadgauge.operators import sizing
 from roadgauge.plans.counts import EPOCH_HOUR, with_count_day
 from roadgauge.plans.observations import parse_lines
 from roadgauge.schemas import DELIVERED_AUTHORITY, VEHICLE_CLASSES
@@ -88,7 +89,8 @@ def stage_count_events(staging: Database, delivered: DataFrame) -> DataFrame:
 def count_row_keys(counts: DataFrame) -> DataFrame:
     """The ``hour_key`` and hashed ``row_key`` of each site, authority and hour in valid counts."""
     sited = counts.where("count_point_id IS NOT NULL")
-    measured = with_calendar(sited.select("count_point_id", "epoch_hour", "authority").distinct())
+    hours = sited.select("count_point_id", "epoch_hour", "authority")
+    measured = with_calendar(sizing.deal_for_grouping(hours, ["count_point_id"]).distinct())
     parts = measured.withColumns(
         {"hour_key": hour_key("count_day", "hour"), "authority_key": text_key("authority")}
     )

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadgauge.operators import sequences
-from roadgauge.operators.joins import salted_join, shuffle_join
+from roadgauge.operators import sequences, sizing
+from roadgauge.operators.joins import dimension_join, salted_join, shuffle_join
 from roadgauge.sources import scratch
 
 
+def with_slot(points: DataFrame, time: str, slot_length: int) -> DataFrame:
+    """Add the ``slot`` in which ``interval_join`` looks for a point's intervals."""
+    return points.selectExpr("*", f"floor({time} / {slot_length}) AS slot")
+
+
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,
@@ -25,13 +30,14 @@ def interval_join(
     Time is cut into slots and an interval is copied to every slot it touches, which makes this an
     equi-join on key and slot. A point lies in one slot, so no pair is found twice. The result
     keeps the ``slot`` column: grouping by it and the key needs no further shuffle. Set ``salted``
-    if the points can pile up in a single slot, as repeated rows do.
+    if the points can pile up in a single slot, as repeated rows do. Points that come ``with_slot``,
+    and are already shuffled by it and the key, stay where they are.
     """
     first, last = bounds
     slots = f"sequence(floor({first} / {slot_length}), floor({last} / {slot_length}))"
     join = salted_join if salted else shuffle_join
     return join(
-        points.selectExpr("*", f"floor({time} / {slot_length}) AS slot"),
+        points if "slot" in points.columns else with_slot(points, time, slot_length),
         intervals.where(f"{first} <= {last}").selectExpr("*", f"explode({slots}) AS slot"),
         ["slot", key],
         how,
@@ -44,7 +50,8 @@ def nearest_join(points: DataFrame, events: DataFrame, key: str, time: str) -> D
 
     ``nearest`` is a struct of the event's columns, null if the key has no events. On both sides a
     key's times must be unique. Points and events are sorted together, block by block, and each
-    block is handed the last event before it and the first one after it.
+    block is handed the last event before it and the first one after it. Blocks without a point are
+    left out of that sort.
     """
     payload = [name for name in events.columns if name not in (key, time)]
     tagged = events.selectExpr(key, time, f"struct({', '.join([time, *payload])}) AS _event")
@@ -70,9 +77,13 @@ def nearest_join(points: DataFrame, events: DataFrame, key: str, time: str) -> D
         .selectExpr("*", f"_event.{time} AS {time}")
     )
     block = f"_block, {key}"
+    hashed = f"xxhash64({block}) AS _block_hash"
+    wanted = scratch.materialize(mixed.where("_event IS NULL").selectExpr(hashed).distinct())
+    blocks = mixed.unionByName(handed_over, allowMissingColumns=True).selectExpr("*", hashed)
+    needed = dimension_join(blocks, wanted, ["_block_hash"])
     earlier_is_nearer = f"_after IS NULL OR {time} - _before.{time} < _after.{time} - {time}"
     return (
-        mixed.unionByName(handed_over, allowMissingColumns=True)
+        sizing.deal(needed, ["_block", key], mixed.count())
         .selectExpr("*", "_event IS NULL AS _is_point")
         .selectExpr(
             "*",

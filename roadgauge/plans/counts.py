@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import with_calendar
 from roadgauge.functions.text import leading_iso_date, with_parsed
+from roadgauge.operators import sizing
 from roadgauge.operators.screening import Screened, screen
 from roadgauge.schemas import DELIVERED_AUTHORITY, FLOW_CLASS, MOTOR_CLASSES, VEHICLE_CLASSES
 
@@ -83,11 +84,13 @@ def screen_counts(delivered: DataFrame | Screened) -> Screened:
 def current_counts(delivered: DataFrame) -> DataFrame:
     """One valid count per site and hour: the last received, then the greatest.
 
-    Every task keeps only its own best row of a site and hour before the shuffle, so copies cannot
-    pile up. Afterwards a site has at most one row per hour of the calendar, whatever was sent.
+    Many counts are shuffled by site. If one site would overload a task, every task instead keeps
+    only its own best row of a site and hour before the shuffle, so copies cannot pile up.
+    Afterwards a site has at most one row per hour of the calendar, whatever was sent.
     """
     sited = valid_counts(delivered).where("count_point_id IS NOT NULL")
-    winners = sited.groupBy(*SITE_HOUR).agg(F.expr(f"{WINNER} AS winner"))
+    dealt = sizing.deal_for_grouping(sited, ["count_point_id"])
+    winners = dealt.groupBy(*SITE_HOUR).agg(F.expr(f"{WINNER} AS winner"))
     return _with_derived_columns(winners.selectExpr(*SITE_HOUR, "winner.*"))
 
 

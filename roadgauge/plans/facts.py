@@ -15,7 +15,7 @@ from roadgauge.operators.joins import salted_join
 from roadgauge.plans import matching
 from roadgauge.plans.counts import COUNTED_HOUR, counted_hours
 from roadgauge.plans.observations import timeline
-from roadgauge.plans.value_sets import value_sets
+from roadgauge.plans.value_sets import sets_for_spans, value_sets
 from roadgauge.schemas import AUTHORITY_CODE, UNKNOWN_WEATHER_ID, VEHICLE_CLASSES
 from roadgauge.sources import scratch
 
@@ -82,7 +82,7 @@ def described_spans(observed: DataFrame) -> DataFrame:
 
 def merged_facts(counts: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
     """One row per distinct hour, class and value of valid counts, with the columns of its span."""
-    return facts_of_sets(matching.join_spans(value_sets(counts), spans, how))
+    return facts_of_sets(matching.join_spans(sets_for_spans(counts), spans, how))
 
 
 def facts_of_sets(sets: DataFrame) -> DataFrame:
@@ -114,7 +114,6 @@ def _unmerged_facts(counts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
 
 def _overlapping_facts(counts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Facts repeated for each span that holds them. They merge first, so no work is wasted."""
+    """Facts repeated for each span that holds them. They meet the spans while still in sets."""
     claims = matching.hours_of_spans(scratch.materialize(spans))
-    covered = matching.spans_of_hours(claims.select(*COUNTED_HOUR).distinct())
-    return salted_join(claims, merged_facts(counts, covered), COUNTED_HOUR)
+    return facts_of_sets(salted_join(claims, value_sets(counts), COUNTED_HOUR))

@@ -1,8 +1,8 @@
 """The distinct values of each vehicle class, kept as arrays until the last moment.
 
 Facts are the distinct values per authority, hour and class. Unpivoting first and deduplicating
-then would push seven rows per count through a shuffle and two hash tables. Here each task gathers
-the sets before the shuffle, and only one row per authority and hour goes on to meet the weather.
+then would push seven rows per count through a shuffle and two hash tables. Here a count is shuffled
+at most once, and only one row per authority and hour goes on to meet the weather.
 
 A set cannot grow with the number of counts: values are grouped by ``band``, and a band has room
 for fewer than 2^17 different integers. Real hourly counts all lie in band 0.
@@ -15,15 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.functions.clock import HOURS_PER_DAY
+from roadgauge.operators import sizing
 from roadgauge.operators.joins import shuffle_join
+from roadgauge.operators.temporal import with_slot
 from roadgauge.plans.counts import COUNTED_HOUR
 from roadgauge.schemas import VEHICLE_CLASSES
 
 BAND_WIDTH = 1 << 16
 
 
-def value_sets(counts: DataFrame, keys: Sequence[str] = COUNTED_HOUR) -> DataFrame:
-    """One row per ``keys`` and ``band``, in which each class column is an array of its values."""
+def value_sets(
+    counts: DataFrame, keys: Sequence[str] = COUNTED_HOUR, dealt_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``keys`` and ``band``, in which each class column is an array of its values.
+
+    Many counts are first shuffled by the keys, or by those of them that ``dealt_by`` names.
+    """
 
     def alone(name: str) -> str:
         values = ", ".join(f"{c if c == name else 'NULL'} AS {c}" for c in VEHICLE_CLASSES)
@@ -36,7 +44,14 @@ def value_sets(counts: DataFrame, keys: Sequence[str] = COUNTED_HOUR) -> DataFra
         array({", ".join(map(alone, VEHICLE_CLASSES))})
     ))"""
     sets = [F.expr(f"collect_set({name}) AS {name}") for name in VEHICLE_CLASSES]
-    return counts.selectExpr(*keys, banded).groupBy(*keys, "band").agg(*sets)
+    dealt = sizing.deal_for_grouping(counts.select(*keys, *VEHICLE_CLASSES), dealt_by or keys)
+    return dealt.selectExpr(*keys, banded).groupBy(*keys, "band").agg(*sets)
+
+
+def sets_for_spans(counts: DataFrame) -> DataFrame:
+    """Hourly sets with their ``slot``. One shuffle serves many counts' sets and ``join_spans``."""
+    slotted = with_slot(counts, "epoch_hour", HOURS_PER_DAY)
+    return value_sets(slotted, [*COUNTED_HOUR, "slot"], ["slot", "authority"])
 
 
 def without_values(sets: DataFrame, known: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadgauge.functions.classes import unpivot_classes
 from roadgauge.functions.clock import date_sql, hour_to_timestamp
 from roadgauge.loads import quarantine
+from roadgauge.operators import sizing
 from roadgauge.operators.joins import dimension_join, salted_join
 from roadgauge.operators.sequences import collapse_runs
 from roadgauge.plans.counts import (
@@ -20,7 +21,7 @@ from roadgauge.plans.counts import (
     WINNER,
     with_verdict,
 )
-from roadgauge.plans.value_sets import value_sets
+from roadgauge.plans.value_sets import sets_for_spans, value_sets
 from roadgauge.schemas import FLOW_CLASS, MOTOR_CLASSES, VEHICLE_CLASSES
 from roadgauge.sources import scratch
 from roadgauge.sources.catalog import Database
@@ -36,7 +37,8 @@ def validate_counts(staging: Database, delivered: DataFrame) -> DataFrame:
     )
     stored = clean.selectExpr("*", "'valid' AS verdict").union(rejected)
     return (
-        stored.groupBy(*stored.columns)
+        sizing.deal_for_grouping(stored, ["count_point_id", "count_date"])
+        .groupBy(*stored.columns)
         .count()
         .groupBy("area", "verdict")
         .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows"))
@@ -57,10 +59,13 @@ def merge_losses(counts: DataFrame) -> DataFrame:
         return unpivot_classes(sums, ["authority", "year"], **{name: "{0}"})
 
     set_sum = "aggregate({0}, 0L, (total, value) -> total + value)"
+    # Days travel whole, as their neighbouring rows compress better than scattered hours.
+    site_day = ["count_point_id", "count_day"]
+    site_sets = value_sets(counts, [*COUNTED_HOUR, *site_day], site_day)
     totals = {
         "raw_total": (counts, "{0}"),
-        "site_total": (value_sets(counts, [*COUNTED_HOUR, "count_point_id"]), set_sum),
-        "merged_total": (value_sets(counts), set_sum),
+        "site_total": (site_sets, set_sum),
+        "merged_total": (sets_for_spans(counts), set_sum),
     }
     parts = [yearly(rows, name, value) for name, (rows, value) in totals.items()]
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadgauge.functions.keys import with_date_key
 from roadgauge.loads.staging import count_row_keys
+from roadgauge.operators import sizing
 from roadgauge.plans.star import Star
 from roadgauge.schemas import AUTHORITY_CODE
 
@@ -60,5 +61,7 @@ def key_collisions(counts: DataFrame, weathers: DataFrame) -> DataFrame:
         days.selectExpr("'date'", "date_id"),
         count_row_keys(counts).selectExpr("'count_row'", "row_key"),
     ]
-    keys = reduce(DataFrame.union, kinds).groupBy("kind", "key_value")
+    # Nearly every key occurs once, so counting before the shuffle would only fill memory.
+    dealt = sizing.deal(reduce(DataFrame.union, kinds), ["key_value"], counts.count())
+    keys = dealt.groupBy("kind", "key_value")
     return keys.agg(F.expr("count(*) AS members")).where("members > 1")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadgauge.functions.clock import period_sql
+from roadgauge.operators import sizing
 from roadgauge.sources import files
 from roadgauge.sources.tables import conform, literal_table
 from roadgauge.sources.versions import Versions
@@ -71,6 +72,10 @@ class BatchTable:
         found = rows.selectExpr(f"{self._partition_by} AS part").distinct().collect()
         return sorted(row.part for row in found)
 
+    def sizes_of(self, rows: DataFrame, weight: str = "1") -> Counter[int]:
+        """How many rows would fall into each partition, if each row stands for ``weight``."""
+        return sizing.group_sizes(rows, self._partition_by, weight)
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, by default of all."""
         return self._scan(self._state()["parts"], partitions)
@@ -88,6 +93,15 @@ class BatchTable:
         placed = rows.withColumn("part", F.expr(self._folder_by))
         return placed.hint("rebalance", "part").drop("part")
 
+    def deal(
+        self, rows: DataFrame, sizes: Mapping[int, int], keys: Sequence[str], per_task: int
+    ) -> DataFrame:
+        """Like ``arrange``, but by measured ``sizes``, so that a task writes ``per_task`` rows.
+
+        Tasks, numbered in ``_task``, take consecutive partitions and keep equal ``keys`` together.
+        """
+        return sizing.deal_in_order(rows, self._partition_by, sizes, keys, per_task)
+
     def append(self, batch: int, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows."""
         if not self.has(batch):

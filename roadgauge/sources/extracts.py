@@ -4,6 +4,7 @@ An area's extract is ``<kind><Area>.csv``, such as ``mainDataNorth.csv``, or a f
 ``<kind>/area=<Area>`` of part files with one header. Areas may order their columns differently
 and have further ones. The log is ``weather.txt``, again a file or a folder of part files. A
 log with gaps in its numbering is ``weather.tsv`` instead: each line after its number and a tab.
+Part files may be compressed, and those written here are.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import partial, reduce
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,14 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ROWS_PER_FILE = 2_000_000
+# A compressed file is read by a single task, so each is kept short.
+_PART_FILE_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 100_000,
+}
+# Up to so many areas, a scan for each costs less than sorting all rows by area.
+_MAX_AREA_SCANS = 8
 _EMPTY_AREA_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -115,15 +123,24 @@ class RawFolder:
 
     def write(self, extract: Extract, rows: DataFrame) -> None:
         """Write rows as one extract per area. Text reads back unchanged, empty text as null."""
-        writer = rows.select(*extract.columns, "area").write.partitionBy("area")
-        writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE)
-        writer.csv(f"{self.path}/{extract.kind}")
+        folder, options = f"{self.path}/{extract.kind}", _CSV_OPTIONS | _PART_FILE_OPTIONS
+        rows = rows.selectExpr(*extract.columns, "coalesce(area, '') AS area")
+
+        def write_area(area: str) -> None:
+            writer = rows.where(F.col("area") == area).drop("area").write.options(**options)
+            writer.csv(f"{folder}/area={quote(area, safe='') or _EMPTY_AREA_FOLDER}")
+
+        areas = rows.select("area").distinct().take(_MAX_AREA_SCANS + 1)
+        if 0 < len(areas) <= _MAX_AREA_SCANS and not files.exists(self.spark, folder):
+            run_together(self.spark, *(partial(write_area, row.area) for row in areas))
+        else:
+            rows.write.partitionBy("area").options(**options).csv(folder)
 
     def write_log(self, log: DataFrame, in_order: bool = False) -> None:
         """Write the log as text files. ``in_order`` keeps the numbers, for a line-order load."""
         line = r"concat(line_no, '\t', value)" if in_order else "value"
         name = NUMBERED_WEATHER_LOG if in_order else WEATHER_LOG
-        log.selectExpr(line).write.text(f"{self.path}/{name}")
+        log.selectExpr(line).write.options(**_PART_FILE_OPTIONS).text(f"{self.path}/{name}")
 
     def write_inputs(self, inputs: Inputs, log_in_order: bool = False) -> None:
         """Write all four inputs of the warehouse."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadgauge.functions.clock import with_calendar
+from roadgauge.operators import sizing
 from roadgauge.plans.counts import SITE_HOUR, current_counts, current_flows, valid_counts
 from roadgauge.plans.dimensions import authority_dimension, region_members
 from roadgauge.sources import scratch
@@ -31,7 +32,9 @@ def annual_average_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each site's traffic on an average day of each year in which it was counted."""
     needed = current_flows(read_counts(spark, data_dir)).select(*SITE_HOUR, "flow")
     flows = with_calendar(scratch.materialize(needed))
-    return days.annual_average_flows(days.daily_flows(flows), sites.seasonal_factors(flows))
+    size = flows.count()
+    daily = days.daily_flows(sizing.deal(flows, ["count_point_id"], size))
+    return days.annual_average_flows(daily, sites.seasonal_factors(flows, size))
 
 
 def design_hour_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,8 @@ def top_sites_per_region(spark: SparkSession, data_dir: str, size: int = 10) ->
 
 def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the month and weekday factors that make counts from different days comparable."""
-    return sites.seasonal_factors(current_flows(read_counts(spark, data_dir)))
+    delivered = read_counts(spark, data_dir)
+    return sites.seasonal_factors(current_flows(delivered), delivered.count())
 
 
 def site_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import with_calendar
 from roadgauge.functions.numeric import is_outlier
+from roadgauge.operators import sizing
 from roadgauge.operators.joins import dimension_join
 from roadgauge.plans.counts import IS_DAYTIME, SITE_HOUR, trusted_counts
 from roadgauge.sources import scratch
@@ -50,14 +51,16 @@ def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 8)
     those. Sites with less than ``min_hours`` in a year get no row.
     """
     trusted = with_calendar(scratch.materialize(trusted_counts(flows).select(*SITE_HOUR, "flow")))
+    size = trusted.count()
     # At most 84 rows: one per month and weekday.
-    seasons = F.broadcast(seasonal_factors(trusted))
+    seasons = F.broadcast(seasonal_factors(trusted, size))
     same_season = F.expr("month = month(count_day) AND weekday = weekday(count_day) + 1")
     site_year = "PARTITION BY count_point_id, year"
     adjusted = f"if({IS_DAYTIME}, flow / coalesce(nullif(factor, 0), 1), NULL)"
     position = f"int(ceil(hours * {exceeded_hours} / {_HOURS_PER_YEAR}))"
     site_years = scratch.materialize(
-        trusted.join(seasons, same_season, "left")
+        sizing.deal(trusted, ["count_point_id", "year"], size)
+        .join(seasons, same_season, "left")
         .selectExpr("*", f"percentile({adjusted}, 0.875) OVER ({site_year}) AS usual_peak")
         .where(f"NOT {is_outlier('flow', 'usual_peak')}")
         .groupBy("count_point_id", "year", "usual_peak")
@@ -72,10 +75,14 @@ def design_hours(flows: DataFrame, exceeded_hours: int = 30, min_hours: int = 8)
     return site_years.select("count_point_id", "year", "hours", "usual_peak", "position", flow)
 
 
-def seasonal_factors(flows: DataFrame) -> DataFrame:
-    """How flow in each month and weekday compares with the mean of the same site and hour."""
-    # A site and hour has at most one count a day. One shuffle serves both cells and window.
-    cells = flows.repartition("count_point_id", "hour").groupBy(
+def seasonal_factors(flows: DataFrame, size: int | None = None) -> DataFrame:
+    """How flow in each month and weekday compares with the mean of the same site and hour.
+
+    Giving ``size``, the number of flows or an upper bound, saves counting them.
+    """
+    # A site has at most one count an hour. One shuffle serves both cells and window.
+    dealt = sizing.deal(flows, ["count_point_id"], flows.count() if size is None else size)
+    cells = dealt.groupBy(
         "count_point_id",
         "hour",
         F.expr("month(count_day) AS month"),

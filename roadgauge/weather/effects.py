@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.classes import type_name, unpivot_classes
-from roadgauge.functions.clock import MINUTES_PER_HOUR
+from roadgauge.functions.clock import MINUTES_PER_HOUR, with_calendar
 from roadgauge.functions.text import mentions_rain
+from roadgauge.operators import sizing
 from roadgauge.operators.joins import shuffle_join
 from roadgauge.operators.sequences import with_near_neighbours
 from roadgauge.plans.counts import COUNTED_HOUR, NO_NEGATIVE_CLASS
 from roadgauge.plans.matching import join_spans, nearest_spans
 from roadgauge.schemas import VEHICLE_CLASSES
+from roadgauge.sources import scratch
 
 
 def observed_against_expected(current: DataFrame, entries: DataFrame) -> DataFrame:
@@ -26,8 +28,13 @@ def observed_against_expected(current: DataFrame, entries: DataFrame) -> DataFra
         f"try_divide(sum({name}) {group} - {name}, count(*) {group} - 1) AS {name}_expected"
         for name in VEHICLE_CLASSES
     ]
+    # The salted join reads its rows twice, which must not select the current counts twice.
+    usable = scratch.materialize(
+        current.where(NO_NEGATIVE_CLASS).select("count_point_id", *COUNTED_HOUR, *VEHICLE_CLASSES)
+    )
+    matched = with_calendar(join_spans(usable, nearest_spans(entries), salted=True))
     compared = (
-        join_spans(current.where(NO_NEGATIVE_CLASS), nearest_spans(entries), salted=True)
+        sizing.deal(matched, ["count_point_id"], usable.count())
         .selectExpr("weather", *VEHICLE_CLASSES, *expectations)
         .dropna()
     )
