@@ -33,8 +33,8 @@ def deal(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 def deal_for_grouping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle many rows before they are grouped by ``keys``, so that no task groups a whole split.
 
-    A thin sample, which reads the keys once more, measures them. Few rows stay as they are. So do
-    those among which one key would overload a task: Spark then reduces it before the shuffle.
+    A thin sample, which reads the keys once more, measures them. If they are few, or one key would
+    overload a task, ``rows`` itself is returned: Spark then reduces that key before the shuffle.
     """
     fraction = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()

@@ -43,9 +43,15 @@ def value_sets(
         array(struct(0L AS band, {classes})),
         array({", ".join(map(alone, VEHICLE_CLASSES))})
     ))"""
-    sets = [F.expr(f"collect_set({name}) AS {name}") for name in VEHICLE_CLASSES]
-    dealt = sizing.deal_for_grouping(counts.select(*keys, *VEHICLE_CLASSES), dealt_by or keys)
-    return dealt.selectExpr(*keys, banded).groupBy(*keys, "band").agg(*sets)
+    needed = counts.select(*keys, *VEHICLE_CLASSES)
+    dealt = sizing.deal_for_grouping(needed, dealt_by or keys)
+    groups = dealt.selectExpr(*keys, banded).groupBy(*keys, "band")
+    if dealt is needed:
+        return groups.agg(*(F.expr(f"collect_set({name}) AS {name}") for name in VEHICLE_CLASSES))
+    # A dealt group fits its task, and one set of whole counts costs far less than one per class.
+    sets = [f"array_except(_counts.{name}, array(int(NULL))) AS {name}" for name in VEHICLE_CLASSES]
+    collected = groups.agg(F.expr(f"collect_set(struct({classes})) AS _counts"))
+    return collected.selectExpr(*keys, "band", *sets)
 
 
 def sets_for_spans(counts: DataFrame) -> DataFrame:
