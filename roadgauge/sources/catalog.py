@@ -129,7 +129,11 @@ class Database:
         accepted: tuple[str, Sequence[str]],
         rejected: tuple[str, Sequence[str]],
     ) -> tuple[DataFrame, DataFrame]:
-        """Store rows in one of two tables, each given as name and columns, in a single pass."""
+        """Store rows in one of two tables, each given as name and columns, computing them once.
+
+        They pass through scratch space, as a task that wrote to both tables would first have to
+        sort its whole split.
+        """
         tables = dict([accepted, rejected])
         columns = []
         for name in dict.fromkeys([*accepted[1], *rejected[1]]):
@@ -138,10 +142,16 @@ class Database:
         target = f"if({condition}, {', '.join(map(_quoted, tables))}) AS target"
         path = self._new_version(accepted[0])
         routed = rows.selectExpr("*", target).selectExpr("target", *columns)
-        routed.write.partitionBy("target").parquet(f"{self.folder}/{path}")
-        for table, names in tables.items():
-            schema = _ddl(rows.selectExpr(*names))
-            self._publish(table, _Definition(schema, "parquet", f"{path}/target={table}"))
+        versions, writes = {}, []
+        with scratch.short_lived_steps(self.spark):
+            staged = scratch.materialize(routed)
+            for table, names in tables.items():
+                side = staged.where(f"target = {_quoted(table)}").selectExpr(*names)
+                versions[table] = _Definition(_ddl(side), "parquet", f"{path}/target={table}")
+                writes.append(partial(self._write, side, versions[table]))
+            run_together(self.spark, *writes)
+        for table, version in versions.items():
+            self._publish(table, version)
         return self.read(accepted[0]), self.read(rejected[0])
 
     def expire(self, keep: int = 1) -> list[str]:
