@@ -18,12 +18,12 @@ from roadgauge.functions.clock import (
 from roadgauge.functions.keys import with_weather_key
 from roadgauge.loads.quarantine import REJECTED_COUNTS
 from roadgauge.operators import sizing
-from roadgauge.operators.joins import dimension_join
+from roadgauge.operators.joins import shuffle_join, thin_out
 from roadgauge.plans import matching
-from roadgauge.plans.counts import COUNTED_HOUR, invalid_counts, valid_counts
+from roadgauge.plans.counts import COUNTED_HOUR, counted_hours, invalid_counts, valid_counts
 from roadgauge.plans.facts import as_fact_table, described_spans, facts_of_sets, keyed_spans
 from roadgauge.plans.observations import timeline
-from roadgauge.plans.value_sets import sets_for_spans, without_values
+from roadgauge.plans.value_sets import sets_for_spans, value_sets, without_values
 from roadgauge.schemas import AUTHORITY_CODE, INPUT_SCHEMAS, VEHICLE_CLASSES, WAREHOUSE_SCHEMAS
 from roadgauge.session import run_together
 from roadgauge.sources import scratch
@@ -108,15 +108,15 @@ class FactStore:
         sizes = self.table.sizes_of(changed, _FACTS_OF_SET)
         days = sorted(sizes)
         stored = self.table.read(days)
+        hour = ["epoch_hour", AUTHORITY_CODE]
+        sizes += self.table.sizes_of(stored)
+        deal = partial(self.table.deal, sizes=sizes, keys=hour, per_task=sizing.FACTS_PER_TASK)
         stale = changed.selectExpr("epoch_hour", f"authority AS {AUTHORITY_CODE}", "true AS stale")
-        marked = dimension_join(stored, stale, ["epoch_hour", AUTHORITY_CODE], "left")
-        untouched = marked.where("stale IS NULL").drop("stale")
-        rewritten = self.table.deal(
-            untouched.unionByName(_rows(batch, with_weather_key(changed))),
-            sizes + self.table.sizes_of(stored),
-            ["epoch_hour", AUTHORITY_CODE],
-            sizing.FACTS_PER_TASK,
-        )
+        fresh = _rows(batch, with_weather_key(changed)).selectExpr("*", "true AS fresh")
+        # Both sides are dealt alike, so stale facts are found in the tasks that write the others.
+        facts = deal(stored.unionByName(fresh, allowMissingColumns=True))
+        marked = facts.join(deal(stale.distinct()).hint("shuffle_hash"), ["_task", *hour], "left")
+        rewritten = marked.where("fresh OR stale IS NULL")
         self.table.replace(batch, rewritten, days, arranged=True)
 
         return changed.groupBy(
@@ -160,8 +160,8 @@ class FactStore:
 
 
 def _on_days(days: DataFrame, rows: DataFrame, day: str = _DAY) -> DataFrame:
-    """The rows that fall on one of some distinct pairs of ``authority`` and ``day``."""
-    return dimension_join(rows.selectExpr("*", f"{day} AS day"), days, days.columns).drop("day")
+    """The rows that fall on one of some pairs of ``authority`` and ``day``, and a few others."""
+    return thin_out(rows.selectExpr("*", f"{day} AS day"), days, "authority", "day").drop("day")
 
 
 def _rows(batch: int, matched_sets: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def _rows(batch: int, matched_sets: DataFrame) -> DataFrame:
 def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFrame) -> DataFrame:
     """The value sets of hours whose best late observation beats their match and differs from it.
 
-    Only counts and known observations from the days around a late one are shuffled.
+    Those hours are found first, among the days around a late one. Only their counts are shuffled.
     """
     late_spans = scratch.materialize(matching.nearest_spans(timeline(late)))
 
@@ -179,10 +179,10 @@ def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFra
         first = f"floor((first_hour - {hours}) / {HOURS_PER_DAY})"
         last = f"floor((last_hour + {hours}) / {HOURS_PER_DAY})"
         days = f"explode(sequence({first}, {last})) AS day"
-        return late_spans.selectExpr("authority", days).distinct()
+        return late_spans.selectExpr("authority", days)
 
-    reached = sets_for_spans(_on_days(days_within(0), counts))
-    late_matches = matching.join_spans(reached, late_spans).drop("slot")
+    reached = counted_hours(_on_days(days_within(0), counts))
+    late_matches = matching.join_spans(reached, late_spans)
     observed_day = f"floor(epoch_minute / {MINUTES_PER_HOUR * HOURS_PER_DAY})"
     rivals = _on_days(days_within(matching.MATCH_LIMIT_HOURS), known, observed_day)
     old_spans = matching.nearest_spans(timeline(rivals)).withColumnsRenamed(
@@ -194,8 +194,11 @@ def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFra
         return f"struct({distance} AS distance, -{minute} AS age, {weather} AS text)"
 
     wins = f"{rank('epoch_minute', 'weather')} < {rank('old_minute', 'old_weather')}"
-    return (
+    changed = scratch.materialize(
         matching.join_spans(late_matches, old_spans, "left")
         .where(f"old_weather IS NULL OR weather <> old_weather AND {wins}")
-        .drop("slot", "epoch_minute", "old_minute")
+        .select(*COUNTED_HOUR, "weather", "old_weather")
     )
+    values = counts.select(*COUNTED_HOUR, *VEHICLE_CLASSES)
+    concerned = scratch.materialize(thin_out(values, changed, "authority", "epoch_hour"))
+    return shuffle_join(value_sets(concerned), changed, COUNTED_HOUR)

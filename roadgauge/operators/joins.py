@@ -17,6 +17,8 @@ MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 # The largest table, measured as JSON text, that is sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
+# ``thin_out`` broadcasts at most so many pairs of numbers, however many rows are wanted.
+MAX_MASKS = 1 << 19
 # So many sampled rows tell a slice's size to within a tenth.
 _SAMPLED_PER_SLICE = 100
 
@@ -108,6 +110,19 @@ def dimension_join(
     return salted_join(rows, dimension, keys, how)
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame, key: str, position: str) -> DataFrame:
+    """Before a join, drop most rows whose ``key`` and integer ``position`` are not ``wanted``.
+
+    No row is shuffled and no wanted one is lost. Each 64 positions of a key make a bit mask, and
+    masks that hash to the same number are merged, which lets some unwanted rows through.
+    """
+    number = f"pmod(xxhash64({key}, shiftright(bigint({position}), 6)), {MAX_MASKS}) AS _number"
+    bit = f"shiftleft(1L, int(pmod({position}, 64)))"
+    masks = wanted.groupBy(F.expr(number)).agg(F.expr(f"bit_or({bit}) AS _mask"))
+    masked = rows.selectExpr("*", number).join(F.broadcast(masks), "_number")
+    return masked.where(f"(_mask & {bit}) <> 0").select(*rows.columns)
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], **values: str) -> DataFrame:
     """Add each group's sums of the named ``values`` to its rows; null keys form groups too.
 
