@@ -21,8 +21,7 @@ from roadgauge.operators import sizing
 from roadgauge.operators.joins import shuffle_join, thin_out
 from roadgauge.plans import matching
 from roadgauge.plans.counts import COUNTED_HOUR, counted_hours, invalid_counts, valid_counts
-from roadgauge.plans.facts import as_fact_table, described_spans, facts_of_sets, keyed_spans
-from roadgauge.plans.observations import timeline
+from roadgauge.plans.facts import as_fact_table, facts_of_sets, keyed_spans
 from roadgauge.plans.value_sets import sets_for_spans, value_sets, without_values
 from roadgauge.schemas import AUTHORITY_CODE, INPUT_SCHEMAS, VEHICLE_CLASSES, WAREHOUSE_SCHEMAS
 from roadgauge.session import run_together
@@ -43,8 +42,8 @@ def prepare_weather(observed: DataFrame) -> BatchTable:
     The spans are cut at midnight and stored by day, so a delivery reads only those of its own days.
     """
     days = f"sequence(floor(first_hour / {HOURS_PER_DAY}), floor(last_hour / {HOURS_PER_DAY}))"
-    spans = keyed_spans(described_spans(observed)).selectExpr("*", f"explode({days}) AS day")
-    daily = spans.selectExpr(
+    spans = keyed_spans(matching.observed_spans(observed))
+    daily = spans.selectExpr("*", f"explode({days}) AS day").selectExpr(
         "authority",
         f"int(greatest(first_hour, day * {HOURS_PER_DAY})) AS first_hour",
         f"int(least(last_hour, (day + 1) * {HOURS_PER_DAY} - 1)) AS last_hour",
@@ -173,7 +172,7 @@ def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFra
 
     Those hours are found first, among the days around a late one. Only their counts are shuffled.
     """
-    late_spans = scratch.materialize(matching.nearest_spans(timeline(late)))
+    late_spans = scratch.materialize(matching.observed_spans(late))
 
     def days_within(hours: int) -> DataFrame:
         first = f"floor((first_hour - {hours}) / {HOURS_PER_DAY})"
@@ -185,7 +184,7 @@ def _sets_with_better_weather(counts: DataFrame, known: DataFrame, late: DataFra
     late_matches = matching.join_spans(reached, late_spans)
     observed_day = f"floor(epoch_minute / {MINUTES_PER_HOUR * HOURS_PER_DAY})"
     rivals = _on_days(days_within(matching.MATCH_LIMIT_HOURS), known, observed_day)
-    old_spans = matching.nearest_spans(timeline(rivals)).withColumnsRenamed(
+    old_spans = matching.observed_spans(rivals).withColumnsRenamed(
         {"epoch_minute": "old_minute", "weather": "old_weather"}
     )
 

@@ -17,7 +17,7 @@ from roadgauge.incremental.facts import FactStore, prepare_weather
 from roadgauge.incremental.region_report import RegionReport
 from roadgauge.incremental.site_history import site_versions
 from roadgauge.plans.counts import current_counts, valid_counts
-from roadgauge.plans.observations import observations
+from roadgauge.plans.observations import stored_observations
 from roadgauge.plans.star import Star
 from roadgauge.sources.catalog import Database
 from roadgauge.sources.deliveries import received_between, split_deliveries
@@ -30,7 +30,7 @@ def incremental_fact_load(
 ) -> DataFrame:
     """Add each delivery's new facts to the stored table, and return it with their ``batch``."""
     store = FactStore(spark, output_folder(spark, output_dir), period)
-    weather = prepare_weather(observations(read_weather_log(spark, data_dir)))
+    weather = prepare_weather(stored_observations(read_weather_log(spark, data_dir)))
     for batch, delivered in split_deliveries(read_counts(spark, data_dir)).items():
         store.add_delivery(batch, delivered, weather)
     return store.read()
@@ -46,11 +46,11 @@ def restate_facts_late_weather(
     """Store the facts that punctual weather gives, apply the late lines, and list what changed."""
     store = FactStore(spark, output_folder(spark, output_dir), period)
     delivered = read_counts(spark, data_dir)
-    observed = observations(read_weather_log(spark, data_dir))
-    is_late = f"received_at > observed_at + INTERVAL {late_after_days} DAYS"
-    punctual = observed.where(f"NOT ({is_late})")
+    is_late = f"received_at > observed_at + INTERVAL {late_after_days} DAYS AS is_late"
+    observed = stored_observations(read_weather_log(spark, data_dir), is_late)
+    punctual = observed.where("NOT is_late")
     store.add_delivery(1, delivered, prepare_weather(punctual))
-    return store.restate(2, valid_counts(delivered), punctual, observed.where(is_late))
+    return store.restate(2, valid_counts(delivered), punctual, observed.where("is_late"))
 
 
 def upsert_current_counts(
@@ -74,7 +74,7 @@ def reload_fact_year(
     """Store the facts received until a day, backfill one year, and return yearly totals."""
     store = FactStore(spark, output_folder(spark, output_dir), period)
     delivered = read_counts(spark, data_dir)
-    weather = prepare_weather(observations(read_weather_log(spark, data_dir)))
+    weather = prepare_weather(stored_observations(read_weather_log(spark, data_dir)))
     store.add_delivery(1, received_between(delivered, None, loaded_until), weather)
     store.reload_year(store.table.next_batch(), year, delivered, weather)
     return store.yearly_totals()
@@ -90,7 +90,7 @@ def refresh_region_report(
     """Store the regional report as of a day, fold in later counts, and list the changed rows."""
     report = RegionReport(spark, output_folder(spark, output_dir), period)
     inputs = read_inputs(spark, data_dir)
-    weather = prepare_weather(observations(inputs.weather_log))
+    weather = prepare_weather(stored_observations(inputs.weather_log))
     dimensions = Star.derived(inputs)
     deliveries = split_deliveries(inputs.counts, [reported_until])
     report.refresh(1, deliveries[1], weather, dimensions)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge.operators import sizing
+
 BLOCK_LENGTH = 1 << 16
 
 _SIDES = {"previous": "lag", "next": "lead"}
@@ -24,12 +26,20 @@ def _over(partition: Sequence[str], order: str) -> str:
 
 
 def with_near_neighbours(
-    rows: DataFrame, keys: Sequence[str], position: str, reach: int, columns: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    reach: int,
+    columns: Sequence[str] = (),
+    merged_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``previous_<name>`` and ``next_<name>`` for ``position`` and each of ``columns``.
 
     They come from the key's adjacent rows, and are null if that row is more than ``reach`` away.
     Rows within reach of a border are lent to the block beyond it, so one shuffle is enough.
+
+    Positions may repeat if ``merged_by`` has the aggregates that make one row of each. The rows are
+    then measured, which reads them once more, and many go to tasks sized by their number.
     """
     length = max(BLOCK_LENGTH, 16 * reach)
     blocks = f"""CASE
@@ -47,17 +57,15 @@ def with_near_neighbours(
         for side, shift in _SIDES.items()
         for name in (position, *columns)
     ]
-    return (
-        rows.selectExpr(
-            "*",
-            f"{position} div {length} - int({position} % {length} < 0) AS _home",
-            f"pmod({position}, {length}) AS _offset",
-        )
-        .selectExpr(*rows.columns, "_home", f"explode({blocks}) AS _block")
-        .selectExpr("*", *neighbours)
-        .where("_block = _home")
-        .drop("_block", "_home")
-    )
+    placed = rows.selectExpr(
+        "*",
+        f"{position} div {length} - int({position} % {length} < 0) AS _home",
+        f"pmod({position}, {length}) AS _offset",
+    ).selectExpr(*rows.columns, "_home", f"explode({blocks}) AS _block")
+    if merged_by:
+        dealt = sizing.deal_for_grouping(placed, ["_block", *keys])
+        placed = dealt.groupBy("_block", *keys, position, "_home").agg(*map(F.expr, merged_by))
+    return placed.selectExpr("*", *neighbours).where("_block = _home").drop("_block", "_home")
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from roadgauge.functions.clock import HOURS_PER_DAY, MINUTES_PER_HOUR
 from roadgauge.operators.sequences import with_near_neighbours
 from roadgauge.operators.temporal import interval_join, nearest_join
+from roadgauge.plans.observations import ENTRY_WEATHER
 
 MATCH_LIMIT_HOURS = 48
 # Entries this far apart leave an instant between them that matches neither.
@@ -60,6 +61,20 @@ def nearest_spans(
     return _spans(neighboured, entries.columns, rule)
 
 
+def observed_spans(observed: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+    """The ``nearest_spans`` of the observations' timeline, without sorting whole splits of a log.
+
+    One shuffle and one sort serve both steps. Sizing their tasks reads the observations once more,
+    so those should be stored.
+    """
+    entry = ["epoch_minute", "authority", "weather"]
+    needed, reach = observed.select(*entry), 2 * rule.reach_minutes
+    neighboured = with_near_neighbours(
+        needed, ["authority"], "epoch_minute", reach, merged_by=[ENTRY_WEATHER]
+    )
+    return _spans(neighboured, entry, rule)
+
+
 def with_adjacent_lines(observed: DataFrame) -> DataFrame:
     """Add the authority and time of the lines directly above and below, if those are readable."""
     lines = observed.select("line_no", "authority", "epoch_minute", "weather")

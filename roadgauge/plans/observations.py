@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from roadgauge.functions.clock import minute_to_timestamp
 from roadgauge.functions.text import day_first_date, minute_of_day, with_parsed
 from roadgauge.operators.screening import Screened, screen
+from roadgauge.sources import scratch
 
 # Positions of the words of a log line, from 0. The condition is the rest of the line.
 _AUTHORITY, _DATE, _TIME, _CONDITION = 4, 6, 8, 15
 
+ENTRY_WEATHER = "min(weather) AS weather"
+
 
 def _with_words(log: DataFrame) -> DataFrame:
     words = with_parsed(log, _words=f"split(rtrim(value), ' ', {_CONDITION + 1})")
@@ -82,6 +85,12 @@ def observations(log: DataFrame) -> DataFrame:
     return parse_lines(log).where("status = 'ok'").drop("value", "status")
 
 
+def stored_observations(log: DataFrame, *further: str) -> DataFrame:
+    """What a timeline needs of the observations, and any further columns, parsed only once."""
+    needed = observations(log).selectExpr("authority", "epoch_minute", "weather", *further)
+    return scratch.materialize(needed)
+
+
 def timeline(observed: DataFrame) -> DataFrame:
     """One entry per ``authority`` and ``epoch_minute``; of rival conditions the smallest wins."""
-    return observed.groupBy("epoch_minute", "authority").agg(F.expr("min(weather) AS weather"))
+    return observed.groupBy("epoch_minute", "authority").agg(F.expr(ENTRY_WEATHER))
