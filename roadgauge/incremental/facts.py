@@ -148,8 +148,8 @@ class FactStore:
                 sizes = self.table.sizes_of(sets, _FACTS_OF_SET)
                 days = sorted(sizes)
                 stored = self.table.read(days).withColumnRenamed(AUTHORITY_CODE, "authority")
-                counted = sets.selectExpr("authority", f"{_DAY} AS day").distinct()
-                sets = without_values(sets, _on_days(counted, stored))
+                counted = sets.selectExpr("authority", f"{_DAY} AS day")
+                sets = without_values(sets, _on_days(counted, stored), stored.count())
             matched = matching.join_spans(sets, weather.read(days))
             self.table.append(batch, self._dealt_rows(batch, matched, sizes), arranged=True)
 

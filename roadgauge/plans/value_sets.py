@@ -60,11 +60,16 @@ def sets_for_spans(counts: DataFrame) -> DataFrame:
     return value_sets(slotted, [*COUNTED_HOUR, "slot"], ["slot", "authority"])
 
 
-def without_values(sets: DataFrame, known: DataFrame) -> DataFrame:
-    """Take values out of hourly sets. ``known`` has distinct rows of hour, class and ``count``."""
+def without_values(sets: DataFrame, known: DataFrame, size: int | None = None) -> DataFrame:
+    """Take values out of hourly sets. ``known`` has distinct rows of hour, class and ``count``.
+
+    Giving ``size``, the number of those rows or an upper bound, saves counting them.
+    """
     keys = (*COUNTED_HOUR, "band")
+    banded = known.selectExpr("*", f"count div {BAND_WIDTH} AS band")
+    # A split of stored facts is far too many for one task to collect.
     known_sets = (
-        known.selectExpr("*", f"count div {BAND_WIDTH} AS band")
+        sizing.deal(banded, keys, known.count() if size is None else size)
         .groupBy(*keys)
         .agg(F.expr("collect_list(struct(vehicle_type_id, count)) AS known"))
     )

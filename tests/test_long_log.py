@@ -18,6 +18,7 @@ LINES = len(AUTHORITIES) * len(MONTHS) * len(DAYS) * len(HOURS) * len(CONDITIONS
 
 JOBS = [
     incremental.reload_fact_year,
+    incremental.incremental_fact_load,
 ]
 
 
