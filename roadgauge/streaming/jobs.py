@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgauge.plans.observations import observations
+from roadgauge.plans.observations import stored_observations
 from roadgauge.sources.scratch import output_folder
 from roadgauge.sources.tables import read_table, read_weather_log
 from roadgauge.streaming.counts import DeliveryMonitor, FactLoad, HourlyTotals
@@ -56,7 +56,7 @@ def stream_fact_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Load facts as count files arrive, against the stored weather log."""
-    observed = observations(read_weather_log(spark, data_dir))
+    observed = stored_observations(read_weather_log(spark, data_dir))
     return _backfill(FactLoad, spark, data_dir, output_dir, period, observed=observed)
 
 

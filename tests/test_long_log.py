@@ -7,6 +7,7 @@ import pytest
 from roadgauge.incremental import jobs as incremental
 from roadgauge.operators import sizing
 from roadgauge.sql import statement
+from roadgauge.streaming import jobs as streaming
 from tests.builders import authority, cars, count, log, region, report, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.test_jobs_against_sql import STATEMENTS
@@ -19,6 +20,7 @@ LINES = len(AUTHORITIES) * len(MONTHS) * len(DAYS) * len(HOURS) * len(CONDITIONS
 JOBS = [
     incremental.reload_fact_year,
     incremental.incremental_fact_load,
+    streaming.stream_fact_load,
 ]
 
 
