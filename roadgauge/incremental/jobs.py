@@ -91,7 +91,7 @@ def refresh_region_report(
     report = RegionReport(spark, output_folder(spark, output_dir), period)
     inputs = read_inputs(spark, data_dir)
     weather = prepare_weather(stored_observations(inputs.weather_log))
-    dimensions = Star.derived(inputs)
+    dimensions = Star.derived(inputs, facts=report.facts.read())
     deliveries = split_deliveries(inputs.counts, [reported_until])
     report.refresh(1, deliveries[1], weather, dimensions)
     return report.refresh(2, deliveries[2], weather, dimensions)

@@ -37,11 +37,18 @@ class Star:
         return cls(**{table: warehouse.read(table) for table in WAREHOUSE_SCHEMAS})
 
     @classmethod
-    def derived(cls, inputs: Inputs, years: tuple[int, int] = CALENDAR_YEARS) -> Star:
-        """The rows that a default load would store, as plans over the raw inputs."""
+    def derived(
+        cls, inputs: Inputs, years: tuple[int, int] = CALENDAR_YEARS, facts: DataFrame | None = None
+    ) -> Star:
+        """The rows that a default load would store, as plans over the raw inputs.
+
+        Planning the facts reads all counts and the log. A caller that has ``facts`` is spared that.
+        """
         spark = inputs.counts.sparkSession
+        if facts is None:
+            facts = build_facts(valid_counts(inputs.counts), observations(inputs.weather_log))
         return cls(
-            facts=build_facts(valid_counts(inputs.counts), observations(inputs.weather_log)),
+            facts=facts,
             weathers=dimensions.weather_dimension(inputs.weather_log),
             dates=dimensions.date_dimension(dimensions.year_range(spark, *years)),
             vehicle_types=dimensions.vehicle_type_dimension(spark),

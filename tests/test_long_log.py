@@ -21,6 +21,7 @@ JOBS = [
     incremental.reload_fact_year,
     incremental.incremental_fact_load,
     streaming.stream_fact_load,
+    incremental.refresh_region_report,
 ]
 
 
