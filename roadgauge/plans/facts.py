@@ -61,7 +61,7 @@ def build_facts(
         return as_fact_table(_overlapping_facts(counts, keyed_spans(spans, weather_ids)))
 
     if rule:
-        spans = matching.nearest_spans(timeline(observed), rule)
+        spans = matching.observed_spans(observed, rule)
     else:
         hours = matching.with_nearest_entry(counted_hours(counts), timeline(observed))
         spans = matching.spans_of_hours(hours.where("weather IS NOT NULL"))

@@ -12,7 +12,7 @@ from roadgauge.functions.classes import class_ids
 from roadgauge.plans import dimensions
 from roadgauge.plans.counts import valid_counts
 from roadgauge.plans.facts import build_facts
-from roadgauge.plans.observations import observations
+from roadgauge.plans.observations import stored_observations
 from roadgauge.schemas import CALENDAR_YEARS, WAREHOUSE_SCHEMAS
 from roadgauge.sources.catalog import Database
 from roadgauge.sources.load_record import LoadRecord
@@ -46,7 +46,8 @@ class Star:
         """
         spark = inputs.counts.sparkSession
         if facts is None:
-            facts = build_facts(valid_counts(inputs.counts), observations(inputs.weather_log))
+            observed = stored_observations(inputs.weather_log)
+            facts = build_facts(valid_counts(inputs.counts), observed)
         return cls(
             facts=facts,
             weathers=dimensions.weather_dimension(inputs.weather_log),

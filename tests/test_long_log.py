@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from roadgauge.incremental import jobs as incremental
+from roadgauge.loads import jobs as loads
 from roadgauge.operators import sizing
 from roadgauge.sql import statement
 from roadgauge.streaming import jobs as streaming
@@ -22,6 +23,7 @@ JOBS = [
     incremental.incremental_fact_load,
     streaming.stream_fact_load,
     incremental.refresh_region_report,
+    loads.load_facts,
 ]
 
 
