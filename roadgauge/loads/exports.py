@@ -7,12 +7,14 @@ folder that is no export is left alone. Each function returns its rows as read b
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import minute_to_timestamp
 from roadgauge.operators import sizing
-from roadgauge.operators.joins import dimension_join
+from roadgauge.operators.joins import dimension_join, fits_broadcast
 from roadgauge.operators.numbering import number_in_order
 from roadgauge.plans.star import Star
 from roadgauge.schemas import AUTHORITY_CODE
@@ -61,9 +63,19 @@ def export_wide_facts(star: Star, folder: str) -> DataFrame:
     # A writing task sorts its rows by year, and one split of stored facts is far too many.
     wide = wide_facts(star)
     sizes = sizing.group_sizes(wide, "year")
-    together = [AUTHORITY_CODE, "month", "day", "hour", "type_name"]
-    dealt = sizing.deal_in_order(wide, "year", sizes, together, sizing.FACTS_PER_TASK)
-    return _publish(dealt.drop("_task"), folder, "wide_facts", partition_by="year")
+
+    def deal(rows: DataFrame, *keys: str) -> DataFrame:
+        together = [AUTHORITY_CODE, "hour", *keys]
+        return sizing.deal_in_order(rows, "year", sizes, together, sizing.FACTS_PER_TASK)
+
+    if fits_broadcast(star.authorities) and fits_broadcast(star.weathers):
+        # These joins move no rows, so facts travel as keys and get their names when written.
+        years = star.dates.groupBy(F.expr("id AS date_id")).agg(F.expr("min(year) AS year"))
+        facts = deal(star.facts.join(F.broadcast(years), "date_id"), "date_id", "vehicle_type_id")
+        wide = wide_facts(replace(star, facts=facts.drop("year")))
+    else:
+        wide = deal(wide, "month", "day", "type_name").drop("_task")
+    return _publish(wide, folder, "wide_facts", partition_by="year")
 
 
 def _publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:

@@ -96,6 +96,12 @@ def salted_join(
     return shuffle_join(sliced, copied, [*keys, "_slice"], how, condition).drop("_slice")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to be sent to every executor. Measuring it runs a job."""
+    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
 def dimension_join(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -103,8 +109,7 @@ def dimension_join(
 
     Measuring runs a job, so the dimension should be stored or cheap to compute.
     """
-    size = dimension.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(dimension):
         added = [name for name in dimension.columns if name not in keys]
         return rows.join(F.broadcast(dimension), list(keys), how).selectExpr(*rows.columns, *added)
     return salted_join(rows, dimension, keys, how)

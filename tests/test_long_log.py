@@ -24,6 +24,7 @@ JOBS = [
     streaming.stream_fact_load,
     incremental.refresh_region_report,
     loads.load_facts,
+    loads.export_wide_facts,
 ]
 
 
