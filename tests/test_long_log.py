@@ -25,6 +25,7 @@ JOBS = [
     incremental.refresh_region_report,
     loads.load_facts,
     loads.export_wide_facts,
+    loads.load_warehouse,
 ]
 
 
