@@ -30,14 +30,18 @@ def deal(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(_tasks(rows, size, ROWS_PER_TASK), *keys)
 
 
-def deal_for_grouping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def deal_for_grouping(
+    rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
     """Shuffle many rows before they are grouped by ``keys``, so that no task groups a whole split.
 
     A thin sample, which reads the keys once more, measures them. If they are few, or one key would
     overload a task, ``rows`` itself is returned: Spark then reduces that key before the shuffle.
+    The sample comes from ``source`` if given: a cheaper table with the keys of all rows, or more.
     """
     fraction = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    source = rows if source is None else source
+    sampled = source.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     measured = sampled.selectExpr("sum(count)", "max(count)").first()
     size, largest = (round((number or 0) / fraction) for number in measured)
     if size <= 2 * ROWS_PER_TASK or largest > ROWS_PER_TASK:

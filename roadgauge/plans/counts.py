@@ -40,6 +40,7 @@ _RULES = {
     "null_count": " AND ".join(f"try_cast({name} AS INT) IS NOT NULL" for name in VEHICLE_CLASSES),
 }
 _SITE_RULE = {"no_site": "try_cast(count_point_id AS BIGINT) IS NOT NULL"}
+_SITE = "try_cast(count_point_id AS BIGINT) AS count_point_id"
 
 
 def with_count_day(delivered: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def current_counts(delivered: DataFrame) -> DataFrame:
     Afterwards a site has at most one row per hour of the calendar, whatever was sent.
     """
     sited = valid_counts(delivered).where("count_point_id IS NOT NULL")
-    dealt = sizing.deal_for_grouping(sited, ["count_point_id"])
+    sites = delivered.selectExpr(_SITE).dropna()
+    dealt = sizing.deal_for_grouping(sited, ["count_point_id"], sites)
     winners = dealt.groupBy(*SITE_HOUR).agg(F.expr(f"{WINNER} AS winner"))
     return _with_derived_columns(winners.selectExpr(*SITE_HOUR, "winner.*"))
 
@@ -113,7 +115,7 @@ def counted_hours(counts: DataFrame) -> DataFrame:
 
 def _typed_columns(delivered: DataFrame) -> list[str]:
     return [
-        "try_cast(count_point_id AS BIGINT) AS count_point_id",
+        _SITE,
         f"{DELIVERED_AUTHORITY} AS authority",
         f"{EPOCH_HOUR} AS epoch_hour",
         *(f"try_cast({name} AS INT) AS {name}" for name in VEHICLE_CLASSES),
