@@ -63,7 +63,9 @@ def build_facts(
     if rule:
         spans = matching.observed_spans(observed, rule)
     else:
-        hours = matching.with_nearest_entry(counted_hours(counts), timeline(observed))
+        # An entry that is nearest to a distant hour is also nearest to the full hour next to it.
+        entries = matching.observed_spans(observed).drop(*matching.SPAN_BOUNDS)
+        hours = matching.with_nearest_entry(counted_hours(counts), entries)
         spans = matching.spans_of_hours(hours.where("weather IS NOT NULL"))
     facts_of = merged_facts if options.merge_equal else _unmerged_facts
     how = "left" if options.keep_unmatched else "inner"

@@ -26,6 +26,7 @@ JOBS = [
     loads.load_facts,
     loads.export_wide_facts,
     loads.load_warehouse,
+    loads.append_facts_no_limit,
 ]
 
 
