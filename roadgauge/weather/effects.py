@@ -12,7 +12,7 @@ from roadgauge.operators import sizing
 from roadgauge.operators.joins import shuffle_join
 from roadgauge.operators.sequences import with_near_neighbours
 from roadgauge.plans.counts import COUNTED_HOUR, NO_NEGATIVE_CLASS
-from roadgauge.plans.matching import join_spans, nearest_spans
+from roadgauge.plans.matching import join_spans, observed_spans
 from roadgauge.schemas import VEHICLE_CLASSES
 from roadgauge.sources import scratch
 
@@ -21,7 +21,8 @@ def observed_against_expected(current: DataFrame, entries: DataFrame) -> DataFra
     """Per condition and class, traffic against what the same sites carry at that hour otherwise.
 
     A count's expectation is the mean of the other counts of its site and hour of the day, found by
-    taking its own value off their sum. Such a group has at most one count a day.
+    taking its own value off their sum. Such a group has at most one count a day. Stored
+    observations may stand in for the ``entries``, which saves a shuffle of the log.
     """
     group = "OVER (PARTITION BY count_point_id, hour)"
     expectations = [
@@ -32,7 +33,7 @@ def observed_against_expected(current: DataFrame, entries: DataFrame) -> DataFra
     usable = scratch.materialize(
         current.where(NO_NEGATIVE_CLASS).select("count_point_id", *COUNTED_HOUR, *VEHICLE_CLASSES)
     )
-    matched = with_calendar(join_spans(usable, nearest_spans(entries), salted=True))
+    matched = with_calendar(join_spans(usable, observed_spans(entries), salted=True))
     compared = (
         sizing.deal(matched, ["count_point_id"], usable.count())
         .selectExpr("weather", *VEHICLE_CLASSES, *expectations)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgauge.plans.counts import current_counts, valid_counts
 from roadgauge.plans.dimensions import authority_dimension, region_members
-from roadgauge.plans.observations import observations, timeline
+from roadgauge.plans.observations import observations, stored_observations, timeline
 from roadgauge.sources.catalog import Database
 from roadgauge.sources.tables import read_area_lists, read_counts, read_weather_log
 from roadgauge.weather import effects, lookups, timelines, transitions
@@ -65,7 +65,8 @@ def regional_weather_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_effect_on_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far traffic in each condition departs from what the same sites usually carry."""
     current = current_counts(read_counts(spark, data_dir))
-    return effects.observed_against_expected(current, _entries(spark, data_dir))
+    observed = stored_observations(read_weather_log(spark, data_dir))
+    return effects.observed_against_expected(current, observed)
 
 
 def traffic_around_rain_onset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from roadgauge.loads import jobs as loads
 from roadgauge.operators import sizing
 from roadgauge.sql import statement
 from roadgauge.streaming import jobs as streaming
+from roadgauge.weather import jobs as weather
 from tests.builders import authority, cars, count, log, region, report, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.test_jobs_against_sql import STATEMENTS
@@ -27,6 +28,7 @@ JOBS = [
     loads.export_wide_facts,
     loads.load_warehouse,
     loads.append_facts_no_limit,
+    weather.weather_effect_on_traffic,
 ]
 
 
