@@ -63,21 +63,32 @@ def export_wide_facts(star: Star, folder: str) -> DataFrame:
     # A writing task sorts its rows by year, and one split of stored facts is far too many.
     wide = wide_facts(star)
     sizes = sizing.group_sizes(wide, "year")
+    together = [AUTHORITY_CODE, "month", "day", "hour", "type_name"]
 
-    def deal(rows: DataFrame, *keys: str) -> DataFrame:
-        together = [AUTHORITY_CODE, "hour", *keys]
+    def deal(rows: DataFrame) -> DataFrame:
         return sizing.deal_in_order(rows, "year", sizes, together, sizing.FACTS_PER_TASK)
 
     if fits_broadcast(star.authorities) and fits_broadcast(star.weathers):
         # These joins move no rows, so facts travel as keys and get their names when written.
-        years = star.dates.groupBy(F.expr("id AS date_id")).agg(F.expr("min(year) AS year"))
-        facts = deal(star.facts.join(F.broadcast(years), "date_id"), "date_id", "vehicle_type_id")
-        wide = wide_facts(replace(star, facts=facts.drop("year")))
+        facts = deal(_with_day_and_class(star)).select(*star.facts.columns)
+        wide = wide_facts(replace(star, facts=facts))
     else:
-        wide = deal(wide, "month", "day", "type_name").drop("_task")
+        wide = deal(wide).drop("_task")
     return _publish(wide, folder, "wide_facts", partition_by="year")
 
 
+def _with_day_and_class(star: Star) -> DataFrame:
+    """Each fact once, with the first day and class name that its keys stand for."""
+    days = star.dates.groupBy(F.expr("id AS date_id")).agg(
+        F.expr("min(struct(year, month, day)) AS earliest")
+    )
+    classes = star.vehicle_types.groupBy(F.expr("type_id AS vehicle_type_id")).agg(
+        F.expr("min(type_name) AS type_name")
+    )
+    dated = star.facts.join(F.broadcast(days.select("date_id", "earliest.*")), "date_id")
+    return dated.join(F.broadcast(classes), "vehicle_type_id")
+
+
 def _publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     spark, target = rows.sparkSession, f"{folder}/{name}"
     replacing = files.exists(spark, target)
