@@ -35,7 +35,7 @@ JOBS = [
 @pytest.fixture(scope="module")
 def made_up_dir(tmp_path_factory) -> str:
     """Made-up reports with rivals, repeats and a silence every month, and a few counts."""
-    received = datetime(2011, 12, 31)
+    times = datetime(2011, 6, 30), datetime(2017, 1, 1)
     lines = [
         report(code, f"{day}/{month}/2011", f"{hour}:10", f"{condition} {hour + day % 2}")
         for code in AUTHORITIES
@@ -45,14 +45,14 @@ def made_up_dir(tmp_path_factory) -> str:
         for hour in HOURS
     ]
     counts = [
-        count(1, "A", f"2011-{month:02d}-{day:02d}", 7 + day % 12, cars(day + month), received)
+        count(1, "A", f"2011-{month:02d}-{day:02d}", 7 + day % 12, cars(day), times[day % 2])
         for month in MONTHS
         for day in range(1, 29)
     ]
     return write_tables(
         tmp_path_factory.mktemp("data"),
         traffic_counts=counts,
-        weather_log=log(*lines, received=received),
+        weather_log=log(*lines, received=times[0]),
         area_authorities=[authority()],
         area_regions=[region()],
     )
