@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadgauge.functions.clock import period_sql
 from roadgauge.incremental.facts import count_quarantine
 from roadgauge.operators import sizing
+from roadgauge.operators.joins import inside_masks, masks_of, outside_masks
 from roadgauge.plans.counts import PRECEDENCE, WINNER, invalid_counts, valid_counts
 from roadgauge.schemas import CLASS_COLUMNS
 from roadgauge.session import run_together
-from roadgauge.sources.batch_table import BatchTable
+from roadgauge.sources import scratch
+from roadgauge.sources.batch_table import BatchTable, RowFilter
 
 _KEY = ("count_point_id", "count_time")
+_SITE_DAY = {"key": "bigint(count_point_id)", "position": "unix_date(date(count_time))"}
 _SCHEMA = (
     f"count_point_id BIGINT, count_time TIMESTAMP_NTZ, authority STRING, {CLASS_COLUMNS}, "
     "received_at TIMESTAMP_NTZ, first_received_at TIMESTAMP_NTZ"
@@ -25,7 +30,8 @@ class CurrentCountStore:
     """Current counts by day, in a folder per calendar ``period``.
 
     A merge keeps the greatest row and the earliest arrival of each key, so batches may come in
-    any order. It rewrites only the days for which the batch has counts.
+    any order. It rewrites only the days for which the batch has counts, and of many stored counts
+    it shuffles only those that the batch may replace.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
@@ -48,21 +54,42 @@ class CurrentCountStore:
         """Merge valid counts that have a site, and return the days concerned."""
         arriving = self.table.sizes_of(counts)
         days = sorted(arriving)
+        if self.table.has(batch):
+            return days
         arrivals = counts.selectExpr(*_KEY, *PRECEDENCE, "received_at AS first_received_at")
         if max(arriving.values(), default=0) > sizing.ROWS_PER_TASK:
             # So large a day may be copies of one count, which must not all travel to one task.
             arrivals = _winners(arrivals)
-        stored = self.table.read(days)
-        # One shuffle serves the merge and the write. A site's day stays whole and compresses well.
-        dealt = self.table.deal(
-            stored.unionByName(arrivals),
-            arriving + self.table.sizes_of(stored),
-            ["count_point_id"],
-            sizing.ROWS_PER_TASK,
-        )
-        self.table.replace(batch, _winners(dealt, "_task"), days, arranged=True)
+        with scratch.short_lived_steps(self.spark):
+            rivals, sizes, spare = self._rivals(counts, arriving)
+            # One shuffle serves merge and write. A site's day stays whole and compresses well.
+            dealt = self.table.deal(
+                rivals.unionByName(arrivals),
+                arriving + sizes,
+                ["count_point_id"],
+                sizing.ROWS_PER_TASK,
+            )
+            self.table.replace(batch, _winners(dealt, "_task"), days, arranged=True, spare=spare)
         return days
 
+    def _rivals(
+        self, counts: DataFrame, arriving: Counter[int]
+    ) -> tuple[DataFrame, Counter[int], RowFilter | None]:
+        """The stored rows that a merge must look at, their sizes, and a filter for the others.
+
+        With many sites nearly every stored day gets some late count. Merging whole days would then
+        shuffle the whole history for each batch, so only the site's own day is merged.
+        """
+        stored = self.table.read(sorted(arriving))
+        sizes = self.table.sizes_of(stored)
+        surplus = sum(max(size - arriving[day], 0) for day, size in sizes.items())
+        if surplus <= 2 * sizing.ROWS_PER_TASK:
+            return stored, sizes, None
+        late = counts.where(f"{period_sql('day', 'count_time')} IN ({', '.join(map(str, sizes))})")
+        masks = scratch.materialize(masks_of(late, **_SITE_DAY))
+        rivals = scratch.materialize(inside_masks(stored, masks, **_SITE_DAY))
+        return rivals, self.table.sizes_of(rivals), partial(outside_masks, masks=masks, **_SITE_DAY)
+
 
 def _winners(rows: DataFrame, *placed_by: str) -> DataFrame:
     """The greatest row and the earliest arrival of each key."""

@@ -121,13 +121,35 @@ def thin_out(rows: DataFrame, wanted: DataFrame, key: str, position: str) -> Dat
     No row is shuffled and no wanted one is lost. Each 64 positions of a key make a bit mask, and
     masks that hash to the same number are merged, which lets some unwanted rows through.
     """
-    number = f"pmod(xxhash64({key}, shiftright(bigint({position}), 6)), {MAX_MASKS}) AS _number"
-    bit = f"shiftleft(1L, int(pmod({position}, 64)))"
-    masks = wanted.groupBy(F.expr(number)).agg(F.expr(f"bit_or({bit}) AS _mask"))
+    return inside_masks(rows, masks_of(wanted, key, position), key, position)
+
+
+def masks_of(wanted: DataFrame, key: str, position: str) -> DataFrame:
+    """The bit masks with which ``thin_out`` recognises the wanted rows."""
+    number, bit = _mask_place(key, position)
+    return wanted.groupBy(F.expr(number)).agg(F.expr(f"bit_or({bit}) AS _mask"))
+
+
+def inside_masks(rows: DataFrame, masks: DataFrame, key: str, position: str) -> DataFrame:
+    """The rows that may be wanted: all that are, and a few more."""
+    number, bit = _mask_place(key, position)
     masked = rows.selectExpr("*", number).join(F.broadcast(masks), "_number")
     return masked.where(f"(_mask & {bit}) <> 0").select(*rows.columns)
 
 
+def outside_masks(rows: DataFrame, masks: DataFrame, key: str, position: str) -> DataFrame:
+    """Exactly the rows that ``inside_masks`` drops. None of them is wanted."""
+    number, bit = _mask_place(key, position)
+    masked = rows.selectExpr("*", number).join(F.broadcast(masks), "_number", "left")
+    return masked.where(f"coalesce(_mask & {bit}, 0) = 0").select(*rows.columns)
+
+
+def _mask_place(key: str, position: str) -> tuple[str, str]:
+    """SQL for the number of a row's mask, and for its bit there."""
+    number = f"pmod(xxhash64({key}, shiftright(bigint({position}), 6)), {MAX_MASKS}) AS _number"
+    return number, f"shiftleft(1L, int(pmod({position}, 64)))"
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], **values: str) -> DataFrame:
     """Add each group's sums of the named ``values`` to its rows; null keys form groups too.
 

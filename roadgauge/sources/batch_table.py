@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,18 @@ from pyspark.sql.types import StructType
 
 from roadgauge.functions.clock import period_sql
 from roadgauge.operators import sizing
+from roadgauge.session import run_together
 from roadgauge.sources import files
 from roadgauge.sources.tables import conform, literal_table
 from roadgauge.sources.versions import Versions
 
 # A partition that appends have cut into this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 64
+# So many folders are copied at once, each by a job of its own.
+_COPY_LANES = 4
+
+# Picks some of a table's rows, each on its own merits.
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class BatchTable:
@@ -127,10 +134,14 @@ class BatchTable:
         rows: DataFrame,
         partitions: Collection[int] | None = None,
         arranged: bool = False,
+        spare: RowFilter | None = None,
     ) -> None:
-        """Empty the given partitions, by default all, and add rows, in one step."""
+        """Empty the given partitions, by default all, and add rows, in one step.
+
+        The stored rows that ``spare`` picks stay. They are copied without a shuffle or a sort.
+        """
         if not self.has(batch):
-            self._commit(batch, rows if arranged else self.arrange(rows), partitions)
+            self._commit(batch, rows if arranged else self.arrange(rows), partitions, spare)
 
     def expire(self, keep: int = 1) -> list[str]:
         """Free the folders that neither the table nor its ``keep`` previous states use.
@@ -145,13 +156,24 @@ class BatchTable:
         if crowded := [key for key, size in folders.items() if size >= MAX_FOLDERS_PER_PARTITION]:
             self._commit(None, self.arrange(self.read(crowded)), crowded)
 
-    def _commit(self, batch: int | None, rows: DataFrame, emptied: Collection[int] | None) -> None:
+    def _commit(
+        self,
+        batch: int | None,
+        rows: DataFrame,
+        emptied: Collection[int] | None,
+        spare: RowFilter | None = None,
+    ) -> None:
         state = self._state()
         earlier = [] if emptied is None else [_without(emptied, part) for part in state["parts"]]
+        version, first_slot = self._versions.new(), len(self._journal) << 32
+        self._write(rows, version, first_slot)
+        if spare:
+            self._copy(state["parts"], emptied, spare, version, first_slot)
+        written = self._written_parts(batch, version, first_slot)
         self._journal.add(
             partition_by=self._partition_by,
             batches=state["batches"] if batch is None else _including(batch, state["batches"]),
-            parts=[part for part in earlier if part["live"]] + self._write(batch, rows),
+            parts=[part for part in earlier if part["live"]] + written,
         )
 
     def _state(self) -> dict:
@@ -173,13 +195,39 @@ class BatchTable:
             rows = rows.where(f"_slot IN ({', '.join(slots)})")
         return rows.drop("_slot")
 
-    def _write(self, batch: int | None, rows: DataFrame) -> list[dict]:
-        version, first_slot = self._versions.new(), len(self._journal) << 32
-        placed = conform(rows, StructType.fromDDL(self._schema)).selectExpr(
-            "*", f"{first_slot}L + ({self._partition_by}) AS _slot", f"{self._folder_by} AS part"
-        )
+    def _with_slot(self, rows: DataFrame, first_slot: int) -> DataFrame:
+        conformed = conform(rows, StructType.fromDDL(self._schema))
+        return conformed.selectExpr("*", f"{first_slot}L + ({self._partition_by}) AS _slot")
+
+    def _write(self, rows: DataFrame, version: str, first_slot: int) -> None:
+        placed = self._with_slot(rows, first_slot).selectExpr("*", f"{self._folder_by} AS part")
         target = f"{self.folder}/{version}"
         placed.sortWithinPartitions("part", "_slot").write.partitionBy("part").parquet(target)
+
+    def _copy(
+        self,
+        parts: list[dict],
+        partitions: Collection[int] | None,
+        spare: RowFilter,
+        version: str,
+        first_slot: int,
+    ) -> None:
+        """Copy spared rows folder by folder, as a task that wrote to several would have to sort."""
+        folders = defaultdict(list)
+        for part in parts:
+            if partitions is None or set(part["live"]).intersection(partitions):
+                folders[part["path"].rpartition("/")[2]].append(part)
+
+        def copy_in_turn(lane: int) -> None:
+            for name in sorted(folders)[lane::_COPY_LANES]:
+                rows = self._with_slot(spare(self._scan(folders[name], partitions)), first_slot)
+                writer = rows.write.option("maxRecordsPerFile", sizing.ROWS_PER_TASK)
+                writer.parquet(f"{self.folder}/{version}/{name}", mode="append")
+
+        run_together(self.spark, *(partial(copy_in_turn, lane) for lane in range(_COPY_LANES)))
+
+    def _written_parts(self, batch: int | None, version: str, first_slot: int) -> list[dict]:
+        target = f"{self.folder}/{version}"
         written = self.spark.read.schema("_slot BIGINT, part INT").parquet(target).groupBy("part")
         return [
             {
