@@ -4,11 +4,15 @@ from datetime import datetime
 
 import pytest
 
-from roadgauge.operators import sizing
+from roadgauge.incremental import current_counts
+from roadgauge.incremental.current_counts import CurrentCountStore
+from roadgauge.incremental.jobs import upsert_current_counts
+from roadgauge.operators import joins, sizing
+from roadgauge.plans.counts import valid_counts
 from roadgauge.sources.batch_table import BatchTable
 from roadgauge.sql import statement
 from roadgauge.streaming.jobs import stream_hourly_totals
-from tests.builders import cars, count, write_tables
+from tests.builders import bag, cars, count, counts_frame, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 DAYS = ("2005-03-01", "2005-03-02", "2006-10-31")
@@ -40,3 +44,34 @@ def test_hourly_totals_shuffle_only_the_corrected_site_days(spark, tmp_path, shu
     totals = stream_hourly_totals(spark, data_dir).toArrow()
     assert_same_rows(totals, run_sql(statement("hourly_totals"), data_dir))
     assert shuffled == [len(HISTORY), 3 * len(DAYS), 6 * len(DAYS)]
+
+
+def test_an_upsert_shuffles_only_the_corrected_site_days(spark, tmp_path, shuffled):
+    data_dir = write_tables(tmp_path, traffic_counts=HISTORY + LATE)
+    latest = upsert_current_counts(spark, data_dir).toArrow()
+    assert_same_rows(latest, run_sql(statement("latest_counts"), data_dir))
+    assert shuffled == [len(HISTORY), 3 * len(DAYS), 6 * len(DAYS)]
+
+
+def test_sites_that_share_a_mask_keep_their_counts(spark, tmp_path, shuffled, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_MASKS", 4)
+    data_dir = write_tables(tmp_path, traffic_counts=HISTORY + LATE)
+    latest = upsert_current_counts(spark, data_dir).toArrow()
+    assert_same_rows(latest, run_sql(statement("latest_counts"), data_dir))
+    assert 3 * len(DAYS) < shuffled[1] < len(HISTORY)
+
+
+def test_a_stop_while_copying_leaves_the_earlier_table(spark, tmp_path, shuffled, monkeypatch):
+    def stop(rows, **_):
+        raise OSError("made-up disk error")
+
+    store = CurrentCountStore(spark, str(tmp_path))
+    store.merge(1, valid_counts(counts_frame(spark, *HISTORY)))
+    earlier, late = bag(store.table.read()), valid_counts(counts_frame(spark, *LATE))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(current_counts, "outside_masks", stop)
+        store.merge(2, late)
+    assert bag(store.table.read()) == earlier
+    for _ in range(2):
+        assert store.merge(2, late) == [20050301, 20050302, 20061031]
+        assert store.table.read().count() == len(HISTORY) + len(DAYS)
