@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.functions.clock import HOURS_PER_DAY, hour_to_timestamp
+from roadgauge.operators import sizing
 from roadgauge.plans.counts import DAYTIME_HOURS, IS_DAYTIME
 from roadgauge.sources import scratch
 
@@ -89,8 +90,11 @@ def annual_average_flows(daily: DataFrame, factors: DataFrame) -> DataFrame:
 
     A site is counted on a day or two, which may be a summer Friday or a winter Sunday. Dividing by
     the seasonal factor of the month and weekday turns each into an estimate for an average day.
+    Sizing the tasks reads the daily flows once more, so they should be stored.
     """
-    dated = daily.where("daily_flow IS NOT NULL").selectExpr(
+    known = daily.where("daily_flow IS NOT NULL")
+    # Nearly every day is a group of its own, so grouping before the shuffle would only fill memory.
+    dated = sizing.deal(known, ["count_point_id"], known.count()).selectExpr(
         "*", "month(count_day) AS month", "weekday(count_day) + 1 AS weekday"
     )
     # There are at most 12 x 7 factors.
