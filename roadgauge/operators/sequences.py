@@ -32,6 +32,7 @@ def with_near_neighbours(
     reach: int,
     columns: Sequence[str] = (),
     merged_by: Sequence[str] = (),
+    sized: bool = False,
 ) -> DataFrame:
     """Add ``previous_<name>`` and ``next_<name>`` for ``position`` and each of ``columns``.
 
@@ -39,7 +40,8 @@ def with_near_neighbours(
     Rows within reach of a border are lent to the block beyond it, so one shuffle is enough.
 
     Positions may repeat if ``merged_by`` has the aggregates that make one row of each. The rows are
-    then measured, which reads them once more, and many go to tasks sized by their number.
+    then measured, which reads them once more, and many go to tasks sized by their number. Set
+    ``sized`` to have that done for unique positions too.
     """
     length = max(BLOCK_LENGTH, 16 * reach)
     blocks = f"""CASE
@@ -62,9 +64,10 @@ def with_near_neighbours(
         f"{position} div {length} - int({position} % {length} < 0) AS _home",
         f"pmod({position}, {length}) AS _offset",
     ).selectExpr(*rows.columns, "_home", f"explode({blocks}) AS _block")
+    if sized or merged_by:
+        placed = sizing.deal_for_grouping(placed, ["_block", *keys])
     if merged_by:
-        dealt = sizing.deal_for_grouping(placed, ["_block", *keys])
-        placed = dealt.groupBy("_block", *keys, position, "_home").agg(*map(F.expr, merged_by))
+        placed = placed.groupBy("_block", *keys, position, "_home").agg(*map(F.expr, merged_by))
     return placed.selectExpr("*", *neighbours).where("_block = _home").drop("_block", "_home")
 
 

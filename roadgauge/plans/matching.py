@@ -76,9 +76,12 @@ def observed_spans(observed: DataFrame, rule: MatchRule = MatchRule()) -> DataFr
 
 
 def with_adjacent_lines(observed: DataFrame) -> DataFrame:
-    """Add the authority and time of the lines directly above and below, if those are readable."""
+    """Add the authority and time of the lines directly above and below, if those are readable.
+
+    Sizing the tasks that sort the lines reads the observations once more, so they should be stored.
+    """
     lines = observed.select("line_no", "authority", "epoch_minute", "weather")
-    return with_near_neighbours(lines, [], "line_no", 1, ["authority", "epoch_minute"])
+    return with_near_neighbours(lines, [], "line_no", 1, ["authority", "epoch_minute"], sized=True)
 
 
 def line_order_spans(observed: DataFrame, rule: MatchRule | None = MatchRule()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgauge.plans.counts import current_counts, valid_counts
 from roadgauge.plans.dimensions import weather_dimension
-from roadgauge.plans.observations import observations
+from roadgauge.plans.observations import observations, stored_observations
 from roadgauge.plans.star import Star
 from roadgauge.quality import conditions, counts, keys, matches
 from roadgauge.sources.catalog import Database
@@ -62,14 +62,14 @@ def weather_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hours that a line-order load loses, multiplies or gives other weather."""
-    return matches.line_order_differences(
-        valid_counts(read_counts(spark, data_dir)), observations(read_weather_log(spark, data_dir))
-    )
+    observed = stored_observations(read_weather_log(spark, data_dir), "line_no")
+    return matches.line_order_differences(valid_counts(read_counts(spark, data_dir)), observed)
 
 
 def line_order_defect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, from each log line's neighbours, why a line-order load misuses observations."""
-    return matches.line_order_defects(observations(read_weather_log(spark, data_dir)))
+    observed = stored_observations(read_weather_log(spark, data_dir), "line_no")
+    return matches.line_order_defects(observed)
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
