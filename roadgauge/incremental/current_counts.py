@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgauge.functions.clock import period_sql
+from roadgauge.functions.clock import hour_to_timestamp, period_sql
+from roadgauge.functions.packing import pack_ints, unpack_ints
 from roadgauge.incremental.facts import count_quarantine
 from roadgauge.operators import sizing
 from roadgauge.operators.joins import inside_masks, masks_of, outside_masks
 from roadgauge.plans.counts import PRECEDENCE, WINNER, invalid_counts, valid_counts
-from roadgauge.schemas import CLASS_COLUMNS
+from roadgauge.schemas import CLASS_COLUMNS, VEHICLE_CLASSES
 from roadgauge.session import run_together
 from roadgauge.sources import scratch
 from roadgauge.sources.batch_table import BatchTable, RowFilter
 
 _KEY = ("count_point_id", "count_time")
+_DAY = period_sql("day", "count_time")
 _SITE_DAY = {"key": "bigint(count_point_id)", "position": "unix_date(date(count_time))"}
 _SCHEMA = (
     f"count_point_id BIGINT, count_time TIMESTAMP_NTZ, authority STRING, {CLASS_COLUMNS}, "
@@ -57,21 +60,29 @@ class CurrentCountStore:
         if self.table.has(batch):
             return days
         arrivals = counts.selectExpr(*_KEY, *PRECEDENCE, "received_at AS first_received_at")
-        if max(arriving.values(), default=0) > sizing.ROWS_PER_TASK:
-            # So large a day may be copies of one count, which must not all travel to one task.
-            arrivals = _winners(arrivals)
+        arrivals = _without_piles(arrivals, arriving)
         with scratch.short_lived_steps(self.spark):
             rivals, sizes, spare = self._rivals(counts, arriving)
-            # One shuffle serves merge and write. A site's day stays whole and compresses well.
-            dealt = self.table.deal(
-                rivals.unionByName(arrivals),
-                arriving + sizes,
-                ["count_point_id"],
-                sizing.ROWS_PER_TASK,
-            )
+            dealt = self._deal(rivals.unionByName(arrivals), arriving + sizes)
             self.table.replace(batch, _winners(dealt, "_task"), days, arranged=True, spare=spare)
         return days
 
+    def _deal(self, rows: DataFrame, sizes: Counter[int]) -> DataFrame:
+        """The one shuffle that serves both merge and write.
+
+        A site's day stays whole. What differs between its hours travels packed, and the rest
+        repeats from row to row, so it compresses well.
+        """
+        hourly = ("hour", *VEHICLE_CLASSES)
+        dated = rows.withColumns(
+            {"hour": F.expr("hour(count_time)"), "count_time": F.expr("date(count_time)")}
+        )
+        dealt = self.table.deal(
+            pack_ints(dated, hourly), sizes, ["count_point_id"], sizing.ROWS_PER_TASK
+        )
+        count_time = hour_to_timestamp("unix_date(count_time) * 24 + hour")
+        return unpack_ints(dealt, hourly).withColumn("count_time", count_time).drop("hour")
+
     def _rivals(
         self, counts: DataFrame, arriving: Counter[int]
     ) -> tuple[DataFrame, Counter[int], RowFilter | None]:
@@ -85,12 +96,32 @@ class CurrentCountStore:
         surplus = sum(max(size - arriving[day], 0) for day, size in sizes.items())
         if surplus <= 2 * sizing.ROWS_PER_TASK:
             return stored, sizes, None
-        late = counts.where(f"{period_sql('day', 'count_time')} IN ({', '.join(map(str, sizes))})")
+        late = counts.where(_on_days(sizes))
         masks = scratch.materialize(masks_of(late, **_SITE_DAY))
         rivals = scratch.materialize(inside_masks(stored, masks, **_SITE_DAY))
         return rivals, self.table.sizes_of(rivals), partial(outside_masks, masks=masks, **_SITE_DAY)
 
 
+def _without_piles(arrivals: DataFrame, sizes: Counter[int]) -> DataFrame:
+    """Reduce the days on which one site sent so many rows that they would overload its task.
+
+    That costs a sort and a shuffle of their own. A day that is large only because many sites were
+    counted needs neither, as it is split over several tasks by site.
+    """
+    large = [day for day, size in sizes.items() if size > sizing.ROWS_PER_TASK]
+    if not large:
+        return arrivals
+    crowded = sizing.crowded_groups(arrivals.where(_on_days(large)), _DAY, ["count_point_id"])
+    if not crowded:
+        return arrivals
+    piled = _on_days(crowded)
+    return arrivals.where(f"NOT ({piled})").unionByName(_winners(arrivals.where(piled)))
+
+
+def _on_days(days: Iterable[int]) -> str:
+    return f"{_DAY} IN ({', '.join(map(str, days))})"
+
+
 def _winners(rows: DataFrame, *placed_by: str) -> DataFrame:
     """The greatest row and the earliest arrival of each key."""
     merged = rows.groupBy(*_KEY, *placed_by).agg(

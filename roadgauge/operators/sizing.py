@@ -39,7 +39,7 @@ def deal_for_grouping(
     overload a task, ``rows`` itself is returned: Spark then reduces that key before the shuffle.
     The sample comes from ``source`` if given: a cheaper table with the keys of all rows, or more.
     """
-    fraction = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
+    fraction = _sampled_fraction()
     source = rows if source is None else source
     sampled = source.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     measured = sampled.selectExpr("sum(count)", "max(count)").first()
@@ -55,6 +55,15 @@ def group_sizes(rows: DataFrame, group: str, weight: str = "1") -> Counter[int]:
     return Counter(dict(sums.collect()))
 
 
+def crowded_groups(rows: DataFrame, group: str, keys: Sequence[str]) -> list[int]:
+    """The groups in which, by a thin sample, rows with equal ``keys`` exceed a tenth of a task."""
+    fraction = _sampled_fraction()
+    sampled = rows.selectExpr(f"{group} AS _group", *keys).sample(fraction, seed=0)
+    sizes = sampled.groupBy("_group", *keys).count()
+    crowded = sizes.where(f"count > {fraction * ROWS_PER_TASK / 10}").select("_group").distinct()
+    return sorted(number for (number,) in crowded.collect())
+
+
 def deal_in_order(
     rows: DataFrame, group: str, sizes: Mapping[int, int], keys: Sequence[str], per_task: int
 ) -> DataFrame:
@@ -79,6 +88,10 @@ def deal_in_order(
     )
 
 
+def _sampled_fraction() -> float:
+    return min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
+
+
 def _tasks(rows: DataFrame, size: int, per_task: int) -> int:
     """Enough tasks for ``size`` rows, and more for idle cores while each gets a tenth of a load."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
